@@ -5,7 +5,7 @@ empties the sender. Labels and account identity are never features.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,6 +67,7 @@ TYPE_FEATURES = tuple(_TYPE_INDICATORS)
 FEATURES = (*_MEASURES, *_INDICATORS)
 
 
+@cache
 def feature(name: str) -> Column:
     """One feature, computed from the raw payment columns.
 

@@ -1,6 +1,6 @@
 """The rule score, and the severity scales of the rules and of the model."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column
@@ -28,6 +28,7 @@ RULE_BANDS = {CRITICAL: 0.75, HIGH: 0.55, MEDIUM: 0.40}
 MODEL_BANDS = {CRITICAL: 1.5, HIGH: 1.2, MEDIUM: 1.0}
 
 
+@cache
 def rule_score() -> Column:
     """A risk between 0 and 1 that needs no training. A missing number earns no risk."""
 
@@ -58,8 +59,8 @@ def rule_severity(score: Column) -> Column:
 
 
 def is_rule_alert() -> Column:
-    """Whether a row's rule severity raises an alert. MEDIUM is only counted."""
-    return F.col("severity").isin(HIGH, CRITICAL)
+    """Whether a row's rule_score raises an alert: HIGH and CRITICAL do, MEDIUM is only counted."""
+    return F.col("rule_score") >= RULE_BANDS[HIGH]
 
 
 def model_severity(score: Column, threshold: float) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.quality import is_labelled
 from tillwatch.model.bundle import load_model, save_model
 from tillwatch.model.training import TrainingSettings, train_model
-from tillwatch.operators.events import decode_events, paced_time, to_events
+from tillwatch.operators.events import paced_time, to_events
 from tillwatch.operators.history import (
     ACCEPTED,
     LINE_IDENTITY,
@@ -66,15 +66,20 @@ class History:
         writes = [lambda: write_evaluation(report, output, version), lambda: save_model(model, output)]
         return run_together(self.spark, writes)[0]
 
-    def publish(self, topic: Topic, output: str, start: datetime = START_TIME, rate: float = EVENTS_PER_SECOND) -> None:
-        """Publish the rows in file order, dated from `start` at `rate` a second but without waiting.
+    def publish(
+        self, topic: Topic, output: str, start: datetime = START_TIME, rate: float = EVENTS_PER_SECOND
+    ) -> DataFrame:
+        """Publish the rows as events in file order, and return those events.
 
-        Invalid lines, and those without a step or a label, go to publishing_rejects in `output`.
+        They are dated from `start` at `rate` a second, but sent without waiting. Invalid lines, and
+        those without a step or a label, go to the table publishing_rejects in `output`.
         """
         complete = F.isnotnull("step") & F.isnotnull("is_fraud") & F.isnotnull("is_flagged_fraud")
         rows = self._quarantine(reject_unless(self._lines, complete, "incomplete"), output, "publishing_rejects")
         numbered = with_row_number(rows, "number", LINE_IDENTITY)
-        topic.publish(to_events(numbered, paced_time(F.col("number") - 1, start, rate)))
+        events = to_events(numbered, paced_time(F.col("number") - 1, start, rate))
+        topic.publish(events)
+        return events
 
     def train_publish_score(
         self, output: str, version: str = VERSION, settings: TrainingSettings = TrainingSettings()
@@ -82,20 +87,19 @@ class History:
         """Run the whole system in `output`, and return each stored transaction with its verdict.
 
         The scorer sees only the saved model and the published messages. The store has no labels,
-        so they are attached afterwards, from the topic.
+        so they are attached afterwards.
         """
         topic = FolderTopic(self.spark, f"{output}/topic")
         self.train(output, version, settings)
-        self.publish(topic, output)
+        events = self.publish(topic, output)
 
         model, store = load_model(self.spark, output, version), Store.open(self.spark, f"{output}/store")
         score_topic(topic, model, store, f"{output}/checkpoint", AVAILABLE_NOW, EARLIEST).awaitTermination()
 
         key = ["transaction_id", "event_time"]
-        labels = decode_events(topic.read()).groupBy(*key).agg(F.max("is_fraud_label").alias("is_fraud_label"))
         return (
             store.transactions.read()
-            .join(labels, key)
+            .join(events.select(*key, "is_fraud_label"), key)
             .join(store.alerts.read().select(*key, "severity"), key, "left")
             .select(
                 *key,

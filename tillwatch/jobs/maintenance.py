@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.model.bundle import Model, score_forest
+from tillwatch.operators.accounts import account_counts, account_fraud_counts, account_txn_counts
 from tillwatch.operators.alerts import route_alerts
 from tillwatch.operators.audits import missing_events
+from tillwatch.operators.events import decode_events, rejected_messages
 from tillwatch.schemas import TRANSACTION_KEY
 from tillwatch.scratch import materialize
 from tillwatch.session import run_together
-from tillwatch.sources.store import ParquetTable
+from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable
+from tillwatch.sources.tables import replace_table
 from tillwatch.sources.topic import Topic
 
 
@@ -28,6 +31,22 @@ def load_write_log(table: ParquetTable, log: DataFrame, loads: int = 3) -> None:
         table.merge(log.filter(F.col("write_id").between(start, stop - 1)), ["write_id"])
 
 
+def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:
+    """Write the archived messages that cannot be stored as the table quarantine, and return it."""
+    return replace_table(rejected_messages(decode_events(messages)), output, "quarantine")
+
+
+def rebuild_txn_counts(transactions: DataFrame, output: str) -> DataFrame:
+    """Count the current transactions of each sender anew, write that table and return it."""
+    return replace_table(account_txn_counts(account_counts(transactions)), output, TXN_COUNTS.name)
+
+
+def rebuild_fraud_counts(transactions: DataFrame, output: str) -> DataFrame:
+    """Count the flagged current transactions of each sender anew, write that table and return it."""
+    counts = account_fraud_counts(account_counts(transactions.filter("is_flagged")))
+    return replace_table(counts, output, FRAUD_COUNTS.name)
+
+
 def republish_missing(events: DataFrame, transactions: DataFrame, topic: Topic) -> None:
     """Publish the archived events that never reached the store again, under their own ids."""
     topic.publish(missing_events(events, transactions))
@@ -39,14 +58,15 @@ def rescore(transactions: ParquetTable, alerts: ParquetTable, model: Model) -> D
     The rows keep their versions, so a later delivery of the same key still replaces them.
     """
     before = {"anomaly_score": "old_score", "model_version": "old_model_version", "is_flagged": "was_flagged"}
-    rescored = materialize(score_forest(transactions.read_for_update().withColumnsRenamed(before), model), "rescored")
+    stored = transactions.winners(transactions.writes())
+    rescored = materialize(score_forest(stored.withColumnsRenamed(before), model), "rescored")
     writes = [lambda: transactions.merge(rescored), lambda: alerts.merge(route_alerts(rescored, model.threshold))]
     run_together(rescored.sparkSession, writes)
 
     was, now = F.coalesce("was_flagged", F.lit(False)), F.col("is_flagged")
     change = F.when(was & now, "kept").when(now, "raised").when(was, "cleared").otherwise("none")
     return (
-        transactions.read()
+        transactions.read_merged()
         .join(rescored.select(*TRANSACTION_KEY, *before.values()), list(TRANSACTION_KEY))
         .select(
             *TRANSACTION_KEY,

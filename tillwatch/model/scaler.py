@@ -21,9 +21,10 @@ def fit_scaler(payments: DataFrame) -> DataFrame:
     return feature_statistics(payments).withColumn("scale_value", scale).drop("deviation")
 
 
-def _stable(value: float) -> float:
-    mantissa, exponent = math.frexp(value)
-    return math.ldexp(round(mantissa * 2**STABLE_BITS), exponent - STABLE_BITS)
+def _stable(value: float, scale: float) -> float:
+    """A statistic rounded relative to its feature's scale, or to its own size if that is greater."""
+    exponent = math.frexp(max(abs(value), scale))[1] - STABLE_BITS
+    return math.ldexp(round(math.ldexp(value, -exponent)), exponent)
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,8 @@ class Scaler:
                 raise ValueError(f"The values of {row.feature_name} are too large to standardise")
         return cls(
             features=tuple(row.feature_name for row in statistics),
-            means=tuple(_stable(row.mean_value) for row in statistics),
-            scales=tuple(_stable(row.scale_value) for row in statistics),
+            means=tuple(_stable(row.mean_value, row.scale_value) for row in statistics),
+            scales=tuple(_stable(row.scale_value, row.scale_value) for row in statistics),
             n_rows=statistics[0].n_rows,
         )
 

@@ -56,6 +56,11 @@ def daily_baseline_deviation(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    # Until it has been merged, a sketch uses an estimator that depends on the order of its input.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def active_accounts(events: DataFrame) -> DataFrame:
     """Estimated distinct senders of each day and up to it, from one sketch per day."""
     # The sketch skips empty text, which is a valid name, so it is given hashes.
@@ -67,11 +72,11 @@ def active_accounts(events: DataFrame) -> DataFrame:
     )
     # The window holds one row per calendar day, however many events there are.
     to_date = F.hll_union_agg("senders").over(Window.orderBy("event_date"))
-    return days.select(
+    return days.withColumn("to_date", to_date).select(
         "event_date",
         "event_count",
-        F.hll_sketch_estimate("senders").alias("daily_accounts"),
-        F.hll_sketch_estimate(to_date).alias("accounts_to_date"),
+        _distinct_estimate(F.col("senders")).alias("daily_accounts"),
+        _distinct_estimate(F.col("to_date")).alias("accounts_to_date"),
     )
 
 

@@ -2,20 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.schemas import ALERT_KEY, BATCH_METRIC_KEY, TRANSACTION_KEY
+from tillwatch.schemas import ALERT_KEY, BATCH_METRIC_KEY, TIMESTAMP, TRANSACTION_KEY
 
 
-def latest_by_key(rows: DataFrame, key: Sequence[str], version: Column | str) -> DataFrame:
+def latest_by_key(rows: DataFrame, key: Sequence[str], *version: Column | str) -> DataFrame:
     """The row with the highest `version` of each key, nulls and all.
 
-    This is an aggregate, so copies of a hot key collapse before the shuffle. Taking each column
-    on its own lets Catalyst leave out of the scan those that the caller never uses.
+    Spark plans a top-1 window as a group limit ahead of the shuffle, so a task passes on one row
+    of a hot key however many it has read. Filters on the key, and the choice of columns, still
+    reach the scan.
     """
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+    # The sort is fastest when its first column tells most rows apart.
+    times_first = sorted(key, key=lambda name: rows.schema[name].dataType != TIMESTAMP)
+    place = F.row_number().over(Window.partitionBy(*times_first).orderBy(*map(F.desc, version)))
+    return rows.withColumn("_place", place).filter("_place = 1").drop("_place")
 
 
 def current_transactions(txn_writes: DataFrame) -> DataFrame:

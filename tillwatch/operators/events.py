@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.clock import SECOND, parse_iso_time, utc_date
-from tillwatch.functions.columns import evaluated_once, finite
+from tillwatch.functions.columns import evaluated_once, finite, is_finite
 from tillwatch.schemas import (
     BOOLEAN,
     EVENT_COLUMNS,
@@ -36,6 +36,8 @@ INPUT_DEFAULTS = {
     "type": "",
 }
 
+MAX_PARTITIONS = 100_000
+
 _WIRE_SCHEMA = schema_of(**{**EVENT_COLUMNS, "event_time": STRING})
 _READ_OPTIONS = {"allowSingleQuotes": "false"}
 _WRITE_OPTIONS = {
@@ -46,24 +48,27 @@ _WRITE_OPTIONS = {
 _QUOTED_NON_FINITE = rf'("(?:{"|".join(MONEY_COLUMNS)})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
 
 
-def _with_wire_event(messages: DataFrame) -> DataFrame:
-    """Add `_event`, the parsed value, which is null unless that is one complete JSON object."""
-    value = F.col("msg_value")
-    # Spark reads a quoted "NaN" as a number. Like any other text, it is not money.
-    suspect = value.contains('NaN"') | value.contains('INF"') | value.contains('Infinity"')
-    value = F.when(suspect, F.regexp_replace(value, _QUOTED_NON_FINITE, "$1null")).otherwise(value)
-
+def _parse(value: Column) -> Column:
     # from_json ignores trailing text, and reports a broken message like a mistyped field. In an
     # envelope, one parse tells them apart: only after a whole value is the end marker reached.
-    envelope = F.from_json(
+    return F.from_json(
         F.concat(F.lit('{"items":['), value, F.lit('],"complete":true}')),
         schema_of(items=ArrayType(_WIRE_SCHEMA), complete=BOOLEAN),
         _READ_OPTIONS,
     )
+
+
+def _with_wire_event(messages: DataFrame) -> DataFrame:
+    """Add `_event`, the parsed value, which is null unless that is one complete JSON object."""
     items = F.col("_envelope.items")
-    event = F.when(F.col("_envelope.complete") & (F.size(items) == 1), F.get(items, 0))
-    parsed = messages.withColumn("_envelope", evaluated_once(envelope))
-    return parsed.select(*messages.columns, event.alias("_event"))
+    parsed = F.get(items, 0)
+    # Spark reads a quoted "NaN" as a number. Like any other text it is not money, so the rare
+    # messages with non-finite money are parsed again without such values.
+    is_suspect = ~is_finite(F.greatest(*(F.abs(parsed[name]) for name in MONEY_COLUMNS)))
+    reparsed = F.get(_parse(F.regexp_replace("msg_value", _QUOTED_NON_FINITE, "$1null"))["items"], 0)
+    event = F.when(F.col("_envelope.complete") & (F.size(items) == 1), F.when(is_suspect, reparsed).otherwise(parsed))
+    with_envelope = messages.withColumn("_envelope", evaluated_once(_parse(F.col("msg_value"))))
+    return with_envelope.select(*messages.columns, event.alias("_event"))
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -91,6 +96,12 @@ def accepted_events(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.isnull("reject_reason")).drop("reject_reason", "msg_key", "msg_value")
 
 
+def events_of(messages: DataFrame) -> DataFrame:
+    """The storable messages of a topic as an event feed, with an arrival_id made from their place."""
+    arrival_id = F.col("msg_offset") * MAX_PARTITIONS + F.col("partition_no")
+    return accepted_events(decode_events(messages)).select(arrival_id.alias("arrival_id"), "arrived_at", *EVENT_COLUMNS)
+
+
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The other messages, raw, each with its reason."""
     reason = F.col("reject_reason")

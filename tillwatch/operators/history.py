@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import evaluated_once, finite
 from tillwatch.functions.quality import FRAUD, is_labelled
-from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.joins import lookup_join
 from tillwatch.schemas import HISTORY_COLUMNS, INT, STRING
 
 # The header names of a history file, and the library's names for those columns.
@@ -36,8 +36,10 @@ BAD_HEADER, BAD_SHAPE, BAD_NUMBER = REJECTIONS = ("bad_header", "bad_shape", "ba
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
-_INTEGER = r"\A[+-]?\d++\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_INTEGER = r"[+-]?\d++"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+
+_NUMERIC_COLUMNS = {name: kind for name, kind in HISTORY_COLUMNS.items() if kind != STRING}
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -54,11 +56,18 @@ def _split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
 
 
-def _parse_number(name: str) -> Column:
-    text = F.col(name)
-    if HISTORY_COLUMNS[name] == INT:
-        return F.when(text.rlike(_INTEGER), text.try_cast("int"))
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+def _parse_numbers() -> Column:
+    """A struct of a line's numeric fields, null if any is misspelt.
+
+    A cast alone would also take padding, NaN and Java's suffixes.
+    """
+    spelling = ",".join(f"(?:{_INTEGER if kind == INT else _DECIMAL})?" for kind in _NUMERIC_COLUMNS.values())
+    numbers = [_unless_empty(name).try_cast(kind).alias(name) for name, kind in _NUMERIC_COLUMNS.items()]
+    return F.when(F.concat_ws(",", *_NUMERIC_COLUMNS).rlike(rf"\A{spelling}\z"), F.struct(*numbers))
+
+
+def _unless_empty(name: str) -> Column:
+    return F.nullif(name, F.lit(""))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -83,20 +92,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies of header, blank, bad_header, bad_shape, bad_number and
     accepted. The typed columns have meaning only on accepted lines.
     """
-    texts = {
-        name: F.nullif(F.get("fields", F.col("places")[i] - 1), F.lit(""))
-        for i, name in enumerate(SOURCE_NAMES)
-    }
+    texts = {name: F.get("fields", F.col("places")[i] - 1) for i, name in enumerate(SOURCE_NAMES)}
     as_text = normalize_columns(
-        lines.join(broadcast_if_small(_headers(lines)), "file_id", "left")
-        .withColumn("fields", evaluated_once(_split_fields(F.col("line_text"))))
+        lookup_join(lines, _headers(lines), "file_id", spread_by=["line_no"], how="left")
+        .withColumn("fields", _split_fields(F.col("line_text")))
         .withColumns(texts)
     )
 
-    numeric = [name for name, kind in HISTORY_COLUMNS.items() if kind != STRING]
-    numbers = F.struct(*(_parse_number(name).alias(name) for name in numeric))
-    values = {name: F.col(f"numbers.{name}") for name in numeric}
-    invalid = [F.isnotnull(name) & F.isnull(finite(value)) for name, value in values.items()]
+    values = {
+        name: F.col(f"numbers.{name}") if name in _NUMERIC_COLUMNS else _unless_empty(name) for name in HISTORY_COLUMNS
+    }
+    invalid = [(F.col(name) != "") & F.isnull(finite(values[name].cast("double"))) for name in _NUMERIC_COLUMNS]
     status = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", BLANK)
@@ -106,7 +112,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        as_text.withColumn("numbers", evaluated_once(numbers))
+        as_text.withColumn("numbers", evaluated_once(_parse_numbers()))
         .withColumns({"status": status, **values})
         .select(*lines.columns, "status", *HISTORY_COLUMNS)
     )

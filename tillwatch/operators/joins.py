@@ -8,8 +8,12 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# The lowest share that Spark's frequent-items search accepts.
-_MIN_SUPPORT = 1e-4
+# The share of rows looked at to find hot keys. It decides how a join is spread, never its result.
+_PROBE_SHARE = 0.01
+# Fewer sightings than this may be chance, and stand for too few rows to slow a task.
+_MIN_SIGHTINGS = 20
+# Salts land on partitions at random, so it takes several each to load them evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -26,37 +30,46 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark `rows` for broadcast if their measured size allows; otherwise they are shuffled."""
-    if size is None:
-        size = size_in_bytes(rows)
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if size_in_bytes(rows) <= BROADCAST_BYTES else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """A short list that includes every key that would fill half a shuffle partition alone.
-
-    It takes one pass over the column, and holds at most twice as many keys as there are
-    partitions.
-    """
-    support = max(0.5 / shuffle_partitions(rows), _MIN_SUPPORT)
-    return rows.select(key).dropna().freqItems([key], support).first()[0]
+    """The keys that would each fill half a shuffle partition, so at most two per partition."""
+    most = 2 * shuffle_partitions(rows)
+    # The roll-up's row without a key counts the whole probe.
+    sightings = rows.select(key).dropna().sample(_PROBE_SHARE, seed=0).rollup(key).count()
+    counts = dict(sightings.orderBy(F.desc("count")).take(most + 1))
+    enough = max(counts.pop(None, 0) / most, _MIN_SIGHTINGS)
+    return [value for value, count in counts.items() if count >= enough]
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner join of `facts` with a `lookup` that has one row per key and may be of any size.
+    """Inner or left join of `facts` with a `lookup` that has one row per key and may be of any size.
 
     The facts of the `hot` keys are dealt over all partitions by the hash of the `spread_by`
     columns, and only those keys' lookup rows are copied to meet them.
     """
-    ways = shuffle_partitions(facts)
+    if not hot:
+        return facts.join(lookup, key, how)
+    ways = _SALTS_PER_PARTITION * shuffle_partitions(facts)
     is_hot = F.col(key).isin(list(hot))
     salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [key, "_salt"])
+        .join(lookup.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
         .drop("_salt")
     )
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Broadcast a lookup whose measured `size` in bytes allows it, and otherwise use `salted_join`."""
+    if (size_in_bytes(lookup) if size is None else size) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, hot_keys(facts, key), spread_by, how)

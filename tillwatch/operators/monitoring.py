@@ -5,6 +5,7 @@ ten seconds. A non-finite value marks a series that has gone stale.
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,8 +77,8 @@ def _in_block() -> Window:
 def _counter_steps(samples: DataFrame, topic: str) -> DataFrame:
     """A topic's offset samples, each with its increase since the one at previous_time.
 
-    Times are microseconds. A drop is a counter reset, after which the new value is the increase.
-    Rows with is_copy are only there to complete the lookback of their block.
+    Times are microseconds. A drop is a counter reset: the old value is reset_from, and the new one
+    is the increase. Rows with is_copy are only there to complete the lookback of their block.
     """
     time, value = F.col("time"), F.col("sample_value")
     own_block = floor_div(time, _BLOCK)
@@ -92,29 +93,38 @@ def _counter_steps(samples: DataFrame, topic: str) -> DataFrame:
                 "is_copy": F.col("block") != own_block,
                 "previous_time": F.lag(time).over(_in_block()),
                 "increase": F.when(value >= previous, value - previous).when(value < previous, value).otherwise(0.0),
+                "reset_from": F.when(value < previous, previous).otherwise(0.0),
             }
         )
     )
 
 
 def ingest_rate(samples: DataFrame, topic: str = TOPIC) -> DataFrame:
-    """Per slot, a topic's messages per second over the minute before each series' latest sample."""
-    time = F.col("time")
-    slot = floor_to(time, SLOT)
-    lookback = _in_block().rangeBetween(-RATE_LOOKBACK, 0)
-    # The increase of the lookback's first sample happened before the lookback.
-    growth = F.sum("increase").over(lookback) - F.first("increase").over(lookback)
-    seconds = (time - F.min(time).over(lookback)) / SECOND
-    rates = _counter_steps(samples, topic).withColumns(
-        {
-            "rate": F.try_divide(growth, seconds),
-            "is_latest": F.coalesce(F.lead(time).over(_in_block()) >= slot + SLOT, F.lit(True)),
-        }
+    """Per slot, a topic's messages per second over the minute before each series' latest sample.
+
+    A rate needs only the two ends of its lookback and what the resets between them took away. Each
+    slot's sample leaves a marker where its lookback starts, and the marker picks up the next
+    sample, so the work stays linear however densely a series is sampled.
+    """
+    time, value = F.col("time"), F.col("sample_value")
+    reading = F.struct(time, value, F.sum("reset_from").over(_in_block()).alias("lost"))
+    ends_slot = F.coalesce(F.lead(time).over(_in_block()) >= floor_to(time, SLOT) + SLOT, F.lit(True))
+    readings = _counter_steps(samples, topic).select(
+        *SERIES, "block", reading.alias("last"), (ends_slot & ~F.col("is_copy")).alias("has_rate")
     )
+
+    first, last, is_marker = F.col("first"), F.col("last"), F.col("back") > 0
+    with_marker = F.when(F.col("has_rate"), F.lit([0, RATE_LOOKBACK])).otherwise(F.lit([0]))
+    newest_first = Window.partitionBy(*SERIES, "block").orderBy(F.desc(last["time"] - F.col("back")), "back")
+    next_reading = F.last(F.when(~is_marker, last), ignorenulls=True).over(newest_first)
+    growth = (last["sample_value"] - first["sample_value"]) + (last["lost"] - first["lost"])
+    seconds = (last["time"] - first["time"]) / SECOND
     return (
-        rates.filter(F.col("is_latest") & ~F.col("is_copy") & F.isnotnull("rate"))
-        .groupBy(F.timestamp_micros(slot).alias("slot_start"))
-        .agg(F.count("*").alias("series_count"), F.sum("rate").alias("events_per_second"))
+        readings.withColumn("back", F.explode(with_marker))
+        .withColumn("first", next_reading)
+        .filter(is_marker & (seconds > 0))
+        .groupBy(F.timestamp_micros(floor_to(last["time"], SLOT)).alias("slot_start"))
+        .agg(F.count("*").alias("series_count"), F.sum(growth / seconds).alias("events_per_second"))
     )
 
 
@@ -152,7 +162,7 @@ def _gauge_contributions(samples: DataFrame, topic: str, period: tuple[int, int]
     # A value holds until the series' next one, or until it is too old.
     replaced = F.lead(since).over(Window.partitionBy(*SERIES).orderBy(since))
     values = (
-        samples.filter(reduce(lambda a, b: a | b, panels.values()))
+        samples.filter(reduce(or_, panels.values()))
         .groupBy(*SERIES, _next_instant(F.unix_micros("ts")).alias("since"))
         .agg(F.max_by("sample_value", "ts").alias("value"))
         .withColumn("before", F.least(replaced, since + GAUGE_LOOKBACK))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import SECOND, micros_between
 from tillwatch.functions.features import is_merchant_dest, orig_balance_wiped
-from tillwatch.operators.joins import broadcast_if_small, hot_keys, salted_join, size_in_bytes
+from tillwatch.operators.joins import hot_keys, lookup_join, salted_join, size_in_bytes
 from tillwatch.operators.ordering import accumulate, lowest, sort_into_ranges
 from tillwatch.scratch import checkpoint
 
@@ -162,5 +162,6 @@ def trace_funds(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
         if not size:
             return reached.drop("known_at")
         hops += 1
-        onward = transfers.join(broadcast_if_small(frontier, size), "name_orig").filter(F.col("event_time") > time)
-        candidates = reached.withColumn("known_at", time).unionByName(arrivals(onward, hops))
+        sent = lookup_join(transfers, frontier, "name_orig", spread_by=["name_dest", "event_time"], size=size)
+        onward = arrivals(sent.filter(F.col("event_time") > time), hops)
+        candidates = reached.withColumn("known_at", time).unionByName(onward)

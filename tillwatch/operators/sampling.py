@@ -10,19 +10,22 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import floor_div
 from tillwatch.functions.quality import LEGIT, is_labelled
-from tillwatch.operators.ordering import with_row_number
 from tillwatch.scratch import checkpoint
 
 TRAIN, TEST = "train", "test"
 
 TICKET_BITS = 60
+# Each pass over the tickets narrows the search by this many bits, until so few candidates are left.
 HISTOGRAM_BITS = 10
 MAX_CANDIDATES = 10_000
+HEAD_SLICES = 32
 
 Quotas = Callable[[Mapping[int, int]], Mapping[int, int]]
 
@@ -153,11 +156,18 @@ def normal_only(rows: DataFrame, label: str = "is_fraud") -> DataFrame:
 def shuffled_head(rows: DataFrame, identity: Sequence[str], k: int, n: int, seed: int) -> DataFrame:
     """The first `k` of the `n` rows in a seeded random order, numbered from 1 as draw_no.
 
-    Only rows with low tickets are sorted. The cut leaves a margin of ten standard deviations.
+    Only rows with low tickets leave the scan; the cut has a margin of ten standard deviations.
+    They are numbered in equal slices of the tickets, each continuing from the slices before it.
     """
-    share = min(Fraction(k + 10 * math.isqrt(k) + 100, n), 1)
-    low = rows.withColumn("_ticket", ticket(identity, seed, "shuffle")).filter(
-        F.col("_ticket") < int(share * 2**TICKET_BITS)
-    )
-    numbered = with_row_number(checkpoint(low), "draw_no", ["_ticket", *identity])
-    return numbered.filter(F.col("draw_no") <= k).drop("_ticket")
+    cut = math.ceil(min(Fraction(k + 10 * math.isqrt(k) + 100, n), 1) * 2**TICKET_BITS)
+    draw = ticket(identity, seed, "shuffle")
+    slice_no = floor_div(draw, cut // HEAD_SLICES + 1).cast("int")
+    low = checkpoint(rows.filter(draw < cut).withColumns({"_ticket": draw, "_slice": slice_no}))
+
+    sizes = dict(low.groupBy("_slice").count().collect())
+    rows_before = list(accumulate((sizes.get(no, 0) for no in range(HEAD_SLICES)), initial=0))
+    if rows_before[-1] < k:
+        raise ValueError(f"The input has fewer than {n} rows, or the columns {list(identity)} do not identify them")
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy("_ticket", *identity))
+    numbered = low.withColumn("draw_no", F.get(F.lit(rows_before), "_slice") + place)
+    return numbered.filter(F.col("draw_no") <= k).drop("_ticket", "_slice")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.history import History
-from tillwatch.jobs.maintenance import republish_missing
+from tillwatch.jobs.maintenance import quarantine_messages, republish_missing
 from tillwatch.operators import audits, events, history
 from tillwatch.schemas import PAYMENT_COLUMNS
 from tillwatch.scratch import scratch_folder
-from tillwatch.sources.tables import read_table, replace_table
+from tillwatch.sources.tables import read_table
 from tillwatch.sources.topic import FolderTopic
 
 _PAYMENT_AND_LABELS = (*PAYMENT_COLUMNS, "is_fraud_label", "is_flagged_fraud_label")
@@ -51,8 +51,8 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the messages that cannot be stored to a quarantine table, each with its reason."""
-    decoded = events.decode_events(read_table(spark, data_dir, "topic_messages", spread=True))
-    return replace_table(events.rejected_messages(decoded), scratch_folder(spark, "audit"), "quarantine")
+    messages = read_table(spark, data_dir, "topic_messages", spread=True)
+    return quarantine_messages(messages, scratch_folder(spark, "audit"))
 
 
 def apply_event_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

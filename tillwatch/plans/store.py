@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.dashboards import refresh_store_dashboard
-from tillwatch.jobs.maintenance import load_write_log, rescore
-from tillwatch.operators import accounts, alerts, audits, reports
+from tillwatch.jobs.maintenance import load_write_log, rebuild_fraud_counts, rebuild_txn_counts, rescore
+from tillwatch.operators import alerts, audits, reports
 from tillwatch.plans.inputs import deployed_model, stored_alerts, stored_batches, stored_transactions
 from tillwatch.schemas import ALERT_COLUMNS
 from tillwatch.scratch import scratch_folder
-from tillwatch.sources.store import ALERTS, BATCH_METRICS, FRAUD_COUNTS, TRANSACTIONS, TXN_COUNTS, ParquetTable, TableSpec
-from tillwatch.sources.tables import read_table, replace_table
+from tillwatch.sources.store import ALERTS, BATCH_METRICS, TRANSACTIONS, ParquetTable, TableSpec
+from tillwatch.sources.tables import read_table
 
 LOOKUP_ACCOUNT = "C700100200"
 LOOKUP_DAY = date(2024, 3, 31)
@@ -25,17 +25,17 @@ def _loaded(spark: SparkSession, data_dir: str, log: str, spec: TableSpec, loads
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table after merging the whole log of writes into it, in several loads."""
-    return _loaded(spark, data_dir, "txn_writes", TRANSACTIONS, loads=3).read()
+    return _loaded(spark, data_dir, "txn_writes", TRANSACTIONS, loads=3).read_merged()
 
 
 def upsert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts table after merging the whole log of writes into it, in several loads."""
-    return _loaded(spark, data_dir, "alert_writes", ALERTS, loads=3).read()
+    return _loaded(spark, data_dir, "alert_writes", ALERTS, loads=3).read_merged()
 
 
 def batch_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's batches in order, from a metrics table that keeps every batch's last attempt."""
-    return reports.batch_metric_series(_loaded(spark, data_dir, "batch_writes", BATCH_METRICS, loads=1).read())
+    return reports.batch_metric_series(_loaded(spark, data_dir, "batch_writes", BATCH_METRICS, loads=1).read_merged())
 
 
 def rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +57,12 @@ def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_txn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the counter table of stored transactions per sender."""
-    counts = accounts.account_txn_counts(accounts.account_counts(stored_transactions(spark, data_dir)))
-    return replace_table(counts, scratch_folder(spark, "counters"), TXN_COUNTS.name)
+    return rebuild_txn_counts(stored_transactions(spark, data_dir), scratch_folder(spark, "counters"))
 
 
 def account_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the counter table of flagged transactions per sender."""
-    flagged = stored_transactions(spark, data_dir).filter("is_flagged")
-    counts = accounts.account_fraud_counts(accounts.account_counts(flagged))
-    return replace_table(counts, scratch_folder(spark, "counters"), FRAUD_COUNTS.name)
+    return rebuild_fraud_counts(stored_transactions(spark, data_dir), scratch_folder(spark, "counters"))
 
 
 def account_activity(

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over a replay of its whole archive in several micro-batches."""
+"""The streaming jobs, each run to the end of its whole archive.
+
+Jobs whose result does not depend on the order of arrival stream the archive's files where they
+lie. Those that need that order, or a stop midway, run over a `Replay`.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.plans.inputs import candidate_model, deployed_model
 from tillwatch.schemas import TABLES, schema_of
+from tillwatch.scratch import scratch_folder
 from tillwatch.sources.feed import LATEST
 from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable, Store
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming import aggregates
 from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
@@ -17,7 +22,7 @@ from tillwatch.streaming.drill import crash_and_resume, store_counts
 from tillwatch.streaming.load import measure_scoring
 from tillwatch.streaming.replay import Replay, even_cuts, part_by_arrival
 from tillwatch.streaming.retraining import RetrainingPolicy, RetrainingScorer
-from tillwatch.streaming.runner import WITHOUT_PAUSE, start_query
+from tillwatch.streaming.runner import AVAILABLE_NOW, WITHOUT_PAUSE, start_query
 from tillwatch.streaming.scoring import score_accepted, score_stream
 
 CHANGEOVER = datetime(2024, 4, 2, tzinfo=UTC)
@@ -28,8 +33,13 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_events(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    events = read_table(spark, data_dir, "txn_events")
-    return Replay(events.select("arrived_at", *columns) if columns else events)
+    return Replay(read_table(spark, data_dir, "txn_events").select("arrived_at", *columns))
+
+
+def _new_folders(spark: SparkSession) -> tuple[str, str]:
+    """Where one run of a job keeps its output and its checkpoint."""
+    folder = scratch_folder(spark, "stream")
+    return f"{folder}/output", f"{folder}/checkpoint"
 
 
 def _scored_per_model(store: Store, *by: str) -> DataFrame:
@@ -46,9 +56,9 @@ def _scored_per_model(store: Store, *by: str) -> DataFrame:
 
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic into a store, and return its transactions with their alerts' severities."""
-    replay = Replay(_messages(spark, data_dir))
-    store = Store.open(spark, replay.folder)
-    replay.run(score_stream(replay.stream(), deployed_model(spark, data_dir), store, replay.checkpoint, WITHOUT_PAUSE))
+    output, checkpoint = _new_folders(spark)
+    messages, store = stream_table(spark, data_dir, "topic_messages", spread=True), Store.open(spark, output)
+    score_stream(messages, deployed_model(spark, data_dir), store, checkpoint, AVAILABLE_NOW).awaitTermination()
 
     key = ["event_time", "transaction_id"]
     transactions = store.transactions.read()
@@ -97,10 +107,10 @@ def read_stream_from_latest(spark: SparkSession, data_dir: str, subscribed_at: d
     replay = Replay(messages, part_by_arrival([subscribed_at, *later_cuts]))
     received = f"{replay.folder}/received"
     # The backlog, and then one more part, arrive while no reader runs.
-    for while_stopped, while_running in ((0, 1), (2, 3)):
+    for while_stopped, while_running in ((0, [1]), (2, None)):
         replay.deliver(while_stopped)
         writer = replay.stream(LATEST).writeStream.format("parquet").option("path", received)
-        replay.run(start_query(writer, replay.checkpoint, WITHOUT_PAUSE), parts=[while_running])
+        replay.run(start_query(writer, replay.checkpoint, WITHOUT_PAUSE), while_running)
     return (
         spark.read.schema(TABLES["topic_messages"])
         .parquet(received)
@@ -127,34 +137,35 @@ def running_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's hits and misses in each hour of the stream."""
-    replay = Replay(_messages(spark, data_dir))
-    scored = score_accepted(replay.stream(), deployed_model(spark, data_dir))
-    table = ParquetTable(spark, replay.folder, aggregates.DETECTION_QUALITY)
-    replay.run(aggregates.stream_detection_quality(scored, table, replay.checkpoint, WITHOUT_PAUSE))
+    output, checkpoint = _new_folders(spark)
+    messages = stream_table(spark, data_dir, "topic_messages", spread=True)
+    scored = score_accepted(messages, deployed_model(spark, data_dir))
+    table = ParquetTable(spark, output, aggregates.DETECTION_QUALITY)
+    aggregates.stream_detection_quality(scored, table, checkpoint, AVAILABLE_NOW).awaitTermination()
     return table.read()
 
 
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dashboard's last snapshot of the event feed."""
-    replay = _replay_events(spark, data_dir)
-    dashboard = LiveDashboard(spark, f"{replay.folder}/dashboard")
-    replay.run(dashboard.start(replay.stream(), replay.checkpoint, WITHOUT_PAUSE))
+    output, checkpoint = _new_folders(spark)
+    dashboard = LiveDashboard(spark, output)
+    dashboard.start(stream_table(spark, data_dir, "txn_events"), checkpoint, AVAILABLE_NOW).awaitTermination()
     return dashboard.snapshot()
 
 
 def running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule score's running totals alone, from one row of streaming state."""
-    replay = _replay_events(spark, data_dir)
-    query, kpis = aggregates.running_kpis(replay.stream(), f"{replay.folder}/kpis", replay.checkpoint, WITHOUT_PAUSE)
-    replay.run(query)
+    events = stream_table(spark, data_dir, "txn_events")
+    query, kpis = aggregates.running_kpis(events, *_new_folders(spark), AVAILABLE_NOW)
+    query.awaitTermination()
     return kpis.latest()
 
 
 def stream_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per two-second bucket, counting even the latest arrivals."""
-    replay = _replay_events(spark, data_dir, "event_time")
-    table = ParquetTable(spark, replay.folder, aggregates.VELOCITY)
-    replay.run(aggregates.stream_velocity(replay.stream(), table, replay.checkpoint, WITHOUT_PAUSE))
+    output, checkpoint = _new_folders(spark)
+    events, table = stream_table(spark, data_dir, "txn_events"), ParquetTable(spark, output, aggregates.VELOCITY)
+    aggregates.stream_velocity(events, table, checkpoint, AVAILABLE_NOW).awaitTermination()
     return table.read()
 
 
@@ -172,12 +183,12 @@ def stream_account_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     baselines = AccountBaselines(spark, replay.folder)
     for parts in ([0], None):
         replay.run(baselines.start(replay.stream(), replay.checkpoint, WITHOUT_PAUSE), parts)
-    return baselines.deviations.read()
+    return baselines.deviations.read().drop("arrival_date")
 
 
 def approx_hot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders and recipients with an outsized share of the stream."""
-    replay = _replay_events(spark, data_dir, "name_orig", "name_dest")
-    query, hot = aggregates.stream_hot_accounts(replay.stream(), f"{replay.folder}/hot", replay.checkpoint, WITHOUT_PAUSE)
-    replay.run(query)
+    events = stream_table(spark, data_dir, "txn_events")
+    query, hot = aggregates.stream_hot_accounts(events, *_new_folders(spark), AVAILABLE_NOW)
+    query.awaitTermination()
     return hot.latest()

@@ -61,6 +61,9 @@ MESSAGE_COLUMNS = {
     "msg_value": STRING,
 }
 
+QUARANTINE_KEY = ("arrival_date", "partition_no", "msg_offset")
+QUARANTINE_COLUMNS = {"arrival_date": DATE, **MESSAGE_COLUMNS, "reason": STRING}
+
 TRANSACTION_KEY = ("txn_date", "name_orig", "event_time", "transaction_id")
 TRANSACTION_COLUMNS = {
     "txn_date": DATE,

@@ -1,23 +1,25 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
-import atexit
-import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Everything that this process sets aside lies under one name, so it can be expired as a whole.
+_RUN_NAME = f"tillwatch-{uuid.uuid4().hex}"
+
 _setup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may leave it unset. It then gets a temporary folder of its own,
-    which is removed when the process ends.
+    Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -30,14 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tillwatch-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return tempfile.mkdtemp(prefix="tillwatch-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).rstrip('/')}/{_RUN_NAME}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,3 +52,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the actions in a block. They keep their lineage, so a lost part is recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -12,6 +12,9 @@ from tillwatch.sources.files import SharedPath
 
 EARLIEST, LATEST = STARTING_POSITIONS = ("earliest", "latest")
 
+# Small row groups let many tasks share a segment, even if few tasks wrote it.
+_WRITE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
+
 
 class Feed:
     """Parquet segments, each of which is written aside and then appears at once, by a rename.
@@ -35,7 +38,8 @@ class Feed:
     def stage(self, rows: DataFrame, part_no: Column) -> dict[int, SharedPath]:
         """Write rows as several future segments, in one pass. Parts without rows are left out."""
         staging = self._staging()
-        rows.select(*self._columns, part_no.alias("part")).write.partitionBy("part").parquet(str(staging))
+        parts = rows.select(*self._columns, part_no.alias("part"))
+        parts.write.options(**_WRITE_OPTIONS).partitionBy("part").parquet(str(staging))
         return {no: staging / f"part={no}" for no in staging.numbered("part=")}
 
     def deliver(self, staged: SharedPath) -> None:
@@ -45,7 +49,7 @@ class Feed:
     def append(self, rows: DataFrame, compression: str = "snappy") -> None:
         """Add rows as one segment, keeping their order within each partition."""
         staged = self._staging()
-        rows.select(*self._columns).write.parquet(str(staged), compression=compression)
+        rows.select(*self._columns).write.options(**_WRITE_OPTIONS).parquet(str(staged), compression=compression)
         self.deliver(staged)
 
     def read(self) -> DataFrame:

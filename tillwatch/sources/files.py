@@ -24,6 +24,10 @@ class SharedPath:
         """Whether anything is at this path, which may be a glob pattern."""
         return bool(self._system.globStatus(self._path))
 
+    def is_file(self) -> bool:
+        """Whether this is a single file."""
+        return self._system.isFile(self._path)
+
     def size(self) -> int:
         """The bytes of this file, or of everything in this folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -7,26 +7,26 @@ from tillwatch.sources.files import SharedPath
 from tillwatch.sources.store import Batch
 from tillwatch.sources.tables import no_rows
 
+# At five seconds a batch, a reader has a minute before its snapshot is replaced.
+SNAPSHOTS_KEPT = 12
+
 
 class Snapshots:
-    """One folder per batch, so that a reader never sees a snapshot being written."""
+    """The last few snapshots, in folders used in turn so that no reader sees one being written.
+
+    A folder is complete once it has the file `_batch`, which names the batch that wrote it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self._spark = spark
         self._folder = SharedPath(spark, folder)
         self._schema = schema
 
-    def _path(self, batch_id: int) -> SharedPath:
-        return self._folder / f"batch={batch_id}"
-
-    def _read(self, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(str(self._path(batch_id)))
-
     def publish(self, rows: DataFrame, batch: Batch) -> None:
-        """Write a batch's snapshot, in place of an earlier attempt's."""
-        rows.write.mode("overwrite").parquet(str(self._path(batch.id)))
+        """Write a batch's snapshot, in place of an earlier attempt's or of the oldest."""
+        slot = self._slot(batch.id)
+        rows.write.mode("overwrite").parquet(str(slot))
+        (slot / "_batch").remember(str(batch.id))
 
     def before(self, batch: Batch) -> DataFrame:
         """The snapshot that a batch builds on, empty for the first."""
@@ -34,5 +34,13 @@ class Snapshots:
 
     def latest(self) -> DataFrame:
         """The newest complete snapshot, empty if there is none."""
-        newest_first = reversed(self._folder.numbered("batch="))
-        return self._read(next((no for no in newest_first if (self._path(no) / "_SUCCESS").exists()), -1))
+        markers = (self._slot(no) / "_batch" for no in self._folder.numbered("slot-"))
+        return self._read(max((int(marker.read_text()) for marker in markers if marker.exists()), default=-1))
+
+    def _slot(self, batch_id: int) -> SharedPath:
+        return self._folder / f"slot-{batch_id % SNAPSHOTS_KEPT}"
+
+    def _read(self, batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(str(self._slot(batch_id)))

@@ -2,8 +2,9 @@
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,14 @@ class TableSpec:
 TRANSACTIONS = TableSpec("transactions", schemas.TRANSACTION_COLUMNS, schemas.TRANSACTION_KEY, "txn_date")
 ALERTS = TableSpec("fraud_alerts", schemas.ALERT_COLUMNS, schemas.ALERT_KEY, "alert_date")
 BATCH_METRICS = TableSpec("batch_metrics", schemas.BATCH_METRIC_COLUMNS, schemas.BATCH_METRIC_KEY, "metric_date")
-QUARANTINE = TableSpec("quarantine", {**schemas.MESSAGE_COLUMNS, "reason": STRING}, ("partition_no", "msg_offset"))
+QUARANTINE = TableSpec("quarantine", schemas.QUARANTINE_COLUMNS, schemas.QUARANTINE_KEY, "arrival_date")
 TXN_COUNTS = TableSpec("account_txn_counts", {"name_orig": STRING, "txn_count": LONG}, ("name_orig",))
 FRAUD_COUNTS = TableSpec("account_fraud_counts", {"name_orig": STRING, "fraud_count": LONG}, ("name_orig",))
 
+# A marker of the last job says nothing about a table that many jobs write.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# Integers taken from a row, most significant first, that rank the writes to its key.
 Version = Sequence[Column | str]
 
 
@@ -43,11 +48,21 @@ class Batch:
     is_retry: bool = False
 
 
+class Table(Protocol):
+    """What the scorer needs of a table with one current row per key."""
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+
+    def upsert(self, rows: DataFrame, version: Version = (), batch: Batch | None = None) -> None:
+        """Insert rows, or replace those with the same key. Repeating a call changes nothing."""
+
+
 class ParquetTable:
     """A table with one current row per key, in a folder of Parquet files.
 
-    Of the writes to a key, the one with the highest version wins, and on a tie the latest. A
-    version is a list of integers taken from the row, so loads may come in any order.
+    Of the writes to a key, the one with the highest version wins, and on a tie the latest, so
+    loads may come in any order.
 
     `upsert` costs only as much as its load, which suits micro-batches: it adds files, and `read`
     picks each key's winner. `merge` and `compact` rewrite the days concerned with only the winners.
@@ -75,63 +90,73 @@ class ParquetTable:
         """The rows as they lie in the files, including any that have been superseded."""
         return self.spark.read.schema(self._schema).parquet(self.path)
 
-    def _winners(self, writes: DataFrame) -> DataFrame:
-        return latest_by_key(writes, self.spec.key, F.struct("_version", "_write.at"))
+    def writes_before(self, batch: Batch) -> DataFrame:
+        """The `writes` as a micro-batch found them, whatever an earlier attempt at it has added."""
+        return self.writes().filter(F.col("_write.batch_id") < batch.id)
+
+    def winners(self, writes: DataFrame) -> DataFrame:
+        """The current row of each key among some `writes`. Written back, a row keeps its version."""
+        return latest_by_key(writes, self.spec.key, "_version", "_write.at")
 
     def read(self) -> DataFrame:
         """The current row of each key. Filters on key columns reach the scan."""
-        return self._winners(self.writes()).select(*self.spec.columns)
-
-    def read_before(self, batch: Batch) -> DataFrame:
-        """The rows as a micro-batch found them, whatever an earlier attempt at it has written."""
-        earlier = self.writes().filter(F.col("_write.batch_id") < batch.id)
-        return self._winners(earlier).select(*self.spec.columns)
+        return self.winners(self.writes()).select(*self.spec.columns)
 
-    def read_for_update(self) -> DataFrame:
-        """The current rows with their versions, which they keep if written back without one."""
-        return self._winners(self.writes()).select(*self.spec.columns, "_version")
-
-    def _stamp(self, rows: DataFrame, version: Version, batch: Batch | None) -> DataFrame:
-        stamps = {
-            "_write": F.struct(
-                F.lit(time.time_ns()).alias("at"), F.lit(batch and batch.id).cast("long").alias("batch_id")
-            )
-        }
-        if version or "_version" not in rows.columns:
-            stamps["_version"] = F.array(*version).cast("array<long>")
-        if not self.spec.day:
-            stamps[self._partition] = F.lit(0)
-        return rows.withColumns(stamps).select(*self._schema.names).to(self._schema)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Sorted files let a lookup by key skip most row groups.
-        order = dict.fromkeys([self._partition, *self.spec.key])
-        return rows.sortWithinPartitions(*order).write.partitionBy(self._partition)
+    def read_merged(self) -> DataFrame:
+        """`read` as a plain scan, for a table that has had no `upsert` since it was last compacted."""
+        return self.writes().select(*self.spec.columns)
 
     def upsert(self, rows: DataFrame, version: Version = (), batch: Batch | None = None) -> None:
         """Write rows without touching the stored ones. A retried batch adds only what is missing."""
         load = self._stamp(rows, version, batch)
         if batch and batch.is_retry:
-            content = F.struct(*self.spec.columns, "_version")
-            attempted = self.writes().filter(F.col("_write.batch_id") == batch.id).select(content.alias("_stored"))
-            load = load.join(attempted, content == F.col("_stored"), "left_anti")
+            load = self._not_yet_written(load, batch)
         self._writer(load).mode("append").parquet(self.path)
 
     def merge(self, rows: DataFrame, version: Version = ()) -> None:
         """Merge rows into the days they belong to, leaving one stored row per key there."""
         load = self._stamp(rows, version, None)
-        days = load.agg(F.collect_set(self._partition)).first()[0]
+        days = self._days_of(load)
         if days:
-            self._rewrite(self.writes().filter(F.col(self._partition).isin(days)).unionByName(load))
+            self._rewrite(self._writes_on(days).unionByName(load))
 
     def compact(self, days: Sequence[date] = ()) -> None:
         """Drop the superseded rows and small files of some days, or by default of all."""
-        writes = self.writes()
-        self._rewrite(writes.filter(F.col(self.spec.day).isin(list(days))) if days and self.spec.day else writes)
+        self._rewrite(self._writes_on(days) if days and self.spec.day else self.writes())
+
+    def _stamp(self, rows: DataFrame, version: Version, batch: Batch | None) -> DataFrame:
+        missing = self.spec.columns.keys() - rows.columns
+        if missing:
+            raise ValueError(f"The rows for {self.spec.name} lack the columns {sorted(missing)}")
+        stamps = {"_write": F.struct(F.lit(time.time_ns()).alias("at"), F.lit(batch and batch.id).alias("batch_id"))}
+        if version or "_version" not in rows.columns:
+            stamps["_version"] = F.array(*version)
+        if not self.spec.day:
+            stamps[self._partition] = F.lit(0)
+        return rows.withColumns(stamps).to(self._schema)
+
+    def _days_of(self, load: DataFrame) -> list:
+        return load.agg(F.collect_set(self._partition)).first()[0]
+
+    def _writes_on(self, days: Sequence) -> DataFrame:
+        return self.writes().filter(F.col(self._partition).isin(list(days)))
+
+    def _not_yet_written(self, load: DataFrame, batch: Batch) -> DataFrame:
+        # The content counts too: a batch that is retried with another model must take its scores.
+        content = F.xxhash64(*self.spec.columns, "_version")
+        same = ["_content", *self.spec.key]
+        attempted = self._writes_on(self._days_of(load)).filter(F.col("_write.batch_id") == batch.id)
+        wanted, written = (rows.withColumn("_content", content) for rows in (load, attempted))
+        return wanted.join(written.select(*same), same, "left_anti").select(*load.columns)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Sorted files let a lookup by key skip most row groups.
+        order = dict.fromkeys([self._partition, *self.spec.key])
+        return rows.sortWithinPartitions(*order).write.options(**_WRITE_OPTIONS).partitionBy(self._partition)
 
     def _rewrite(self, writes: DataFrame) -> None:
         # Rebalancing gives a quiet day one file, and splits a busy day over many tasks.
-        winners = self._winners(writes).hint("rebalance", self._partition)
+        winners = self.winners(writes).hint("rebalance", self._partition)
         self._writer(winners).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
@@ -150,13 +175,10 @@ class ConnectorTable:
 
     def upsert(self, rows: DataFrame, version: Version = (), batch: Batch | None = None) -> None:
         """Write each key's highest version in the load. Across loads, the later write wins."""
-        winners = latest_by_key(rows, self.spec.key, F.array(*version)) if version else rows
+        winners = latest_by_key(rows, self.spec.key, *version) if version else rows
         winners.select(*self.spec.columns).write.format(self.format).options(**self.options).mode("append").save()
 
 
-Table = ParquetTable | ConnectorTable
-
-
 @dataclass(frozen=True)
 class Store:
     """The tables that the scorer writes."""
@@ -171,12 +193,16 @@ class Store:
         """The store in a folder. Missing tables are created with their declared schemas."""
         return cls(*(ParquetTable(spark, folder, spec) for spec in (TRANSACTIONS, ALERTS, BATCH_METRICS, QUARANTINE)))
 
-    def through_connector(self, format: str, options: Mapping[str, str], table_option: str = "table") -> "Store":
-        """This store with all but the quarantine in a database; `table_option` names each table."""
-
-        def connect(table: Table) -> ConnectorTable:
-            return ConnectorTable(table.spark, table.spec, format, {**options, table_option: table.spec.name})
-
-        return replace(
-            self, transactions=connect(self.transactions), alerts=connect(self.alerts), metrics=connect(self.metrics)
-        )
+    @classmethod
+    def connect(
+        cls, spark: SparkSession, folder: str, format: str, options: Mapping[str, str], table_option: str = "table"
+    ) -> "Store":
+        """The store in a database, whose connector takes a table's name as `table_option`.
+
+        Only the quarantine, which holds raw messages of any size, stays in `folder`.
+        """
+        tables = [
+            ConnectorTable(spark, spec, format, {**options, table_option: spec.name})
+            for spec in (TRANSACTIONS, ALERTS, BATCH_METRICS)
+        ]
+        return cls(*tables, ParquetTable(spark, folder, QUARANTINE))

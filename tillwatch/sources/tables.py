@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,8 @@ from tillwatch.sources.files import SharedPath
 BYTES_PER_BUSY_TASK = 256 * 1024
 # Beyond this much input per core, a scan has enough splits of its own.
 BYTES_PER_SPLIT = 128 * 1024 * 1024
+# Spark cuts no file into splits smaller than this.
+BYTES_PER_SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,19 +27,40 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """A table with its declared schema.
 
-    Pass `spread` ahead of costly work on every row. A table of too few files to occupy the cores
-    is then dealt out to them, while a large one is never shuffled for this.
+    Pass `spread` ahead of costly work on every row. A table of too few row groups to occupy the
+    cores is then dealt out to them, while a large one is never shuffled for this.
     """
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return _dealt_out(rows, folder, name) if spread else rows
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """`read_table` as a stream of the files where they lie, about one split per core at a time.
+
+    The rows come in no particular order. A job that depends on their order needs a `Replay`.
+    """
+    batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_SPLIT
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(folder, name)
-    rows = spark.read.schema(TABLES[name]).parquet(path)
-    if not spread:
+    # The file source takes only folders and patterns, so a single file is named by a pattern.
+    rows = reader.parquet(table_path(folder, f"{{{name}}}") if SharedPath(spark, path).is_file() else path)
+    return _dealt_out(rows, folder, name) if spread else rows
+
+
+def _dealt_out(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores, scan = spark.sparkContext.defaultParallelism, read_table(spark, folder, name)
+    busy = len(scan.inputFiles())
+    if busy >= cores:
         return rows
-    cores, files = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
-    if files >= cores:
+    size = SharedPath(spark, table_path(folder, name)).size()
+    if size >= cores * BYTES_PER_SPLIT:
         return rows
-    size = SharedPath(spark, path).size()
+    if size > 2 * busy * BYTES_PER_SMALLEST_SPLIT:
+        # This reads only footers. A split that holds no row group is an idle task.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
     tasks = min(cores, size // BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if files < tasks and size < cores * BYTES_PER_SPLIT else rows
+    return rows.repartition(tasks) if 0 < 2 * busy <= tasks else rows
 
 
 def few_rows(spark: SparkSession, schema: StructType, rows: Sequence[Mapping]) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwatch.operators.accounts import account_counts, account_fraud_counts, a
 from tillwatch.operators.alerts import score_by_rules
 from tillwatch.operators.reports import VELOCITY_SECONDS, kpi_counters, with_alert_rate
 from tillwatch.schemas import DOUBLE, LONG, TIMESTAMP
+from tillwatch.scratch import persisted
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.store import Batch, ParquetTable, TableSpec
 from tillwatch.streaming.runner import DEFAULT_TRIGGER, compact_when_due, start_batches, start_query
@@ -80,8 +81,9 @@ def running_account_counts(
     """Keep both counter tables current, writing only the accounts that each batch touched."""
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        _upsert_totals(txn_counts, account_txn_counts(changed), batch)
-        _upsert_totals(fraud_counts, account_fraud_counts(changed), batch)
+        with persisted(changed):
+            _upsert_totals(txn_counts, account_txn_counts(changed), batch)
+            _upsert_totals(fraud_counts, account_fraud_counts(changed), batch)
 
     return start_batches(account_counts(scored), write, checkpoint, trigger, "update")
 

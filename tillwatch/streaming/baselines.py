@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.clock import utc_date
 from tillwatch.functions.columns import is_finite
 from tillwatch.operators.accounts import z_score
 from tillwatch.operators.ordering import Fold, accumulate, highest, lowest, sort_into_ranges, total
-from tillwatch.schemas import DOUBLE, LONG, STRING
-from tillwatch.scratch import checkpoint
+from tillwatch.schemas import DATE, DOUBLE, LONG, STRING
+from tillwatch.scratch import checkpoint, persisted
 from tillwatch.session import run_together
 from tillwatch.sources.store import Batch, ParquetTable, TableSpec
 from tillwatch.streaming.runner import DEFAULT_TRIGGER, compact_when_due, start_batches
@@ -27,6 +28,7 @@ MOMENTS = TableSpec(
 DEVIATIONS = TableSpec(
     "amount_deviations",
     {
+        "arrival_date": DATE,
         "arrival_id": LONG,
         "name_orig": STRING,
         "amount": DOUBLE,
@@ -34,7 +36,8 @@ DEVIATIONS = TableSpec(
         "baseline_mean": DOUBLE,
         "z_score": DOUBLE,
     },
-    ("arrival_id",),
+    ("arrival_id", "arrival_date"),
+    "arrival_date",
 )
 
 
@@ -49,9 +52,8 @@ def _with_prior_moments(payments: DataFrame, moments: DataFrame) -> DataFrame:
     negative, so unlike a sum of squared amounts their sum loses no precision.
     """
     amount = F.col("amount")
-    singles = payments.withColumns({"n": F.lit(1), "total": amount, "squares": F.lit(0.0), "low": amount, "high": amount})
-    known = moments.join(payments.select("name_orig").distinct(), "name_orig")
-    rows = singles.unionByName(known, allowMissingColumns=True)
+    of_one = {"n": F.lit(1), "total": amount, "squares": F.lit(0.0), "low": amount, "high": amount}
+    rows = payments.withColumns(of_one).unionByName(moments, allowMissingColumns=True)
     ranges = sort_into_ranges(rows, [F.asc_nulls_first("arrived_at"), "arrival_id"], within=["name_orig"])
 
     n, prior_n = F.col("n"), F.col("prior_n")
@@ -69,6 +71,7 @@ def _deviations(rows: DataFrame) -> DataFrame:
         .dropna(subset="arrival_id")
         .withColumns(
             {
+                "arrival_date": utc_date("arrived_at"),
                 "prior_count": F.coalesce(prior_n, F.lit(0)),
                 "baseline_mean": mean,
                 "z_score": z_score(F.col("amount"), mean, deviation, F.col("prior_low") < F.col("prior_high")),
@@ -77,6 +80,11 @@ def _deviations(rows: DataFrame) -> DataFrame:
     )
 
 
+def _moments_after(rows: DataFrame) -> DataFrame:
+    folds = {**_folds(), "squares": total("squares")}
+    return rows.groupBy("name_orig").agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+
+
 class AccountBaselines:
     """The baselines kept in `folder`. `deviations` receives one row per payment."""
 
@@ -93,11 +101,12 @@ class AccountBaselines:
 
     def _fold(self, payments: DataFrame, batch: Batch) -> None:
         compact_when_due(self._moments, batch)
-        rows = _with_prior_moments(payments, self._moments.read_before(batch))
-        folds = {**_folds(), "squares": total("squares")}
-        moments = rows.groupBy("name_orig").agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+        with persisted(payments):
+            senders = payments.select("name_orig").distinct()
+            known = self._moments.winners(self._moments.writes_before(batch).join(senders, "name_orig"))
+            rows = _with_prior_moments(payments, known.select(*MOMENTS.columns))
         writes = [
             lambda: self.deviations.upsert(_deviations(rows), batch=batch),
-            lambda: self._moments.upsert(moments, [F.lit(batch.id)], batch),
+            lambda: self._moments.upsert(_moments_after(rows), [F.lit(batch.id)], batch),
         ]
         run_together(payments.sparkSession, writes)

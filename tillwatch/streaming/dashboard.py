@@ -22,6 +22,7 @@ from tillwatch.operators.reports import (
     with_alert_rate,
 )
 from tillwatch.schemas import BOOLEAN, LONG, PAYMENT_TYPES, STRING, TIMESTAMP, schema_of
+from tillwatch.scratch import persisted
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.store import Batch
 from tillwatch.streaming.runner import DEFAULT_TRIGGER, start_batches
@@ -64,6 +65,15 @@ def _add_up() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTERS]
 
 
+def _next_state(state: DataFrame, scored: DataFrame) -> DataFrame:
+    lists = {
+        "ledger": _merged_feed(scored, state, "ledger", LEDGER_ROWS),
+        "alerts": _merged_feed(scored.filter(is_rule_alert()), state, "alerts", ALERT_FEED_ROWS),
+        "buckets": _merged_buckets(scored, state),
+    }
+    return kpi_counters(scored).unionByName(state.select(*_COUNTERS)).agg(*_add_up()).withColumns(lists)
+
+
 class LiveDashboard:
     """The dashboard whose snapshots are kept in `folder`."""
 
@@ -72,18 +82,12 @@ class LiveDashboard:
 
     def start(self, events: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start publishing a snapshot after each micro-batch of events."""
-        scored = score_by_rules(events).select("arrival_id", "event_time", "transaction_id", "type", "severity")
-        return start_batches(scored, self._fold, checkpoint, trigger)
+        shown = ("arrival_id", "event_time", "transaction_id", "type", "rule_score", "severity")
+        return start_batches(score_by_rules(events).select(*shown), self._fold, checkpoint, trigger)
 
     def _fold(self, scored: DataFrame, batch: Batch) -> None:
-        state = self._snapshots.before(batch)
-        lists = {
-            "ledger": _merged_feed(scored, state, "ledger", LEDGER_ROWS),
-            "alerts": _merged_feed(scored.filter(is_rule_alert()), state, "alerts", ALERT_FEED_ROWS),
-            "buckets": _merged_buckets(scored, state),
-        }
-        counters = kpi_counters(scored).unionByName(state.select(*_COUNTERS)).agg(*_add_up())
-        self._snapshots.publish(counters.withColumns(lists), batch)
+        with persisted(scored):
+            self._snapshots.publish(_next_state(self._snapshots.before(batch), scored), batch)
 
     def snapshot(self) -> DataFrame:
         """What the dashboard shows now, as one row. Before any event it has zeros and empty lists."""

@@ -1,26 +1,40 @@
-"""A recovery drill: crash the scorer between its writes, resume it, and count what was stored."""
+"""A recovery drill: let the scorer crash between its writes, resume it, and count what was stored."""
+
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.model.bundle import Model
-from tillwatch.operators.events import accepted_events
-from tillwatch.sources.store import Batch, Store
+from tillwatch.sources.store import Batch, Store, Version
 from tillwatch.streaming.replay import Replay
-from tillwatch.streaming.runner import WITHOUT_PAUSE, start_batches
-from tillwatch.streaming.scoring import score_messages, score_stream, write_transactions
+from tillwatch.streaming.runner import WITHOUT_PAUSE
+from tillwatch.streaming.scoring import score_stream
+
+
+class UnreachableTable:
+    """Stands in for a table during an outage."""
+
+    MESSAGE = "The recovery drill has cut this table off"
+
+    def read(self) -> DataFrame:
+        """Fail."""
+        raise ConnectionError(self.MESSAGE)
 
-_CRASH = "The recovery drill stops this batch on purpose"
+    def upsert(self, rows: DataFrame, version: Version = (), batch: Batch | None = None) -> None:
+        """Fail without writing."""
+        raise ConnectionError(self.MESSAGE)
 
 
 def store_counts(store: Store) -> DataFrame:
     """One row that counts the contents of every table of the store."""
+    metrics = store.metrics.read()
     totals = {
         "stored_alerts": store.alerts.read().agg(F.count("*")),
         "quarantined_messages": store.quarantine.read().agg(F.count("*")),
-        "metric_records": store.metrics.read().agg(F.sum("records_in_batch")),
-        "metric_alerts": store.metrics.read().agg(F.sum("alerts_in_batch")),
+        "metric_records": metrics.agg(F.sum("records_in_batch")),
+        "metric_alerts": metrics.agg(F.sum("alerts_in_batch")),
     }
     return (
         store.transactions.read()
@@ -30,17 +44,17 @@ def store_counts(store: Store) -> DataFrame:
 
 
 def crash_and_resume(replay: Replay, model: Model, store: Store) -> None:
-    """Score a replay, crashing after its second batch has written only its transactions."""
+    """Score a replay with an outage in its second batch, which stores only its transactions.
 
-    def crash(scored: DataFrame, batch: Batch) -> None:
-        write_transactions(accepted_events(scored), store, batch)
-        raise RuntimeError(_CRASH)
+    The scorer is then restarted on the same checkpoint, and has to complete that batch.
+    """
+    messages, cut_off = replay.stream(), UnreachableTable()
+    during_outage = replace(store, alerts=cut_off, metrics=cut_off, quarantine=cut_off)
 
-    messages = replay.stream()
     replay.run(score_stream(messages, model, store, replay.checkpoint, WITHOUT_PAUSE), parts=[0])
     try:
-        replay.run(start_batches(score_messages(messages, model), crash, replay.checkpoint, WITHOUT_PAUSE))
+        replay.run(score_stream(messages, model, during_outage, replay.checkpoint, WITHOUT_PAUSE))
     except StreamingQueryException as error:
-        if _CRASH not in str(error):
+        if cut_off.MESSAGE not in str(error):
             raise
     replay.run(score_stream(messages, model, store, replay.checkpoint, WITHOUT_PAUSE))

@@ -1,8 +1,10 @@
 """Running a streaming job over an archive, in the order in which its rows once arrived."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,19 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.scratch import scratch_folder
 from tillwatch.sources.feed import EARLIEST, Feed
 
-PARTS = 3
+# A part holds about this many rows for each core, within these limits on the number of parts.
+ROWS_PER_CORE = 1_000_000
+MIN_PARTS, MAX_PARTS = 3, 300
+
+
+def part_by(position: Column, cuts: Sequence[Column | datetime | int]) -> Column:
+    """A row's part: the number of the ascending `cuts` at or before its position."""
+    return F.coalesce(*(F.when(position < cut, part) for part, cut in enumerate(cuts)), F.lit(len(cuts)))
 
 
 def part_by_arrival(cuts: Sequence[Column | datetime]) -> Column:
-    """A row's part: the number of `cuts` at or before its arrival."""
-    return sum(((F.col("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(0))
+    """`part_by` the time at which a row arrived."""
+    return part_by(F.col("arrived_at"), cuts)
 
 
-def even_cuts(archive: DataFrame, parts: int = PARTS) -> list[Column]:
-    """Times that divide an archive's arrivals into parts of about equal size."""
-    shares = [part / parts for part in range(1, parts)]
-    cuts = archive.agg(F.percentile_approx(F.unix_micros("arrived_at"), shares, 100)).first()[0]
-    return [F.timestamp_micros(F.lit(cut)) for cut in cuts or []]
+def even_cuts(archive: DataFrame) -> list[Column]:
+    """Times that divide an archive's arrivals into parts of about equal size, more for a larger one."""
+    shares = F.lit(np.linspace(0, 1, MAX_PARTS + 1))
+    n_rows, times = archive.agg(F.count("*"), F.percentile_approx(F.unix_micros("arrived_at"), shares)).first()
+    wanted = math.ceil(n_rows / (ROWS_PER_CORE * archive.sparkSession.sparkContext.defaultParallelism))
+    parts = min(max(wanted, MIN_PARTS), MAX_PARTS) if n_rows else 1
+    return [F.timestamp_micros(F.lit(times[part * MAX_PARTS // parts])) for part in range(1, parts)]
 
 
 class Replay:

@@ -3,6 +3,7 @@
 import logging
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tillwatch.model.training import tune_threshold
 from tillwatch.operators.events import accepted_events
 from tillwatch.operators.sampling import TICKET_BITS, normal_only, ticket
 from tillwatch.schemas import BOOLEAN, DOUBLE, INT, LONG, PAYMENT_COLUMNS, STRING, schema_of
+from tillwatch.scratch import persisted
+from tillwatch.session import run_together
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.store import Batch, ParquetTable, Store, TableSpec
 from tillwatch.sources.tables import one_row
@@ -40,7 +43,9 @@ TRIALS = TableSpec(
 )
 
 _IDENTITY = ("partition_no", "msg_offset")
-_EXAMPLES = schema_of(partition_no=INT, msg_offset=LONG, **PAYMENT_COLUMNS, is_fraud=INT, held_out=BOOLEAN)
+_EXAMPLES = schema_of(
+    batch_id=LONG, partition_no=INT, msg_offset=LONG, **PAYMENT_COLUMNS, is_fraud=INT, held_out=BOOLEAN
+)
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,16 @@ def _f2_score(examples: DataFrame, model: Model) -> float:
     return counts.select(f2_from_counts()).first()[0]
 
 
+def _examples_of(scored: DataFrame, batch: Batch, policy: RetrainingPolicy) -> DataFrame:
+    draw = ticket(["transaction_id"], policy.forest.seed, "hold out")
+    roles = {
+        "batch_id": F.lit(batch.id),
+        "is_fraud": F.col("is_fraud_label"),
+        "held_out": draw < int(policy.held_out_share * 2**TICKET_BITS),
+    }
+    return accepted_events(scored).filter(is_labelled("is_fraud_label")).withColumns(roles).to(_EXAMPLES)
+
+
 class RetrainingScorer:
     """Scores like the plain scorer, and keeps its examples, models and `trials` in `folder`.
 
@@ -91,20 +106,21 @@ class RetrainingScorer:
         if self._refit:
             self._refit.result()
 
-    def _examples_path(self, batch_id: int) -> str:
-        return f"{self._folder}/examples/batch={batch_id}"
+    def _examples_path(self, batch_id: int) -> SharedPath:
+        # Folders are used in turn. Twice the window leaves a refit time to finish reading its own.
+        return SharedPath(self._spark, f"{self._folder}/examples/slot-{batch_id % (2 * self._policy.window_batches)}")
+
+    def _recent_examples(self, last_batch: int) -> DataFrame:
+        window = range(max(last_batch + 1 - self._policy.window_batches, 0), last_batch + 1)
+        paths = [str(path) for path in map(self._examples_path, window) if path.exists()]
+        kept = self._spark.read.schema(_EXAMPLES).parquet(*paths)
+        return kept.filter(F.col("batch_id").between(window[0], last_batch))
 
     def _score(self, messages: DataFrame, batch: Batch) -> None:
         model, policy = self.serving, self._policy
-        draw = ticket(["transaction_id"], policy.forest.seed, "hold out")
-        roles = {"is_fraud": F.col("is_fraud_label"), "held_out": draw < int(policy.held_out_share * 2**TICKET_BITS)}
-        scored = score_messages(messages, model).persist()
-        try:
+        with persisted(score_messages(messages, model)) as scored:
             store_batch(scored, batch, model.threshold, self._store)
-            examples = accepted_events(scored).filter(is_labelled("is_fraud_label")).withColumns(roles)
-            examples.select(*_EXAMPLES.names).write.mode("overwrite").parquet(self._examples_path(batch.id))
-        finally:
-            scored.unpersist()
+            _examples_of(scored, batch, policy).write.mode("overwrite").parquet(str(self._examples_path(batch.id)))
         if (batch.id + 1) % policy.every_batches == 0 and (self._refit is None or self._refit.done()):
             self._refit = self._refits.submit(self._challenge, batch.id)
             self._refit.add_done_callback(self._report_failure)
@@ -116,9 +132,7 @@ class RetrainingScorer:
 
     def _challenge(self, last_batch: int) -> None:
         rival, policy = self.serving, self._policy
-        kept = SharedPath(self._spark, f"{self._folder}/examples").numbered("batch=")
-        window = [no for no in kept if last_batch - policy.window_batches < no <= last_batch]
-        examples = self._spark.read.schema(_EXAMPLES).parquet(*map(self._examples_path, window))
+        examples = self._recent_examples(last_batch)
         sizes = {(held, label): n for held, label, n in examples.groupBy("held_out", "is_fraud").count().collect()}
         if sizes.get((False, LEGIT), 0) < 2 or not sizes.get((False, FRAUD)):
             log.info("Too few labelled payments to refit after batch %d", last_batch)
@@ -130,7 +144,8 @@ class RetrainingScorer:
         model = Model(f"{self._family}-refit-{last_batch}", forest, threshold, rival.contamination)
 
         held_out_fraud = sizes.get((True, FRAUD), 0)
-        f2_score, rival_f2_score = _f2_score(held_out, model), _f2_score(held_out, rival)
+        contest = [partial(_f2_score, held_out, contestant) for contestant in (model, rival)]
+        f2_score, rival_f2_score = run_together(self._spark, contest)
         promoted = held_out_fraud >= policy.min_held_out_fraud and f2_score >= rival_f2_score + policy.min_f2_gain
         if promoted:
             save_model(model, self._folder)

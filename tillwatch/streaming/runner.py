@@ -26,17 +26,13 @@ def start_query(writer: DataStreamWriter, checkpoint: str, trigger: str) -> Stre
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, trigger: str, mode: str = "append"
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch, which is computed once however often it is used."""
+    """Start a query that calls `handle` with each micro-batch, telling it which may be retries."""
     # Spark logs a batch's offsets before running it, so only a logged batch can be a retry.
     begun = (SharedPath(stream.sparkSession, checkpoint) / "offsets").numbered()
     last_begun = max(begun, default=-1)
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            handle(rows, Batch(batch_id, is_retry=batch_id <= last_begun))
-        finally:
-            rows.unpersist()
+        handle(rows, Batch(batch_id, is_retry=batch_id <= last_begun))
 
     return start_query(stream.writeStream.outputMode(mode).foreachBatch(run), checkpoint, trigger)
 

@@ -4,21 +4,23 @@ Decoding and scoring keep no state and need no shuffle, so the stream scales wit
 partitions. Nothing is dropped for being late: an event is filed under the day it happened.
 """
 
+import logging
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.clock import bucket_start, plus_seconds
+from tillwatch.functions.clock import bucket_start, plus_seconds, utc_date
 from tillwatch.model.bundle import Model, score_forest
 from tillwatch.operators.alerts import route_alerts
 from tillwatch.operators.events import accepted_events, decode_events, rejected_messages
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.schemas import BATCH_METRIC_COLUMNS, schema_of
+from tillwatch.scratch import persisted
 from tillwatch.session import run_together
 from tillwatch.sources.feed import LATEST
 from tillwatch.sources.store import Batch, Store
@@ -26,6 +28,8 @@ from tillwatch.sources.tables import one_row
 from tillwatch.sources.topic import Topic
 from tillwatch.streaming.runner import DEFAULT_TRIGGER, start_batches
 
+log = logging.getLogger(__name__)
+
 
 def score_messages(messages: DataFrame, model: Model) -> DataFrame:
     """Decode and score every message. Only the rejected ones keep their raw value."""
@@ -70,10 +74,15 @@ def write_alerts(accepted: DataFrame, threshold: float, store: Store, batch: Bat
     store.alerts.upsert(route_alerts(accepted, threshold), _arrival_order(), batch)
 
 
-def write_batch_metrics(counts: Row, started: float, store: Store, batch: Batch) -> None:
+def write_rejects(scored: DataFrame, store: Store, batch: Batch) -> None:
+    """Quarantine the messages that cannot be stored, under the day they arrived."""
+    store.quarantine.upsert(rejected_messages(scored).withColumn("arrival_date", utc_date("arrived_at")), batch=batch)
+
+
+def write_batch_metrics(spark: SparkSession, counts: Row, started: float, store: Store, batch: Batch) -> None:
     """Upsert a batch's counts and its wall time since `started`."""
     row = one_row(
-        store.metrics.spark,
+        spark,
         schema_of(**BATCH_METRIC_COLUMNS),
         **counts.asDict(),
         batch_id=batch.id,
@@ -89,17 +98,18 @@ def store_batch(scored: DataFrame, batch: Batch, threshold: float, store: Store)
     The writes are not atomic, but each can be repeated. The metrics row goes last, so that it
     marks a complete batch. A table for which the batch has nothing is not touched.
     """
-    started = time.monotonic()
+    spark, started = scored.sparkSession, time.monotonic()
     counts = scored.agg(*_batch_counts(F.isnull("reject_reason")), F.count("reject_reason").alias("rejects")).first()
     accepted = accepted_events(scored)
     writes: list[tuple[int, Callable[[], None]]] = [
         (counts.records_in_batch, partial(write_transactions, accepted, store, batch)),
         (counts.alerts_in_batch, partial(write_alerts, accepted, threshold, store, batch)),
-        (counts.rejects, partial(store.quarantine.upsert, rejected_messages(scored), batch=batch)),
+        (counts.rejects, partial(write_rejects, scored, store, batch)),
     ]
-    run_together(scored.sparkSession, [write for rows, write in writes if rows])
+    run_together(spark, [write for rows, write in writes if rows])
     if counts.records_in_batch:
-        write_batch_metrics(counts, started, store, batch)
+        write_batch_metrics(spark, counts, started, store, batch)
+    log.info("Batch %d: %d stored, %d flagged, %d quarantined", batch.id, *(rows for rows, _ in writes))
 
 
 def score_stream(
@@ -109,7 +119,11 @@ def score_stream(
 
     Called again with the same checkpoint it resumes where it was, with the same model or another.
     """
-    handle = partial(store_batch, threshold=model.threshold, store=store)
+
+    def handle(scored: DataFrame, batch: Batch) -> None:
+        with persisted(scored):
+            store_batch(scored, batch, model.threshold, store)
+
     return start_batches(score_messages(messages, model), handle, checkpoint, trigger)
 
 

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
+from tests.odd_data import odd_tables, write_folder
+from tests.support import LIKE_A_CLUSTER, settings
 from tillwatch.plans.inputs import deployed_model
 from tillwatch.session import build_session
 
@@ -45,6 +46,16 @@ def large(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory, small):
+    return write_folder(tmp_path_factory.mktemp("odd"), small, odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory, small):
+    return write_folder(tmp_path_factory.mktemp("empty"), small, {})
+
+
 @pytest.fixture(scope="session")
 def model(spark, small):
     return deployed_model(spark, small)
@@ -52,13 +63,5 @@ def model(spark, small):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep small data in many partitions and out of broadcasts, in a zone far from UTC."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    ):
+    with settings(spark, LIKE_A_CLUSTER):
         yield

@@ -1,18 +1,28 @@
 """Helpers for building test rows and comparing results."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tillwatch.schemas import TABLES
 from tillwatch.sources.tables import few_rows, table_path
 
 NOON = datetime(2024, 4, 1, 12, tzinfo=UTC)
 
+# Keeps small data in many partitions and out of broadcasts, in a zone far from UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 # An ordinary payment, made up for the tests like all the accounts in them.
 PAYMENT = {
     "step": 1,
@@ -57,6 +67,48 @@ def records(rows):
     return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
 
 
+def only(rows):
+    (row,) = records(rows)
+    return row
+
+
+def column(rows, name):
+    return [row[name] for row in records(rows)]
+
+
+def stored_rows(data_dir, name):
+    """A data folder's table, read without Spark."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def data_files(folder):
+    return sorted(folder.rglob("part-*.parquet"))
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def pairwise_auc(scores, labels):
+    """The share of (fraud, legitimate) pairs in the right order, by listing them all."""
+    fraud, legit = (np.array([s for s, label in zip(scores, labels) if label == wanted]) for wanted in (1, 0))
+    return float((np.sign(fraud[:, None] - legit).mean() + 1) / 2)
+
+
+def best_by_trying_all(scores, labels):
+    """The threshold with the greatest F2 score, and its tp and fp."""
+
+    def outcome(threshold):
+        alarms = [label for score, label in zip(scores, labels) if score >= threshold]
+        precision, recall = sum(alarms) / len(alarms), sum(alarms) / sum(labels)
+        return 5 * precision * recall / (4 * precision + recall + 1e-12), -threshold, sum(alarms), alarms.count(0)
+
+    _, threshold, tp, fp = max(map(outcome, set(scores)))
+    return -threshold, tp, fp
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -1,11 +1,11 @@
 """Every ready-made query that has SQL returns what DuckDB returns for that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.odd_data import odd_tables, write_folder
-from tests.support import assert_same_rows, run_sql
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_sql, settings
 from tillwatch.plans.catalog import QUERIES
 
 # These cannot be computed from nothing, and say so.
@@ -26,34 +26,51 @@ def sql_of(name):
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory, small):
-    return write_folder(tmp_path_factory.mktemp("odd"), small, odd_tables())
+def run_ahead(request, spark, data_dir):
+    """The future results of a test class's queries. Small queries leave cores idle, so several run at once."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory, small):
-    return write_folder(tmp_path_factory.mktemp("empty"), small, {})
+@pytest.fixture(scope="class")
+def on_ordinary(request, spark, medium):
+    yield from run_ahead(request, spark, medium)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_ordinary_tables(spark, medium, name):
-    assert_same_rows(QUERIES[name](spark, medium), run_sql(sql_of(name), medium))
+@pytest.fixture(scope="class")
+def on_odd(request, spark, odd):
+    with settings(spark, LIKE_A_CLUSTER):
+        yield from run_ahead(request, spark, odd)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_tables(spark, like_a_cluster, odd, name):
-    expected = run_sql(sql_of(name), odd)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, odd), expected)
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty):
+    yield from run_ahead(request, spark, empty)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    if name in NEED_EXAMPLES:
-        with pytest.raises(ValueError, match="takes"):
-            QUERIES[name](spark, empty)
-    elif name in WITH_SQL:
-        assert_same_rows(QUERIES[name](spark, empty), run_sql(sql_of(name), empty))
-    else:
-        assert QUERIES[name](spark, empty).isEmpty()
+class TestOrdinaryTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_result(self, on_ordinary, medium, name):
+        assert_same_rows(on_ordinary[name].result(), run_sql(sql_of(name), medium))
+
+
+class TestOddTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_result(self, on_odd, odd, name):
+        expected = run_sql(sql_of(name), odd)
+        assert expected.num_rows
+        assert_same_rows(on_odd[name].result(), expected)
+
+
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, on_empty, empty, name):
+        if name in NEED_EXAMPLES:
+            with pytest.raises(ValueError, match="takes"):
+                on_empty[name].result()
+        elif name in WITH_SQL:
+            assert_same_rows(on_empty[name].result(), run_sql(sql_of(name), empty))
+        else:
+            assert on_empty[name].result().num_rows == 0

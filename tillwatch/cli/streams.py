@@ -118,3 +118,5 @@ def add_commands(commands) -> None:
         parser.add_argument("--output", required=True, help="the folder for the results, used with no other checkpoint")
         if run in (live_counters, live_quality):
             options.add_model(parser)
+        if run is live_velocity:
+            parser.add_argument("--lateness", help="close each bucket this long after its end, such as '10 minutes'")

@@ -1,11 +1,20 @@
 """Small general-purpose expressions."""
 
 import math
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse a large expression within a Spark context, since each of its nodes costs calls into the JVM."""
+    cached = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

@@ -5,12 +5,12 @@ empties the sender. Labels and account identity are never features.
 """
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import finite, is_finite
+from tillwatch.functions.columns import built_once, finite, is_finite
 from tillwatch.schemas import MONEY_COLUMNS, PAYMENT_TYPES
 
 MERCHANT_PREFIX = "M"
@@ -67,7 +67,7 @@ TYPE_FEATURES = tuple(_TYPE_INDICATORS)
 FEATURES = (*_MEASURES, *_INDICATORS)
 
 
-@cache
+@built_once
 def feature(name: str) -> Column:
     """One feature, computed from the raw payment columns.
 

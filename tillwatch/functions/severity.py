@@ -1,11 +1,12 @@
 """The rule score, and the severity scales of the rules and of the model."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import built_once
 from tillwatch.functions.features import feature
 
 MEDIUM, HIGH, CRITICAL = SEVERITIES = ("MEDIUM", "HIGH", "CRITICAL")
@@ -28,7 +29,7 @@ RULE_BANDS = {CRITICAL: 0.75, HIGH: 0.55, MEDIUM: 0.40}
 MODEL_BANDS = {CRITICAL: 1.5, HIGH: 1.2, MEDIUM: 1.0}
 
 
-@cache
+@built_once
 def rule_score() -> Column:
     """A risk between 0 and 1 that needs no training. A missing number earns no risk."""
 

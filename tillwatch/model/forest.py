@@ -1,6 +1,6 @@
 """Fitting and applying an isolation forest across executors."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -100,6 +100,10 @@ class Forest:
         """The number of trees."""
         return self.nodes["tree_id"].nunique()
 
+    def trees(self, first: int, stop: int) -> "Forest":
+        """The smaller forest of the trees numbered from `first` up to but excluding `stop`."""
+        return replace(self, nodes=self.nodes[self.nodes["tree_id"].between(first, stop - 1)])
+
     @cached_property
     def _path_length_udf(self):
         index = self.spark.sparkContext.broadcast(index_leaves(self.nodes, len(self.scaler.features)))

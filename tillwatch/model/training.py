@@ -83,11 +83,7 @@ def forest_size_search(
     settings = replace(settings, forest=replace(settings.forest, n_trees=sizes[-1]))
     forest, test = _fit_on_split(history, identity, settings)
 
-    tree_id = forest.nodes["tree_id"]
-    added_paths = {
-        f"up_to_{last}": replace(forest, nodes=forest.nodes[tree_id.between(first, last - 1)]).path_length()
-        for first, last in pairwise([0, *sizes])
-    }
+    added_paths = {f"up_to_{stop}": forest.trees(first, stop).path_length() for first, stop in pairwise([0, *sizes])}
     scores = [
         F.struct(F.lit(size).alias("n_trees"), forest.score_of(path / size).alias("anomaly_score"))
         for size, path in zip(sizes, accumulate(map(F.col, added_paths)))

@@ -50,14 +50,14 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of `facts` with a `lookup` that has one row per key and may be of any size.
 
-    The facts of the `hot` keys are dealt over all partitions by the hash of the `spread_by`
-    columns, and only those keys' lookup rows are copied to meet them.
+    The facts of the `hot` keys, and those without a key, are dealt over all partitions by the hash
+    of the `spread_by` columns. Only the hot keys' lookup rows are copied to meet them.
     """
-    if not hot:
-        return facts.join(lookup, key, how)
+    if not hot and how == "inner":
+        return facts.join(lookup, key)
     ways = _SALTS_PER_PARTITION * shuffle_partitions(facts)
     is_hot = F.col(key).isin(list(hot))
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0)
+    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return (
         facts.withColumn("_salt", salt)

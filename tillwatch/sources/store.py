@@ -145,8 +145,9 @@ class ParquetTable:
         # The content counts too: a batch that is retried with another model must take its scores.
         content = F.xxhash64(*self.spec.columns, "_version")
         same = ["_content", *self.spec.key]
-        attempted = self._writes_on(self._days_of(load)).filter(F.col("_write.batch_id") == batch.id)
-        wanted, written = (rows.withColumn("_content", content) for rows in (load, attempted))
+        attempts = self._writes_on(self._days_of(load)).filter(F.col("_write.batch_id") == batch.id)
+        last_attempts = latest_by_key(attempts, [*self.spec.key, "_version"], "_write.at")
+        wanted, written = (rows.withColumn("_content", content) for rows in (load, last_attempts))
         return wanted.join(written.select(*same), same, "left_anti").select(*load.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

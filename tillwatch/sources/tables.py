@@ -24,13 +24,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def _existing_table(spark: SparkSession, folder: str, name: str) -> SharedPath:
+    path = SharedPath(spark, table_path(folder, name))
+    if not path.exists():
+        raise FileNotFoundError(f"There is no table {name} in {folder}")
+    return path
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """A table with its declared schema.
 
     Pass `spread` ahead of costly work on every row. A table of too few row groups to occupy the
     cores is then dealt out to them, while a large one is never shuffled for this.
     """
-    rows = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    rows = spark.read.schema(TABLES[name]).parquet(str(_existing_table(spark, folder, name)))
     return _dealt_out(rows, folder, name) if spread else rows
 
 
@@ -41,21 +48,19 @@ def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = Fal
     """
     batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_SPLIT
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    path = table_path(folder, name)
+    path = _existing_table(spark, folder, name)
     # The file source takes only folders and patterns, so a single file is named by a pattern.
-    rows = reader.parquet(table_path(folder, f"{{{name}}}") if SharedPath(spark, path).is_file() else path)
+    rows = reader.parquet(table_path(folder, f"{{{name}}}") if path.is_file() else str(path))
     return _dealt_out(rows, folder, name) if spread else rows
 
 
 def _dealt_out(rows: DataFrame, folder: str, name: str) -> DataFrame:
     spark = rows.sparkSession
-    cores, scan = spark.sparkContext.defaultParallelism, read_table(spark, folder, name)
-    busy = len(scan.inputFiles())
-    if busy >= cores:
-        return rows
-    size = SharedPath(spark, table_path(folder, name)).size()
+    cores, size = spark.sparkContext.defaultParallelism, SharedPath(spark, table_path(folder, name)).size()
     if size >= cores * BYTES_PER_SPLIT:
         return rows
+    scan = read_table(spark, folder, name)
+    busy = len(scan.inputFiles())
     if size > 2 * busy * BYTES_PER_SMALLEST_SPLIT:
         # This reads only footers. A split that holds no row group is an idle task.
         busy = scan.select(F.spark_partition_id()).distinct().count()

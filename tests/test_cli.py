@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import column, only, stored_rows
 from tillwatch import cli
+from tillwatch.plans.catalog import QUERIES
 from tillwatch.sources.store import TXN_COUNTS, ParquetTable, Store
 from tillwatch.sources.tables import table_path
 from tillwatch.sources.topic import FolderTopic
@@ -70,6 +71,17 @@ def test_training_prints_its_evaluation(run, capsys):
     assert 0 < json.loads(capsys.readouterr().out)["anomaly_threshold"] <= 1
 
 
+def test_what_the_scorer_stored_can_be_looked_up_and_audited(spark, home, run, store, capsys):
+    assert run("lookup --store ~/store --day 2024-05-01 --account C700100200") == 0
+    assert "C700100200" in capsys.readouterr().out
+    assert run("lookup --store ~/store --day 2024-05-01 --output ~/alerts") == 0
+    assert spark.read.parquet(str(home / "alerts")).count() == store.alerts.read().count()
+
+    assert run("export --store ~/store --data ~/data") == 0
+    assert QUERIES["sink_reconciliation"](spark, str(home / "data")).isEmpty()
+    assert QUERIES["latest_transactions"](spark, str(home / "data")).count() == 60
+
+
 def test_the_store_can_be_reported_on_rescored_and_compacted(spark, home, run, store, n_stored):
     for command in ("store-dashboard --output ~/out", "count-accounts --output ~/out", "rescore --registry ~/models"):
         assert run(f"{command} --store ~/store") == 0

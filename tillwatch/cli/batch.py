@@ -4,11 +4,12 @@ import json
 from argparse import Namespace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.cli import options
 from tillwatch.jobs import dashboards, maintenance
 from tillwatch.jobs.history import EVENTS_PER_SECOND, START_TIME, VERSION, History
+from tillwatch.operators import reports
 from tillwatch.operators.monitoring import TOPIC
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.schemas import TABLES
@@ -16,6 +17,7 @@ from tillwatch.sources.store import ALERTS, BATCH_METRICS, QUARANTINE, TRANSACTI
 from tillwatch.sources.tables import replace_table
 
 _CSV_HELP = "a history CSV file, a folder of them or a glob"
+_RESULT_HELP = "a new folder for the whole result; without it, the first rows are shown"
 
 
 def train(spark: SparkSession, arguments: Namespace) -> None:
@@ -59,6 +61,20 @@ def compact(spark: SparkSession, arguments: Namespace) -> None:
         ParquetTable(spark, arguments.store, spec).compact(arguments.day)
 
 
+def export(spark: SparkSession, arguments: Namespace) -> None:
+    """Copy a Parquet store's current rows into a data folder, for the ready-made queries."""
+    maintenance.export_store(spark, arguments.store, arguments.data)
+
+
+def lookup(spark: SparkSession, arguments: Namespace) -> None:
+    """Show one day's alerts, or with an account its transactions of that day, newest first."""
+    store = options.store_of(spark, arguments)
+    if arguments.account is None:
+        _deliver(reports.alerts_for_day(store.alerts.read(), arguments.day), arguments)
+    else:
+        _deliver(reports.account_activity(store.transactions.read(), arguments.day, arguments.account), arguments)
+
+
 def count_accounts(spark: SparkSession, arguments: Namespace) -> None:
     """Build the transaction and fraud counters of each sender from the store."""
     transactions = options.store_of(spark, arguments).transactions.read()
@@ -81,7 +97,10 @@ def broker_dashboard(spark: SparkSession, arguments: Namespace) -> None:
 
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = QUERIES[arguments.name](spark, arguments.data)
+    _deliver(QUERIES[arguments.name](spark, arguments.data), arguments)
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -122,6 +141,16 @@ def _add_store_commands(commands) -> None:
     parser.add_argument("--store", required=True, help="the folder of the store's tables")
     parser.add_argument("--day", type=date.fromisoformat, action="append", default=[], help="a day; without any, all")
 
+    parser = options.add_command(commands, export)
+    parser.add_argument("--store", required=True, help="the folder of the store's tables")
+    parser.add_argument("--data", required=True, help="the data folder, whose three write logs are replaced")
+
+    parser = options.add_command(commands, lookup)
+    parser.add_argument("--day", type=date.fromisoformat, required=True, help="the UTC day")
+    parser.add_argument("--account", help="the sender")
+    parser.add_argument("--output", help=_RESULT_HELP)
+    options.add_store(parser)
+
     for run in (count_accounts, store_dashboard):
         parser = options.add_command(commands, run)
         parser.add_argument("--output", required=True, help="the folder whose tables are refreshed")
@@ -141,4 +170,4 @@ def add_commands(commands) -> None:
     parser = options.add_command(commands, query)
     parser.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--data", required=True, help="the folder of the tables")
-    parser.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
+    parser.add_argument("--output", help=_RESULT_HELP)

@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.model.bundle import Model, score_forest
@@ -10,10 +10,10 @@ from tillwatch.operators.accounts import account_counts, account_fraud_counts, a
 from tillwatch.operators.alerts import route_alerts
 from tillwatch.operators.audits import missing_events
 from tillwatch.operators.events import decode_events, rejected_messages
-from tillwatch.schemas import TRANSACTION_KEY
+from tillwatch.schemas import TABLES, TRANSACTION_KEY
 from tillwatch.scratch import materialize
 from tillwatch.session import run_together
-from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable
+from tillwatch.sources.store import ALERTS, BATCH_METRICS, FRAUD_COUNTS, TRANSACTIONS, TXN_COUNTS, ParquetTable
 from tillwatch.sources.tables import replace_table
 from tillwatch.sources.topic import Topic
 
@@ -31,6 +31,18 @@ def load_write_log(table: ParquetTable, log: DataFrame, loads: int = 3) -> None:
         table.merge(log.filter(F.col("write_id").between(start, stop - 1)), ["write_id"])
 
 
+def export_store(spark: SparkSession, store: str, data_dir: str) -> None:
+    """Write a Parquet store's current rows as the write logs of a data folder, for the ready-made queries."""
+    logs = {
+        "txn_writes": ParquetTable(spark, store, TRANSACTIONS).read_with_batch_id(),
+        "alert_writes": ParquetTable(spark, store, ALERTS).read(),
+        "batch_writes": ParquetTable(spark, store, BATCH_METRICS).read(),
+    }
+    for name, rows in logs.items():
+        # With one write per key, any unique ids will do.
+        replace_table(rows.withColumn("write_id", F.monotonically_increasing_id()).to(TABLES[name]), data_dir, name)
+
+
 def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:
     """Write the archived messages that cannot be stored as the table quarantine, and return it."""
     return replace_table(rejected_messages(decode_events(messages)), output, "quarantine")

@@ -71,6 +71,31 @@ def feature_drift(events: DataFrame, scaler: Scaler) -> DataFrame:
     )
 
 
+def feature_reliance(history: DataFrame, model: Model) -> DataFrame:
+    """Per feature: how many of a model's alerts, and of its true ones, it would lose without it.
+
+    Each flagged payment is scored again once per feature, with that feature at its training mean.
+    This shows which inputs must not break, and which mostly cause false alarms.
+    """
+    forest = model.forest
+    blinded = [F.when(F.col("feature_no") == no, 0.0).otherwise(x) for no, x in enumerate(forest.scaler.columns())]
+    is_lost, is_fraud = F.col("blinded_score") < model.threshold, F.col("is_fraud") == FRAUD
+    return (
+        score_forest(history, model)
+        .filter("is_flagged")
+        .select("*", F.posexplode(F.lit(list(forest.scaler.features))).alias("feature_no", "feature_name"))
+        .withColumn("blinded_score", forest.anomaly_score(blinded))
+        .groupBy("feature_name")
+        .agg(
+            F.count("*").alias("alerts"),
+            F.count_if(is_lost).alias("alerts_lost"),
+            F.count_if(is_fraud).alias("true_alerts"),
+            F.count_if(is_lost & is_fraud).alias("true_alerts_lost"),
+            F.avg(F.col("anomaly_score") - F.col("blinded_score")).alias("mean_score_drop"),
+        )
+    )
+
+
 def alert_explanations(payments: DataFrame, model: Model, identity: str, reasons: int = 3) -> DataFrame:
     """For each flagged payment, the features that lie furthest from their training means."""
     scaler = model.forest.scaler

@@ -1,5 +1,6 @@
 """Fitting and applying an isolation forest across executors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -115,14 +116,14 @@ class Forest:
         # The result is repeatable; the mark stops Catalyst from scoring twice under a filter.
         return path_length.asNondeterministic()
 
-    def path_length(self) -> Column:
-        """A payment's path lengths, summed over the trees."""
-        return self._path_length_udf(*self.scaler.columns())
+    def path_length(self, scaled: Sequence[Column] = ()) -> Column:
+        """A payment's path lengths, summed over the trees. `scaled` features stand in for its own."""
+        return self._path_length_udf(*(scaled or self.scaler.columns()))
 
     def score_of(self, mean_path_length: Column) -> Column:
         """The anomaly score, above 0 and at most 1. Rows that are isolated early score high."""
         return F.pow(2.0, -mean_path_length / float(average_path_length(self.max_samples)))
 
-    def anomaly_score(self) -> Column:
+    def anomaly_score(self, scaled: Sequence[Column] = ()) -> Column:
         """A payment's anomaly score, computed from the raw payment columns without a shuffle."""
-        return self.score_of(self.path_length() / self.n_trees)
+        return self.score_of(self.path_length(scaled) / self.n_trees)

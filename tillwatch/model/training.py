@@ -18,7 +18,7 @@ from tillwatch.operators.quantiles import rank_values, value_at
 from tillwatch.operators.sampling import TEST, TRAIN, normal_only, sample_fraction, stratified_split
 from tillwatch.scratch import checkpoint
 from tillwatch.session import run_together
-from tillwatch.sources.tables import no_rows
+from tillwatch.sources.tables import few_rows, no_rows
 
 HOURS_PER_WEEK = 168
 HOURS_PER_MONTH = 744
@@ -37,12 +37,12 @@ class TrainingSettings:
 
 
 def tune_threshold(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The computed `best_threshold` of scored examples, which must hold both classes."""
-    best = checkpoint(best_threshold(pr_curve(scored, by), by))
-    groups, with_both = best.agg(F.count("*"), F.count("roc_auc")).first()
-    if not groups or with_both < groups:
+    """The computed `best_threshold` of a few groups of scored examples, which must hold both classes."""
+    best = best_threshold(pr_curve(scored, by), by)
+    points = best.collect()
+    if not points or any(point.roc_auc is None for point in points):
         raise ValueError("Evaluating a score takes both fraud and legitimate examples")
-    return best
+    return few_rows(scored.sparkSession, best.schema, [point.asDict() for point in points])
 
 
 def _fit_on_split(history: DataFrame, identity: Identity, settings: TrainingSettings) -> tuple[Forest, DataFrame]:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import utc_date
+from tillwatch.functions.clock import plus_seconds, utc_date
+from tillwatch.operators.ordering import accumulate, sort_into_ranges, total
 
 # 2**14 buckets give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -56,6 +57,30 @@ def daily_baseline_deviation(transactions: DataFrame) -> DataFrame:
     )
 
 
+def trailing_activity(transactions: DataFrame, seconds: int = 3600) -> DataFrame:
+    """For each instant at which an account sent money: what it sent in the `seconds` up to then.
+
+    A payment enters its account's timeline when it happens and leaves it `seconds` later, so the
+    figures are running sums and no payment is paired with another. Amounts are added as exact
+    cents, so that one that has left leaves no trace. An unusable amount counts as 0.
+    """
+    enters = F.col("sign") > 0
+    cents = F.coalesce(F.round(F.col("sign") * F.col("amount") * 100).try_cast("decimal(18,0)"), F.lit(0))
+    time = plus_seconds("event_time", F.when(enters, 0).otherwise(seconds))
+    steps = (
+        transactions.withColumn("sign", F.explode(F.lit([1, -1])))
+        .groupBy("name_orig", time.alias("event_time"))
+        .agg(F.count_if(enters).alias("txn_count"), F.sum("sign").alias("txns"), F.sum(cents).alias("cents"))
+    )
+    timelines = sort_into_ranges(steps, ["event_time"], within=["name_orig"])
+    recent_amount = (F.col("recent_cents").cast("double") / 100).alias("recent_amount")
+    return (
+        accumulate(timelines, running={"recent_txns": total("txns"), "recent_cents": total("cents")})
+        .filter(F.col("txn_count") > 0)
+        .select("name_orig", "event_time", "txn_count", "recent_txns", recent_amount)
+    )
+
+
 def _distinct_estimate(sketch: Column) -> Column:
     # Until it has been merged, a sketch uses an estimator that depends on the order of its input.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -43,3 +43,14 @@ def rule_alerts(scored: DataFrame) -> DataFrame:
 def alert_volume(alerts: DataFrame) -> DataFrame:
     """The number of alerts per day and severity."""
     return alerts.groupBy("alert_date", "severity").agg(F.count("*").alias("alert_count"))
+
+
+def review_backlog(alerts: DataFrame) -> DataFrame:
+    """Per day and severity: the alerts that nobody has reviewed, the money in them and the oldest."""
+    is_open = ~F.col("reviewed").eqNullSafe(True)
+    return alerts.groupBy("alert_date", "severity").agg(
+        F.count("*").alias("alert_count"),
+        F.count_if(is_open).alias("open_count"),
+        F.coalesce(F.sum(F.when(is_open, finite("amount"))), F.lit(0.0)).alias("open_amount"),
+        F.min(F.when(is_open, F.col("event_time"))).alias("oldest_open_at"),
+    )

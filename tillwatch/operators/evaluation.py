@@ -50,7 +50,11 @@ def pr_curve(
         running={"tp": fraud, "fp": legit},
         whole={"n_fraud": fraud, "n_legit": legit},
     )
-    return counts.drop(*RANGE_COLUMNS).withColumns(
+    return _with_precision_and_recall(counts.drop(*RANGE_COLUMNS))
+
+
+def _with_precision_and_recall(counts: DataFrame) -> DataFrame:
+    return counts.withColumns(
         {"precision_value": ratio("tp", F.col("tp") + F.col("fp")), "recall_value": ratio("tp", "n_fraud")}
     )
 
@@ -91,6 +95,19 @@ def quality_at(curve: DataFrame, threshold: Column, by: Sequence[str] = ()) -> D
     return curve.groupBy(*by).agg(*_area_aggregates(), *counts).withColumn("fn", F.col("n_fraud") - F.col("tp"))
 
 
+def quality_within_budget(curve: DataFrame, budget: int, by: Sequence[str] = ()) -> DataFrame:
+    """The lowest threshold of a `pr_curve` that raises at most `budget` alerts, and what it catches.
+
+    Equal scores are alerted together or not at all. The threshold is null if none is high enough.
+    """
+    fits = F.col("tp") + F.col("fp") <= budget
+    counts = [F.max(F.when(fits, F.col(name)).otherwise(0)).alias(name) for name in ("tp", "fp")]
+    points = curve.groupBy(*by).agg(
+        F.min(F.when(fits, F.col("threshold"))).alias("threshold"), F.sum("fraud_here").alias("n_fraud"), *counts
+    )
+    return _with_precision_and_recall(points)
+
+
 def confusion_matrix(
     rows: DataFrame, by: Sequence[str] = (), label: str = "is_fraud", prediction: str = "is_flagged"
 ) -> DataFrame:

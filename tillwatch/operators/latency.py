@@ -1,5 +1,9 @@
 """How fast the system is: event-to-store latency, and what load tests show."""
 
+import math
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,19 +93,25 @@ def rolling_latency(sends: DataFrame, n: int = 200) -> DataFrame:
     """After each send, the mean of the last `n` finite latencies of all runs together.
 
     The sequence is cut into blocks, and each block gets a copy of the `n - 1` rows before it.
+    Spark adds up a sliding frame anew for every row, so the sum is made of about √n sums of √n
+    rows. A difference of running totals would be cheaper still, but one stall would blur it.
     """
     measured = sends.filter(is_finite("latency_ms")).select("send_id", "sent_at", "latency_ms")
     block_rows = n * _WINDOWS_PER_BLOCK
     own_block = floor_div(F.col("row_no"), block_rows)
     last_block = floor_div(F.col("row_no") + (n - 1), block_rows)
-    frame = Window.partitionBy("block").orderBy("row_no").rowsBetween(1 - n, 0)
+
+    in_block, stride = Window.partitionBy("block").orderBy("row_no"), math.isqrt(n)
+    singles = [F.lag("latency_ms", back, 0.0).over(in_block) for back in range(n % stride)]
+    strides = [F.lag("stride_sum", back, 0.0).over(in_block) for back in range(n % stride, n, stride)]
     size = F.least("row_no", F.lit(n)).cast("int")
     return (
         with_row_number(measured, "row_no", ["sent_at", "send_id"])
         .withColumn("block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns({"window_size": size, "rolling_mean_ms": F.sum("latency_ms").over(frame) / size})
+        .withColumn("stride_sum", F.sum("latency_ms").over(in_block.rowsBetween(1 - stride, 0)))
+        .withColumns({"window_size": size, "rolling_mean_ms": reduce(add, singles + strides) / size})
         .filter(F.col("block") == own_block)
-        .drop("row_no", "block")
+        .select(*measured.columns, "window_size", "rolling_mean_ms")
     )
 
 

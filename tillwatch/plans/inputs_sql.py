@@ -90,10 +90,15 @@ def _unsplit_depth(n: str) -> str:
 
 
 def with_forest_score(payments: str, identity: str, version: str) -> str:
-    """`with_vectors` plus anomaly_score and is_flagged, by walking every tree from its root."""
+    """`with_vectors` plus anomaly_score and is_flagged."""
+    return scored_vectors(with_vectors(payments, version), identity, version)
+
+
+def scored_vectors(vectors: str, identity: str, version: str) -> str:
+    """The rows of `with_vectors` with anomaly_score and is_flagged, by walking every tree from its root."""
     return f"""(
     WITH RECURSIVE
-    vectors AS MATERIALIZED {with_vectors(payments, version)},
+    vectors AS MATERIALIZED {vectors},
     nodes AS (FROM model_nodes WHERE model_version = '{version}'),
     walk AS (
         SELECT {identity}, tree_id, node_id FROM vectors JOIN nodes ON node_depth = 0

@@ -17,6 +17,11 @@ def account_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.daily_baseline_deviation(stored_transactions(spark, data_dir))
 
 
+def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments, and how much money, each sender had sent in the hour up to each of its payments."""
+    return accounts.trailing_activity(stored_transactions(spark, data_dir))
+
+
 def drain_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that empty an account and are cashed out by the recipient within an hour."""
     return networks.drain_pairs(stored_transactions(spark, data_dir))

@@ -13,6 +13,14 @@ FROM (
 WINDOW earlier AS (PARTITION BY name_orig ORDER BY txn_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
+ACCOUNT_VELOCITY = f"""
+SELECT DISTINCT name_orig, event_time, count(*) OVER (PARTITION BY name_orig, event_time) AS txn_count,
+    count(*) OVER last_hour AS recent_txns,
+    (sum(if(abs(amount) < 1e16, round(amount * 100)::BIGINT, 0)) OVER last_hour)::DOUBLE / 100 AS recent_amount
+FROM {CURRENT_TRANSACTIONS}
+WINDOW last_hour AS (PARTITION BY name_orig ORDER BY epoch_us(event_time) RANGE 3599999999 PRECEDING)
+"""
+
 DRAIN_PAIRS = f"""
 SELECT drain.write_id AS transfer_write_id, cash.write_id AS cash_out_write_id,
     drain.name_orig AS victim, drain.name_dest AS mule,

@@ -97,6 +97,12 @@ def model_shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.shadow_comparison(events, deployed_model(spark, data_dir), candidate_model(spark, data_dir))
 
 
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the deployed model's alerts on the history depend on."""
+    history = read_table(spark, data_dir, "txn_history", spread=True)
+    return diagnostics.feature_reliance(history, deployed_model(spark, data_dir))
+
+
 def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most unusual features of each event that the deployed model flags."""
     events = read_table(spark, data_dir, "txn_events", spread=True)

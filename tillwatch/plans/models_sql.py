@@ -8,6 +8,7 @@ from tillwatch.plans.inputs_sql import (
     bucket_start,
     confusion_counts,
     model_severity,
+    scored_vectors,
     utc_date,
     with_features,
     with_forest_score,
@@ -111,6 +112,23 @@ FROM {with_forest_score("txn_events", "arrival_id", "forest-v4")} AS deployed
 GROUP BY type_group
 """
 
+_BLINDED_ALERTS = f"""(
+    SELECT row_id, is_fraud, max_samples, anomaly_threshold, anomaly_score AS full_score, feature_name,
+        list_transform(scaled_vector, lambda x, i: if(feature_columns[i] = feature_name, 0, x)) AS scaled_vector
+    FROM (
+        SELECT *, unnest(feature_columns) AS feature_name
+        FROM {with_forest_score("txn_history", "row_id", "forest-v4")} WHERE is_flagged
+    )
+)"""
+
+FEATURE_RELIANCE = f"""
+SELECT feature_name, count(*) AS alerts, count(*) FILTER (NOT is_flagged) AS alerts_lost,
+    count(*) FILTER (is_fraud = 1) AS true_alerts,
+    count(*) FILTER (is_fraud = 1 AND NOT is_flagged) AS true_alerts_lost,
+    avg(full_score - anomaly_score) AS mean_score_drop
+FROM {scored_vectors(_BLINDED_ALERTS, "row_id, feature_name", "forest-v4")} GROUP BY feature_name
+"""
+
 ALERT_EXPLANATIONS = f"""
 SELECT arrival_id, row_number() OVER (PARTITION BY arrival_id ORDER BY abs(scaled_value) DESC, place)::INT AS reason_no,
     feature_name, feature_value, scaled_value, anomaly_score

@@ -52,6 +52,17 @@ BEST_THRESHOLD = f"""
 SELECT model_version, threshold, f2_score, precision_value, recall_value FROM ({_best_point(_STORED_EXAMPLES)})
 """
 
+ALERT_BUDGET = f"""
+SELECT txn_date, min(anomaly_score) FILTER (alerted) AS threshold, count(*) FILTER (is_fraud = 1) AS n_fraud,
+    count(*) FILTER (alerted AND is_fraud = 1) AS tp, count(*) FILTER (alerted AND is_fraud = 0) AS fp,
+    tp / greatest(tp + fp, 1) AS precision_value, tp / greatest(n_fraud, 1) AS recall_value
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY txn_date ORDER BY anomaly_score DESC) <= 50 AS alerted
+    FROM {_LABELLED} WHERE isfinite(anomaly_score)
+)
+GROUP BY txn_date
+"""
+
 CONFUSION_MATRIX = f"SELECT txn_date, {confusion_counts('is_fraud', 'is_flagged')} FROM {_LABELLED} GROUP BY ALL"
 
 CLASS_REPORT = f"""

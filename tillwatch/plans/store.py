@@ -92,6 +92,11 @@ def alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_volume(stored_alerts(spark, data_dir))
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored alerts that still await review, per day and severity."""
+    return alerts.review_backlog(stored_alerts(spark, data_dir))
+
+
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored transactions per minute of event time."""
     return reports.transaction_velocity(stored_transactions(spark, data_dir))

@@ -84,6 +84,13 @@ FROM {CURRENT_ALERTS} QUALIFY row_no <= 25
 
 ALERT_VOLUME = f"SELECT alert_date, severity, count(*) AS alert_count FROM {CURRENT_ALERTS} GROUP BY ALL"
 
+REVIEW_BACKLOG = f"""
+SELECT alert_date, severity, count(*) AS alert_count, count(*) FILTER (reviewed IS NOT TRUE) AS open_count,
+    coalesce(sum(amount) FILTER (reviewed IS NOT TRUE AND isfinite(amount)), 0) AS open_amount,
+    min(event_time) FILTER (reviewed IS NOT TRUE) AS oldest_open_at
+FROM {CURRENT_ALERTS} GROUP BY alert_date, severity
+"""
+
 TRANSACTION_VELOCITY = f"""
 SELECT {bucket_start("event_time", 60)} AS bucket_start, count(*) AS txn_count FROM {CURRENT_TRANSACTIONS} GROUP BY ALL
 """

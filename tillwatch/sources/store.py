@@ -106,6 +106,10 @@ class ParquetTable:
         """`read` as a plain scan, for a table that has had no `upsert` since it was last compacted."""
         return self.writes().select(*self.spec.columns)
 
+    def read_with_batch_id(self) -> DataFrame:
+        """`read`, with the batch_id of the micro-batch that wrote each row, null for other loads."""
+        return self.winners(self.writes()).select(*self.spec.columns, "_write.batch_id")
+
     def upsert(self, rows: DataFrame, version: Version = (), batch: Batch | None = None) -> None:
         """Write rows without touching the stored ones. A retried batch adds only what is missing."""
         load = self._stamp(rows, version, batch)

@@ -36,6 +36,9 @@ ODD_VALUES = {
     "name_orig": [None, ""],
     "event_time": [
         "2024-04-01T23:30:00-02:00",
+        "2024-04-01T10:00:00+23:30",
+        "2024-04-01T10:00:00+24:00",
+        "1969-12-31T23:59:59.999999Z",
         "2024-04-01T10:00:00",
         "2024-04-01T10:00:00.5Z",
         "2024-02-30T10:00:00Z",
@@ -47,7 +50,7 @@ ODD_VALUES = {
         1711965600,
     ],
 }
-ODD_FIELDS = ["", '""', "x", " 1", "1.5", "+1", "1e3", "1e999", "NaN", "1d", '"1,000"', '"a ""b"""', "2147483648"]
+ODD_FIELDS = ["", '""', '"', "x", " 1", "1.5", "+1", "1e3", "1e999", "NaN", "1d", '"1,000"', '"a ""b"""', "2147483648"]
 
 
 class _Builder(random.Random):
@@ -151,7 +154,8 @@ class _Builder(random.Random):
                 ts, counter = MONTH_END - timedelta(seconds=4400), 0
                 while ts < MONTH_END:
                     counter = self.choices([counter + self.randrange(900), self.randrange(9)], [12, 1])[0]
-                    value = self.choices([counter % 2 if metric == "up" else counter, math.nan, math.inf], [14, 1, 1])[0]
+                    reading = counter % 2 if metric == "up" else counter
+                    value = self.choices([reading, math.nan, math.inf], [14, 1, 1])[0]
                     sample = {"ts": ts, "metric": metric, "job_name": "job", **labels, "sample_value": value}
                     rows += [sample] * self.choice([1, 1, 3])
                     ts += timedelta(seconds=self.choice([2.5, 5, 10, 10, 10, 30, 60, 300, 310]))
@@ -176,13 +180,14 @@ class _Builder(random.Random):
         rows = []
         for _ in range(150):
             age = self.randrange(3200)
+            slowest = 1000.0 if 1800 < age < 2200 else 10.0
             rows.append(
                 {
                     "metric_date": self.time().date() + timedelta(days=self.randrange(2)),
                     "batch_id": self.randrange(2, 60),
                     "processed_at": self.or_null(MONTH_END - timedelta(seconds=age)),
                     "records_in_batch": self.or_null(self.randrange(99)),
-                    "avg_latency_ms": self.choice([250.5, 999.0, 1000.0 if 1800 < age < 2200 else 10.0, math.nan, None]),
+                    "avg_latency_ms": self.choice([250.5, 999.0, slowest, math.nan, None]),
                     "alerts_in_batch": self.or_null(self.randrange(9)),
                 }
             )
@@ -194,7 +199,9 @@ class _Builder(random.Random):
         alerts = [{**row, "name_orig": self.or_null(row["name_orig"])} for row in writes[:50]]
         alerts = self.with_repeats(alerts + [self.stored() for _ in range(9)], self.stored, [*key[:2], "alert_date"])
         events = self.with_repeats(writes[:150] + [self.event() for _ in range(70)], self.event, key)
-        events = [{**row, **{name: self.or_null(row[name]) for name in key}, "arrived_at": self.time()} for row in events]
+        events = [
+            {**row, **{name: self.or_null(row[name]) for name in key}, "arrived_at": self.time()} for row in events
+        ]
         history = [
             {**self.payment(), "is_fraud": self.choice(LABELS), "is_flagged_fraud": self.choice(LABELS)}
             for _ in range(300)
@@ -218,7 +225,8 @@ def write_folder(folder, models_from, tables):
         if name in MODEL_TABLES:
             shutil.copyfile(table_path(models_from, name), table_path(folder, name))
         else:
-            pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), table_path(folder, name))
+            rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
+            pq.write_table(rows, table_path(folder, name))
     return str(folder)
 
 

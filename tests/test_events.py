@@ -60,10 +60,11 @@ def test_a_bare_nan_is_a_number_and_a_quoted_one_is_not(spark):
 
 
 def test_times_are_strict_and_dated_in_utc(spark, like_a_cluster):
-    texts = ["2024-01-01T23:30:00-02:00", "2024-01-02T01:30:00", "2024-01-02", "2024-02-30T00:00:00Z"]
-    rows = decoded(spark, [event_json(event_time=text) for text in texts])
-    assert column(rows, "event_time") == [datetime(2024, 1, 2, 1, 30, tzinfo=UTC)] * 2 + [None] * 2
-    assert column(rows, "txn_date") == [date(2024, 1, 2)] * 2 + [None] * 2
+    valid = ["2024-01-01T23:30:00-02:00", "2024-01-02T01:30:00"]
+    invalid = ["2024-01-02", "2024-02-30T00:00:00Z", "0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-01:00"]
+    rows = decoded(spark, [event_json(event_time=text) for text in valid + invalid])
+    assert column(rows, "event_time") == [datetime(2024, 1, 2, 1, 30, tzinfo=UTC)] * 2 + [None] * 4
+    assert column(rows, "txn_date") == [date(2024, 1, 2)] * 2 + [None] * 4
 
 
 def test_each_message_is_accepted_or_rejected_for_its_first_fault(spark):

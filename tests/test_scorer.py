@@ -51,6 +51,15 @@ def test_a_batch_fills_all_four_tables(spark, model, store):
     assert store.quarantine.read().select("msg_value", "reason").collect() == [("junk", "not_json_object")]
 
 
+def test_absurd_dates_do_not_stop_the_scorer(spark, model, store):
+    times = ["0000-06-01T00:00:00Z", "0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59.999999Z"]
+    scored = score_messages(messages(spark, [event_json(event_time=text) for text in times]), model)
+    for is_retry in (False, True):
+        store_batch(scored, Batch(0, is_retry), model.threshold, store)
+    assert sorted(column(store.transactions.writes(), "txn_date")) == [date.min, date(1582, 10, 10), date.max]
+    assert column(store.quarantine.read(), "reason") == ["bad_event_time"]
+
+
 def test_an_empty_batch_writes_nothing(spark, model, store, tmp_path):
     store_batch(score_messages(messages(spark, []), model), Batch(0), model.threshold, store)
     assert data_files(tmp_path) == []

@@ -16,7 +16,7 @@ from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
 from tillwatch.streaming.retraining import RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until
-from tillwatch.streaming.scoring import score_accepted, score_stream
+from tillwatch.streaming.scoring import score_accepted, score_topic
 
 # State that grows with the accounts or the buckets is kept off the heap.
 LARGE_STATE_SETTINGS = {
@@ -45,13 +45,13 @@ def _follow(query: StreamingQuery) -> None:
 def score(spark: SparkSession, arguments: Namespace) -> None:
     """Score the topic with a saved model, into the transactions, alerts and metrics tables."""
     model, store = options.model_of(spark, arguments), options.store_of(spark, arguments)
-    messages = _messages(spark, arguments)
     if arguments.retrain_in:
         scorer = RetrainingScorer(spark, arguments.retrain_in, model, store)
-        _follow(scorer.start(messages, arguments.checkpoint, arguments.trigger))
+        _follow(scorer.start(_messages(spark, arguments), arguments.checkpoint, arguments.trigger))
         scorer.wait_for_refit()
     else:
-        _follow(score_stream(messages, model, store, arguments.checkpoint, arguments.trigger))
+        topic = options.topic_of(spark, arguments)
+        _follow(score_topic(topic, model, store, arguments.checkpoint, arguments.trigger, arguments.starting))
 
 
 def live_dashboard(spark: SparkSession, arguments: Namespace) -> None:

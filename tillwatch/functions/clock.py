@@ -1,5 +1,7 @@
 """Time expressions. All work in UTC, whatever the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
+_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def utc_date(time: Column | str) -> Column:
@@ -35,9 +37,17 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def within_calendar(time: Column) -> Column:
+    """The instant if its UTC year is 1 to 9999, otherwise null. Python and most stores know no others."""
+    first, last = ((day - date(1970, 1, 1)).days for day in (date.min, date.max))
+    return F.when(F.unix_micros(time).between(first * DAY, (last + 1) * DAY - 1), time)
+
+
 def parse_iso_time(text: Column) -> Column:
     """Strict ISO-8601 text as an instant: UTC if it has no offset, null if it is invalid."""
-    with_zone = F.when(text.rlike(_ISO_DATE_TIME + r"(Z|[+-]\d\d:\d\d)\z"), text).when(
-        text.rlike(_ISO_DATE_TIME + r"\z"), F.concat(text, F.lit("Z"))
-    )
-    return with_zone.try_cast("timestamp")
+    # The offset is applied by hand, because a cast refuses those beyond 18 hours.
+    sign, hours, minutes = (F.substring(text, start, size) for start, size in ((-6, 1), (-5, 2), (-2, 2)))
+    offset = (hours.try_cast("int") * 60 + minutes.try_cast("int")) * 60
+    local = F.when(sign.isin("+", "-"), F.left(text, F.length(text) - 6)).otherwise(F.substring_index(text, "Z", 1))
+    to_utc = F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
+    return F.when(text.rlike(_ISO_TIME), plus_seconds(F.concat(local, F.lit("Z")).try_cast("timestamp"), to_utc))

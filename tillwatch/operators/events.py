@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.functions.clock import SECOND, parse_iso_time, utc_date
+from tillwatch.functions.clock import SECOND, parse_iso_time, utc_date, within_calendar
 from tillwatch.functions.columns import evaluated_once, finite, is_finite
 from tillwatch.schemas import (
     BOOLEAN,
@@ -36,6 +36,7 @@ INPUT_DEFAULTS = {
     "type": "",
 }
 
+# An arrival_id has room for this many partitions at each offset.
 MAX_PARTITIONS = 100_000
 
 _WIRE_SCHEMA = schema_of(**{**EVENT_COLUMNS, "event_time": STRING})
@@ -78,13 +79,13 @@ def decode_events(messages: DataFrame) -> DataFrame:
     reject_reason is null if the message can be stored.
     """
     event = F.col("_event")
-    fields = {name: event[name] for name in EVENT_COLUMNS if name != "event_time"}
+    fields = {name: event[name] for name in EVENT_COLUMNS} | {"event_time": within_calendar(F.col("_time"))}
     reason = F.when(event.isNull(), "not_json_object")
     for name, why in KEY_FIELDS.items():
         reason = reason.when(F.isnull(name), why)
     return (
         _with_wire_event(messages)
-        .withColumn("event_time", evaluated_once(parse_iso_time(event["event_time"])))
+        .withColumn("_time", evaluated_once(parse_iso_time(event["event_time"])))
         .withColumns(fields)
         .withColumns({"txn_date": utc_date("event_time"), "reject_reason": reason})
         .select(*messages.columns, *EVENT_COLUMNS, "txn_date", "reject_reason")

@@ -21,7 +21,7 @@ RATE_LOOKBACK = 60 * SECOND
 GAUGE_LOOKBACK = 300 * SECOND
 
 # A long series is worked on in blocks of time, each with a copy of the lookback before it.
-_BLOCK = 20 * RATE_LOOKBACK
+_BLOCK = 10 * RATE_LOOKBACK
 
 
 def _is(metric: str, topic: str | None = None) -> Column:

@@ -8,8 +8,9 @@ _SOURCE_NAMES = """['step', 'type', 'amount', 'nameOrig', 'oldbalanceOrg', 'newb
 _CLASSIFIED_LINES = rf"""(
     WITH lines AS (
         SELECT *, list_transform(
-            regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
-            lambda field: if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)) AS fields
+            regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
+            lambda field: if(starts_with(field, '"'),
+                replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), field)) AS fields
         FROM history_csv
     ),
     headers AS (SELECT file_id, fields AS names FROM lines WHERE line_no = 1),

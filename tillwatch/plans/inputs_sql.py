@@ -150,7 +150,7 @@ DECODED_MESSAGES = rf"""(
     SELECT *,
         body ->> 'transaction_id' AS transaction_id,
         try_cast(CASE WHEN regexp_full_match(time_text, '{_ISO_TIME}') THEN time_text || 'Z'
-            WHEN regexp_full_match(time_text, '{_ISO_TIME}(Z|[+-]\d\d:[0-5]\d)') THEN time_text
+            WHEN regexp_full_match(time_text, '{_ISO_TIME}(Z|[+-]([01]\d|2[0-3]):[0-5]\d)') THEN time_text
             END AS TIMESTAMPTZ) AS event_time,
         {utc_date("event_time")} AS txn_date,
         {_json_integer("step")},

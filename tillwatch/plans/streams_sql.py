@@ -87,7 +87,8 @@ SELECT count(*) AS total_scored, count(*) FILTER (rule_score >= 0.55) AS total_a
 FROM {SCORED_EVENTS}
 """
 
-_NEWEST_IDS = "coalesce(list(arrival_id ORDER BY event_time DESC NULLS LAST, transaction_id NULLS LAST, arrival_id), [])"
+_NEWEST_IDS = """coalesce(
+    list(arrival_id ORDER BY event_time DESC NULLS LAST, transaction_id NULLS LAST, arrival_id), [])"""
 
 LIVE_DASHBOARD_JOB = f"""
 SELECT *,

@@ -2,13 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 # These only affect speed and display: no result depends on a session setting.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,6 +14,8 @@ SETTINGS = {
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A cached micro-batch is read a few times and dropped, so compressing it does not pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the call site of each expression costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,11 +23,10 @@ SETTINGS = {
 
 def build_session(name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings, overridden by `settings`."""
-    conf = SparkConf().setAppName(name).setAll(list({**SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     All of them finish before the first failure, if any, is raised.

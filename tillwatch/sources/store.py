@@ -139,11 +139,12 @@ class ParquetTable:
             stamps[self._partition] = F.lit(0)
         return rows.withColumns(stamps).to(self._schema)
 
-    def _days_of(self, load: DataFrame) -> list:
-        return load.agg(F.collect_set(self._partition)).first()[0]
+    def _days_of(self, load: DataFrame) -> list[str]:
+        # Days travel as text, because very old dates do not survive being made into literals.
+        return load.agg(F.collect_set(self._partition).cast("array<string>")).first()[0]
 
-    def _writes_on(self, days: Sequence) -> DataFrame:
-        return self.writes().filter(F.col(self._partition).isin(list(days)))
+    def _writes_on(self, days: Sequence[date | str]) -> DataFrame:
+        return self.writes().filter(F.col(self._partition).cast("string").isin(list(map(str, days))))
 
     def _not_yet_written(self, load: DataFrame, batch: Batch) -> DataFrame:
         # The content counts too: a batch that is retried with another model must take its scores.

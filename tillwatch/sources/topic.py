@@ -21,6 +21,9 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
 }
 
+# Offsets that retention has removed are skipped, not fatal.
+CONSUMER_OPTIONS = {"failOnDataLoss": "false"}
+
 _SEND_ORDER = ("event_time", "transaction_id", "name_orig")
 
 
@@ -108,8 +111,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
-        """The source's options. Offsets that retention has removed are skipped, not fatal."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "failOnDataLoss": "false", **self.options}
+        """The source's options."""
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **CONSUMER_OPTIONS, **self.options}
 
     def writer_options(self) -> dict[str, str]:
         """The sink's options."""

@@ -87,7 +87,12 @@ class RetrainingScorer:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, initial: Model, store: Store, policy: RetrainingPolicy = RetrainingPolicy()
+        self,
+        spark: SparkSession,
+        folder: str,
+        initial: Model,
+        store: Store,
+        policy: RetrainingPolicy = RetrainingPolicy(),
     ) -> None:
         self._spark, self._folder, self._store, self._policy = spark, folder, store, policy
         self._family = initial.version

@@ -8,7 +8,8 @@ import pytest
 
 from tests.odd_data import odd_tables, write_folder
 from tests.support import LIKE_A_CLUSTER, settings
-from tillwatch.plans.inputs import deployed_model
+from tillwatch.model.bundle import load_model
+from tillwatch.plans.inputs import DEPLOYED
 from tillwatch.session import build_session
 
 # Collected timestamps are converted to the process's zone.
@@ -58,7 +59,7 @@ def empty(tmp_path_factory, small):
 
 @pytest.fixture(scope="session")
 def model(spark, small):
-    return deployed_model(spark, small)
+    return load_model(spark, small, DEPLOYED)
 
 
 @pytest.fixture

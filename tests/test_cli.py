@@ -1,7 +1,9 @@
 """The commands, run in the order in which a team would use them."""
 
 import json
+import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -111,9 +113,19 @@ def test_end_to_end(spark, home, run, n_stored):
     assert spark.read.parquet(table_path(home / "system", "verdicts")).count() == n_stored
 
 
+def test_a_query_takes_its_own_parameters_and_no_others(spark, home, run, small, capsys):
+    assert run(f"query route_alerts --data {small} --set threshold=0.7 --output ~/routed") == 0
+    assert min(column(spark.read.parquet(str(home / "routed")), "anomaly_score")) >= 0.7
+    assert run(f"query route_alerts --data {small} --set day=2024-03-01") == 1
+    assert "takes the parameters ['threshold']" in capsys.readouterr().err
+
+
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)` \|", Path(__file__).parents[1].joinpath("docs/queries.md").read_text(), re.M)
+    assert documented == list(QUERIES)
+
+
 def test_commands_over_archives(spark, home, run, store, small):
-    assert run(f"query type_mix --data {small} --output ~/mix") == 0
-    assert spark.read.parquet(str(home / "mix")).count() == 5
     assert run(f"broker-dashboard --samples {table_path(small, 'metric_samples')} --output ~/out") == 0
     assert len(set(column(spark.read.parquet(table_path(home / "out", "broker_panels")), "panel"))) == 5
     assert run(f"republish --events {table_path(small, 'txn_events')} --store ~/store --topic-folder ~/repairs") == 0

@@ -6,14 +6,14 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from tillwatch.cli import batch, streams
-from tillwatch.cli.options import key_value
+from tillwatch.cli.options import add_pairs
 from tillwatch.session import build_session
 
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets `run`, its function of a session and the arguments."""
     parser = ArgumentParser(prog="tillwatch", description="Find suspicious mobile-money payments with Spark.")
-    parser.add_argument("--conf", type=key_value, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    add_pairs(parser, "--conf", "a Spark setting")
     parser.set_defaults(settings={})
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     batch.add_commands(commands)

@@ -11,7 +11,7 @@ from tillwatch.jobs import dashboards, maintenance
 from tillwatch.jobs.history import EVENTS_PER_SECOND, START_TIME, VERSION, History
 from tillwatch.operators import reports
 from tillwatch.operators.monitoring import TOPIC
-from tillwatch.plans.catalog import QUERIES
+from tillwatch.plans.catalog import QUERIES, parameters_of
 from tillwatch.schemas import TABLES
 from tillwatch.sources.store import ALERTS, BATCH_METRICS, QUARANTINE, TRANSACTIONS, ParquetTable
 from tillwatch.sources.tables import replace_table
@@ -97,7 +97,11 @@ def broker_dashboard(spark: SparkSession, arguments: Namespace) -> None:
 
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    _deliver(QUERIES[arguments.name](spark, arguments.data), arguments)
+    defaults = parameters_of(arguments.name)
+    if unknown := dict(arguments.set).keys() - defaults:
+        raise ValueError(f"{arguments.name} takes the parameters {list(defaults)}, not {sorted(unknown)}")
+    parameters = {name: options.like(defaults[name], text) for name, text in arguments.set}
+    _deliver(QUERIES[arguments.name](spark, arguments.data, **parameters), arguments)
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
@@ -170,4 +174,5 @@ def add_commands(commands) -> None:
     parser = options.add_command(commands, query)
     parser.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--data", required=True, help="the folder of the tables")
+    options.add_pairs(parser, "--set", "a parameter of the query, such as version=first")
     parser.add_argument("--output", help=_RESULT_HELP)

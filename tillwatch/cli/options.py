@@ -2,7 +2,7 @@
 
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,12 @@ def instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def like(default: object, text: str) -> object:
+    """Text as a value of the same type as a default."""
+    parse = {datetime: instant, date: date.fromisoformat}.get(type(default), type(default))
+    return parse(text)
+
+
 def add_command(commands, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
     """Add the command that is named and described by the function that runs it."""
     name, summary = run.__name__.replace("_", "-"), run.__doc__
@@ -35,7 +41,8 @@ def add_command(commands, run: Callable[[SparkSession, Namespace], None]) -> Arg
     return parser
 
 
-def _add_pairs(parser: ArgumentParser, name: str, help: str) -> None:
+def add_pairs(parser: ArgumentParser, name: str, help: str) -> None:
+    """An option that takes KEY=VALUE and can be repeated."""
     parser.add_argument(name, type=key_value, action="append", default=[], metavar="KEY=VALUE", help=help)
 
 
@@ -46,7 +53,7 @@ def add_topic(parser: ArgumentParser) -> None:
     place.add_argument("--topic-folder", help="a folder that stands in for the topic")
     parser.add_argument("--topic", default=TOPIC, help="the topic's name on Kafka")
     parser.add_argument("--partitions", type=int, default=PARTITIONS, help="the topic's number of partitions")
-    _add_pairs(parser, "--topic-option", "an option of the source or sink, such as maxOffsetsPerTrigger")
+    add_pairs(parser, "--topic-option", "an option of the source or sink, such as maxOffsetsPerTrigger")
 
 
 def topic_of(spark: SparkSession, arguments: Namespace) -> Topic:
@@ -62,7 +69,7 @@ def add_store(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the folder of the store's tables")
     parser.add_argument("--connector", metavar="FORMAT", help="keep the tables in a database, through this data source")
     parser.add_argument("--table-option", default="table", help="the connector's option that names a table")
-    _add_pairs(parser, "--connector-option", "an option of the connector, such as keyspace")
+    add_pairs(parser, "--connector-option", "an option of the connector, such as keyspace")
 
 
 def store_of(spark: SparkSession, arguments: Namespace) -> Store:

@@ -13,3 +13,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def parameters_of(name: str) -> dict[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}

@@ -2,22 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.model.bundle import Model, load_model
 from tillwatch.operators.current import current_alerts, current_batches, current_transactions
 from tillwatch.sources.tables import read_table
 
-DEPLOYED_VERSION = "forest-v4"
-CANDIDATE_VERSION = "forest-v5"
-
-
-def deployed_model(spark: SparkSession, data_dir: str) -> Model:
-    """The model that scores the live stream."""
-    return load_model(spark, data_dir, DEPLOYED_VERSION)
-
-
-def candidate_model(spark: SparkSession, data_dir: str) -> Model:
-    """The model that is to replace the deployed one."""
-    return load_model(spark, data_dir, CANDIDATE_VERSION)
+# The default model versions: the one that scores the live stream, and the one that is to replace it.
+DEPLOYED = "forest-v4"
+CANDIDATE = "forest-v5"
 
 
 def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.quality import f2_from_counts
 from tillwatch.jobs.history import History
 from tillwatch.model import bundle, diagnostics, forest, scaler, training
+from tillwatch.model.bundle import load_model, load_scaler
 from tillwatch.operators import alerts, evaluation, features, sampling
-from tillwatch.plans.inputs import CANDIDATE_VERSION, DEPLOYED_VERSION, candidate_model, deployed_model
+from tillwatch.plans.inputs import CANDIDATE, DEPLOYED
 from tillwatch.scratch import scratch_folder
 from tillwatch.sources.tables import read_table
 from tillwatch.streaming import scoring
@@ -25,16 +26,16 @@ def feature_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_label_profile(read_table(spark, data_dir, "txn_history"))
 
 
-def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_feature_vectors(spark: SparkSession, data_dir: str, version: str = CANDIDATE) -> DataFrame:
     """Each event's feature vector as the candidate model takes it, raw and standardised."""
-    statistics = bundle.load_scaler(spark, data_dir, CANDIDATE_VERSION)
+    statistics = load_scaler(spark, data_dir, version)
     vectors = scaler.apply_scaler(read_table(spark, data_dir, "txn_events"), statistics)
     return vectors.select("arrival_id", "feature_vector", "scaled_vector")
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """How far each day's features stray from what the deployed model was trained on."""
-    statistics = bundle.load_scaler(spark, data_dir, DEPLOYED_VERSION)
+    statistics = load_scaler(spark, data_dir, version)
     return diagnostics.feature_drift(read_table(spark, data_dir, "txn_events"), statistics)
 
 
@@ -65,48 +66,51 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.fit_forest(normal, _ROW_ID, scaler.Scaler.fit(normal))
 
 
-def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_forest(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """The deployed model's score and flag for each payment of the history."""
     history = read_table(spark, data_dir, "txn_history", spread=True)
-    scored = bundle.score_forest(history, deployed_model(spark, data_dir))
+    scored = bundle.score_forest(history, load_model(spark, data_dir, version))
     return scored.select("row_id", "anomaly_score", "is_flagged", "model_version")
 
 
-def model_alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_alert_volume(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """How many alerts of each severity the deployed model raises each day, straight from the topic."""
-    model = deployed_model(spark, data_dir)
+    model = load_model(spark, data_dir, version)
     scored = scoring.score_accepted(read_table(spark, data_dir, "topic_messages", spread=True), model)
     return alerts.alert_volume(alerts.route_alerts(scored, model.threshold))
 
 
-def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_metrics(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """The records and alerts of each micro-batch that a five-second trigger makes of the topic."""
     messages = read_table(spark, data_dir, "topic_messages", spread=True)
-    return scoring.batch_metrics(scoring.score_accepted(messages, deployed_model(spark, data_dir)))
+    return scoring.batch_metrics(scoring.score_accepted(messages, load_model(spark, data_dir, version)))
 
 
-def detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_comparison(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """The forest, the rules and the legacy flag, by the fraud and fraud money each catches."""
     history = read_table(spark, data_dir, "txn_history", spread=True)
-    return diagnostics.detector_comparison(history, deployed_model(spark, data_dir))
+    return diagnostics.detector_comparison(history, load_model(spark, data_dir, version))
 
 
-def model_shadow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_shadow_comparison(
+    spark: SparkSession, data_dir: str, deployed: str = DEPLOYED, candidate: str = CANDIDATE
+) -> DataFrame:
     """How alerts would change if the candidate model replaced the deployed one."""
     events = read_table(spark, data_dir, "txn_events", spread=True)
-    return diagnostics.shadow_comparison(events, deployed_model(spark, data_dir), candidate_model(spark, data_dir))
+    rivals = [load_model(spark, data_dir, version) for version in (deployed, candidate)]
+    return diagnostics.shadow_comparison(events, *rivals)
 
 
-def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_reliance(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """Which features the deployed model's alerts on the history depend on."""
     history = read_table(spark, data_dir, "txn_history", spread=True)
-    return diagnostics.feature_reliance(history, deployed_model(spark, data_dir))
+    return diagnostics.feature_reliance(history, load_model(spark, data_dir, version))
 
 
-def alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_explanations(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """The three most unusual features of each event that the deployed model flags."""
     events = read_table(spark, data_dir, "txn_events", spread=True)
-    return diagnostics.alert_explanations(events, deployed_model(spark, data_dir), "arrival_id")
+    return diagnostics.alert_explanations(events, load_model(spark, data_dir, version), "arrival_id")
 
 
 def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

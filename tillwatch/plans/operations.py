@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs.dashboards import refresh_broker_dashboard
 from tillwatch.operators import latency, monitoring
+from tillwatch.operators.monitoring import TOPIC
 from tillwatch.plans.inputs import stored_batches
 from tillwatch.scratch import scratch_folder
 from tillwatch.sources.tables import read_table
@@ -12,19 +13,19 @@ from tillwatch.sources.tables import read_table
 SCORER_GROUP = "scorer"
 
 
-def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rate(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
     """The topic's messages per second over time."""
-    return monitoring.ingest_rate(read_table(spark, data_dir, "metric_samples"))
+    return monitoring.ingest_rate(read_table(spark, data_dir, "metric_samples"), topic)
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
     """Each consumer group's lag on the topic over time."""
-    return monitoring.consumer_lag(read_table(spark, data_dir, "metric_samples"))
+    return monitoring.consumer_lag(read_table(spark, data_dir, "metric_samples"), topic)
 
 
-def partitions_online(spark: SparkSession, data_dir: str) -> DataFrame:
+def partitions_online(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> DataFrame:
     """How many sources see the topic over time, and how many partitions they report."""
-    return monitoring.partitions_online(read_table(spark, data_dir, "metric_samples"))
+    return monitoring.partitions_online(read_table(spark, data_dir, "metric_samples"), topic)
 
 
 def under_replicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def rolling_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.rolling_latency(read_table(spark, data_dir, "load_sends"))
 
 
-def throughput_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+def throughput_ceiling(spark: SparkSession, data_dir: str, group: str = SCORER_GROUP) -> DataFrame:
     """The tested rates, and the highest at which micro-batches stayed under one second."""
-    lag = consumer_lag(spark, data_dir).filter(F.col("consumer_group") == SCORER_GROUP)
+    lag = consumer_lag(spark, data_dir).filter(F.col("consumer_group") == group)
     return latency.throughput_ceiling(read_table(spark, data_dir, "load_sends"), stored_batches(spark, data_dir), lag)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.dashboards import refresh_store_dashboard
 from tillwatch.jobs.maintenance import load_write_log, rebuild_fraud_counts, rebuild_txn_counts, rescore
+from tillwatch.model.bundle import load_model
 from tillwatch.operators import alerts, audits, reports
-from tillwatch.plans.inputs import deployed_model, stored_alerts, stored_batches, stored_transactions
+from tillwatch.plans.inputs import DEPLOYED, stored_alerts, stored_batches, stored_transactions
 from tillwatch.schemas import ALERT_COLUMNS
 from tillwatch.scratch import scratch_folder
 from tillwatch.sources.store import ALERTS, BATCH_METRICS, TRANSACTIONS, ParquetTable, TableSpec
@@ -38,11 +39,11 @@ def batch_metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.batch_metric_series(_loaded(spark, data_dir, "batch_writes", BATCH_METRICS, loads=1).read_merged())
 
 
-def rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_backfill(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """Rescore the whole store with the deployed model, and show which flags change."""
     transactions = _loaded(spark, data_dir, "txn_writes", TRANSACTIONS, loads=1)
     raised = ParquetTable(spark, scratch_folder(spark, "store"), ALERTS)
-    return rescore(transactions, raised, deployed_model(spark, data_dir))
+    return rescore(transactions, raised, load_model(spark, data_dir, version))
 
 
 def route_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -9,7 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.plans.inputs import candidate_model, deployed_model
+from tillwatch.model.bundle import load_model
+from tillwatch.plans.inputs import CANDIDATE, DEPLOYED
 from tillwatch.schemas import TABLES, schema_of
 from tillwatch.scratch import scratch_folder
 from tillwatch.sources.feed import LATEST
@@ -25,6 +26,7 @@ from tillwatch.streaming.retraining import RetrainingPolicy, RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, WITHOUT_PAUSE, start_query
 from tillwatch.streaming.scoring import score_accepted, score_stream
 
+# The default moment at which a replay subscribes late or changes models.
 CHANGEOVER = datetime(2024, 4, 2, tzinfo=UTC)
 
 
@@ -54,11 +56,11 @@ def _scored_per_model(store: Store, *by: str) -> DataFrame:
     )
 
 
-def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream_job(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """Score the topic into a store, and return its transactions with their alerts' severities."""
     output, checkpoint = _new_folders(spark)
     messages, store = stream_table(spark, data_dir, "topic_messages", spread=True), Store.open(spark, output)
-    score_stream(messages, deployed_model(spark, data_dir), store, checkpoint, AVAILABLE_NOW).awaitTermination()
+    score_stream(messages, load_model(spark, data_dir, version), store, checkpoint, AVAILABLE_NOW).awaitTermination()
 
     key = ["event_time", "transaction_id"]
     transactions = store.transactions.read()
@@ -66,38 +68,45 @@ def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.join(severities, key, "left").select(*transactions.columns, "alert_severity")
 
 
-def score_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream_restart(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """What the store holds after the scorer has crashed between its writes and been resumed."""
     replay = Replay(_messages(spark, data_dir))
     store = Store.open(spark, replay.folder)
-    crash_and_resume(replay, deployed_model(spark, data_dir), store)
+    crash_and_resume(replay, load_model(spark, data_dir, version), store)
     return store_counts(store)
 
 
-def stream_model_rollover(spark: SparkSession, data_dir: str, changeover: datetime = CHANGEOVER) -> DataFrame:
+def stream_model_rollover(
+    spark: SparkSession,
+    data_dir: str,
+    changeover: datetime = CHANGEOVER,
+    deployed: str = DEPLOYED,
+    candidate: str = CANDIDATE,
+) -> DataFrame:
     """Restart the scorer with the candidate model at `changeover`, and count what each one scored."""
     replay = Replay(_messages(spark, data_dir), part_by_arrival([changeover]))
     store = Store.open(spark, replay.folder)
-    for part, model in enumerate([deployed_model(spark, data_dir), candidate_model(spark, data_dir)]):
+    for part, version in enumerate([deployed, candidate]):
+        model = load_model(spark, data_dir, version)
         replay.run(score_stream(replay.stream(), model, store, replay.checkpoint, WITHOUT_PAUSE), parts=[part])
     return _scored_per_model(store, "txn_date")
 
 
-def stream_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retraining(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """One row per model of a scorer that refits after every batch: its trial, and what it scored."""
     replay = Replay(_messages(spark, data_dir))
     store = Store.open(spark, replay.folder)
     policy = RetrainingPolicy(every_batches=1, window_batches=2)
-    scorer = RetrainingScorer(spark, f"{replay.folder}/retraining", deployed_model(spark, data_dir), store, policy)
+    scorer = RetrainingScorer(spark, f"{replay.folder}/retraining", load_model(spark, data_dir, version), store, policy)
     # A replay has no pauses in which a refit could finish, so it waits for each.
     replay.run(scorer.start(replay.stream(), replay.checkpoint, WITHOUT_PAUSE), after_each=scorer.wait_for_refit)
     models = scorer.trials.read().join(_scored_per_model(store), "model_version", "full")
     return models.fillna(0, ["txn_count", "flagged_count"])
 
 
-def scoring_latency_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_latency_under_load(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """The scorer's batch times and backlog at 500 events a second and at rising rates."""
-    return measure_scoring(read_table(spark, data_dir, "topic_messages"), deployed_model(spark, data_dir))
+    return measure_scoring(read_table(spark, data_dir, "topic_messages"), load_model(spark, data_dir, version))
 
 
 def read_stream_from_latest(spark: SparkSession, data_dir: str, subscribed_at: datetime = CHANGEOVER) -> DataFrame:
@@ -124,10 +133,10 @@ def read_stream_from_latest(spark: SparkSession, data_dir: str, subscribed_at: d
     )
 
 
-def running_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_account_counts(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """Each sender's transaction and fraud counters, kept over the scored stream and across a restart."""
     replay = Replay(_messages(spark, data_dir))
-    scored = score_accepted(replay.stream(), deployed_model(spark, data_dir))
+    scored = score_accepted(replay.stream(), load_model(spark, data_dir, version))
     txn_counts, fraud_counts = (ParquetTable(spark, replay.folder, spec) for spec in (TXN_COUNTS, FRAUD_COUNTS))
     for parts in ([0], None):
         query = aggregates.running_account_counts(scored, txn_counts, fraud_counts, replay.checkpoint, WITHOUT_PAUSE)
@@ -135,11 +144,11 @@ def running_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return txn_counts.read().join(fraud_counts.read(), "name_orig", "left").fillna(0)
 
 
-def stream_detection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detection_quality(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """The deployed model's hits and misses in each hour of the stream."""
     output, checkpoint = _new_folders(spark)
     messages = stream_table(spark, data_dir, "topic_messages", spread=True)
-    scored = score_accepted(messages, deployed_model(spark, data_dir))
+    scored = score_accepted(messages, load_model(spark, data_dir, version))
     table = ParquetTable(spark, output, aggregates.DETECTION_QUALITY)
     aggregates.stream_detection_quality(scored, table, checkpoint, AVAILABLE_NOW).awaitTermination()
     return table.read()

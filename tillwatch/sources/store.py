@@ -75,6 +75,7 @@ class ParquetTable:
         self.path = f"{folder}/{spec.name}"
         # Spark swaps in a rewritten partition only once it is complete, so every table has one.
         self._partition = spec.day or "whole"
+        self._file_order = list(dict.fromkeys([self._partition, *spec.key]))
         self._schema = schema_of(
             **spec.columns,
             _version=ArrayType(LONG),
@@ -157,12 +158,12 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Sorted files let a lookup by key skip most row groups.
-        order = dict.fromkeys([self._partition, *self.spec.key])
-        return rows.sortWithinPartitions(*order).write.options(**_WRITE_OPTIONS).partitionBy(self._partition)
+        in_order = rows.sortWithinPartitions(*self._file_order)
+        return in_order.write.options(**_WRITE_OPTIONS).partitionBy(self._partition)
 
     def _rewrite(self, writes: DataFrame) -> None:
-        # Rebalancing gives a quiet day one file, and splits a busy day over many tasks.
-        winners = self.winners(writes).hint("rebalance", self._partition)
+        # Ranges of the key give a quiet day one file, and split a busy day or account over many tasks.
+        winners = self.winners(writes).repartitionByRange(*self._file_order)
         self._writer(winners).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 

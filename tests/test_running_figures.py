@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, column, only, records, run_sql, stored_rows, table
 from tillwatch.plans import streams, streams_sql
+from tillwatch.session import task_slots
 from tillwatch.sources import tables
 from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable
 from tillwatch.sources.tables import read_table, stream_table, table_path
@@ -162,8 +163,8 @@ def test_a_large_table_is_streamed_in_bounded_batches(spark, odd, tmp_path, monk
 
 
 def test_a_larger_archive_is_replayed_in_more_parts(spark, monkeypatch):
-    monkeypatch.setattr(replay, "ROWS_PER_CORE", 100)
-    part_rows = 100 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "ROWS_PER_TASK", 100)
+    part_rows = 100 * task_slots(spark)
     archive = spark.range(10 * part_rows).select(F.timestamp_seconds("id").alias("arrived_at"))
     sizes = column(archive.groupBy(replay.part_by_arrival(replay.even_cuts(archive))).count(), "count")
     assert sizes == pytest.approx([part_rows] * 10, rel=0.05)

@@ -77,9 +77,9 @@ def lookup(spark):
 
 
 def test_only_keys_that_would_overload_a_task_are_hot(facts):
-    assert joins.hot_keys(facts, "key") == [-1]
-    assert joins.hot_keys(facts, "id") == []
-    assert joins.hot_keys(facts.limit(0), "key") == []
+    assert list(joins.hot_keys(facts, "key")) == [-1]
+    assert joins.hot_keys(facts, "id") == {}
+    assert joins.hot_keys(facts.limit(0), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -14,6 +14,7 @@ from tillwatch.model.scaler import Scaler
 from tillwatch.model.trees import average_path_length, grow_tree, index_leaves, total_path_length
 from tillwatch.operators.sampling import shuffled_head
 from tillwatch.schemas import NODE_COLUMNS, schema_of
+from tillwatch.session import task_slots
 
 # A forest's size follows from its settings, never from the amount of training data. This limit,
 # ten times the largest default forest, keeps what is broadcast for scoring near 150 MB.
@@ -59,7 +60,7 @@ def fit_forest(
         return pd.DataFrame([(tree_id, *node) for node in nodes], columns=list(NODE_COLUMNS))
 
     scaled = payments.select(*identity, F.array(*scaler.columns()).alias("scaled"))
-    tasks = min(settings.n_trees, spark.sparkContext.defaultParallelism)
+    tasks = min(settings.n_trees, task_slots(spark))
     return (
         shuffled_head(scaled, identity, len(distinct), scaler.n_rows, seed)
         .join(F.broadcast(draws), "draw_no")

@@ -1,11 +1,14 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tillwatch.session import shuffle_partitions
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 # The share of rows looked at to find hot keys. It decides how a join is spread, never its result.
@@ -13,12 +16,7 @@ _PROBE_SHARE = 0.01
 # Fewer sightings than this may be chance, and stand for too few rows to slow a task.
 _MIN_SIGHTINGS = 20
 # Salts land on partitions at random, so it takes several each to load them evenly.
-_SALTS_PER_PARTITION = 4
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of `rows` starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_SALTS_PER_PARTITION = 16
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -35,33 +33,39 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size_in_bytes(rows) <= BROADCAST_BYTES else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that would each fill half a shuffle partition, so at most two per partition."""
-    most = 2 * shuffle_partitions(rows)
-    # The roll-up's row without a key counts the whole probe.
-    sightings = rows.select(key).dropna().sample(_PROBE_SHARE, seed=0).rollup(key).count()
-    counts = dict(sightings.orderBy(F.desc("count")).take(most + 1))
-    enough = max(counts.pop(None, 0) / most, _MIN_SIGHTINGS)
-    return [value for value, count in counts.items() if count >= enough]
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The keys that would fill half a shuffle partition alone, and how many salts each needs.
+
+    There can be at most two such keys per partition. Salts are powers of two in proportion to a
+    key's share, so their total follows from the number of partitions too.
+    """
+    sightings = rows.select(key).dropna().sample(_PROBE_SHARE, seed=0).groupBy(key).count()
+    filled = F.col("count") * shuffle_partitions(rows.sparkSession) / sightings.agg(F.sum("count")).scalar()
+    hot = sightings.filter(F.col("count") >= _MIN_SIGHTINGS).select(key, filled.alias("filled")).filter("filled >= 0.5")
+    return {value: 2 ** math.ceil(math.log2(filled * _SALTS_PER_PARTITION)) for value, filled in hot.collect()}
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: Mapping[object, int],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Inner or left join of `facts` with a `lookup` that has one row per key and may be of any size.
 
-    The facts of the `hot` keys, and those without a key, are dealt over all partitions by the hash
+    The facts of the `hot_keys`, and those without a key, are dealt over many partitions by the hash
     of the `spread_by` columns. Only the hot keys' lookup rows are copied to meet them.
     """
     if not hot and how == "inner":
         return facts.join(lookup, key)
-    ways = _SALTS_PER_PARTITION * shuffle_partitions(facts)
-    is_hot = F.col(key).isin(list(hot))
-    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+    tiers = [F.when(F.col(key).isin([value for value in hot if hot[value] == n]), n) for n in set(hot.values())]
+    keyless = F.when(F.isnull(key), _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession))
+    salts = F.coalesce(*tiers, keyless, F.lit(1))
     return (
-        facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
+        facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+        .join(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"], how)
         .drop("_salt")
     )
 

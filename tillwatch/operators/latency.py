@@ -21,6 +21,9 @@ BATCH_BUDGET_MS = 1000.0
 # Up to this many sends, the 95th percentile would lie at or beyond the slowest one.
 FEW_SENDS = 20
 
+# The rank error of a sketched percentile is the number of latencies divided by this.
+LATENCY_ACCURACY = 2_000
+
 # Batches and lag are still put down to a load test for this long after its last send.
 RUN_AFTERMATH = 10 * SECOND
 
@@ -59,7 +62,7 @@ def daily_latency_quantiles(txn_writes: DataFrame, batch_writes: DataFrame) -> D
     stored = current_transactions(txn_writes)
     latency = micros_between("event_time", "processed_at") / MILLISECOND
     percents = (50, 95, 99)
-    quantiles = F.percentile_approx(latency, [percent / 100 for percent in percents])
+    quantiles = F.percentile_approx(latency, [percent / 100 for percent in percents], LATENCY_ACCURACY)
     return (
         salted_join(stored, _finish_times(batch_writes), "batch_id", hot, spread_by=TRANSACTION_KEY)
         .groupBy("txn_date")

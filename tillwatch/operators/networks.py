@@ -12,7 +12,7 @@ from tillwatch.functions.clock import SECOND, micros_between
 from tillwatch.functions.features import is_merchant_dest, orig_balance_wiped
 from tillwatch.operators.joins import hot_keys, lookup_join, salted_join, size_in_bytes
 from tillwatch.operators.ordering import accumulate, lowest, sort_into_ranges
-from tillwatch.scratch import checkpoint
+from tillwatch.scratch import checkpoint, materialize
 
 # A task merges this many Arrow batches of links at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 100
@@ -142,7 +142,7 @@ def trace_funds(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
     than before. That finds both the earliest arrival and the fewest hops, without listing paths.
     """
     is_transfer = (F.col("type") == "TRANSFER") & (F.col("name_dest") != "")
-    transfers = checkpoint(transactions.filter(is_transfer).select("name_orig", "name_dest", "event_time"))
+    transfers = materialize(transactions.filter(is_transfer).select("name_orig", "name_dest", "event_time"), "moves")
     time = F.col("first_reached_at")
 
     def arrivals(moves: DataFrame, hops: int) -> DataFrame:

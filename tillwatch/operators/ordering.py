@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import as_column
-from tillwatch.operators.joins import broadcast_if_small, shuffle_partitions
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.scratch import checkpoint
+from tillwatch.session import shuffle_partitions
 
 _GROUP, _RANGE, _POSITION = RANGE_COLUMNS = ("_group", "_range", "_position")
 
@@ -96,7 +97,7 @@ def accumulate(
         carry = F.col("_carry")[name]
         columns[name] = F.coalesce(carry, local) if name in whole else fold.merge(carry, local)
     return (
-        ranges.repartitionById(shuffle_partitions(ranges), _RANGE)
+        ranges.repartitionById(shuffle_partitions(ranges.sparkSession), _RANGE)
         .join(F.broadcast(carries), [_GROUP, _RANGE], "left")
         .withColumns(columns)
         .drop("_carry")

@@ -9,7 +9,7 @@ from tillwatch.functions.columns import is_finite
 from tillwatch.operators.ordering import RANGE_COLUMNS, accumulate, sort_into_ranges, total
 
 # The rank error of the sketch is the number of scores divided by this.
-THRESHOLD_ACCURACY = 50_000
+THRESHOLD_ACCURACY = 20_000
 
 
 def rank_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

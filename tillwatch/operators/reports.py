@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import bucket_start, plus_seconds
-from tillwatch.functions.columns import ratio
+from tillwatch.functions.clock import MINUTE, bucket_start, plus_seconds
+from tillwatch.functions.columns import floor_to, ratio
 from tillwatch.functions.severity import CRITICAL, SEVERITIES, is_rule_alert
 from tillwatch.functions.text import clock_text, money_text, two_decimals
 from tillwatch.operators.current import current_alerts, current_transactions
@@ -19,9 +19,6 @@ ALERT_FEED_ROWS = 25
 VELOCITY_BUCKETS = 30
 VELOCITY_SECONDS = 2
 
-# How many writes per wanted row to look at when bounding a search for the newest rows.
-_PROBE_FACTOR = 16
-
 
 def count_column(name: str) -> str:
     """The name of the counter of a payment type or a severity."""
@@ -129,13 +126,12 @@ def recent_velocity(events: DataFrame, seconds: int = VELOCITY_SECONDS, n: int =
 def _writes_of_newest(log: DataFrame, n: int) -> DataFrame:
     """A part of a write log that has every write of its `n` newest keys.
 
-    event_time is in the key, so `n` distinct times mean at least `n` keys, and the older writes
-    need not be resolved. If repeats crowd out that many times, the whole log is kept.
+    event_time is in the key, so the `n` newest minutes with a write hold at least `n` keys, and
+    the older writes need not be resolved.
     """
-    newest_first = F.desc("event_time")
-    times = log.select("event_time").orderBy(newest_first).limit(n * _PROBE_FACTOR).distinct()
-    found, oldest = times.orderBy(newest_first).limit(n).agg(F.count("*"), F.unix_micros(F.min("event_time"))).first()
-    return log.filter(F.col("event_time") >= F.timestamp_micros(F.lit(oldest))) if found == n else log
+    minutes = log.select(floor_to(F.unix_micros("event_time"), MINUTE).alias("minute")).distinct()
+    oldest = minutes.orderBy(F.desc("minute")).limit(n).agg(F.min("minute")).first()[0]
+    return log.filter(F.col("event_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
 
 
 def latest_transactions(txn_writes: DataFrame, n: int = LEDGER_ROWS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses, and running several Spark jobs at once."""
+"""Building a Spark session, sizing work for it, and running several jobs in it at once."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +26,16 @@ def build_session(name: str = "tillwatch", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks a stage should offer. A cluster that grows on demand has few cores at first."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import TABLES
+from tillwatch.session import task_slots
 from tillwatch.sources.files import SharedPath
 
 # Compressed input that is worth a task of its own when every row is parsed or scored.
@@ -42,12 +43,11 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """`read_table` as a stream of the files where they lie, about one split per core at a time.
+    """`read_table` as a stream of the files where they lie, about one split per task slot at a time.
 
     The rows come in no particular order. A job that depends on their order needs a `Replay`.
     """
-    batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_SPLIT
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", task_slots(spark) * BYTES_PER_SPLIT)
     path = _existing_table(spark, folder, name)
     # The file source takes only folders and patterns, so a single file is named by a pattern.
     rows = reader.parquet(table_path(folder, f"{{{name}}}") if path.is_file() else str(path))

@@ -4,18 +4,21 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.scratch import scratch_folder
+from tillwatch.session import task_slots
 from tillwatch.sources.feed import EARLIEST, Feed
 
-# A part holds about this many rows for each core, within these limits on the number of parts.
-ROWS_PER_CORE = 1_000_000
+# A part holds about this many rows for each task slot, within these limits on the number of parts.
+ROWS_PER_TASK = 1_000_000
 MIN_PARTS, MAX_PARTS = 3, 300
 
+# How many arrivals are looked at to place the cuts. Every row is replayed wherever they fall.
+_PROBE_ROWS = 100_000
+
 
 def part_by(position: Column, cuts: Sequence[Column | datetime | int]) -> Column:
     """A row's part: the number of the ascending `cuts` at or before its position."""
@@ -29,11 +32,13 @@ def part_by_arrival(cuts: Sequence[Column | datetime]) -> Column:
 
 def even_cuts(archive: DataFrame) -> list[Column]:
     """Times that divide an archive's arrivals into parts of about equal size, more for a larger one."""
-    shares = F.lit(np.linspace(0, 1, MAX_PARTS + 1))
-    n_rows, times = archive.agg(F.count("*"), F.percentile_approx(F.unix_micros("arrived_at"), shares)).first()
-    wanted = math.ceil(n_rows / (ROWS_PER_CORE * archive.sparkSession.sparkContext.defaultParallelism))
-    parts = min(max(wanted, MIN_PARTS), MAX_PARTS) if n_rows else 1
-    return [F.timestamp_micros(F.lit(times[part * MAX_PARTS // parts])) for part in range(1, parts)]
+    n_rows = archive.count()
+    if not n_rows:
+        return []
+    parts = min(max(math.ceil(n_rows / (ROWS_PER_TASK * task_slots(archive.sparkSession))), MIN_PARTS), MAX_PARTS)
+    probe = archive.select(F.unix_micros("arrived_at").alias("time")).sample(min(_PROBE_ROWS / n_rows, 1.0), seed=0)
+    times = probe.agg(F.percentile_approx("time", [part / parts for part in range(1, parts)])).first()[0]
+    return [F.timestamp_micros(F.lit(time)) for time in times]
 
 
 class Replay:

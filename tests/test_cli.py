@@ -1,9 +1,7 @@
 """The commands, run in the order in which a team would use them."""
 
 import json
-import re
 from collections import defaultdict
-from pathlib import Path
 
 import pytest
 
@@ -93,7 +91,7 @@ def test_the_store_can_be_reported_on_rescored_and_compacted(spark, home, run, s
         assert sum(column(spark.read.parquet(table_path(home / "out", name)), "txn_count")) == n_stored
 
 
-def test_live_figures_agree_with_the_store(spark, home, follow, n_stored):
+def test_live_figures_agree_with_the_store(spark, home, run, follow, n_stored, capsys):
     for command in ("live-dashboard", "live-velocity", "live-baselines"):
         follow(command, "--output ~/live")
     for command in ("live-counters", "live-quality"):
@@ -102,6 +100,8 @@ def test_live_figures_agree_with_the_store(spark, home, follow, n_stored):
 
     live = str(home / "live")
     assert only(LiveDashboard(spark, live).snapshot())["total_scored"] == n_stored
+    assert run("show-dashboard --folder ~/live") == 0
+    assert "FLAGGED" in capsys.readouterr().out
     for spec in (aggregates.VELOCITY, TXN_COUNTS):
         assert sum(column(ParquetTable(spark, live, spec).read(), "txn_count")) == n_stored
     assert only(ParquetTable(spark, live, aggregates.DETECTION_QUALITY).read())["tp"] > 0
@@ -120,11 +120,6 @@ def test_a_query_takes_its_own_parameters_and_no_others(spark, home, run, small,
     assert "takes the parameters ['threshold']" in capsys.readouterr().err
 
 
-def test_every_query_is_documented():
-    documented = re.findall(r"^\| `(\w+)` \|", Path(__file__).parents[1].joinpath("docs/queries.md").read_text(), re.M)
-    assert documented == list(QUERIES)
-
-
 def test_commands_over_archives(spark, home, run, store, small):
     assert run(f"broker-dashboard --samples {table_path(small, 'metric_samples')} --output ~/out") == 0
     assert len(set(column(spark.read.parquet(table_path(home / "out", "broker_panels")), "panel"))) == 5

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, column, only, records, run_sql, stored_rows, table
 from tillwatch.plans import streams, streams_sql
+from tillwatch.plans.rules_sql import LEDGER_VIEW
 from tillwatch.session import task_slots
 from tillwatch.sources import tables
 from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable
@@ -42,6 +43,10 @@ def test_the_dashboard_publishes_after_each_batch(spark, odd, shuffled):
     assert 0 < totals[0] < totals[1] < totals[2]
     assert_same_rows(dashboard.snapshot(), run_sql(streams_sql.LIVE_DASHBOARD_JOB, odd))
 
+    lines, shown = {line["arrival_id"]: line for line in records(run_sql(LEDGER_VIEW, odd))}, only(dashboard.snapshot())
+    assert records(dashboard.ledger()) == [lines[no] for no in shown["ledger_ids"]]
+    assert records(dashboard.alert_feed()) == [lines[no] for no in shown["alert_ids"]]
+
 
 def test_kpis(odd, shuffled):
     for parts in RUNS:

@@ -15,6 +15,7 @@ from tillwatch.plans.catalog import QUERIES, parameters_of
 from tillwatch.schemas import TABLES
 from tillwatch.sources.store import ALERTS, BATCH_METRICS, QUARANTINE, TRANSACTIONS, ParquetTable
 from tillwatch.sources.tables import replace_table
+from tillwatch.streaming.dashboard import LiveDashboard
 
 _CSV_HELP = "a history CSV file, a folder of them or a glob"
 _RESULT_HELP = "a new folder for the whole result; without it, the first rows are shown"
@@ -95,6 +96,14 @@ def broker_dashboard(spark: SparkSession, arguments: Namespace) -> None:
     dashboards.refresh_broker_dashboard(samples, arguments.output, arguments.topic)
 
 
+def show_dashboard(spark: SparkSession, arguments: Namespace) -> None:
+    """Print what a live dashboard shows now: its figures, ledger and alert feed."""
+    dashboard = LiveDashboard(spark, arguments.folder)
+    dashboard.snapshot().drop("ledger_ids", "alert_ids").show(truncate=False, vertical=True)
+    dashboard.ledger().show(reports.LEDGER_ROWS, truncate=False)
+    dashboard.alert_feed().show(reports.ALERT_FEED_ROWS, truncate=False)
+
+
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     defaults = parameters_of(arguments.name)
@@ -171,6 +180,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--output", required=True, help="the folder whose table is refreshed")
     parser.add_argument("--topic", default=TOPIC, help="the topic to show")
 
+    parser = options.add_command(commands, show_dashboard)
+    parser.add_argument("--folder", required=True, help="the output of live-dashboard")
+
     parser = options.add_command(commands, query)
     parser.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--data", required=True, help="the folder of the tables")

@@ -10,53 +10,55 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.severity import SEVERITIES, is_rule_alert
+from tillwatch.operators import reports
 from tillwatch.operators.alerts import score_by_rules
-from tillwatch.operators.reports import (
-    ALERT_FEED_ROWS,
-    LEDGER_ROWS,
-    VELOCITY_BUCKETS,
-    closed_buckets,
-    count_column,
-    kpi_counters,
-    newest_buckets,
-    with_alert_rate,
-)
-from tillwatch.schemas import BOOLEAN, LONG, PAYMENT_TYPES, STRING, TIMESTAMP, schema_of
+from tillwatch.schemas import DOUBLE, LONG, PAYMENT_TYPES, STRING, TIMESTAMP, schema_of
 from tillwatch.scratch import persisted
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.store import Batch
 from tillwatch.streaming.runner import DEFAULT_TRIGGER, start_batches
 
-_COUNTERS = ("total_scored", "total_alerts", *map(count_column, (*PAYMENT_TYPES, *SEVERITIES)))
-_ENTRY = schema_of(no_time=BOOLEAN, age=LONG, no_id=BOOLEAN, transaction_id=STRING, arrival_id=LONG)
-_STATE = schema_of(
-    **dict.fromkeys(_COUNTERS, LONG),
-    ledger=ArrayType(_ENTRY),
-    alerts=ArrayType(_ENTRY),
-    buckets=ArrayType(schema_of(bucket_start=TIMESTAMP, txn_count=LONG)),
+_COUNTERS = ("total_scored", "total_alerts", *map(reports.count_column, (*PAYMENT_TYPES, *SEVERITIES)))
+_ENTRY = schema_of(
+    arrival_id=LONG,
+    transaction_id=STRING,
+    event_time=TIMESTAMP,
+    type=STRING,
+    name_orig=STRING,
+    name_dest=STRING,
+    amount=DOUBLE,
+    rule_score=DOUBLE,
+    severity=STRING,
 )
+_LISTS = {
+    "ledger": ArrayType(_ENTRY),
+    "alerts": ArrayType(_ENTRY),
+    "buckets": ArrayType(schema_of(bucket_start=TIMESTAMP, txn_count=LONG)),
+}
+_STATE = schema_of(**dict.fromkeys(_COUNTERS, LONG), **_LISTS)
 
 
-def _entry() -> Column:
-    """An event as an entry of a feed. Entries sort newest first, with missing times and ids last."""
-    fields = (F.isnull("event_time"), -F.unix_micros("event_time"), F.isnull("transaction_id"))
-    return F.struct(*fields, "transaction_id", "arrival_id").cast(_ENTRY).alias("entry")
+def _newest_first(entry: Column | DataFrame) -> list[Column]:
+    """Ascending sort keys of a feed's entry, or of rows like it. Missing times and ids go last."""
+    time, transaction_id = entry["event_time"], entry["transaction_id"]
+    tie_break = entry["arrival_id"].alias("arrival_id")
+    return [time.isNull(), -F.unix_micros(time), transaction_id.isNull(), transaction_id, tie_break]
 
 
-def _merged_feed(events: DataFrame, state: DataFrame, feed: str, n: int) -> Column:
-    entries = events.select(_entry()).union(state.select(F.explode(feed)))
-    return entries.orderBy("entry").limit(n).agg(F.sort_array(F.collect_list("entry"))).scalar()
+def _merged_feed(scored: DataFrame, state: DataFrame, feed: str, n: int) -> Column:
+    entries = scored.unionByName(state.select(F.inline(feed)))
+    return entries.orderBy(*_newest_first(entries)).limit(n).agg(F.collect_list(F.struct("*"))).scalar()
 
 
-def _merged_buckets(events: DataFrame, state: DataFrame) -> Column:
+def _merged_buckets(scored: DataFrame, state: DataFrame) -> Column:
     return (
-        newest_buckets(events)
+        reports.newest_buckets(scored)
         .union(state.select(F.inline("buckets")))
         .groupBy("bucket_start")
         .agg(F.sum("txn_count").alias("txn_count"))
         .orderBy(F.desc("bucket_start"))
-        .limit(VELOCITY_BUCKETS + 1)
-        .agg(F.collect_list(F.struct("bucket_start", "txn_count")))
+        .limit(reports.VELOCITY_BUCKETS + 1)
+        .agg(F.collect_list(F.struct("*")))
         .scalar()
     )
 
@@ -67,38 +69,53 @@ def _add_up() -> list[Column]:
 
 def _next_state(state: DataFrame, scored: DataFrame) -> DataFrame:
     lists = {
-        "ledger": _merged_feed(scored, state, "ledger", LEDGER_ROWS),
-        "alerts": _merged_feed(scored.filter(is_rule_alert()), state, "alerts", ALERT_FEED_ROWS),
+        "ledger": _merged_feed(scored, state, "ledger", reports.LEDGER_ROWS),
+        "alerts": _merged_feed(scored.filter(is_rule_alert()), state, "alerts", reports.ALERT_FEED_ROWS),
         "buckets": _merged_buckets(scored, state),
     }
-    return kpi_counters(scored).unionByName(state.select(*_COUNTERS)).agg(*_add_up()).withColumns(lists)
+    return reports.kpi_counters(scored).unionByName(state.select(*_COUNTERS)).agg(*_add_up()).withColumns(lists)
+
+
+def _ids_of(feed: str) -> Column:
+    return F.sort_array(F.transform(feed, lambda entry: F.struct(*_newest_first(entry))))["arrival_id"]
 
 
 class LiveDashboard:
-    """The dashboard whose snapshots are kept in `folder`."""
+    """The dashboard whose snapshots are kept in `folder`. Any process can read it while it runs."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._snapshots = Snapshots(spark, folder, _STATE)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start publishing a snapshot after each micro-batch of events."""
-        shown = ("arrival_id", "event_time", "transaction_id", "type", "rule_score", "severity")
-        return start_batches(score_by_rules(events).select(*shown), self._fold, checkpoint, trigger)
-
-    def _fold(self, scored: DataFrame, batch: Batch) -> None:
-        with persisted(scored):
-            self._snapshots.publish(_next_state(self._snapshots.before(batch), scored), batch)
+        return start_batches(score_by_rules(events).select(*_ENTRY.names), self._fold, checkpoint, trigger)
 
     def snapshot(self) -> DataFrame:
         """What the dashboard shows now, as one row. Before any event it has zeros and empty lists."""
-        lists = [F.flatten(F.collect_list(name)).alias(name) for name in ("ledger", "alerts", "buckets")]
-        return with_alert_rate(
+        lists = [F.flatten(F.collect_list(name)).alias(name) for name in _LISTS]
+        return reports.with_alert_rate(
             self._snapshots.latest()
             .agg(*_add_up(), *lists)
             .select(
                 *_COUNTERS,
-                F.col("ledger.arrival_id").alias("ledger_ids"),
-                F.col("alerts.arrival_id").alias("alert_ids"),
-                closed_buckets(F.col("buckets"))["txn_count"].alias("velocity"),
+                _ids_of("ledger").alias("ledger_ids"),
+                _ids_of("alerts").alias("alert_ids"),
+                reports.closed_buckets(F.col("buckets"))["txn_count"].alias("velocity"),
             )
         )
+
+    def ledger(self) -> DataFrame:
+        """The newest events as formatted lines, newest first."""
+        return self._lines("ledger")
+
+    def alert_feed(self) -> DataFrame:
+        """The newest alerts as formatted lines, newest first."""
+        return self._lines("alerts")
+
+    def _lines(self, feed: str) -> DataFrame:
+        entries = self._snapshots.latest().select(F.inline(feed))
+        return reports.ledger_view(entries.orderBy(*_newest_first(entries)), "arrival_id")
+
+    def _fold(self, scored: DataFrame, batch: Batch) -> None:
+        with persisted(scored):
+            self._snapshots.publish(_next_state(self._snapshots.before(batch), scored), batch)

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import column, data_files, plan_of
 from tillwatch.jobs.dashboards import refresh_broker_dashboard, refresh_store_dashboard
@@ -57,6 +58,13 @@ def test_a_merge_leaves_one_row_per_key_and_other_days_untouched(spark, notes, t
     assert data_files(tmp_path / f"notes/day={TUESDAY}") == tuesdays != []
 
 
+def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, notes):
+    notes.merge(load(spark, (MONDAY, "a", "old")))
+    with pytest.raises(SparkRuntimeException, match="has no day"):
+        notes.merge(load(spark, (MONDAY, "a", "new"), (None, "b", "undated")).repartition(2))
+    assert content(notes.read()) == [(MONDAY, "a", "old")]
+
+
 def test_an_empty_load_writes_nothing(spark, notes, tmp_path):
     notes.merge(load(spark))
     notes.upsert(load(spark))

@@ -14,7 +14,7 @@ from tillwatch.plans import ingest
 from tillwatch.plans.ingest_sql import SCAN_HISTORY
 from tillwatch.schemas import EVENT_COLUMNS, PAYMENT_COLUMNS
 from tillwatch.sources.feed import EARLIEST, LATEST
-from tillwatch.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from tillwatch.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, kafka_waves
 from tillwatch.streaming.runner import AVAILABLE_NOW, start_query
 
 
@@ -103,15 +103,21 @@ def test_an_unknown_starting_position_is_refused(spark, tmp_path):
         FolderTopic(spark, str(tmp_path)).read_stream("newest")
 
 
-def test_kafka_records_are_sent_in_order_and_read_back_as_messages(spark):
-    sent = to_kafka_records(events(spark, range(200)), partitions=6)
-    assert sent.dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]
-
-    logged = sent.withColumns({"offset": F.monotonically_increasing_id(), "timestamp": F.lit(at(0))})
-    received = records(decode_events(from_kafka_records(logged)).orderBy("msg_offset"))
-    places = [(message["partition_no"], message["event_time"]) for message in received]
-    assert len(places) == 200 and places == sorted(places)
-    assert all(message["msg_key"] == message["name_orig"] for message in received)
+def test_kafka_gets_each_partition_in_order_and_in_bounded_waves(spark, monkeypatch):
+    monkeypatch.setattr("tillwatch.sources.topic.MESSAGES_PER_WAVE", 40)
+    partitions = defaultdict(list)
+    for wave in kafka_waves(events(spark, range(200)), partitions=6):
+        assert wave.dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]
+        tasks = wave.groupBy(F.spark_partition_id(), "partition").count().collect()
+        assert len(tasks) == len({task.partition for task in tasks})
+        assert max(task["count"] for task in tasks) <= 40
+
+        logged = wave.withColumns({"offset": F.lit(0), "timestamp": F.lit(at(0))})
+        for message in records(decode_events(from_kafka_records(logged))):
+            assert message["msg_key"] == message["name_orig"]
+            partitions[message["partition_no"]].append(message["event_time"])
+    assert all(times == sorted(times) for times in partitions.values())
+    assert sorted(sum(partitions.values(), [])) == list(map(at, range(200)))
 
 
 def test_kafka_options_tolerate_lost_offsets_and_can_be_overridden(spark):

@@ -122,12 +122,16 @@ class ParquetTable:
         """Merge rows into the days they belong to, leaving one stored row per key there."""
         load = self._stamp(rows, version, None)
         days = self._days_of(load)
-        if days:
-            self._rewrite(self._writes_on(days).unionByName(load))
+        if not days:
+            return
+        # A row of any other day would replace all that is stored for that day.
+        unforeseen = F.raise_error(f"A row for {self.spec.name} has no day, or the load changed while it was read")
+        foreseen = load.filter(F.when(self._is_on(days), True).otherwise(unforeseen))
+        self._rewrite(self.writes().filter(self._is_on(days)).unionByName(foreseen))
 
     def compact(self, days: Sequence[date] = ()) -> None:
         """Drop the superseded rows and small files of some days, or by default of all."""
-        self._rewrite(self._writes_on(days) if days and self.spec.day else self.writes())
+        self._rewrite(self.writes().filter(self._is_on(days)) if days and self.spec.day else self.writes())
 
     def _stamp(self, rows: DataFrame, version: Version, batch: Batch | None) -> DataFrame:
         missing = self.spec.columns.keys() - rows.columns
@@ -144,14 +148,14 @@ class ParquetTable:
         # Days travel as text, because very old dates do not survive being made into literals.
         return load.agg(F.collect_set(self._partition).cast("array<string>")).first()[0]
 
-    def _writes_on(self, days: Sequence[date | str]) -> DataFrame:
-        return self.writes().filter(F.col(self._partition).cast("string").isin(list(map(str, days))))
+    def _is_on(self, days: Sequence[date | str]) -> Column:
+        return F.col(self._partition).cast("string").isin(list(map(str, days)))
 
     def _not_yet_written(self, load: DataFrame, batch: Batch) -> DataFrame:
         # The content counts too: a batch that is retried with another model must take its scores.
         content = F.xxhash64(*self.spec.columns, "_version")
         same = ["_content", *self.spec.key]
-        attempts = self._writes_on(self._days_of(load)).filter(F.col("_write.batch_id") == batch.id)
+        attempts = self.writes().filter(self._is_on(self._days_of(load)) & (F.col("_write.batch_id") == batch.id))
         last_attempts = latest_by_key(attempts, [*self.spec.key, "_version"], "_write.at")
         wanted, written = (rows.withColumn("_content", content) for rows in (load, last_attempts))
         return wanted.join(written.select(*same), same, "left_anti").select(*load.columns)

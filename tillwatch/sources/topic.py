@@ -1,14 +1,16 @@
 """The transactions topic: on Kafka, or as a folder where there is no broker."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import floor_div
 from tillwatch.operators.events import encode_events
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.schemas import EVENT_COLUMNS, TABLES
+from tillwatch.scratch import materialize
 from tillwatch.sources.feed import LATEST, Feed
 
 PARTITIONS = 6
@@ -24,12 +26,18 @@ PRODUCER_OPTIONS = {
 # Offsets that retention has removed are skipped, not fatal.
 CONSUMER_OPTIONS = {"failOnDataLoss": "false"}
 
-_SEND_ORDER = ("event_time", "transaction_id", "name_orig")
+# The most messages that one task sends to Kafka, and so the most that a lost task sends twice.
+MESSAGES_PER_WAVE = 1_000_000
 
 
-def partition_of(partitions: int) -> Column:
-    """An event's partition. A sender stays in one, and events without a sender are spread out."""
-    return F.pmod(F.hash(F.coalesce("name_orig", "transaction_id")), F.lit(partitions))
+def _placed(events: DataFrame, partitions: int) -> DataFrame:
+    """Events with their partition_no, and their `number` in it from 1 by event_time.
+
+    A sender stays in one partition, and events without a sender are spread out.
+    """
+    partition_no = F.pmod(F.hash(F.coalesce("name_orig", "transaction_id")), F.lit(partitions))
+    keyed = events.select(*EVENT_COLUMNS, partition_no.alias("partition_no"))
+    return with_row_number(keyed, "number", ["event_time", "transaction_id", "name_orig"], within=["partition_no"])
 
 
 @dataclass(frozen=True)
@@ -52,8 +60,7 @@ class FolderTopic:
         The order lies in the offsets, so many tasks can write one partition.
         """
         feed = self.feed
-        placed = events.select(*EVENT_COLUMNS, partition_of(self.partitions).alias("partition_no"))
-        numbered = with_row_number(placed, "number", _SEND_ORDER, within=["partition_no"])
+        numbered = _placed(events, self.partitions)
         last_offset = F.lit(-1)
         if feed.next_segment():
             # One row per partition.
@@ -74,19 +81,22 @@ class FolderTopic:
         return self.feed.read_stream(starting, checkpoint, self.options)
 
 
-def to_kafka_records(events: DataFrame, partitions: int) -> DataFrame:
-    """Events in the shape that the Kafka sink takes.
+def kafka_waves(events: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """Events as records for the Kafka sink, in waves that are to be sent one after another.
 
-    A broker orders messages as they arrive, so each partition has to be sent by one task.
-    Give a topic that takes large backfills more partitions.
+    A broker orders messages as they arrive, so only one task at a time may send to a partition.
+    The whole cluster does the sorting, and each wave hands that task a bounded stretch of it.
     """
-    return (
-        encode_events(events)
-        .withColumn("partition", partition_of(partitions))
-        .repartitionById(partitions, "partition")
-        .sortWithinPartitions(*_SEND_ORDER)
-        .select(F.encode("msg_key", "UTF-8").alias("key"), F.encode("msg_value", "UTF-8").alias("value"), "partition")
-    )
+    wave = floor_div(F.col("number") - 1, MESSAGES_PER_WAVE)
+    outbox = materialize(_placed(events, partitions).withColumn("wave", wave), "outbox", partition_by=["wave"])
+    n_waves = outbox.agg(F.max("wave") + 1).first()[0] or 0
+    for no in range(n_waves):
+        in_order = outbox.filter(F.col("wave") == no).repartitionById(partitions, "partition_no")
+        yield encode_events(in_order.sortWithinPartitions("number")).select(
+            F.encode("msg_key", "UTF-8").alias("key"),
+            F.encode("msg_value", "UTF-8").alias("value"),
+            F.col("partition_no").alias("partition"),
+        )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -120,8 +130,8 @@ class KafkaTopic:
 
     def publish(self, events: DataFrame) -> None:
         """Send events, each partition's in event_time order."""
-        records = to_kafka_records(events, self.partitions)
-        records.write.format("kafka").options(**self.writer_options()).save()
+        for records in kafka_waves(events, self.partitions):
+            records.write.format("kafka").options(**self.writer_options()).save()
 
     def read(self) -> DataFrame:
         """All messages that the topic retains."""

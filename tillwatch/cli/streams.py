@@ -18,8 +18,10 @@ from tillwatch.streaming.retraining import RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until
 from tillwatch.streaming.scoring import score_accepted, score_topic
 
-# State that grows with the accounts or the buckets is kept off the heap.
-LARGE_STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # A refit shares the executors with the scorer.
+    "spark.scheduler.mode": "FAIR",
+    # State that grows with the accounts or the buckets is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -101,7 +103,7 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="the job's own folder for its progress, on shared storage")
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW} to run once")
     parser.add_argument("--starting", choices=STARTING_POSITIONS, default=LATEST, help="where a new checkpoint starts")
-    parser.set_defaults(settings=LARGE_STATE_SETTINGS)
+    parser.set_defaults(settings=STREAM_SETTINGS)
 
 
 def add_commands(commands) -> None:

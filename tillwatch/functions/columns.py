@@ -1,8 +1,9 @@
 """Small general-purpose expressions."""
 
 import math
-from collections.abc import Callable
-from functools import lru_cache, wraps
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
+from operator import or_
 
 from pyspark import SparkContext
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions)
+
+
 def is_finite(value: Column | str) -> Column:
     """False for infinities and for NaN, which Spark orders above them; null for null."""
     return F.abs(value) < math.inf

@@ -1,8 +1,8 @@
 """The NumPy steps that tasks run: grow one isolation tree, and score one batch of rows.
 
 The trees follow Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008). Scoring replaces walking them
-with bit masks over their leaves, after Lucchese et al., "QuickScorer" (SIGIR 2015), which is about
-four times as fast here.
+with bit masks over their leaves, after Lucchese et al., "QuickScorer" (SIGIR 2015), so a row costs
+one lookup per feature instead of one step per level of every tree.
 """
 
 import sys

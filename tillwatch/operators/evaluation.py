@@ -28,7 +28,8 @@ def labelled_transactions(txn_writes: DataFrame, events: DataFrame) -> DataFrame
         .agg(F.max("is_fraud_label").alias("is_fraud"))
     )
     hot = hot_keys(txn_writes, "transaction_id")
-    stored = current_transactions(txn_writes)
+    # The id is part of the store's key, so unless one is hot, a shuffle by id serves both steps.
+    stored = current_transactions(txn_writes if hot else txn_writes.repartition("transaction_id"))
     return salted_join(stored, labels, "transaction_id", hot, spread_by=TRANSACTION_KEY)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.clock import SECOND, parse_iso_time, utc_date, within_calendar
-from tillwatch.functions.columns import evaluated_once, finite, is_finite
+from tillwatch.functions.columns import any_of, evaluated_once, finite, is_finite
 from tillwatch.schemas import (
     BOOLEAN,
     EVENT_COLUMNS,
@@ -117,7 +117,7 @@ def apply_event_defaults(messages: DataFrame) -> DataFrame:
     """
     event = F.col("_event")
     # Only the rare messages with a null input are parsed again, for their keys.
-    has_null = F.greatest(*(event[name].isNull() for name in INPUT_DEFAULTS))
+    has_null = any_of(event[name].isNull() for name in INPUT_DEFAULTS)
     keys = F.when(has_null, F.map_keys(F.from_json("msg_value", "map<string,string>", _READ_OPTIONS)))
     inputs = [
         F.when(~F.array_contains("_keys", name), default).otherwise(event[name]).alias(name)

@@ -9,7 +9,7 @@ built-in expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import evaluated_once, finite
+from tillwatch.functions.columns import any_of, evaluated_once, finite
 from tillwatch.functions.quality import FRAUD, is_labelled
 from tillwatch.operators.joins import lookup_join
 from tillwatch.schemas import HISTORY_COLUMNS, INT, STRING
@@ -108,7 +108,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("line_text") == "", BLANK)
         .when(F.isnull("places") | F.array_contains("places", 0), BAD_HEADER)
         .when(F.size("fields") != F.col("width"), BAD_SHAPE)
-        .when(F.greatest(*invalid), BAD_NUMBER)
+        .when(any_of(invalid), BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
     return (

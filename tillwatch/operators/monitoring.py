@@ -4,14 +4,11 @@ Targets are scraped out of step with each other, so samples are aligned to slots
 ten seconds. A non-finite value marks a series that has gone stale.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOUR, SECOND
-from tillwatch.functions.columns import floor_div, floor_to, is_finite
+from tillwatch.functions.columns import any_of, floor_div, floor_to, is_finite
 
 SERIES = ("metric", "job_name", "target_name", "topic", "partition_no", "consumer_group")
 TOPIC = "transactions"
@@ -162,7 +159,7 @@ def _gauge_contributions(samples: DataFrame, topic: str, period: tuple[int, int]
     # A value holds until the series' next one, or until it is too old.
     replaced = F.lead(since).over(Window.partitionBy(*SERIES).orderBy(since))
     values = (
-        samples.filter(reduce(or_, panels.values()))
+        samples.filter(any_of(panels.values()))
         .groupBy(*SERIES, _next_instant(F.unix_micros("ts")).alias("since"))
         .agg(F.max_by("sample_value", "ts").alias("value"))
         .withColumn("before", F.least(replaced, since + GAUGE_LOOKBACK))

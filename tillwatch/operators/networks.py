@@ -47,7 +47,7 @@ def drain_pairs(transactions: DataFrame, within_seconds: int = 3600) -> DataFram
             F.col("amount").alias("transfer_amount"),
             F.col("cash_out.amount").alias("cash_out_amount"),
             (delay / SECOND).alias("delay_s"),
-            F.greatest("is_flagged", "cash_out.is_flagged", F.lit(False)).alias("any_flagged"),
+            F.coalesce(F.col("is_flagged") | F.col("cash_out.is_flagged"), F.lit(False)).alias("any_flagged"),
         )
     )
 

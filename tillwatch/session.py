@@ -14,8 +14,6 @@ SETTINGS = {
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A cached micro-batch is read a few times and dropped, so compressing it does not pay.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Recording the call site of each expression costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -137,7 +137,8 @@ class ParquetTable:
         missing = self.spec.columns.keys() - rows.columns
         if missing:
             raise ValueError(f"The rows for {self.spec.name} lack the columns {sorted(missing)}")
-        stamps = {"_write": F.struct(F.lit(time.time_ns()).alias("at"), F.lit(batch and batch.id).alias("batch_id"))}
+        batch_id = batch.id if batch else None
+        stamps = {"_write": F.struct(F.lit(time.time_ns()).alias("at"), F.lit(batch_id).alias("batch_id"))}
         if version or "_version" not in rows.columns:
             stamps["_version"] = F.array(*version)
         if not self.spec.day:

@@ -136,6 +136,8 @@ class RetrainingScorer:
             log.error("A refit failed, so the serving model stays", exc_info=refit.exception())
 
     def _challenge(self, last_batch: int) -> None:
+        # With the fair scheduler, a pool of its own keeps a refit from holding up the micro-batches.
+        self._spark.sparkContext.setLocalProperty("spark.scheduler.pool", "refit")
         rival, policy = self.serving, self._policy
         examples = self._recent_examples(last_batch)
         sizes = {(held, label): n for held, label, n in examples.groupBy("held_out", "is_fraud").count().collect()}

@@ -32,6 +32,8 @@ def start_batches(
     last_begun = max(begun, default=-1)
 
     def run(rows: DataFrame, batch_id: int) -> None:
+        # A cached batch is dropped too soon for compression to pay. The session is the stream's own copy.
+        rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         handle(rows, Batch(batch_id, is_retry=batch_id <= last_begun))
 
     return start_query(stream.writeStream.outputMode(mode).foreachBatch(run), checkpoint, trigger)

@@ -32,9 +32,9 @@ log = logging.getLogger(__name__)
 
 
 def score_messages(messages: DataFrame, model: Model) -> DataFrame:
-    """Decode and score every message. Only the rejected ones keep their raw value."""
-    raw_value = F.when(F.isnotnull("reject_reason"), F.col("msg_value"))
-    return score_forest(decode_events(messages).withColumn("msg_value", raw_value), model)
+    """Decode and score every message. Only the rejected ones keep their raw key and value."""
+    raw = {name: F.when(F.isnotnull("reject_reason"), F.col(name)) for name in ("msg_key", "msg_value")}
+    return score_forest(decode_events(messages).withColumns(raw), model)
 
 
 def score_accepted(messages: DataFrame, model: Model) -> DataFrame:

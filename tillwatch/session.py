@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 # These only affect speed and display: no result depends on a session setting.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,13 +22,20 @@ SETTINGS = {
 
 
 def build_session(name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's settings, overridden by `settings`."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with the library's settings, overridden by `settings`.
+
+    On one machine, a shuffle gets one partition per core unless that has been set.
+    """
+    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_SETTING, None) is None:
+        spark.conf.set(_SHUFFLE_SETTING, context.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_SETTING))
 
 
 def task_slots(spark: SparkSession) -> int:

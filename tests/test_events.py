@@ -53,6 +53,12 @@ def test_a_mistyped_field_alone_is_null(spark, field, value):
     assert {name: row[name] for name in PAYMENT} == {**PAYMENT, field: None}
 
 
+def test_a_message_cut_off_anywhere_is_rejected(spark):
+    whole = event_json(step="mistyped", amount={"parts": [1, {}]}, client=[{"items": []}])
+    reasons = column(decoded(spark, [whole[:size] for size in range(len(whole) + 1)]), "reject_reason")
+    assert reasons == ["not_json_object"] * len(whole) + [None]
+
+
 def test_a_bare_nan_is_a_number_and_a_quoted_one_is_not(spark):
     row = only(decoded(spark, [event_json(amount=math.nan, oldbalance_org="NaN", extra={"amount": "NaN"})]))
     assert math.isnan(row["amount"])

@@ -23,7 +23,7 @@ from tillwatch.session import run_together
 from tillwatch.sources.feed import EARLIEST
 from tillwatch.sources.history import read_history_lines
 from tillwatch.sources.store import Store
-from tillwatch.sources.tables import replace_table, write_evaluation
+from tillwatch.sources.tables import bounded_batches, replace_table, write_evaluation
 from tillwatch.sources.topic import FolderTopic, Topic
 from tillwatch.streaming.runner import AVAILABLE_NOW
 from tillwatch.streaming.scoring import score_topic
@@ -89,7 +89,7 @@ class History:
         The scorer sees only the saved model and the published messages. The store has no labels,
         so they are attached afterwards.
         """
-        topic = FolderTopic(self.spark, f"{output}/topic")
+        topic = FolderTopic(self.spark, f"{output}/topic", options=bounded_batches(self.spark))
         self.train(output, version, settings)
         events = self.publish(topic, output)
 

@@ -15,7 +15,7 @@ from tillwatch.schemas import TABLES, schema_of
 from tillwatch.scratch import scratch_folder
 from tillwatch.sources.feed import LATEST
 from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable, Store
-from tillwatch.sources.tables import read_table, stream_table
+from tillwatch.sources.tables import bounded_batches, read_table, stream_table
 from tillwatch.streaming import aggregates
 from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
@@ -85,10 +85,10 @@ def stream_model_rollover(
 ) -> DataFrame:
     """Restart the scorer with the candidate model at `changeover`, and count what each one scored."""
     replay = Replay(_messages(spark, data_dir), part_by_arrival([changeover]))
-    store = Store.open(spark, replay.folder)
+    messages, store = replay.stream(options=bounded_batches(spark)), Store.open(spark, replay.folder)
     for part, version in enumerate([deployed, candidate]):
         model = load_model(spark, data_dir, version)
-        replay.run(score_stream(replay.stream(), model, store, replay.checkpoint, WITHOUT_PAUSE), parts=[part])
+        replay.run(score_stream(messages, model, store, replay.checkpoint, WITHOUT_PAUSE), parts=[part])
     return _scored_per_model(store, "txn_date")
 
 

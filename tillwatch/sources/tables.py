@@ -42,12 +42,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return _dealt_out(rows, folder, name) if spread else rows
 
 
+def bounded_batches(spark: SparkSession) -> dict[str, str]:
+    """The file source's options for micro-batches of about one split per task slot."""
+    return {"maxBytesPerTrigger": str(task_slots(spark) * BYTES_PER_SPLIT)}
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """`read_table` as a stream of the files where they lie, about one split per task slot at a time.
+    """`read_table` as a stream of the files where they lie, in `bounded_batches`.
 
     The rows come in no particular order. A job that depends on their order needs a `Replay`.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", task_slots(spark) * BYTES_PER_SPLIT)
+    reader = spark.readStream.schema(TABLES[name]).options(**bounded_batches(spark))
     path = _existing_table(spark, folder, name)
     # The file source takes only folders and patterns, so a single file is named by a pattern.
     rows = reader.parquet(table_path(folder, f"{{{name}}}") if path.is_file() else str(path))

@@ -1,7 +1,7 @@
 """Running a streaming job over an archive, in the order in which its rows once arrived."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -42,10 +42,7 @@ def even_cuts(archive: DataFrame) -> list[Column]:
 
 
 class Replay:
-    """An archive staged as parts that have yet to arrive, with scratch space for the job's output.
-
-    Each part is a folder of any number of files, and becomes one micro-batch.
-    """
+    """An archive staged as parts that have yet to arrive, with scratch space for the job's output."""
 
     def __init__(self, archive: DataFrame, part_no: Column | None = None) -> None:
         self.folder = scratch_folder(archive.sparkSession, "replay")
@@ -53,9 +50,9 @@ class Replay:
         self._feed = Feed(archive.sparkSession, f"{self.folder}/feed", archive.schema)
         self._pending = self._feed.stage(archive, part_by_arrival(even_cuts(archive)) if part_no is None else part_no)
 
-    def stream(self, starting: str = EARLIEST) -> DataFrame:
-        """The parts as a stream, as they arrive."""
-        return self._feed.read_stream(starting, self.checkpoint)
+    def stream(self, starting: str = EARLIEST, options: Mapping[str, str] | None = None) -> DataFrame:
+        """The parts as a stream. Each is one micro-batch, unless the source's `options` divide it."""
+        return self._feed.read_stream(starting, self.checkpoint, options)
 
     def deliver(self, part: int) -> None:
         """Let a part arrive, if it has any rows."""

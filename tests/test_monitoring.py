@@ -1,4 +1,4 @@
-"""Counter rates and rolling means across the blocks that they are computed in."""
+"""Counter rates, load-test periods and rolling means across the blocks that they are computed in."""
 
 import math
 
@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, column, table
-from tillwatch.operators.latency import rolling_latency
-from tillwatch.operators.monitoring import broker_panels, ingest_rate
+from tillwatch.operators.latency import rolling_latency, throughput_ceiling
+from tillwatch.operators.monitoring import broker_panels, consumer_lag, ingest_rate
 
 SERIES = {"metric": "current_offset", "job_name": "broker", "target_name": "a", "topic": "transactions"}
 
@@ -39,6 +39,17 @@ def test_a_gauge_is_carried_until_it_is_stale_or_five_minutes_old(spark):
     assert column(panel, "panel_value") == [1] * 3 + [0] * 30
 
 
+def test_a_batch_counts_once_for_a_rate_however_many_of_its_runs_overlap(spark, like_a_cluster):
+    starts = [*((10.0, no / 100) for no in range(300)), (10.0, 595), (20.0, 12)]
+    sends = [{"run_id": no, "target_rate": rate, "sent_at": at(time)} for no, (rate, time) in enumerate(starts)]
+    finished = {-0.000001: 5000, 0: 100, 12.99: 200, 13: 1000, 300: 5000, 605: 300}
+    batches = [{"processed_at": at(time), "avg_latency_ms": ms} for time, ms in finished.items()]
+    lag = consumer_lag(samples(spark, {25: 7}, metric="consumergroup_lag"))
+
+    rates = throughput_ceiling(table(spark, "load_sends", sends), table(spark, "batch_writes", batches), lag)
+    assert sorted(rates.collect()) == [(10, 301, 3, 300, None, True, True), (20, 1, 2, 1000, 7, False, False)]
+
+
 @pytest.mark.parametrize("n", [1, 7, 200])
 def test_a_stall_affects_only_the_windows_that_hold_it(spark, like_a_cluster, n):
     latencies = np.random.default_rng(1).random(4500)

@@ -50,6 +50,7 @@ def fit_forest(
     drawn = [random.choice(scaler.n_rows, per_tree, replace=False) for _ in range(settings.n_trees)]
     distinct, draw_nos = np.unique(np.concatenate(drawn), return_inverse=True)
     tree_ids = np.repeat(np.arange(settings.n_trees), per_tree)
+    # One row per tree and sampled row, which ForestSettings keeps small enough to broadcast.
     draws = spark.createDataFrame(pa.table({"tree_id": tree_ids, "draw_no": draw_nos + 1}))
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:

@@ -46,7 +46,10 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def partition_balance(messages: DataFrame) -> DataFrame:
-    """Per partition: its load, its busiest key, and how many of its keys also occur elsewhere."""
+    """Per partition: its load, its busiest key, and how many of its keys also occur elsewhere.
+
+    Messages are counted first, so a key brings at most one row per partition to its window.
+    """
     key, n = F.col("msg_key"), F.col("n")
     busiest = F.min(F.when(key.isNotNull(), F.struct((-n).alias("rank"), key)))
     partitions = checkpoint(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import MILLISECOND, MINUTE, SECOND, micros_between
 from tillwatch.functions.columns import finite, floor_div, is_finite
 from tillwatch.operators.current import current_transactions, latest_by_key
-from tillwatch.operators.joins import hot_keys, salted_join
+from tillwatch.operators.joins import hot_keys, lookup_join, salted_join
 from tillwatch.operators.ordering import with_row_number
 from tillwatch.operators.quantiles import percentile, rank_values
 from tillwatch.schemas import TRANSACTION_KEY
@@ -118,16 +118,38 @@ def rolling_latency(sends: DataFrame, n: int = 200) -> DataFrame:
     )
 
 
-def _tested_periods(runs: DataFrame) -> DataFrame:
-    """Each rate's periods, cut into buckets of time and trimmed so that they no longer overlap."""
+def _periods_by_bucket(runs: DataFrame) -> DataFrame:
+    """For each bucket of time, the periods in which a rate was being tested.
+
+    Overlapping runs of one rate make one period. No period is shorter than RUN_AFTERMATH, so a
+    bucket holds at most a few dozen per rate, however many runs there are.
+    """
     buckets = F.sequence(*(floor_div(F.col(edge), _PERIOD_BUCKET) for edge in ("start", "end")))
-    earlier = Window.partitionBy("target_rate", "bucket").orderBy("start", "run_id")
-    covered_until = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    by_start = Window.partitionBy("bucket", "target_rate").orderBy("start", "run_id")
+    covered_until = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
         runs.withColumn("bucket", F.explode(buckets))
-        .select("target_rate", "bucket", F.greatest("start", covered_until + 1).alias("start"), "end")
-        .filter(F.col("start") <= F.col("end"))
+        .withColumn("follows_pause", F.col("start") > covered_until)
+        .withColumn("period_no", F.count_if("follows_pause").over(by_start))
+        .groupBy("bucket", "target_rate", "period_no")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("target_rate", "start", "end")).alias("periods"))
+    )
+
+
+def _observed_during(runs: DataFrame, batches: DataFrame, lag: DataFrame) -> DataFrame:
+    """Each batch's time and each reading of the lag, once for every target_rate then being tested."""
+    time = F.col("time")
+    observations = (
+        batches.filter(is_finite("avg_latency_ms"))
+        .select(F.unix_micros("processed_at").alias("time"), "batch_id", "avg_latency_ms")
+        .unionByName(lag.select(F.unix_micros("slot_start").alias("time"), "total_lag"), allowMissingColumns=True)
+        .withColumn("bucket", floor_div(time, _PERIOD_BUCKET))
     )
+    nearby = lookup_join(observations, checkpoint(_periods_by_bucket(runs)), "bucket", spread_by=["time", "batch_id"])
+    during = F.filter("periods", lambda period: time.between(period["start"], period["end"]))
+    return nearby.select(F.explode(during["target_rate"]).alias("target_rate"), "avg_latency_ms", "total_lag")
 
 
 def throughput_ceiling(sends: DataFrame, batches: DataFrame, lag: DataFrame) -> DataFrame:
@@ -144,16 +166,9 @@ def throughput_ceiling(sends: DataFrame, batches: DataFrame, lag: DataFrame) ->
             (F.max(sent) + RUN_AFTERMATH).alias("end"),
         )
     )
-    observations = (
-        batches.filter(is_finite("avg_latency_ms"))
-        .select(F.unix_micros("processed_at").alias("time"), "avg_latency_ms")
-        .unionByName(lag.select(F.unix_micros("slot_start").alias("time"), "total_lag"), allowMissingColumns=True)
-        .withColumn("bucket", floor_div(F.col("time"), _PERIOD_BUCKET))
-        .join(_tested_periods(runs), "bucket")
-        .filter(F.col("time").between(F.col("start"), F.col("end")))
-    )
-    rates = (
-        observations.unionByName(runs, allowMissingColumns=True)
+    rates = checkpoint(
+        _observed_during(runs, batches, lag)
+        .unionByName(runs, allowMissingColumns=True)
         .groupBy("target_rate")
         .agg(
             F.count("run_id").alias("run_count"),
@@ -163,7 +178,7 @@ def throughput_ceiling(sends: DataFrame, batches: DataFrame, lag: DataFrame) ->
             (F.max("avg_latency_ms") < BATCH_BUDGET_MS).alias("sustained"),
         )
     )
-    rates, rate = checkpoint(rates), F.col("target_rate")
+    rate = F.col("target_rate")
     lowest_failed = rates.filter("not sustained").agg(F.min(rate)).scalar()
     safe = rates.filter(F.col("sustained") & F.coalesce(rate < lowest_failed, F.lit(True)))
     return rates.withColumn("is_ceiling", rate.eqNullSafe(safe.agg(F.max(rate)).scalar()))

@@ -156,7 +156,7 @@ def _gauge_contributions(samples: DataFrame, topic: str, period: tuple[int, int]
         "target_health": _is("up"),
     }
     since = F.col("since")
-    # A value holds until the series' next one, or until it is too old.
+    # A value holds until the series' next one, or until it is too old. The window sees one per instant.
     replaced = F.lead(since).over(Window.partitionBy(*SERIES).orderBy(since))
     values = (
         samples.filter(any_of(panels.values()))

@@ -83,7 +83,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     task merge what its links connect. A node seen by several tasks links their results, and those
     links are the next pass's graph. A constant share of the nodes is expected to go with each
     pass (Bögeholz et al., "In-database connected component analysis", ICDE 2020), so even a long
-    chain takes logarithmically many. A hub is spread over tasks and yields one row from each.
+    chain takes logarithmically many. A hub is spread over tasks and gets one root from each.
     """
     levels = []
     while True:
@@ -108,7 +108,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = levels.pop()
     for level in reversed(levels):
         merged_into = labels.toDF("component", "merged_into")
-        relabelled = level.join(merged_into, "component", "left")
+        relabelled = lookup_join(level, merged_into, "component", spread_by=["node"], how="left")
         labels = checkpoint(relabelled.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 

@@ -12,8 +12,13 @@ from tillwatch.sources.files import SharedPath
 
 EARLIEST, LATEST = STARTING_POSITIONS = ("earliest", "latest")
 
-# Small row groups let many tasks share a segment, even if few tasks wrote it.
-_WRITE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
+_WRITE_OPTIONS = {
+    # Small row groups let many tasks share a segment, even if few tasks wrote it.
+    "parquet.block.size": str(4 * 1024 * 1024),
+    # A segment is read about once, so writing it fast matters more than its size.
+    "parquet.enable.dictionary": "false",
+    "zlib.compress.level": "BEST_SPEED",
+}
 
 
 class Feed:

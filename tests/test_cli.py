@@ -78,6 +78,7 @@ def test_what_the_scorer_stored_can_be_looked_up_and_audited(spark, home, run, s
     assert spark.read.parquet(str(home / "alerts")).count() == store.alerts.read().count()
 
     assert run("export --store ~/store --data ~/data") == 0
+    assert run("export --store ~/store --data ~/data") == 1
     assert QUERIES["sink_reconciliation"](spark, str(home / "data")).isEmpty()
     assert QUERIES["latest_transactions"](spark, str(home / "data")).count() == 60
 
@@ -92,11 +93,10 @@ def test_the_store_can_be_reported_on_rescored_and_compacted(spark, home, run, s
 
 
 def test_live_figures_agree_with_the_store(spark, home, run, follow, n_stored, capsys):
-    for command in ("live-dashboard", "live-velocity", "live-baselines"):
+    for command in ("live-dashboard", "live-velocity", "live-baselines", "live-hot-accounts"):
         follow(command, "--output ~/live")
     for command in ("live-counters", "live-quality"):
         follow(command, "--output ~/live --registry ~/models")
-    follow("live-hot-accounts", "--output ~/hot")
 
     live = str(home / "live")
     assert only(LiveDashboard(spark, live).snapshot())["total_scored"] == n_stored

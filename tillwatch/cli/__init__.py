@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"tillwatch {arguments.command}", {**arguments.settings, **dict(arguments.conf)})
     try:
         arguments.run(spark, arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"tillwatch {arguments.command}: {error}", file=sys.stderr)
         return 1
     return 0

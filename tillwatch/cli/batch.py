@@ -156,7 +156,7 @@ def _add_store_commands(commands) -> None:
 
     parser = options.add_command(commands, export)
     parser.add_argument("--store", required=True, help="the folder of the store's tables")
-    parser.add_argument("--data", required=True, help="the data folder, whose three write logs are replaced")
+    parser.add_argument("--data", required=True, help="a data folder that has no write logs yet")
 
     parser = options.add_command(commands, lookup)
     parser.add_argument("--day", type=date.fromisoformat, required=True, help="the UTC day")

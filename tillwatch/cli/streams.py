@@ -80,7 +80,8 @@ def live_velocity(spark: SparkSession, arguments: Namespace) -> None:
     """Keep the number of events in each two-second bucket current."""
     events, run = events_of(_messages(spark, arguments)), (arguments.checkpoint, arguments.trigger)
     if arguments.lateness:
-        _follow(aggregates.stream_final_velocity(events, arguments.output, *run, lateness=arguments.lateness))
+        path = f"{arguments.output}/closed_buckets"
+        _follow(aggregates.stream_final_velocity(events, path, *run, lateness=arguments.lateness))
     else:
         _follow(aggregates.stream_velocity(events, ParquetTable(spark, arguments.output, aggregates.VELOCITY), *run))
 
@@ -117,7 +118,7 @@ def add_commands(commands) -> None:
     for run in (live_dashboard, live_counters, live_quality, live_velocity, live_baselines, live_hot_accounts):
         parser = options.add_command(commands, run)
         _add_stream_options(parser)
-        parser.add_argument("--output", required=True, help="the folder for the results, used with no other checkpoint")
+        parser.add_argument("--output", required=True, help="the folder in which the job keeps its tables")
         if run in (live_counters, live_quality):
             options.add_model(parser)
         if run is live_velocity:

@@ -13,8 +13,9 @@ from tillwatch.operators.events import decode_events, rejected_messages
 from tillwatch.schemas import TABLES, TRANSACTION_KEY
 from tillwatch.scratch import materialize
 from tillwatch.session import run_together
+from tillwatch.sources.files import SharedPath
 from tillwatch.sources.store import ALERTS, BATCH_METRICS, FRAUD_COUNTS, TRANSACTIONS, TXN_COUNTS, ParquetTable
-from tillwatch.sources.tables import replace_table
+from tillwatch.sources.tables import replace_table, table_path
 from tillwatch.sources.topic import Topic
 
 
@@ -38,9 +39,12 @@ def export_store(spark: SparkSession, store: str, data_dir: str) -> None:
         "alert_writes": ParquetTable(spark, store, ALERTS).read(),
         "batch_writes": ParquetTable(spark, store, BATCH_METRICS).read(),
     }
+    if taken := [name for name in logs if SharedPath(spark, table_path(data_dir, name)).exists()]:
+        raise FileExistsError(f"{data_dir} already holds {', '.join(taken)}")
     for name, rows in logs.items():
         # With one write per key, any unique ids will do.
-        replace_table(rows.withColumn("write_id", F.monotonically_increasing_id()).to(TABLES[name]), data_dir, name)
+        log = rows.withColumn("write_id", F.monotonically_increasing_id()).to(TABLES[name])
+        log.write.parquet(table_path(data_dir, name))
 
 
 def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:

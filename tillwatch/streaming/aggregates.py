@@ -103,14 +103,14 @@ def running_kpis(
     events: DataFrame, folder: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> tuple[StreamingQuery, Snapshots]:
     """Publish the rule score's totals, type counts and severity counts after each batch."""
-    return _publish_whole(with_alert_rate(kpi_counters(score_by_rules(events))), folder, checkpoint, trigger)
+    return _publish_whole(with_alert_rate(kpi_counters(score_by_rules(events))), f"{folder}/kpis", checkpoint, trigger)
 
 
 def stream_hot_accounts(
     events: DataFrame, folder: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> tuple[StreamingQuery, Snapshots]:
     """Publish the busiest senders and recipients after each batch. The state is two sketches."""
-    return _publish_whole(hot_accounts(events), folder, checkpoint, trigger)
+    return _publish_whole(hot_accounts(events), f"{folder}/hot_accounts", checkpoint, trigger)
 
 
 def _publish_whole(summary: DataFrame, folder: str, checkpoint: str, trigger: str) -> tuple[StreamingQuery, Snapshots]:

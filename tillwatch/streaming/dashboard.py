@@ -84,7 +84,7 @@ class LiveDashboard:
     """The dashboard whose snapshots are kept in `folder`. Any process can read it while it runs."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._snapshots = Snapshots(spark, folder, _STATE)
+        self._snapshots = Snapshots(spark, f"{folder}/dashboard", _STATE)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start publishing a snapshot after each micro-batch of events."""

@@ -84,6 +84,8 @@ def test_what_the_scorer_stored_can_be_looked_up_and_audited(spark, home, run, s
 
 
 def test_the_store_can_be_reported_on_rescored_and_compacted(spark, home, run, store, n_stored):
+    assert run("store-dashboard --store ~/store --output ~/out --since 2024-05-02") == 0
+    assert spark.read.parquet(table_path(home / "out", "transactions_per_minute")).isEmpty()
     for command in ("store-dashboard --output ~/out", "count-accounts --output ~/out", "rescore --registry ~/models"):
         assert run(f"{command} --store ~/store") == 0
     assert run("compact --store ~/store --day 2024-05-01") == 0

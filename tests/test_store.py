@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import column, data_files, plan_of
+from tests.support import DRAIN, NOON, column, data_files, plan_of, table
 from tillwatch.jobs.dashboards import refresh_broker_dashboard, refresh_store_dashboard
 from tillwatch.jobs.maintenance import load_write_log, quarantine_messages, rebuild_txn_counts, rescore
 from tillwatch.plans.inputs import stored_alerts, stored_batches, stored_transactions
@@ -136,14 +136,25 @@ def test_rescoring_raises_graded_alerts_and_a_second_run_changes_nothing(spark,
     transactions, alerts = (ParquetTable(spark, str(tmp_path), spec) for spec in (TRANSACTIONS, ALERTS))
     load_write_log(transactions, read_table(spark, odd, "txn_writes"), loads=1)
     rescore(transactions, alerts, model)
-    first = [repr(content(table.read_merged())) for table in (transactions, alerts)]
+    first = [repr(content(kept.read_merged())) for kept in (transactions, alerts)]
 
     assert set(column(rescore(transactions, alerts, model), "flag_change")) == {"kept", "none"}
-    assert [repr(content(table.read_merged())) for table in (transactions, alerts)] == first
+    assert [repr(content(kept.read_merged())) for kept in (transactions, alerts)] == first
     flagged = transactions.read().filter("is_flagged").select("txn_date", "event_time", "transaction_id")
     assert set(alerts.read().dropna(subset="severity").select(*ALERTS.key).collect()) == set(flagged.collect())
 
 
+def test_rescoring_one_day_reopens_its_alerts_and_leaves_other_days_alone(spark, model, tmp_path):
+    transactions, alerts = (ParquetTable(spark, str(tmp_path), spec) for spec in (TRANSACTIONS, ALERTS))
+    rows = [{**DRAIN, "txn_date": day, "event_time": NOON, "transaction_id": "t"} for day in (MONDAY, TUESDAY)]
+    transactions.merge(table(spark, "txn_writes", rows))
+    alerts.merge(table(spark, "alert_writes", [{**rows[0], "alert_date": MONDAY, "reviewed": True}]))
+
+    assert column(rescore(transactions, alerts, model, [MONDAY]), "flag_change") == ["raised"]
+    assert column(transactions.read().orderBy("txn_date"), "model_version") == [model.version, None]
+    assert alerts.read().select("model_version", "reviewed").collect() == [(model.version, False)]
+
+
 def test_a_refresh_replaces_its_earlier_output(spark, odd, tmp_path):
     def refresh():
         current = [read(spark, odd) for read in (stored_transactions, stored_alerts, stored_batches)]

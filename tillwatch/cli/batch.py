@@ -1,7 +1,7 @@
 """The commands that run to an end."""
 
 import json
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +50,10 @@ def republish(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def rescore(spark: SparkSession, arguments: Namespace) -> None:
-    """Score a whole Parquet store anew with a model, and print how many flags change. Stop the scorer first."""
+    """Score a Parquet store anew with a model, and print how many flags change. Stop the scorer first."""
     model = options.model_of(spark, arguments)
     transactions, alerts = (ParquetTable(spark, arguments.store, spec) for spec in (TRANSACTIONS, ALERTS))
-    maintenance.rescore(transactions, alerts, model).groupBy("flag_change").count().show()
+    maintenance.rescore(transactions, alerts, model, arguments.day).groupBy("flag_change").count().show()
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
@@ -86,7 +86,10 @@ def count_accounts(spark: SparkSession, arguments: Namespace) -> None:
 def store_dashboard(spark: SparkSession, arguments: Namespace) -> None:
     """Refresh the panels of alert volume, batch latency and velocity, and print the last days."""
     store = options.store_of(spark, arguments)
-    current = (table.read() for table in (store.transactions, store.alerts, store.metrics))
+    tables = {TRANSACTIONS.day: store.transactions, ALERTS.day: store.alerts, BATCH_METRICS.day: store.metrics}
+    current = [table.read() for table in tables.values()]
+    if arguments.since:
+        current = [rows.filter(rows[day] >= arguments.since) for rows, day in zip(current, tables)]
     dashboards.refresh_store_dashboard(*current, arguments.output).orderBy("report_date", ascending=False).show()
 
 
@@ -140,6 +143,11 @@ def _add_history_commands(commands) -> None:
     options.add_training(parser)
 
 
+def _add_days_of_store(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="the folder of the store's tables")
+    parser.add_argument("--day", type=date.fromisoformat, action="append", default=[], help="a day; without any, all")
+
+
 def _add_store_commands(commands) -> None:
     parser = options.add_command(commands, republish)
     parser.add_argument("--events", required=True, help="the event archive, in Parquet")
@@ -147,12 +155,10 @@ def _add_store_commands(commands) -> None:
     options.add_topic(parser)
 
     parser = options.add_command(commands, rescore)
-    parser.add_argument("--store", required=True, help="the folder of the store's tables")
+    _add_days_of_store(parser)
     options.add_model(parser)
 
-    parser = options.add_command(commands, compact)
-    parser.add_argument("--store", required=True, help="the folder of the store's tables")
-    parser.add_argument("--day", type=date.fromisoformat, action="append", default=[], help="a day; without any, all")
+    _add_days_of_store(options.add_command(commands, compact))
 
     parser = options.add_command(commands, export)
     parser.add_argument("--store", required=True, help="the folder of the store's tables")
@@ -164,10 +170,14 @@ def _add_store_commands(commands) -> None:
     parser.add_argument("--output", help=_RESULT_HELP)
     options.add_store(parser)
 
-    for run in (count_accounts, store_dashboard):
-        parser = options.add_command(commands, run)
-        parser.add_argument("--output", required=True, help="the folder whose tables are refreshed")
-        options.add_store(parser)
+    parser = options.add_command(commands, count_accounts)
+    parser.add_argument("--output", required=True, help="the folder whose tables are refreshed")
+    options.add_store(parser)
+
+    parser = options.add_command(commands, store_dashboard)
+    parser.add_argument("--output", required=True, help="the folder whose tables are refreshed")
+    parser.add_argument("--since", type=date.fromisoformat, help="the first day to read and show")
+    options.add_store(parser)
 
 
 def add_commands(commands) -> None:

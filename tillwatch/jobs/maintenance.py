@@ -14,7 +14,7 @@ from tillwatch.schemas import TABLES, TRANSACTION_KEY
 from tillwatch.scratch import materialize
 from tillwatch.session import run_together
 from tillwatch.sources.files import SharedPath
-from tillwatch.sources.store import ALERTS, BATCH_METRICS, FRAUD_COUNTS, TRANSACTIONS, TXN_COUNTS, ParquetTable
+from tillwatch.sources.store import ALERTS, BATCH_METRICS, FRAUD_COUNTS, TRANSACTIONS, TXN_COUNTS, Days, ParquetTable
 from tillwatch.sources.tables import replace_table, table_path
 from tillwatch.sources.topic import Topic
 
@@ -68,13 +68,14 @@ def republish_missing(events: DataFrame, transactions: DataFrame, topic: Topic)
     topic.publish(missing_events(events, transactions))
 
 
-def rescore(transactions: ParquetTable, alerts: ParquetTable, model: Model) -> DataFrame:
-    """Score every stored transaction anew, raise alerts, and return how each flag changed.
+def rescore(transactions: ParquetTable, alerts: ParquetTable, model: Model, days: Days = ()) -> DataFrame:
+    """Score the stored transactions anew, raise alerts, and return how each flag changed.
 
-    The rows keep their versions, so a later delivery of the same key still replaces them.
+    The rows keep their versions, so a later delivery of the same key still replaces them. An alert
+    whose flag is cleared stays, and `sink_reconciliation` reports it as stale.
     """
     before = {"anomaly_score": "old_score", "model_version": "old_model_version", "is_flagged": "was_flagged"}
-    stored = transactions.winners(transactions.writes())
+    stored = transactions.winners(transactions.writes(days))
     rescored = materialize(score_forest(stored.withColumnsRenamed(before), model), "rescored")
     writes = [lambda: transactions.merge(rescored), lambda: alerts.merge(route_alerts(rescored, model.threshold))]
     run_together(rescored.sparkSession, writes)
@@ -82,7 +83,7 @@ def rescore(transactions: ParquetTable, alerts: ParquetTable, model: Model) -> D
     was, now = F.coalesce("was_flagged", F.lit(False)), F.col("is_flagged")
     change = F.when(was & now, "kept").when(now, "raised").when(was, "cleared").otherwise("none")
     return (
-        transactions.read_merged()
+        transactions.read_merged(days)
         .join(rescored.select(*TRANSACTION_KEY, *before.values()), list(TRANSACTION_KEY))
         .select(
             *TRANSACTION_KEY,

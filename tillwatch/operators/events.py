@@ -72,6 +72,15 @@ def _with_wire_event(messages: DataFrame) -> DataFrame:
     return with_envelope.select(*messages.columns, event.alias("_event"))
 
 
+def derive_event_date(events: DataFrame) -> DataFrame:
+    """Turn event_time from ISO-8601 text into an instant, null if invalid, and add its UTC day as txn_date."""
+    return (
+        events.withColumn("_time", evaluated_once(parse_iso_time(F.col("event_time"))))
+        .withColumn("event_time", within_calendar(F.col("_time")))
+        .select(*events.columns, utc_date("event_time").alias("txn_date"))
+    )
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """Add the 13 event fields, txn_date and reject_reason to each message. None is dropped.
 
@@ -79,17 +88,11 @@ def decode_events(messages: DataFrame) -> DataFrame:
     reject_reason is null if the message can be stored.
     """
     event = F.col("_event")
-    fields = {name: event[name] for name in EVENT_COLUMNS} | {"event_time": within_calendar(F.col("_time"))}
+    fields = _with_wire_event(messages).withColumns({name: event[name] for name in EVENT_COLUMNS})
     reason = F.when(event.isNull(), "not_json_object")
     for name, why in KEY_FIELDS.items():
         reason = reason.when(F.isnull(name), why)
-    return (
-        _with_wire_event(messages)
-        .withColumn("_time", evaluated_once(parse_iso_time(event["event_time"])))
-        .withColumns(fields)
-        .withColumns({"txn_date": utc_date("event_time"), "reject_reason": reason})
-        .select(*messages.columns, *EVENT_COLUMNS, "txn_date", "reject_reason")
-    )
+    return derive_event_date(fields).withColumn("reject_reason", reason).drop("_event")
 
 
 def accepted_events(decoded: DataFrame) -> DataFrame:

@@ -38,6 +38,8 @@ _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Integers taken from a row, most significant first, that rank the writes to its key.
 Version = Sequence[Column | str]
+# The days to work on. Giving none means all.
+Days = Sequence[date | str]
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,10 @@ class ParquetTable:
         if found != declared:
             raise ValueError(f"{self.path} holds a table of {found}, not of {declared}")
 
-    def writes(self) -> DataFrame:
+    def writes(self, days: Days = ()) -> DataFrame:
         """The rows as they lie in the files, including any that have been superseded."""
-        return self.spark.read.schema(self._schema).parquet(self.path)
+        rows = self.spark.read.schema(self._schema).parquet(self.path)
+        return rows.filter(self._is_on(days)) if days and self.spec.day else rows
 
     def writes_before(self, batch: Batch) -> DataFrame:
         """The `writes` as a micro-batch found them, whatever an earlier attempt at it has added."""
@@ -103,9 +106,9 @@ class ParquetTable:
         """The current row of each key. Filters on key columns reach the scan."""
         return self.winners(self.writes()).select(*self.spec.columns)
 
-    def read_merged(self) -> DataFrame:
-        """`read` as a plain scan, for a table that has had no `upsert` since it was last compacted."""
-        return self.writes().select(*self.spec.columns)
+    def read_merged(self, days: Days = ()) -> DataFrame:
+        """`read` as a plain scan, for days that have had no `upsert` since they were last rewritten."""
+        return self.writes(days).select(*self.spec.columns)
 
     def read_with_batch_id(self) -> DataFrame:
         """`read`, with the batch_id of the micro-batch that wrote each row, null for other loads."""
@@ -127,11 +130,11 @@ class ParquetTable:
         # A row of any other day would replace all that is stored for that day.
         unforeseen = F.raise_error(f"A row for {self.spec.name} has no day, or the load changed while it was read")
         foreseen = load.filter(F.when(self._is_on(days), True).otherwise(unforeseen))
-        self._rewrite(self.writes().filter(self._is_on(days)).unionByName(foreseen))
+        self._rewrite(self.writes(days).unionByName(foreseen))
 
-    def compact(self, days: Sequence[date] = ()) -> None:
-        """Drop the superseded rows and small files of some days, or by default of all."""
-        self._rewrite(self.writes().filter(self._is_on(days)) if days and self.spec.day else self.writes())
+    def compact(self, days: Days = ()) -> None:
+        """Drop the superseded rows and small files of some days."""
+        self._rewrite(self.writes(days))
 
     def _stamp(self, rows: DataFrame, version: Version, batch: Batch | None) -> DataFrame:
         missing = self.spec.columns.keys() - rows.columns
@@ -149,14 +152,14 @@ class ParquetTable:
         # Days travel as text, because very old dates do not survive being made into literals.
         return load.agg(F.collect_set(self._partition).cast("array<string>")).first()[0]
 
-    def _is_on(self, days: Sequence[date | str]) -> Column:
+    def _is_on(self, days: Days) -> Column:
         return F.col(self._partition).cast("string").isin(list(map(str, days)))
 
     def _not_yet_written(self, load: DataFrame, batch: Batch) -> DataFrame:
         # The content counts too: a batch that is retried with another model must take its scores.
         content = F.xxhash64(*self.spec.columns, "_version")
         same = ["_content", *self.spec.key]
-        attempts = self.writes().filter(self._is_on(self._days_of(load)) & (F.col("_write.batch_id") == batch.id))
+        attempts = self.writes(self._days_of(load)).filter(F.col("_write.batch_id") == batch.id)
         last_attempts = latest_by_key(attempts, [*self.spec.key, "_version"], "_write.at")
         wanted, written = (rows.withColumn("_content", content) for rows in (load, last_attempts))
         return wanted.join(written.select(*same), same, "left_anti").select(*load.columns)

@@ -128,6 +128,7 @@ def test_a_load_test_times_every_message(spark, odd, model):
     assert sizes == [(2, True, 10), (20, False, 100), (80, False, archive.count() - 110)]
     for rate in rates:
         assert rate["capacity_per_s"] == pytest.approx(rate["messages"] / rate["max_batch_ms"] * 1000)
+        assert 0 < rate["max_store_ms"] < rate["max_batch_ms"]
         assert rate["under_one_second"] == (rate["max_batch_ms"] < 1000)
         assert rate["backlog_growth_per_s"] == max(rate["messages"] / 5 - rate["capacity_per_s"], 0)
 

@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, column, table
+from tests.odd_data import write_folder
+from tests.support import assert_same_rows, at, column, run_sql, table
 from tillwatch.operators.latency import rolling_latency, throughput_ceiling
 from tillwatch.operators.monitoring import broker_panels, consumer_lag, ingest_rate
+from tillwatch.plans.operations_sql import BROKER_DASHBOARD_JOB, INGEST_RATE
+from tillwatch.sources.tables import read_table
 
 SERIES = {"metric": "current_offset", "job_name": "broker", "target_name": "a", "topic": "transactions"}
 
@@ -32,6 +35,16 @@ def test_a_densely_sampled_series_has_one_rate_per_slot(spark):
     assert column(ingest_rate(dense), "events_per_second") == pytest.approx([2000] * 20)
 
 
+def test_thinning_a_dense_series_with_resets_changes_no_rate(spark, small, tmp_path):
+    random, counter, rows = np.random.default_rng(2), 0, []
+    for tick in sorted(random.choice(1200, 700, replace=False)):
+        counter = random.integers(3) * 50 + (counter if random.random() > 0.04 else 0)
+        rows.append({**SERIES, "ts": at(tick / 4 - 150), "sample_value": counter})
+    folder = write_folder(tmp_path, small, {"metric_samples": rows + rows[::3]})
+    for rates, sql in ((ingest_rate, INGEST_RATE), (broker_panels, BROKER_DASHBOARD_JOB)):
+        assert_same_rows(rates(read_table(spark, folder, "metric_samples")), run_sql(sql, folder))
+
+
 def test_a_gauge_is_carried_until_it_is_stale_or_five_minutes_old(spark):
     health = samples(spark, {0: 1, 25: math.nan, 100: 0, 1000: math.nan}, metric="up")
     panel = broker_panels(health).orderBy("eval_ts").toArrow()

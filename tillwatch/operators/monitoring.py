@@ -71,42 +71,63 @@ def _in_block() -> Window:
     return Window.partitionBy(*SERIES, "block").orderBy("time")
 
 
-def _counter_steps(samples: DataFrame, topic: str) -> DataFrame:
-    """A topic's offset samples, each with its increase since the one at previous_time.
+def _offset_readings(samples: DataFrame, topic: str) -> DataFrame:
+    """A topic's finite offset samples, each once, with its time in microseconds."""
+    offsets = samples.filter(_is("current_offset", topic) & is_finite("sample_value"))
+    return offsets.select(*SERIES, F.unix_micros("ts").alias("time"), "sample_value").distinct()
 
-    Times are microseconds. A drop is a counter reset: the old value is reset_from, and the new one
-    is the increase. Rows with is_copy are only there to complete the lookback of their block.
+
+def _thinned(readings: DataFrame, slot: Column) -> DataFrame:
+    """Leave out the readings that a counter merely passes on its way up within a slot.
+
+    They change no rate. Slots are thinned side by side, so a densely sampled series is spread over
+    many tasks. A row without a value is only there to keep its neighbours.
+    """
+    value = F.col("sample_value")
+    in_slot = Window.partitionBy(*SERIES, "slot").orderBy("time", value)
+    on_the_way = value.between(F.lag(value).over(in_slot), F.lead(value).over(in_slot))
+    matters = value.isNotNull() & ~on_the_way.eqNullSafe(True)
+    return readings.withColumn("slot", slot).withColumn("matters", matters).filter("matters").select(*readings.columns)
+
+
+def _counter_steps(readings: DataFrame) -> DataFrame:
+    """Each reading with its increase since the one at previous_time.
+
+    A drop is a counter reset: the old value is reset_from, and the new one is the increase. Rows
+    with is_copy are only there to complete the lookback of their block.
     """
     time, value = F.col("time"), F.col("sample_value")
     own_block = floor_div(time, _BLOCK)
     previous = F.lag(value).over(_in_block())
-    return (
-        samples.filter(_is("current_offset", topic) & is_finite(value))
-        .select(*SERIES, F.unix_micros("ts").alias("time"), value)
-        .distinct()
-        .withColumn("block", F.explode(F.sequence(own_block, floor_div(time + RATE_LOOKBACK, _BLOCK))))
-        .withColumns(
-            {
-                "is_copy": F.col("block") != own_block,
-                "previous_time": F.lag(time).over(_in_block()),
-                "increase": F.when(value >= previous, value - previous).when(value < previous, value).otherwise(0.0),
-                "reset_from": F.when(value < previous, previous).otherwise(0.0),
-            }
-        )
+    blocks = F.explode(F.sequence(own_block, floor_div(time + RATE_LOOKBACK, _BLOCK)))
+    return readings.withColumn("block", blocks).withColumns(
+        {
+            "is_copy": F.col("block") != own_block,
+            "previous_time": F.lag(time).over(_in_block()),
+            "increase": F.when(value >= previous, value - previous).when(value < previous, value).otherwise(0.0),
+            "reset_from": F.when(value < previous, previous).otherwise(0.0),
+        }
     )
 
 
+def _thinned_for_lookbacks(readings: DataFrame) -> DataFrame:
+    """`_thinned` readings that include the first of the lookback from each slot's last reading."""
+    slot = floor_to(F.col("time"), SLOT)
+    starts = readings.groupBy(*SERIES, slot).agg((F.max("time") - RATE_LOOKBACK).alias("time")).select(*SERIES, "time")
+    return _thinned(readings.unionByName(starts, allowMissingColumns=True), slot)
+
+
 def ingest_rate(samples: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Per slot, a topic's messages per second over the minute before each series' latest sample.
 
     A rate needs only the two ends of its lookback and what the resets between them took away. Each
     slot's sample leaves a marker where its lookback starts, and the marker picks up the next
-    sample, so the work stays linear however densely a series is sampled.
+    sample, so no lookback is ever added up step by step.
     """
     time, value = F.col("time"), F.col("sample_value")
     reading = F.struct(time, value, F.sum("reset_from").over(_in_block()).alias("lost"))
     ends_slot = F.coalesce(F.lead(time).over(_in_block()) >= floor_to(time, SLOT) + SLOT, F.lit(True))
-    readings = _counter_steps(samples, topic).select(
+    readings = _counter_steps(_thinned_for_lookbacks(_offset_readings(samples, topic))).select(
         *SERIES, "block", reading.alias("last"), (ends_slot & ~F.col("is_copy")).alias("has_rate")
     )
 
@@ -137,8 +158,9 @@ def _at_instants(rows: DataFrame, since: Column, before: Column, period: tuple[i
 
 
 def _rate_contributions(samples: DataFrame, topic: str, period: tuple[int, int]) -> DataFrame:
+    readings = _thinned(_offset_readings(samples, topic), _next_instant(F.col("time")))
     # A step counts at the instants whose lookback holds both of its ends.
-    steps = _counter_steps(samples, topic).filter(~F.col("is_copy") & F.isnotnull("previous_time"))
+    steps = _counter_steps(readings).filter(~F.col("is_copy") & F.isnotnull("previous_time"))
     seconds = F.sum(F.col("time") - F.col("previous_time")) / SECOND
     return (
         _at_instants(steps, F.col("time"), F.col("previous_time") + RATE_LOOKBACK, period)

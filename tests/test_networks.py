@@ -20,8 +20,8 @@ def test_components_of_a_long_chain_a_hub_and_many_pairs(spark):
     spokes, pairs = [f"s{no}" for no in range(2000)], [(f"a{no}", f"b{no}") for no in range(200)]
     links = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes), *pairs, *((b, a) for a, b in pairs)]
 
-    found = {}
-    for node, component in networks.connected_components(spark.createDataFrame(links, "a string, b string")).collect():
+    found, graph = {}, spark.createDataFrame(links, "a string, b string")
+    for node, component in networks.connected_components(graph, links_per_task=200).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, ["hub", *spokes], *pairs]))
 

@@ -76,8 +76,8 @@ def _local_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     return merge
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label every node of the text links (a, b) with one member of its component.
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+    """Label every node of the stored links (a, b) with one member of its component.
 
     Each pass ranks the nodes at random, files every link under its worse-ranked end, and lets each
     task merge what its links connect. A node seen by several tasks links their results, and those
@@ -85,7 +85,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pass (Bögeholz et al., "In-database connected component analysis", ICDE 2020), so even a long
     chain takes logarithmically many. A hub is spread over tasks and gets one root from each.
     """
-    levels = []
+    levels, node_type, n_links = [], links.schema["a"].dataType.simpleString(), links.count()
     while True:
         ends = [
             F.struct(F.xxhash64(F.lit(f"pass {len(levels)}"), end).alias("rank"), F.col(end).alias("node"))
@@ -96,13 +96,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
             .repartitionByRange("high", "low")
             .sortWithinPartitions("high", "low")
-            .mapInArrow(_local_merger(), "node string, root string")
+            # The more links a task sees, the fewer passes it takes.
+            .coalesce(1 + n_links // links_per_task)
+            .mapInArrow(_local_merger(), f"node {node_type}, root {node_type}")
             .groupBy("node")
             .agg(F.collect_set("root").alias("roots"))
         )
         levels.append(merged.select("node", F.array_min("roots").alias("component")))
         links = merged.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b")).filter("a != b")
-        if links.isEmpty():
+        if not (n_links := links.count()):
             break
 
     labels = levels.pop()

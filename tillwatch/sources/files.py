@@ -20,6 +20,14 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, as Spark takes it."""
+        return self._system.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The same as an escaped URI, as other libraries take it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path, which may be a glob pattern."""
         return bool(self._system.globStatus(self._path))

@@ -5,6 +5,8 @@ import math
 from datetime import UTC, date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import NOON, PAYMENT, assert_same_rows, at, column, event_json, messages, only, records, table
@@ -65,14 +67,53 @@ def test_a_bare_nan_is_a_number_and_a_quoted_one_is_not(spark):
     assert row["oldbalance_org"] is None
 
 
+def test_a_quoted_nan_is_null_however_it_is_spelt_and_other_fields_keep_it(spark):
+    nested = event_json(amount=math.nan, type={"amount": "NaN"}, name_dest='\\"' * 20_000)
+    escaped = event_json(amount="NaN").replace('"NaN"', '"\\u004eaN"')
+    first, second = records(decoded(spark, [nested, escaped]))
+    assert math.isnan(first["amount"]) and json.loads(first["type"]) == {"amount": "NaN"}
+    assert (second["amount"], second["oldbalance_org"]) == (None, PAYMENT["oldbalance_org"])
+
+
+def test_a_message_cannot_close_the_brackets_that_it_is_parsed_in(spark):
+    whole = event_json()
+    broken = [whole + '],"x":[1', whole + '],"complete":true} junk', '],"items":[' + whole, whole + ',{"_end":""}]']
+    assert column(decoded(spark, broken), "reject_reason") == ["not_json_object"] * len(broken)
+
+
+def is_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+DEBRIS = st.lists(st.sampled_from([*'[]{}",: \\1', '"x":', '"step":', '"_end":', "null", "{}"]), max_size=4).map("".join)
+CORES = st.sampled_from([event_json(), event_json(step=[1]), event_json()[:-1], '{"amount":', "{}", ""])
+
+
+@settings(deadline=None, max_examples=15, suppress_health_check=["large_base_example", "data_too_large", "too_slow"])
+@given(values=st.lists(st.tuples(DEBRIS, CORES, DEBRIS).map("".join), min_size=150, max_size=150))
+def test_the_decoder_and_python_agree_on_what_is_an_object(spark, values):
+    reasons = column(decoded(spark, values), "reject_reason")
+    assert [value for value, why in zip(values, reasons) if (why != "not_json_object") != is_object(value)] == []
+
+
 def test_times_are_strict_and_dated_in_utc(spark, like_a_cluster):
     valid = ["2024-01-01T23:30:00-02:00", "2024-01-02T01:30:00"]
-    invalid = ["2024-01-02", "2024-02-30T00:00:00Z", "0001-01-01T00:00:00+01:00", "9999-12-31T23:00:00-01:00"]
+    invalid = ["2024-01-02", "2024-02-30T00:00:00Z", "2024-01-02T01:30:00+24:00", "12024-01-02T01:30:00Z"]
     rows = decoded(spark, [event_json(event_time=text) for text in valid + invalid])
     assert column(rows, "event_time") == [datetime(2024, 1, 2, 1, 30, tzinfo=UTC)] * 2 + [None] * 4
     assert column(rows, "txn_date") == [date(2024, 1, 2)] * 2 + [None] * 4
 
 
+def test_an_offset_may_move_a_time_beyond_the_years_1_to_9999(spark):
+    times = ["9999-12-31T23:30:00-02:00", "0001-01-01T00:00:00+01:00"]
+    rows = decoded(spark, [event_json(event_time=text) for text in times])
+    found = rows.select(F.col("txn_date").cast("string"), "reject_reason").collect()
+    assert found == [("+10000-01-01", None), ("0000-12-31", None)]
+
+
 def test_each_message_is_accepted_or_rejected_for_its_first_fault(spark):
     values = [
         "{}",

@@ -52,12 +52,13 @@ def test_a_batch_fills_all_four_tables(spark, model, store):
 
 
 def test_absurd_dates_do_not_stop_the_scorer(spark, model, store):
-    times = ["0000-06-01T00:00:00Z", "0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59.999999Z"]
+    times = ["0000-01-01T00:00:00+01:00", "0001-01-01T00:00:00Z", "1582-10-10T00:00:00Z", "9999-12-31T23:30:00-02:00"]
     scored = score_messages(messages(spark, [event_json(event_time=text) for text in times]), model)
     for is_retry in (False, True):
         store_batch(scored, Batch(0, is_retry), model.threshold, store)
-    assert sorted(column(store.transactions.writes(), "txn_date")) == [date.min, date(1582, 10, 10), date.max]
-    assert column(store.quarantine.read(), "reason") == ["bad_event_time"]
+    days = store.transactions.writes().orderBy("event_time").select(F.col("txn_date").cast("string"))
+    assert column(days, "txn_date") == ["-0001-12-31", "0001-01-01", "1582-10-10", "+10000-01-01"]
+    assert store.metrics.read().select(F.col("metric_date").cast("string")).collect() == [("-0001-12-31",)]
 
 
 def test_an_empty_batch_writes_nothing(spark, model, store, tmp_path):

@@ -1,7 +1,5 @@
 """Time expressions. All work in UTC, whatever the session's time zone."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,12 +35,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def within_calendar(time: Column) -> Column:
-    """The instant if its UTC year is 1 to 9999, otherwise null. Python and most stores know no others."""
-    first, last = ((day - date(1970, 1, 1)).days for day in (date.min, date.max))
-    return F.when(F.unix_micros(time).between(first * DAY, (last + 1) * DAY - 1), time)
-
-
 def parse_iso_time(text: Column) -> Column:
     """Strict ISO-8601 text as an instant: UTC if it has no offset, null if it is invalid."""
     # The offset is applied by hand, because a cast refuses those beyond 18 hours.

@@ -1,15 +1,16 @@
 """Between history rows, typed events and JSON messages."""
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from tillwatch.functions.clock import SECOND, parse_iso_time, utc_date, within_calendar
+from tillwatch.functions.clock import SECOND, parse_iso_time, utc_date
 from tillwatch.functions.columns import any_of, evaluated_once, finite, is_finite
 from tillwatch.schemas import (
-    BOOLEAN,
+    DOUBLE,
     EVENT_COLUMNS,
     MESSAGE_COLUMNS,
     MONEY_COLUMNS,
@@ -46,37 +47,49 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
-_QUOTED_NON_FINITE = rf'("(?:{"|".join(MONEY_COLUMNS)})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# No sender can know this, so no message contains it.
+_END_MARKER = secrets.token_hex(16)
 
 
 def _parse(value: Column) -> Column:
-    # from_json ignores trailing text, and reports a broken message like a mistyped field. In an
-    # envelope, one parse tells them apart: only after a whole value is the end marker reached.
+    # from_json ignores trailing text, and reports a broken message like a mistyped field. In an array, one
+    # parse tells them apart: only after exactly one whole value is the end marker the second element.
     return F.from_json(
-        F.concat(F.lit('{"items":['), value, F.lit('],"complete":true}')),
-        schema_of(items=ArrayType(_WIRE_SCHEMA), complete=BOOLEAN),
+        F.concat(F.lit("["), value, F.lit(f',{{"_end":"{_END_MARKER}"}}]')),
+        ArrayType(StructType([*_WIRE_SCHEMA, *schema_of(_end=STRING)])),
         _READ_OPTIONS,
     )
 
 
+def _unquoted_money(value: str) -> Column:
+    """The money fields of a JSON object, as _<name>, with null for any that is quoted.
+
+    Spark reads a quoted "NaN" or "Infinity" as a number. With _ before every string, none is spelt like one.
+    """
+    fields = schema_of(**{f"_{name}": DOUBLE for name in MONEY_COLUMNS})
+    return F.from_json(F.regexp_replace(value, _JSON_STRING, '"_$1"'), fields, _READ_OPTIONS)
+
+
 def _with_wire_event(messages: DataFrame) -> DataFrame:
     """Add `_event`, the parsed value, which is null unless that is one complete JSON object."""
-    items = F.col("_envelope.items")
-    parsed = F.get(items, 0)
-    # Spark reads a quoted "NaN" as a number. Like any other text it is not money, so the rare
-    # messages with non-finite money are parsed again without such values.
-    is_suspect = ~is_finite(F.greatest(*(F.abs(parsed[name]) for name in MONEY_COLUMNS)))
-    reparsed = F.get(_parse(F.regexp_replace("msg_value", _QUOTED_NON_FINITE, "$1null"))["items"], 0)
-    event = F.when(F.col("_envelope.complete") & (F.size(items) == 1), F.when(is_suspect, reparsed).otherwise(parsed))
-    with_envelope = messages.withColumn("_envelope", evaluated_once(_parse(F.col("msg_value"))))
-    return with_envelope.select(*messages.columns, event.alias("_event"))
+    parsed, end = (F.get("_items", no) for no in (0, 1))
+    is_whole = (F.size("_items") == 2) & parsed.isNotNull() & (end["_end"] == _END_MARKER)
+    # Only the rare money that is not finite is parsed again.
+    reparsed = _unquoted_money("msg_value")
+    money = {
+        name: F.when(~is_finite(parsed[name]), reparsed[f"_{name}"]).otherwise(parsed[name]) for name in MONEY_COLUMNS
+    }
+    event = F.struct(*(money.get(name, parsed[name]).alias(name) for name in EVENT_COLUMNS))
+    with_items = messages.withColumn("_items", evaluated_once(_parse(F.col("msg_value"))))
+    return with_items.select(*messages.columns, F.when(is_whole, event).alias("_event"))
 
 
 def derive_event_date(events: DataFrame) -> DataFrame:
     """Turn event_time from ISO-8601 text into an instant, null if invalid, and add its UTC day as txn_date."""
     return (
         events.withColumn("_time", evaluated_once(parse_iso_time(F.col("event_time"))))
-        .withColumn("event_time", within_calendar(F.col("_time")))
+        .withColumn("event_time", F.col("_time"))
         .select(*events.columns, utc_date("event_time").alias("txn_date"))
     )
 

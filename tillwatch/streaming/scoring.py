@@ -19,7 +19,7 @@ from tillwatch.model.bundle import Model, score_forest
 from tillwatch.operators.alerts import route_alerts
 from tillwatch.operators.events import accepted_events, decode_events, rejected_messages
 from tillwatch.operators.ordering import with_row_number
-from tillwatch.schemas import BATCH_METRIC_COLUMNS, schema_of
+from tillwatch.schemas import BATCH_METRIC_COLUMNS, INT, LONG, schema_of
 from tillwatch.scratch import persisted
 from tillwatch.session import run_together
 from tillwatch.sources.feed import LATEST
@@ -47,19 +47,30 @@ def _arrival_order() -> list[Column | str]:
 
 
 def _batch_counts(accepted: Column) -> list[Column]:
+    # The day is a number, because Python has no dates outside the years 1 to 9999.
     return [
-        F.min(F.when(accepted, F.col("txn_date"))).alias("metric_date"),
-        F.count_if(accepted).cast("int").alias("records_in_batch"),
-        F.count_if(accepted & F.col("is_flagged")).cast("int").alias("alerts_in_batch"),
+        F.min(F.when(accepted, F.unix_date("txn_date"))).alias("first_day"),
+        F.count_if(accepted).alias("records"),
+        F.count_if(accepted & F.col("is_flagged")).alias("alerts"),
     ]
 
 
+def _as_metrics(counts: DataFrame) -> DataFrame:
+    return counts.withColumns(
+        {
+            "metric_date": F.date_from_unix_date("first_day"),
+            "records_in_batch": F.col("records").cast("int"),
+            "alerts_in_batch": F.col("alerts").cast("int"),
+        }
+    )
+
+
 def batch_metrics(scored: DataFrame, trigger_seconds: int = 5) -> DataFrame:
     """The counts of each micro-batch that a trigger of this interval makes of archived messages."""
     batches = scored.groupBy(
         plus_seconds(bucket_start("arrived_at", trigger_seconds), trigger_seconds).alias("processed_at")
     ).agg(*_batch_counts(F.lit(True)))
-    return with_row_number(batches, "number", ["processed_at"]).select(
+    return _as_metrics(with_row_number(batches, "number", ["processed_at"])).select(
         (F.col("number") - 1).alias("batch_id"), "metric_date", "processed_at", "records_in_batch", "alerts_in_batch"
     )
 
@@ -83,13 +94,13 @@ def write_batch_metrics(spark: SparkSession, counts: Row, started: float, store:
     """Upsert a batch's counts and its wall time since `started`."""
     row = one_row(
         spark,
-        schema_of(**BATCH_METRIC_COLUMNS),
+        schema_of(**BATCH_METRIC_COLUMNS, first_day=INT, records=LONG, alerts=LONG),
         **counts.asDict(),
         batch_id=batch.id,
         processed_at=datetime.now(UTC),
         avg_latency_ms=(time.monotonic() - started) * 1000,
     )
-    store.metrics.upsert(row, batch=batch)
+    store.metrics.upsert(_as_metrics(row), batch=batch)
 
 
 def store_batch(scored: DataFrame, batch: Batch, threshold: float, store: Store) -> None:
@@ -102,12 +113,12 @@ def store_batch(scored: DataFrame, batch: Batch, threshold: float, store: Store)
     counts = scored.agg(*_batch_counts(F.isnull("reject_reason")), F.count("reject_reason").alias("rejects")).first()
     accepted = accepted_events(scored)
     writes: list[tuple[int, Callable[[], None]]] = [
-        (counts.records_in_batch, partial(write_transactions, accepted, store, batch)),
-        (counts.alerts_in_batch, partial(write_alerts, accepted, threshold, store, batch)),
+        (counts.records, partial(write_transactions, accepted, store, batch)),
+        (counts.alerts, partial(write_alerts, accepted, threshold, store, batch)),
         (counts.rejects, partial(write_rejects, scored, store, batch)),
     ]
     run_together(spark, [write for rows, write in writes if rows])
-    if counts.records_in_batch:
+    if counts.records:
         write_batch_metrics(spark, counts, started, store, batch)
     log.info("Batch %d: %d stored, %d flagged, %d quarantined", batch.id, *(rows for rows, _ in writes))
 

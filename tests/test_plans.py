@@ -36,6 +36,11 @@ def test_copies_of_a_key_collapse_before_the_shuffle(spark, small):
     assert steps.count("Exchange") == 1
 
 
+def test_the_alert_budget_keeps_only_each_days_highest_scores_and_sorts_nothing_globally(spark, small):
+    plan = plan_of(QUERIES["alert_budget"](spark, small))
+    assert "row_number(), 51, Partial" in plan and "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
 def test_resolving_keys_reads_only_the_columns_in_use(spark, small):
     schema = re.search(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["transaction_velocity"](spark, small)))[1]
     assert set(re.findall(r"(\w+):", schema)) == {"write_id", "txn_date", "name_orig", "event_time", "transaction_id"}

@@ -61,23 +61,31 @@ def trailing_activity(transactions: DataFrame, seconds: int = 3600) -> DataFrame
     """For each instant at which an account sent money: what it sent in the `seconds` up to then.
 
     A payment enters its account's timeline when it happens and leaves it `seconds` later, so the
-    figures are running sums and no payment is paired with another. Amounts are added as exact
-    cents, so that one that has left leaves no trace. An unusable amount counts as 0.
+    figures are running sums and no payment is paired with another. Amounts are added as decimals,
+    so that one that has left leaves no trace.
+
+    recent_uncounted says how many of the recent payments recent_amount lacks: those whose amount is
+    missing, not finite, 1e20 or more, or too small to show in twelve decimal places.
     """
-    enters = F.col("sign") > 0
-    cents = F.coalesce(F.round(F.col("sign") * F.col("amount") * 100).try_cast("decimal(18,0)"), F.lit(0))
+    enters, sign, amount = F.col("sign") > 0, F.col("sign"), F.col("amount").try_cast("decimal(32,12)")
+    is_counted = amount.isNotNull() & ((amount != 0) | (F.col("amount") == 0))
+    changes = {
+        "txns": sign,
+        "money": F.coalesce(F.when(enters, amount).otherwise(-amount), F.lit(0)),
+        "uncounted": F.when(is_counted, 0).otherwise(sign),
+    }
     time = plus_seconds("event_time", F.when(enters, 0).otherwise(seconds))
     steps = (
         transactions.withColumn("sign", F.explode(F.lit([1, -1])))
         .groupBy("name_orig", time.alias("event_time"))
-        .agg(F.count_if(enters).alias("txn_count"), F.sum("sign").alias("txns"), F.sum(cents).alias("cents"))
+        .agg(F.count_if(enters).alias("txn_count"), *(F.sum(change).alias(name) for name, change in changes.items()))
     )
     timelines = sort_into_ranges(steps, ["event_time"], within=["name_orig"])
-    recent_amount = (F.col("recent_cents").cast("double") / 100).alias("recent_amount")
+    recent_amount = F.col("recent_money").cast("double").alias("recent_amount")
     return (
-        accumulate(timelines, running={"recent_txns": total("txns"), "recent_cents": total("cents")})
+        accumulate(timelines, running={f"recent_{name}": total(name) for name in changes})
         .filter(F.col("txn_count") > 0)
-        .select("name_orig", "event_time", "txn_count", "recent_txns", recent_amount)
+        .select("name_orig", "event_time", "txn_count", "recent_txns", recent_amount, "recent_uncounted")
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ratio
@@ -10,8 +10,9 @@ from tillwatch.functions.quality import FRAUD, LEGIT, confusion_counts, f_beta,
 from tillwatch.operators.current import current_transactions
 from tillwatch.operators.joins import hot_keys, salted_join
 from tillwatch.operators.ordering import RANGE_COLUMNS, accumulate, sort_into_ranges, total
-from tillwatch.operators.sampling import TEST, TRAIN
-from tillwatch.schemas import TRANSACTION_KEY
+from tillwatch.operators.sampling import share_out
+from tillwatch.schemas import DOUBLE, LONG, TRANSACTION_KEY, schema_of
+from tillwatch.sources.tables import one_row
 
 CLASS_NAMES = ("legit", "fraud")
 
@@ -96,17 +97,25 @@ def quality_at(curve: DataFrame, threshold: Column, by: Sequence[str] = ()) -> D
     return curve.groupBy(*by).agg(*_area_aggregates(), *counts).withColumn("fn", F.col("n_fraud") - F.col("tp"))
 
 
-def quality_within_budget(curve: DataFrame, budget: int, by: Sequence[str] = ()) -> DataFrame:
-    """The lowest threshold of a `pr_curve` that raises at most `budget` alerts, and what it catches.
+def quality_within_budget(examples: DataFrame, budget: int, by: Sequence[str]) -> DataFrame:
+    """Per `by` group, the lowest anomaly_score that raises at most `budget` alerts, and what it catches.
 
-    Equal scores are alerted together or not at all. The threshold is null if none is high enough.
+    Equal scores are alerted together or not at all. The threshold is null if none is high enough. Each task
+    passes on only its `budget` + 1 highest scores of a group, and one count.
     """
-    fits = F.col("tp") + F.col("fp") <= budget
-    counts = [F.max(F.when(fits, F.col(name)).otherwise(0)).alias(name) for name in ("tp", "fp")]
-    points = curve.groupBy(*by).agg(
-        F.min(F.when(fits, F.col("threshold"))).alias("threshold"), F.sum("fraud_here").alias("n_fraud"), *counts
+    score, label = F.col("anomaly_score"), F.col("is_fraud")
+    by_score = Window.partitionBy(*by).orderBy(score.desc())
+    alerted = (
+        examples.withColumn("place", F.row_number().over(by_score))
+        .filter(F.col("place") <= budget + 1)
+        .withColumn("as_high", F.count("*").over(by_score))
+        .filter(F.col("as_high") <= budget)
+        .groupBy(*by)
+        .agg(F.min(score).alias("threshold"), *confusion_counts(label, F.lit(True)))
     )
-    return _with_precision_and_recall(points)
+    groups = examples.groupBy(*by).agg(F.count_if(label == FRAUD).alias("n_fraud"))
+    points = groups.join(alerted, list(by), "left").fillna(0, ["tp", "fp"])
+    return _with_precision_and_recall(points.select(*by, "threshold", "n_fraud", "tp", "fp"))
 
 
 def confusion_matrix(
@@ -164,11 +173,18 @@ def evaluation_report(best: DataFrame) -> DataFrame:
     )
 
 
-def training_summary(split: DataFrame, label: str = "is_fraud") -> DataFrame:
-    """How many rows a split gives for fitting and for testing, and the test rows' fraud rate."""
-    is_test = F.col("split_name") == TEST
-    return split.agg(
-        F.count_if((F.col("split_name") == TRAIN) & (F.col(label) == LEGIT)).alias("n_train_normal"),
-        F.count_if(is_test).alias("n_test"),
-        F.avg(F.when(is_test, F.col(label))).alias("fraud_rate_test"),
+def training_summary(history: DataFrame, test_size: float = 0.2, label: str = "is_fraud") -> DataFrame:
+    """How many rows a stratified split gives for fitting and for testing, and the test rows' fraud rate.
+
+    That follows from the sizes of the two classes, so no row is drawn.
+    """
+    sizes = dict(history.filter(is_labelled(label)).groupBy(label).count().collect())
+    tested = share_out(sizes, test_size)
+    n_test = sum(tested.values())
+    return one_row(
+        history.sparkSession,
+        schema_of(n_train_normal=LONG, n_test=LONG, fraud_rate_test=DOUBLE),
+        n_train_normal=sizes.get(LEGIT, 0) - tested.get(LEGIT, 0),
+        n_test=n_test,
+        fraud_rate_test=tested.get(FRAUD, 0) / n_test if n_test else None,
     )

@@ -16,7 +16,8 @@ WINDOW earlier AS (PARTITION BY name_orig ORDER BY txn_date ROWS BETWEEN UNBOUND
 ACCOUNT_VELOCITY = f"""
 SELECT DISTINCT name_orig, event_time, count(*) OVER (PARTITION BY name_orig, event_time) AS txn_count,
     count(*) OVER last_hour AS recent_txns,
-    (sum(if(abs(amount) < 1e16, round(amount * 100)::BIGINT, 0)) OVER last_hour)::DOUBLE / 100 AS recent_amount
+    fsum(if(isfinite(amount), amount, 0)) OVER last_hour AS recent_amount,
+    count(*) FILTER (isfinite(amount) IS NOT TRUE) OVER last_hour AS recent_uncounted
 FROM {CURRENT_TRANSACTIONS}
 WINDOW last_hour AS (PARTITION BY name_orig ORDER BY epoch_us(event_time) RANGE 3599999999 PRECEDING)
 """

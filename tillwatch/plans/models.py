@@ -52,7 +52,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the split leaves for fitting and testing, before any training is paid for."""
-    return evaluation.training_summary(stratified_split(spark, data_dir))
+    return evaluation.training_summary(read_table(spark, data_dir, "txn_history"))
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

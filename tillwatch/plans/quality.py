@@ -46,8 +46,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_budget(spark: SparkSession, data_dir: str, budget: int = 50) -> DataFrame:
     """What analysts would have caught each day if they could review only its highest `budget` scores."""
-    curves = evaluation.pr_curve(_labelled(spark, data_dir).filter(is_finite("anomaly_score")), ["txn_date"])
-    return evaluation.quality_within_budget(curves, budget, ["txn_date"])
+    examples = _labelled(spark, data_dir).filter(is_finite("anomaly_score"))
+    return evaluation.quality_within_budget(examples, budget, ["txn_date"])
 
 
 def approx_contamination_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

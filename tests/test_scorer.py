@@ -16,7 +16,6 @@ from tillwatch.schemas import ALERT_COLUMNS, TRANSACTION_COLUMNS
 from tillwatch.sources.store import Batch, Store
 from tillwatch.sources.tables import read_table
 from tillwatch.streaming.drill import UnreachableTable, store_counts
-from tillwatch.streaming.load import LoadLadder, measure_scoring
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.retraining import RetrainingPolicy, RetrainingScorer
 from tillwatch.streaming.runner import WITHOUT_PAUSE, run_until, start_batches
@@ -117,23 +116,6 @@ def test_a_stop_lets_the_batch_in_progress_commit(spark):
     assert handled == [(Batch(0), 4)]
 
 
-def test_a_load_ladder_uses_up_the_messages():
-    assert list(LoadLadder().batches(6000)) == [(20, 100), (20, 100), (500, 2500), (500, 2500), (2000, 800)]
-
-
-def test_a_load_test_times_every_message(spark, odd, model):
-    archive = read_table(spark, odd, "topic_messages")
-    ladder = LoadLadder(warm_up_rate=2, first_rate=20, batches_per_rate=1)
-    rates = records(measure_scoring(archive, model, ladder).orderBy("target_rate"))
-    sizes = [(rate["target_rate"], rate["is_warm_up"], rate["messages"]) for rate in rates]
-    assert sizes == [(2, True, 10), (20, False, 100), (80, False, archive.count() - 110)]
-    for rate in rates:
-        assert rate["capacity_per_s"] == pytest.approx(rate["messages"] / rate["max_batch_ms"] * 1000)
-        assert 0 < rate["max_store_ms"] < rate["max_batch_ms"]
-        assert rate["under_one_second"] == (rate["max_batch_ms"] < 1000)
-        assert rate["backlog_growth_per_s"] == max(rate["messages"] / 5 - rate["capacity_per_s"], 0)
-
-
 def test_a_better_model_is_promoted_while_the_scorer_runs(spark, medium, model, store):
     replay, blind = Replay(read_table(spark, medium, "topic_messages")), replace(model, threshold=1.0)
     policy = RetrainingPolicy(every_batches=2, min_held_out_fraud=1, forest=ForestSettings(n_trees=20))

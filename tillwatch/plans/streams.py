@@ -20,7 +20,6 @@ from tillwatch.streaming import aggregates
 from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
 from tillwatch.streaming.drill import crash_and_resume, store_counts
-from tillwatch.streaming.load import measure_scoring
 from tillwatch.streaming.replay import Replay, even_cuts, part_by_arrival
 from tillwatch.streaming.retraining import RetrainingPolicy, RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, WITHOUT_PAUSE, start_query
@@ -104,11 +103,6 @@ def stream_retraining(spark: SparkSession, data_dir: str, version: str = DEPLOYE
     return models.fillna(0, ["txn_count", "flagged_count"])
 
 
-def scoring_latency_under_load(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
-    """The scorer's batch times and backlog at 500 events a second and at rising rates."""
-    return measure_scoring(read_table(spark, data_dir, "topic_messages"), load_model(spark, data_dir, version))
-
-
 def read_stream_from_latest(spark: SparkSession, data_dir: str, subscribed_at: datetime = CHANGEOVER) -> DataFrame:
     """What a reader gets per partition if it subscribes from the latest position and is restarted once."""
     messages = read_table(spark, data_dir, "topic_messages")

@@ -2,19 +2,21 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, column, only, records, run_sql, stored_rows, table
+from tests.support import assert_same_rows, at, column, only, records, run_sql, settings, stored_rows, table
+from tillwatch.cli import build_parser
+from tillwatch.cli.options import topic_of
 from tillwatch.plans import streams, streams_sql
 from tillwatch.plans.rules_sql import LEDGER_VIEW
-from tillwatch.session import task_slots
 from tillwatch.sources import tables
 from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable
 from tillwatch.sources.tables import read_table, stream_table, table_path
-from tillwatch.streaming import aggregates, replay, runner
+from tillwatch.streaming import aggregates, runner
 from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
 from tillwatch.streaming.drill import UnreachableTable
@@ -72,7 +74,7 @@ def test_detection_quality(spark, odd, model):
 
 
 def test_counters_count_nothing_twice_when_a_batch_is_replayed(spark, odd, model):
-    parts = Replay(read_table(spark, odd, "topic_messages"))
+    parts = Replay.in_equal_parts(read_table(spark, odd, "topic_messages"), ["msg_offset", "partition_no"])
     scored = score_accepted(parts.stream(), model)
     sent, flagged = (ParquetTable(spark, parts.folder, spec) for spec in (TXN_COUNTS, FRAUD_COUNTS))
 
@@ -89,7 +91,7 @@ def test_counters_count_nothing_twice_when_a_batch_is_replayed(spark, odd, model
 
 def test_a_replayed_batch_is_compared_with_the_baselines_it_first_found(spark, odd, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_EVERY", 1)
-    parts = Replay(read_table(spark, odd, "txn_events"))
+    parts = Replay.in_equal_parts(read_table(spark, odd, "txn_events"), ["arrival_id"])
     baselines = AccountBaselines(spark, parts.folder)
 
     parts.run(baselines.start(parts.stream(), parts.checkpoint, WITHOUT_PAUSE), [0])
@@ -121,7 +123,7 @@ def test_closed_buckets_appear_once_with_at_least_their_punctual_events(spark, o
         punctual[end] += time > max(times[: no + 1]) - lateness
     closed_until = max(times) - lateness
 
-    buckets = records(streams.stream_velocity_lateness(spark, odd))
+    buckets = records(streams.stream_velocity_lateness(spark, odd, batch_hours=48))
     counts = {bucket["bucket_end"]: bucket["txn_count"] for bucket in buckets}
     assert len(counts) == len(buckets)
     assert counts.keys() >= {end for end, n in punctual.items() if n and end < closed_until}
@@ -154,7 +156,7 @@ def test_hot_accounts_of_odd_events(spark, odd):
 
 
 def test_a_large_table_is_streamed_in_bounded_batches(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "BYTES_PER_SPLIT", 1)
+    monkeypatch.setattr(tables, "BOUNDED_BATCHES", {"maxBytesPerTrigger": "1"})
     events, batches = read_table(spark, odd, "txn_events"), []
     events.repartition(4).write.parquet(table_path(tmp_path, "txn_events"))
 
@@ -167,9 +169,28 @@ def test_a_large_table_is_streamed_in_bounded_batches(spark, odd, tmp_path, monk
     assert sorted(sum(batches, [])) == sorted(column(events, "arrival_id"))
 
 
-def test_a_larger_archive_is_replayed_in_more_parts(spark, monkeypatch):
-    monkeypatch.setattr(replay, "ROWS_PER_TASK", 100)
-    part_rows = 100 * task_slots(spark)
-    archive = spark.range(10 * part_rows).select(F.timestamp_seconds("id").alias("arrived_at"))
-    sizes = column(archive.groupBy(replay.part_by_arrival(replay.even_cuts(archive))).count(), "count")
-    assert sizes == pytest.approx([part_rows] * 10, rel=0.05)
+def test_the_default_batch_is_far_below_what_the_metrics_can_count_on_any_cluster(spark, large):
+    path = Path(table_path(large, "topic_messages"))
+    bytes_per_message = path.stat().st_size / read_table(spark, large, "topic_messages").count()
+
+    def options_of(source):
+        arguments = build_parser().parse_args(f"score {source} --registry r --store s --checkpoint c".split())
+        return topic_of(spark, arguments).reader_options()
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        assert int(options_of("--kafka broker.invalid")["maxOffsetsPerTrigger"]) < 2**31 / 10
+        assert int(options_of("--topic-folder t")["maxBytesPerTrigger"]) / bytes_per_message < 2**31 / 10
+
+
+def test_a_larger_archive_is_replayed_in_more_parts_and_no_period_is_lost(spark):
+    archive = spark.range(-500, 500).select("id", F.timestamp_seconds("id").alias("arrived_at"))
+    assert Replay.in_equal_parts(archive, ["id"], most_rows=100).pending == list(range(10))
+    assert Replay.by_period(archive, 300).pending == [-2, -1, 0, 1]
+
+
+def test_which_late_events_are_dropped_does_not_depend_on_the_cluster(spark, odd):
+    results = []
+    for partitions in ("4", "24"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append(streams.stream_velocity_lateness(spark, odd, batch_hours=72).toArrow())
+    assert_same_rows(*results)

@@ -9,13 +9,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import DRAIN, assert_same_rows, column, data_files, event_json, messages, only, records, run_sql
+from tests.support import (
+    DRAIN,
+    NOON,
+    assert_same_rows,
+    column,
+    data_files,
+    event_json,
+    messages,
+    only,
+    records,
+    run_sql,
+    settings,
+)
 from tillwatch.model.forest import ForestSettings
 from tillwatch.plans import streams, streams_sql
 from tillwatch.schemas import ALERT_COLUMNS, TRANSACTION_COLUMNS
 from tillwatch.sources.store import Batch, Store
 from tillwatch.sources.tables import read_table
-from tillwatch.streaming.drill import UnreachableTable, store_counts
+from tillwatch.streaming.drill import UnreachableTable, crash_and_resume, store_counts
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.retraining import RetrainingPolicy, RetrainingScorer
 from tillwatch.streaming.runner import WITHOUT_PAUSE, run_until, start_batches
@@ -116,14 +128,27 @@ def test_a_stop_lets_the_batch_in_progress_commit(spark):
     assert handled == [(Batch(0), 4)]
 
 
+def test_the_drill_crashes_midway_even_if_all_messages_arrived_at_once(spark, model, store):
+    sent = messages(spark, [event_json(transaction_id=str(no)) for no in range(30)])
+    crash_and_resume(Replay.in_equal_parts(sent.withColumn("arrived_at", F.lit(NOON)), ["msg_offset"]), model, store)
+    assert column(store.metrics.read(), "records_in_batch") == [10, 10, 10]
+
+
+def test_a_drill_without_a_crash_fails(spark, model, store, monkeypatch):
+    monkeypatch.setattr(UnreachableTable, "upsert", lambda *given, **named: None)
+    with pytest.raises(RuntimeError, match="without crashing"):
+        crash_and_resume(Replay(messages(spark, TRAFFIC), F.lit(0)), model, store)
+
+
 def test_a_better_model_is_promoted_while_the_scorer_runs(spark, medium, model, store):
-    replay, blind = Replay(read_table(spark, medium, "topic_messages")), replace(model, threshold=1.0)
-    policy = RetrainingPolicy(every_batches=2, min_held_out_fraud=1, forest=ForestSettings(n_trees=20))
+    replay = Replay.by_period(read_table(spark, medium, "topic_messages"), 86_400)
+    blind, forest = replace(model, threshold=1.0), ForestSettings(n_trees=20)
+    policy = RetrainingPolicy(every_seconds=3 * 86_400, window_seconds=86_400, min_held_out_fraud=1, forest=forest)
     scorer = RetrainingScorer(spark, replay.folder, blind, store, policy)
     replay.run(scorer.start(replay.stream(), replay.checkpoint, WITHOUT_PAUSE), after_each=scorer.wait_for_refit)
 
     trial = only(scorer.trials.read())
-    assert (trial["after_batch"], trial["promoted"], trial["rival_f2_score"]) == (1, True, 0)
+    assert (trial["refit_at"].date(), trial["promoted"], trial["rival_f2_score"]) == (date(2024, 4, 2), True, 0)
     assert trial["f2_score"] > 0.1
     assert set(column(store.transactions.read(), "model_version")) == {blind.version, trial["model_version"]}
     assert set(column(store.alerts.read(), "model_version")) == {trial["model_version"]}
@@ -132,13 +157,16 @@ def test_a_better_model_is_promoted_while_the_scorer_runs(spark, medium, model,
     assert (restarted.version, restarted.threshold) == (trial["model_version"], trial["anomaly_threshold"])
 
 
-def test_retraining_on_odd_traffic_loses_nothing_and_promotes_only_winners(spark, odd):
-    models = records(streams.stream_retraining(spark, odd))
-    expected = only(run_sql(streams_sql.SCORE_STREAM_RESTART, odd))
-    assert sum(model["txn_count"] for model in models) == expected["stored_transactions"]
+def test_retraining_loses_nothing_promotes_only_winners_and_ignores_the_cluster(spark, odd, monkeypatch):
+    result = streams.stream_retraining(spark, odd, refit_hours=72).toArrow()
+    monkeypatch.setattr(streams, "BOUNDED_BATCHES", {"maxFilesPerTrigger": "1"})
+    with settings(spark, {"spark.sql.shuffle.partitions": "200", "spark.sql.files.maxRecordsPerFile": "150"}):
+        assert_same_rows(streams.stream_retraining(spark, odd, refit_hours=72), result)
 
-    trials, policy = [model for model in models if model["after_batch"] is not None], RetrainingPolicy()
-    assert len(trials) == 3
+    models, expected = records(result), only(run_sql(streams_sql.SCORE_STREAM_RESTART, odd))
+    assert sum(model["txn_count"] for model in models) == expected["stored_transactions"]
+    trials, policy = [model for model in models if model["refit_at"]], RetrainingPolicy()
+    assert trials
     for trial in trials:
         wins = trial["f2_score"] >= trial["rival_f2_score"] + policy.min_f2_gain
         assert trial["promoted"] == (wins and trial["held_out_fraud"] >= policy.min_held_out_fraud)

@@ -4,9 +4,9 @@ Jobs whose result does not depend on the order of arrival stream the archive's f
 lie. Those that need that order, or a stop midway, run over a `Replay`.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.model.bundle import load_model
@@ -15,12 +15,12 @@ from tillwatch.schemas import TABLES, schema_of
 from tillwatch.scratch import scratch_folder
 from tillwatch.sources.feed import LATEST
 from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable, Store
-from tillwatch.sources.tables import bounded_batches, read_table, stream_table
+from tillwatch.sources.tables import BOUNDED_BATCHES, read_table, stream_table
 from tillwatch.streaming import aggregates
 from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
 from tillwatch.streaming.drill import crash_and_resume, store_counts
-from tillwatch.streaming.replay import Replay, even_cuts, part_by_arrival
+from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.retraining import RetrainingPolicy, RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, WITHOUT_PAUSE, start_query
 from tillwatch.streaming.scoring import score_accepted, score_stream
@@ -33,8 +33,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages", spread=True)
 
 
-def _replay_events(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "txn_events").select("arrived_at", *columns))
+def _cuts_passed(*cuts: datetime) -> Column:
+    return sum((F.col("arrived_at") >= cut).cast("int") for cut in cuts)
 
 
 def _new_folders(spark: SparkSession) -> tuple[str, str]:
@@ -69,7 +69,7 @@ def score_stream_job(spark: SparkSession, data_dir: str, version: str = DEPLOYED
 
 def score_stream_restart(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
     """What the store holds after the scorer has crashed between its writes and been resumed."""
-    replay = Replay(_messages(spark, data_dir))
+    replay = Replay.in_equal_parts(read_table(spark, data_dir, "topic_messages"), ["msg_offset", "partition_no"])
     store = Store.open(spark, replay.folder)
     crash_and_resume(replay, load_model(spark, data_dir, version), store)
     return store_counts(store)
@@ -83,31 +83,37 @@ def stream_model_rollover(
     candidate: str = CANDIDATE,
 ) -> DataFrame:
     """Restart the scorer with the candidate model at `changeover`, and count what each one scored."""
-    replay = Replay(_messages(spark, data_dir), part_by_arrival([changeover]))
-    messages, store = replay.stream(options=bounded_batches(spark)), Store.open(spark, replay.folder)
+    replay = Replay(_messages(spark, data_dir), _cuts_passed(changeover))
+    messages, store = replay.stream(options=BOUNDED_BATCHES), Store.open(spark, replay.folder)
     for part, version in enumerate([deployed, candidate]):
         model = load_model(spark, data_dir, version)
         replay.run(score_stream(messages, model, store, replay.checkpoint, WITHOUT_PAUSE), parts=[part])
     return _scored_per_model(store, "txn_date")
 
 
-def stream_retraining(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
-    """One row per model of a scorer that refits after every batch: its trial, and what it scored."""
-    replay = Replay(_messages(spark, data_dir))
-    store = Store.open(spark, replay.folder)
-    policy = RetrainingPolicy(every_batches=1, window_batches=2)
+def stream_retraining(
+    spark: SparkSession, data_dir: str, version: str = DEPLOYED, refit_hours: int = 24, window_hours: int = 48
+) -> DataFrame:
+    """One row per model of a scorer that refits at fixed times of arrival: its trial, and what it scored."""
+    policy = RetrainingPolicy(every_seconds=3600 * refit_hours, window_seconds=3600 * window_hours)
+    replay = Replay.by_period(_messages(spark, data_dir), policy.every_seconds)
+    store, after_the_last = Store.open(spark, replay.folder), max(replay.pending, default=0) + 1
     scorer = RetrainingScorer(spark, f"{replay.folder}/retraining", load_model(spark, data_dir, version), store, policy)
-    # A replay has no pauses in which a refit could finish, so it waits for each.
-    replay.run(scorer.start(replay.stream(), replay.checkpoint, WITHOUT_PAUSE), after_each=scorer.wait_for_refit)
+
+    def refit() -> None:
+        # A replay has no pauses in which a refit could finish, so it waits for each.
+        scorer.enter_period(min(replay.pending, default=after_the_last))
+        scorer.wait_for_refit()
+
+    replay.run(scorer.start(replay.stream(options=BOUNDED_BATCHES), replay.checkpoint, WITHOUT_PAUSE), after_each=refit)
     models = scorer.trials.read().join(_scored_per_model(store), "model_version", "full")
     return models.fillna(0, ["txn_count", "flagged_count"])
 
 
 def read_stream_from_latest(spark: SparkSession, data_dir: str, subscribed_at: datetime = CHANGEOVER) -> DataFrame:
-    """What a reader gets per partition if it subscribes from the latest position and is restarted once."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    later_cuts = even_cuts(messages.filter(F.col("arrived_at") >= subscribed_at))
-    replay = Replay(messages, part_by_arrival([subscribed_at, *later_cuts]))
+    """What a reader gets per partition if it subscribes from the latest position and is down in its second hour."""
+    cuts = [subscribed_at + timedelta(hours=hours) for hours in range(3)]
+    replay = Replay(read_table(spark, data_dir, "topic_messages"), _cuts_passed(*cuts))
     received = f"{replay.folder}/received"
     # The backlog, and then one more part, arrive while no reader runs.
     for while_stopped, while_running in ((0, [1]), (2, None)):
@@ -128,13 +134,12 @@ def read_stream_from_latest(spark: SparkSession, data_dir: str, subscribed_at: d
 
 
 def running_account_counts(spark: SparkSession, data_dir: str, version: str = DEPLOYED) -> DataFrame:
-    """Each sender's transaction and fraud counters, kept over the scored stream and across a restart."""
-    replay = Replay(_messages(spark, data_dir))
-    scored = score_accepted(replay.stream(), load_model(spark, data_dir, version))
-    txn_counts, fraud_counts = (ParquetTable(spark, replay.folder, spec) for spec in (TXN_COUNTS, FRAUD_COUNTS))
-    for parts in ([0], None):
-        query = aggregates.running_account_counts(scored, txn_counts, fraud_counts, replay.checkpoint, WITHOUT_PAUSE)
-        replay.run(query, parts)
+    """Each sender's transaction and fraud counters, kept over the scored stream."""
+    output, checkpoint = _new_folders(spark)
+    messages = stream_table(spark, data_dir, "topic_messages", spread=True)
+    scored = score_accepted(messages, load_model(spark, data_dir, version))
+    txn_counts, fraud_counts = (ParquetTable(spark, output, spec) for spec in (TXN_COUNTS, FRAUD_COUNTS))
+    aggregates.running_account_counts(scored, txn_counts, fraud_counts, checkpoint, AVAILABLE_NOW).awaitTermination()
     return txn_counts.read().join(fraud_counts.read(), "name_orig", "left").fillna(0)
 
 
@@ -172,9 +177,13 @@ def stream_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_velocity_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each two-second bucket's final count, allowing events to be ten minutes late."""
-    replay = _replay_events(spark, data_dir, "event_time")
+def stream_velocity_lateness(spark: SparkSession, data_dir: str, batch_hours: int = 168) -> DataFrame:
+    """Each two-second bucket's final count, allowing events to be ten minutes late.
+
+    Buckets close between micro-batches, each of which holds `batch_hours` of arrivals.
+    """
+    events = read_table(spark, data_dir, "txn_events").select("arrived_at", "event_time")
+    replay = Replay.by_period(events, 3600 * batch_hours)
     path = f"{replay.folder}/closed_buckets"
     replay.run(aggregates.stream_final_velocity(replay.stream(), path, replay.checkpoint, WITHOUT_PAUSE))
     return spark.read.schema(schema_of(**aggregates.VELOCITY.columns)).parquet(path)
@@ -182,7 +191,8 @@ def stream_velocity_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving payment against its account's earlier amounts, kept across a restart."""
-    replay = _replay_events(spark, data_dir, "arrival_id", "name_orig", "amount")
+    events = read_table(spark, data_dir, "txn_events").select("arrived_at", "arrival_id", "name_orig", "amount")
+    replay = Replay.in_equal_parts(events, ["arrival_id"])
     baselines = AccountBaselines(spark, replay.folder)
     for parts in ([0], None):
         replay.run(baselines.start(replay.stream(), replay.checkpoint, WITHOUT_PAUSE), parts)

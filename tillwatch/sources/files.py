@@ -49,7 +49,7 @@ class SharedPath:
     def numbered(self, prefix: str = "") -> list[int]:
         """The numbers of the entries named <prefix><number>, ascending."""
         suffixes = (name.removeprefix(prefix) for name in self.names() if name.startswith(prefix))
-        return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
+        return sorted(int(suffix) for suffix in suffixes if suffix.removeprefix("-").isdecimal())
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

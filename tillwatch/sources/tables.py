@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import TABLES
-from tillwatch.session import task_slots
 from tillwatch.sources.files import SharedPath
 
 # Compressed input that is worth a task of its own when every row is parsed or scored.
@@ -19,6 +18,11 @@ BYTES_PER_SPLIT = 128 * 1024 * 1024
 # Spark cuts no file into splits smaller than this.
 BYTES_PER_SMALLEST_SPLIT = 4 * 1024 * 1024
 
+# The most that a micro-batch takes by default, on any cluster: a twentieth of what its 32-bit metrics can count.
+# The file source can only be given bytes, and a compressed message has 64 of them or more.
+ROWS_PER_BATCH = 100_000_000
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 * ROWS_PER_BATCH)}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -42,17 +46,12 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return _dealt_out(rows, folder, name) if spread else rows
 
 
-def bounded_batches(spark: SparkSession) -> dict[str, str]:
-    """The file source's options for micro-batches of about one split per task slot."""
-    return {"maxBytesPerTrigger": str(task_slots(spark) * BYTES_PER_SPLIT)}
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """`read_table` as a stream of the files where they lie, in `bounded_batches`.
+    """`read_table` as a stream of the files where they lie, in `BOUNDED_BATCHES`.
 
     The rows come in no particular order. A job that depends on their order needs a `Replay`.
     """
-    reader = spark.readStream.schema(TABLES[name]).options(**bounded_batches(spark))
+    reader = spark.readStream.schema(TABLES[name]).options(**BOUNDED_BATCHES)
     path = _existing_table(spark, folder, name)
     # The file source takes only folders and patterns, so a single file is named by a pattern.
     rows = reader.parquet(table_path(folder, f"{{{name}}}") if path.is_file() else str(path))

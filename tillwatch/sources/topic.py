@@ -12,6 +12,7 @@ from tillwatch.operators.ordering import with_row_number
 from tillwatch.schemas import EVENT_COLUMNS, TABLES
 from tillwatch.scratch import materialize
 from tillwatch.sources.feed import LATEST, Feed
+from tillwatch.sources.tables import BOUNDED_BATCHES, ROWS_PER_BATCH
 
 PARTITIONS = 6
 
@@ -23,8 +24,8 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
 }
 
-# Offsets that retention has removed are skipped, not fatal.
-CONSUMER_OPTIONS = {"failOnDataLoss": "false"}
+# Offsets that retention has removed are skipped, not fatal, and a backlog is worked off in several batches.
+CONSUMER_OPTIONS = {"failOnDataLoss": "false", "maxOffsetsPerTrigger": str(ROWS_PER_BATCH)}
 
 # The most messages that one task sends to Kafka, and so the most that a lost task sends twice.
 MESSAGES_PER_WAVE = 1_000_000
@@ -54,6 +55,10 @@ class FolderTopic:
         """The folder that holds the messages."""
         return Feed(self.spark, self.path, TABLES["topic_messages"])
 
+    def reader_options(self) -> dict[str, str]:
+        """The source's options. It takes a bound in files or in bytes, but not both."""
+        return {**({} if "maxFilesPerTrigger" in self.options else BOUNDED_BATCHES), **self.options}
+
     def publish(self, events: DataFrame) -> None:
         """Append events, giving each partition's the next offsets in event_time order.
 
@@ -78,7 +83,7 @@ class FolderTopic:
 
     def read_stream(self, starting: str = LATEST, checkpoint: str | None = None) -> DataFrame:
         """The messages as a stream. A checkpoint that has been used overrides `starting`."""
-        return self.feed.read_stream(starting, checkpoint, self.options)
+        return self.feed.read_stream(starting, checkpoint, self.reader_options())
 
 
 def kafka_waves(events: DataFrame, partitions: int) -> Iterator[DataFrame]:

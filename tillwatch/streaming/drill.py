@@ -44,17 +44,22 @@ def store_counts(store: Store) -> DataFrame:
 
 
 def crash_and_resume(replay: Replay, model: Model, store: Store) -> None:
-    """Score a replay with an outage in its second batch, which stores only its transactions.
+    """Score a replay with an outage in its second batch, or its only one, which stores only its transactions.
 
-    The scorer is then restarted on the same checkpoint, and has to complete that batch.
+    The scorer is then restarted on the same checkpoint, and has to complete that batch. A drill in which
+    there were messages but no crash has shown nothing, and fails.
     """
     messages, cut_off = replay.stream(), UnreachableTable()
     during_outage = replace(store, alerts=cut_off, metrics=cut_off, quarantine=cut_off)
+    if not replay.pending:
+        return
 
-    replay.run(score_stream(messages, model, store, replay.checkpoint, WITHOUT_PAUSE), parts=[0])
+    replay.run(score_stream(messages, model, store, replay.checkpoint, WITHOUT_PAUSE), parts=replay.pending[:-1][:1])
     try:
         replay.run(score_stream(messages, model, during_outage, replay.checkpoint, WITHOUT_PAUSE))
     except StreamingQueryException as error:
         if cut_off.MESSAGE not in str(error):
             raise
+    else:
+        raise RuntimeError("The scorer ran through the outage without crashing")
     replay.run(score_stream(messages, model, store, replay.checkpoint, WITHOUT_PAUSE))

@@ -1,54 +1,52 @@
-"""Running a streaming job over an archive, in the order in which its rows once arrived."""
+"""Running a streaming job over an archive, in the order in which its rows once arrived.
+
+Where the parts are cut never depends on the cluster.
+"""
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.clock import SECOND
+from tillwatch.functions.columns import floor_div
+from tillwatch.operators.ordering import with_row_number
 from tillwatch.scratch import scratch_folder
-from tillwatch.session import task_slots
 from tillwatch.sources.feed import EARLIEST, Feed
+from tillwatch.sources.tables import ROWS_PER_BATCH
 
-# A part holds about this many rows for each task slot, within these limits on the number of parts.
-ROWS_PER_TASK = 1_000_000
-MIN_PARTS, MAX_PARTS = 3, 300
-
-# How many arrivals are looked at to place the cuts. Every row is replayed wherever they fall.
-_PROBE_ROWS = 100_000
-
-
-def part_by(position: Column, cuts: Sequence[Column | datetime | int]) -> Column:
-    """A row's part: the number of the ascending `cuts` at or before its position."""
-    return F.coalesce(*(F.when(position < cut, part) for part, cut in enumerate(cuts)), F.lit(len(cuts)))
-
-
-def part_by_arrival(cuts: Sequence[Column | datetime]) -> Column:
-    """`part_by` the time at which a row arrived."""
-    return part_by(F.col("arrived_at"), cuts)
-
-
-def even_cuts(archive: DataFrame) -> list[Column]:
-    """Times that divide an archive's arrivals into parts of about equal size, more for a larger one."""
-    n_rows = archive.count()
-    if not n_rows:
-        return []
-    parts = min(max(math.ceil(n_rows / (ROWS_PER_TASK * task_slots(archive.sparkSession))), MIN_PARTS), MAX_PARTS)
-    probe = archive.select(F.unix_micros("arrived_at").alias("time")).sample(min(_PROBE_ROWS / n_rows, 1.0), seed=0)
-    times = probe.agg(F.percentile_approx("time", [part / parts for part in range(1, parts)])).first()[0]
-    return [F.timestamp_micros(F.lit(time)) for time in times]
+# Enough to stop a job midway, and to see it go on.
+MIN_PARTS = 3
 
 
 class Replay:
     """An archive staged as parts that have yet to arrive, with scratch space for the job's output."""
 
-    def __init__(self, archive: DataFrame, part_no: Column | None = None) -> None:
+    def __init__(self, archive: DataFrame, part_no: Column) -> None:
         self.folder = scratch_folder(archive.sparkSession, "replay")
         self.checkpoint = f"{self.folder}/checkpoint"
-        self._feed = Feed(archive.sparkSession, f"{self.folder}/feed", archive.schema)
-        self._pending = self._feed.stage(archive, part_by_arrival(even_cuts(archive)) if part_no is None else part_no)
+        self._feed = Feed(archive.sparkSession, f"{self.folder}/feed", archive.drop("_arrival_no").schema)
+        self._pending = self._feed.stage(archive, part_no)
+
+    @classmethod
+    def by_period(cls, archive: DataFrame, seconds: int) -> Self:
+        """Part n holds what arrived in the n-th period since the epoch. For jobs whose result follows the cuts."""
+        return cls(archive, floor_div(F.unix_micros("arrived_at"), seconds * SECOND))
+
+    @classmethod
+    def in_equal_parts(cls, archive: DataFrame, tie_break: Sequence[str], most_rows: int = ROWS_PER_BATCH) -> Self:
+        """At least `MIN_PARTS` parts, as far as there are rows. Rows that arrived together go by `tie_break`."""
+        rows_per_part = min(max(math.ceil(archive.count() / MIN_PARTS), 1), most_rows)
+        numbered = with_row_number(archive, "_arrival_no", ["arrived_at", *tie_break])
+        return cls(numbered, floor_div(F.col("_arrival_no") - 1, rows_per_part))
+
+    @property
+    def pending(self) -> list[int]:
+        """The parts that have rows and have not arrived yet, in order."""
+        return sorted(self._pending)
 
     def stream(self, starting: str = EARLIEST, options: Mapping[str, str] | None = None) -> DataFrame:
         """The parts as a stream. Each is one micro-batch, unless the source's `options` divide it."""
@@ -65,7 +63,7 @@ class Replay:
         """Feed a running query some parts, by default all that remain, and then stop it."""
         try:
             query.processAllAvailable()
-            for part in sorted(self._pending) if parts is None else parts:
+            for part in self.pending if parts is None else parts:
                 self.deliver(part)
                 query.processAllAvailable()
                 if after_each:

@@ -3,22 +3,23 @@
 import logging
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.clock import utc_date
 from tillwatch.functions.quality import FRAUD, LEGIT, confusion_counts, f2_from_counts, is_labelled
 from tillwatch.model.bundle import Model, load_model, save_model, score_forest
 from tillwatch.model.forest import Forest, ForestSettings
 from tillwatch.model.training import tune_threshold
 from tillwatch.operators.events import accepted_events
 from tillwatch.operators.sampling import TICKET_BITS, normal_only, ticket
-from tillwatch.schemas import BOOLEAN, DOUBLE, INT, LONG, PAYMENT_COLUMNS, STRING, schema_of
+from tillwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, PAYMENT_COLUMNS, STRING, TIMESTAMP, schema_of
 from tillwatch.scratch import persisted
 from tillwatch.session import run_together
-from tillwatch.sources.files import SharedPath
 from tillwatch.sources.store import Batch, ParquetTable, Store, TableSpec
 from tillwatch.sources.tables import one_row
 from tillwatch.streaming.runner import DEFAULT_TRIGGER, start_batches
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 TRIALS = TableSpec(
     "model_trials",
     {
-        "after_batch": LONG,
+        "refit_at": TIMESTAMP,
         "model_version": STRING,
         "trained_on_rows": LONG,
         "anomaly_threshold": DOUBLE,
@@ -39,12 +40,23 @@ TRIALS = TableSpec(
         "rival_f2_score": DOUBLE,
         "promoted": BOOLEAN,
     },
-    ("after_batch",),
+    ("refit_at",),
 )
 
 _IDENTITY = ("partition_no", "msg_offset")
-_EXAMPLES = schema_of(
-    batch_id=LONG, partition_no=INT, msg_offset=LONG, **PAYMENT_COLUMNS, is_fraud=INT, held_out=BOOLEAN
+_EXAMPLES = TableSpec(
+    "examples",
+    {
+        "arrival_date": DATE,
+        "arrived_at": TIMESTAMP,
+        "partition_no": INT,
+        "msg_offset": LONG,
+        **PAYMENT_COLUMNS,
+        "is_fraud": INT,
+        "held_out": BOOLEAN,
+    },
+    ("arrival_date", *_IDENTITY),
+    "arrival_date",
 )
 
 
@@ -52,11 +64,11 @@ _EXAMPLES = schema_of(
 class RetrainingPolicy:
     """When to refit, on what, and what it takes to replace the serving model.
 
-    With five-second batches, the defaults refit every ten minutes on the last hour.
+    Time is the time at which messages arrive. The defaults refit at every tenth minute, on the hour before it.
     """
 
-    every_batches: int = 120
-    window_batches: int = 720
+    every_seconds: int = 600
+    window_seconds: int = 3600
     held_out_share: float = 0.3
     min_held_out_fraud: int = 10
     min_f2_gain: float = 0.01
@@ -68,14 +80,14 @@ def _f2_score(examples: DataFrame, model: Model) -> float:
     return counts.select(f2_from_counts()).first()[0]
 
 
-def _examples_of(scored: DataFrame, batch: Batch, policy: RetrainingPolicy) -> DataFrame:
+def _examples_of(scored: DataFrame, policy: RetrainingPolicy) -> DataFrame:
     draw = ticket(["transaction_id"], policy.forest.seed, "hold out")
     roles = {
-        "batch_id": F.lit(batch.id),
+        "arrival_date": utc_date("arrived_at"),
         "is_fraud": F.col("is_fraud_label"),
         "held_out": draw < int(policy.held_out_share * 2**TICKET_BITS),
     }
-    return accepted_events(scored).filter(is_labelled("is_fraud_label")).withColumns(roles).to(_EXAMPLES)
+    return accepted_events(scored).filter(is_labelled("is_fraud_label")).withColumns(roles)
 
 
 class RetrainingScorer:
@@ -98,8 +110,9 @@ class RetrainingScorer:
         self._family = initial.version
         self._refits = ThreadPoolExecutor(max_workers=1, thread_name_prefix="refit")
         self._refit: Future | None = None
-        self.trials = ParquetTable(spark, folder, TRIALS)
-        promoted = self.trials.read().filter("promoted").orderBy(F.desc("after_batch")).first()
+        self._period: int | None = None
+        self._examples, self.trials = (ParquetTable(spark, folder, spec) for spec in (_EXAMPLES, TRIALS))
+        promoted = self.trials.read().filter("promoted").orderBy(F.desc("refit_at")).first()
         self.serving = load_model(spark, folder, promoted.model_version) if promoted else initial
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -111,44 +124,52 @@ class RetrainingScorer:
         if self._refit:
             self._refit.result()
 
-    def _examples_path(self, batch_id: int) -> SharedPath:
-        # Folders are used in turn. Twice the window leaves a refit time to finish reading its own.
-        return SharedPath(self._spark, f"{self._folder}/examples/slot-{batch_id % (2 * self._policy.window_batches)}")
+    def enter_period(self, period: int) -> None:
+        """Refit on what arrived before this period, counted from the epoch, if it is new and no refit is running.
 
-    def _recent_examples(self, last_batch: int) -> DataFrame:
-        window = range(max(last_batch + 1 - self._policy.window_batches, 0), last_batch + 1)
-        paths = [str(path) for path in map(self._examples_path, window) if path.exists()]
-        kept = self._spark.read.schema(_EXAMPLES).parquet(*paths)
-        return kept.filter(F.col("batch_id").between(window[0], last_batch))
+        The scorer calls this as arrival times advance. A replay can call it before a period's first message.
+        """
+        if self._period is None:
+            self._period = period
+        elif period > self._period and (self._refit is None or self._refit.done()):
+            self._period, start = period, datetime.fromtimestamp(period * self._policy.every_seconds, UTC)
+            self._refit = self._refits.submit(self._challenge, start)
+            self._refit.add_done_callback(self._report_failure)
+
+    def _examples_before(self, end: datetime) -> DataFrame:
+        start, arrival = end - timedelta(seconds=self._policy.window_seconds), F.col("arrived_at")
+        # Each example is written once, also by a retried batch, so there are no keys to resolve.
+        of_days = self._examples.writes().filter(F.col("arrival_date").between(start.date(), end.date()))
+        return of_days.filter((start <= arrival) & (arrival < end))
 
     def _score(self, messages: DataFrame, batch: Batch) -> None:
-        model, policy = self.serving, self._policy
+        model = self.serving
         with persisted(score_messages(messages, model)) as scored:
             store_batch(scored, batch, model.threshold, self._store)
-            _examples_of(scored, batch, policy).write.mode("overwrite").parquet(str(self._examples_path(batch.id)))
-        if (batch.id + 1) % policy.every_batches == 0 and (self._refit is None or self._refit.done()):
-            self._refit = self._refits.submit(self._challenge, batch.id)
-            self._refit.add_done_callback(self._report_failure)
+            self._examples.upsert(_examples_of(scored, self._policy), batch=batch)
+            latest = scored.agg(F.max(F.unix_seconds("arrived_at"))).first()[0]
+        if latest is not None:
+            self.enter_period(latest // self._policy.every_seconds)
 
     @staticmethod
     def _report_failure(refit: Future) -> None:
         if refit.exception():
             log.error("A refit failed, so the serving model stays", exc_info=refit.exception())
 
-    def _challenge(self, last_batch: int) -> None:
+    def _challenge(self, refit_at: datetime) -> None:
         # With the fair scheduler, a pool of its own keeps a refit from holding up the micro-batches.
         self._spark.sparkContext.setLocalProperty("spark.scheduler.pool", "refit")
         rival, policy = self.serving, self._policy
-        examples = self._recent_examples(last_batch)
+        examples = self._examples_before(refit_at)
         sizes = {(held, label): n for held, label, n in examples.groupBy("held_out", "is_fraud").count().collect()}
         if sizes.get((False, LEGIT), 0) < 2 or not sizes.get((False, FRAUD)):
-            log.info("Too few labelled payments to refit after batch %d", last_batch)
+            log.info("Too few labelled payments to refit at %s", refit_at)
             return
 
         training, held_out = examples.filter("not held_out"), examples.filter("held_out")
         forest = Forest.fit(normal_only(training), _IDENTITY, policy.forest)
         threshold = tune_threshold(training.withColumn("anomaly_score", forest.anomaly_score())).first().threshold
-        model = Model(f"{self._family}-refit-{last_batch}", forest, threshold, rival.contamination)
+        model = Model(f"{self._family}-refit-{refit_at:%Y%m%dT%H%M%S}", forest, threshold, rival.contamination)
 
         held_out_fraud = sizes.get((True, FRAUD), 0)
         contest = [partial(_f2_score, held_out, contestant) for contestant in (model, rival)]
@@ -159,7 +180,7 @@ class RetrainingScorer:
         trial = one_row(
             self._spark,
             schema_of(**TRIALS.columns),
-            after_batch=last_batch,
+            refit_at=refit_at,
             model_version=model.version,
             trained_on_rows=forest.scaler.n_rows,
             anomaly_threshold=threshold,

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillwatch.session import shuffle_partitions
 
@@ -23,7 +23,7 @@ def size_in_bytes(rows: DataFrame) -> int:
     """Measure about how much memory `rows` take, with one aggregate. It is 0 without rows."""
     size = F.lit(16 * len(rows.columns))
     for field in rows.schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return rows.agg(F.sum(size)).first()[0] or 0
 

@@ -38,11 +38,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_SETTING))
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks a stage should offer. A cluster that grows on demand has few cores at first."""
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-
-
 def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

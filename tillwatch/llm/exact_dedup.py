@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import one_per_id
-from tillwatch.llm.tasks import stage
+from tillwatch.llm.tasks import stage, with_group_summary
 from tillwatch.llm.texts import Texts, per_text, text_or_empty
 from tillwatch.operators.joins import broadcast_if_small
 
@@ -49,7 +49,7 @@ def exact_duplicate_groups(docs: DataFrame, prefix_chars: int = 128, length_colu
     same_prefix = _in_shared_groups(same_length, F.xxhash64("length", prefix))
     hashed = stage(same_prefix.select("doc_id", normalised_sha256().alias("digest")), "full-hashes")
     groups = hashed.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    duplicates = hashed.join(groups.filter("group_size > 1"), "digest")
+    duplicates = with_group_summary(hashed, groups.filter("group_size > 1"), "digest", spread_by="doc_id")
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return texts.join(duplicates, "doc_id", "left").select(

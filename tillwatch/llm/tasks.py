@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.joins import lookup_join
 from tillwatch.scratch import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -57,6 +58,15 @@ def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Data
     return write_table(rows, scratch_folder(rows.sparkSession, label), partition_by)
 
 
+def with_group_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows with a summary of their groups, of which one may hold much of the data.
+
+    Spark would run the aggregate and the join in one stage, whose partitions it cannot split. The summary is
+    written first instead, and then broadcast if its measured size allows, or else joined with salts.
+    """
+    return lookup_join(rows, stage(summary, f"per-{key}"), key, [spread_by], how)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file on shared storage for reading, in a task or outside Spark."""
     system, path = fs.FileSystem.from_uri(uri)

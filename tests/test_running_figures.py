@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, column, only, records, run_sql, settings, stored_rows, table
+from tests.support import assert_same_rows, at, column, data_files, only, records, run_sql, settings, stored_rows, table
 from tillwatch.cli import build_parser
 from tillwatch.cli.options import topic_of
 from tillwatch.plans import streams, streams_sql
 from tillwatch.plans.rules_sql import LEDGER_VIEW
 from tillwatch.sources import tables
-from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable
+from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, Batch, ParquetTable
 from tillwatch.sources.tables import read_table, stream_table, table_path
 from tillwatch.streaming import aggregates, runner
 from tillwatch.streaming.baselines import AccountBaselines
@@ -89,6 +89,43 @@ def test_counters_count_nothing_twice_when_a_batch_is_replayed(spark, odd, model
     assert_same_rows(counters, run_sql(streams_sql.RUNNING_ACCOUNT_COUNTS, odd))
 
 
+def test_the_counters_keep_their_state_in_rocksdb(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "scratch_folder", lambda spark, label: str(tmp_path))
+    fresh = spark.newSession()
+    streams.running_account_counts(fresh, odd)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert {path.name for path in tmp_path.iterdir()} == {"checkpoint", "output"}
+
+
+def test_running_totals_refuse_a_second_checkpoint(spark, shuffled, tmp_path):
+    counts = ParquetTable(spark, shuffled.folder, aggregates.VELOCITY)
+    shuffled.run(aggregates.stream_velocity(shuffled.stream(), counts, shuffled.checkpoint, WITHOUT_PAUSE), [0])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        aggregates.stream_velocity(shuffled.stream(), counts, str(tmp_path), WITHOUT_PAUSE)
+
+
+def test_buckets_are_compacted_in_turn(spark, tmp_path, monkeypatch):
+    counts, compacted = ParquetTable(spark, str(tmp_path), TXN_COUNTS), []
+    monkeypatch.setattr(counts, "compact", compacted.append)
+    for no in range(runner.COMPACT_EVERY, 2 * runner.COMPACT_EVERY):
+        runner.compact_when_due(counts, Batch(no))
+    assert compacted == [[str(bucket)] for bucket in range(TXN_COUNTS.buckets)]
+
+
+def test_a_small_batch_reads_only_its_senders_baselines(spark, tmp_path):
+    rows = [{"arrival_id": no, "arrived_at": at(no), "name_orig": f"C{no % 99}", "amount": 1.0} for no in range(100)]
+    parts = Replay(table(spark, "txn_events", rows), (F.col("arrival_id") == 99).cast("int"))
+    baselines = AccountBaselines(spark, str(tmp_path))
+    parts.run(baselines.start(parts.stream(), parts.checkpoint, WITHOUT_PAUSE), [0])
+
+    # The other buckets are deliberately corrupted, so reading any of them would fail.
+    others = [file for file in data_files(tmp_path / "account_moments") if b"C0" not in file.read_bytes()]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    parts.run(baselines.start(parts.stream(), parts.checkpoint, WITHOUT_PAUSE))
+    assert len(others) > 10 and only(baselines.deviations.read().filter("arrival_id = 99"))["prior_count"] == 1
+
+
 def test_a_replayed_batch_is_compared_with_the_baselines_it_first_found(spark, odd, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_EVERY", 1)
     parts = Replay.in_equal_parts(read_table(spark, odd, "txn_events"), ["arrival_id"])

@@ -88,9 +88,10 @@ def test_the_store_does_not_depend_on_how_batches_are_cut(spark, odd, model, sto
 def test_a_batch_that_crashed_is_completed_without_duplicates(spark, model, store, tmp_path, lost):
     replay = Replay(messages(spark, TRAFFIC), F.lit(0))
 
-    def run(tables):
-        replay.run(score_stream(replay.stream(), model, tables, replay.checkpoint, WITHOUT_PAUSE))
+    def run(tables, parts=None):
+        replay.run(score_stream(replay.stream(), model, tables, replay.checkpoint, WITHOUT_PAUSE), parts)
 
+    run(store, parts=[])
     with pytest.raises(StreamingQueryException, match="cut this table off"):
         run(replace(store, **{lost: UnreachableTable()}))
     assert data_files(tmp_path) and store.metrics.read().isEmpty()
@@ -102,6 +103,13 @@ def test_a_batch_that_crashed_is_completed_without_duplicates(spark, model, stor
     assert data_files(tmp_path) == files
 
 
+def test_a_new_checkpoint_numbers_its_batches_after_those_in_the_store(spark, model, store):
+    for names in ("abc", "de"):
+        replay = Replay(messages(spark, [event_json(transaction_id=name) for name in names]), F.lit(0))
+        replay.run(score_stream(replay.stream(), model, store, replay.checkpoint, WITHOUT_PAUSE))
+    assert sorted(store.metrics.read().select("batch_id", "records_in_batch").collect()) == [(0, 3), (1, 2)]
+
+
 def test_each_alert_is_graded_by_the_model_that_scored_it(spark, model, store):
     replay = Replay(messages(spark, [event_json(**DRAIN, transaction_id=name) for name in "ab"]), F.col("msg_offset"))
     score = score_messages(messages(spark, [LATE_DRAIN]), model).first().anomaly_score

@@ -155,6 +155,15 @@ def test_rescoring_one_day_reopens_its_alerts_and_leaves_other_days_alone(spark,
     assert alerts.read().select("model_version", "reviewed").collect() == [(model.version, False)]
 
 
+def test_rescoring_replaces_an_alert_that_has_a_higher_write_id(spark, model, tmp_path):
+    transactions, alerts = (ParquetTable(spark, str(tmp_path), spec) for spec in (TRANSACTIONS, ALERTS))
+    row = {**DRAIN, "txn_date": MONDAY, "alert_date": MONDAY, "event_time": NOON, "transaction_id": "t"}
+    load_write_log(transactions, table(spark, "txn_writes", [{**row, "write_id": 1}]))
+    load_write_log(alerts, table(spark, "alert_writes", [{**row, "write_id": 9, "model_version": "retired"}]))
+    rescore(transactions, alerts, model)
+    assert column(alerts.read(), "model_version") == [model.version]
+
+
 def test_a_refresh_replaces_its_earlier_output(spark, odd, tmp_path):
     def refresh():
         current = [read(spark, odd) for read in (stored_transactions, stored_alerts, stored_batches)]

@@ -18,15 +18,8 @@ from tillwatch.streaming.retraining import RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until
 from tillwatch.streaming.scoring import score_accepted, score_topic
 
-STREAM_SETTINGS = {
-    # A refit shares the executors with the scorer.
-    "spark.scheduler.mode": "FAIR",
-    # State that grows with the accounts or the buckets is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# A refit shares the executors with the scorer.
+STREAM_SETTINGS = {"spark.scheduler.mode": "FAIR"}
 
 
 def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:

@@ -9,6 +9,7 @@ from tillwatch.model.bundle import Model, score_forest
 from tillwatch.operators.accounts import account_counts, account_fraud_counts, account_txn_counts
 from tillwatch.operators.alerts import route_alerts
 from tillwatch.operators.audits import missing_events
+from tillwatch.operators.current import latest_by_key
 from tillwatch.operators.events import decode_events, rejected_messages
 from tillwatch.schemas import TABLES, TRANSACTION_KEY
 from tillwatch.scratch import materialize
@@ -68,6 +69,14 @@ def republish_missing(events: DataFrame, transactions: DataFrame, topic: Topic)
     topic.publish(missing_events(events, transactions))
 
 
+def _superseding(rows: DataFrame, table: ParquetTable, days: Days) -> DataFrame:
+    """Each key's last row, with at least the version that the table has. The two may come from different logs."""
+    key = list(table.spec.key)
+    stored = table.writes(days).groupBy(key).agg(F.max("_version").alias("_stored"))
+    latest = latest_by_key(rows, key, "_version").join(stored, key, "left")
+    return latest.withColumn("_version", F.greatest("_version", "_stored"))
+
+
 def rescore(transactions: ParquetTable, alerts: ParquetTable, model: Model, days: Days = ()) -> DataFrame:
     """Score the stored transactions anew, raise alerts, and return how each flag changed.
 
@@ -77,8 +86,8 @@ def rescore(transactions: ParquetTable, alerts: ParquetTable, model: Model, days
     before = {"anomaly_score": "old_score", "model_version": "old_model_version", "is_flagged": "was_flagged"}
     stored = transactions.winners(transactions.writes(days))
     rescored = materialize(score_forest(stored.withColumnsRenamed(before), model), "rescored")
-    writes = [lambda: transactions.merge(rescored), lambda: alerts.merge(route_alerts(rescored, model.threshold))]
-    run_together(rescored.sparkSession, writes)
+    raised = _superseding(route_alerts(rescored, model.threshold), alerts, days)
+    run_together(rescored.sparkSession, [lambda: transactions.merge(rescored), lambda: alerts.merge(raised)])
 
     was, now = F.coalesce("was_flagged", F.lit(False)), F.col("is_flagged")
     change = F.when(was & now, "kept").when(now, "raised").when(was, "cleared").otherwise("none")

@@ -18,27 +18,35 @@ from tillwatch.sources.files import SharedPath
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and key. `day` is the key column that its files are laid out by."""
+    """A table's name, columns and key.
+
+    `day` is the key column that its files are laid out by. Without one, they lie in `buckets` of the key's hash.
+    """
 
     name: str
     columns: Mapping[str, DataType]
     key: tuple[str, ...]
     day: str | None = None
+    buckets: int = 1
+
 
+ACCOUNT_BUCKETS = 16
 
 TRANSACTIONS = TableSpec("transactions", schemas.TRANSACTION_COLUMNS, schemas.TRANSACTION_KEY, "txn_date")
 ALERTS = TableSpec("fraud_alerts", schemas.ALERT_COLUMNS, schemas.ALERT_KEY, "alert_date")
 BATCH_METRICS = TableSpec("batch_metrics", schemas.BATCH_METRIC_COLUMNS, schemas.BATCH_METRIC_KEY, "metric_date")
 QUARANTINE = TableSpec("quarantine", schemas.QUARANTINE_COLUMNS, schemas.QUARANTINE_KEY, "arrival_date")
-TXN_COUNTS = TableSpec("account_txn_counts", {"name_orig": STRING, "txn_count": LONG}, ("name_orig",))
-FRAUD_COUNTS = TableSpec("account_fraud_counts", {"name_orig": STRING, "fraud_count": LONG}, ("name_orig",))
+TXN_COUNTS, FRAUD_COUNTS = (
+    TableSpec(f"account_{counter}s", {"name_orig": STRING, counter: LONG}, ("name_orig",), buckets=ACCOUNT_BUCKETS)
+    for counter in ("txn_count", "fraud_count")
+)
 
 # A marker of the last job says nothing about a table that many jobs write.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Integers taken from a row, most significant first, that rank the writes to its key.
 Version = Sequence[Column | str]
-# The days to work on. Giving none means all.
+# The days to work on, or the buckets of a table without days. Giving none means all.
 Days = Sequence[date | str]
 
 
@@ -76,7 +84,7 @@ class ParquetTable:
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
         # Spark swaps in a rewritten partition only once it is complete, so every table has one.
-        self._partition = spec.day or "whole"
+        self._partition = spec.day or "bucket"
         self._file_order = list(dict.fromkeys([self._partition, *spec.key]))
         self._schema = schema_of(
             **spec.columns,
@@ -84,7 +92,7 @@ class ParquetTable:
             _write=schema_of(at=LONG, batch_id=LONG),
             **({} if spec.day else {self._partition: INT}),
         )
-        declared = schema_of(**spec.columns).simpleString()
+        declared = schema_of(**spec.columns).simpleString() + ("" if spec.day else f" in {spec.buckets} buckets")
         found = (SharedPath(spark, self.path) / "_schema").remember(declared)
         if found != declared:
             raise ValueError(f"{self.path} holds a table of {found}, not of {declared}")
@@ -94,9 +102,14 @@ class ParquetTable:
         rows = self.spark.read.schema(self._schema).parquet(self.path)
         return rows.filter(self._is_on(days)) if days and self.spec.day else rows
 
-    def writes_before(self, batch: Batch) -> DataFrame:
-        """The `writes` as a micro-batch found them, whatever an earlier attempt at it has added."""
-        return self.writes().filter(F.col("_write.batch_id") < batch.id)
+    def writes_before(self, batch: Batch, keys: DataFrame) -> DataFrame:
+        """The `writes` to some distinct keys as a micro-batch found them, whatever an earlier attempt has added.
+
+        Only the days or buckets of those keys are read.
+        """
+        days = self._days_of(keys.withColumns(self._bucket()))
+        earlier = self.writes().filter(self._is_on(days) & (F.col("_write.batch_id") < batch.id))
+        return earlier.join(keys, list(self.spec.key))
 
     def winners(self, writes: DataFrame) -> DataFrame:
         """The current row of each key among some `writes`. Written back, a row keeps its version."""
@@ -119,6 +132,9 @@ class ParquetTable:
         load = self._stamp(rows, version, batch)
         if batch and batch.is_retry:
             load = self._not_yet_written(load, batch)
+        if self.spec.buckets > 1:
+            # Otherwise every task would write a file into every bucket.
+            load = load.hint("rebalance", self._partition)
         self._writer(load).mode("append").parquet(self.path)
 
     def merge(self, rows: DataFrame, version: Version = ()) -> None:
@@ -144,9 +160,10 @@ class ParquetTable:
         stamps = {"_write": F.struct(F.lit(time.time_ns()).alias("at"), F.lit(batch_id).alias("batch_id"))}
         if version or "_version" not in rows.columns:
             stamps["_version"] = F.array(*version)
-        if not self.spec.day:
-            stamps[self._partition] = F.lit(0)
-        return rows.withColumns(stamps).to(self._schema)
+        return rows.withColumns(stamps | self._bucket()).to(self._schema)
+
+    def _bucket(self) -> dict[str, Column]:
+        return {} if self.spec.day else {self._partition: F.pmod(F.xxhash64(*self.spec.key), F.lit(self.spec.buckets))}
 
     def _days_of(self, load: DataFrame) -> list[str]:
         # Days travel as text, because very old dates do not survive being made into literals.

@@ -4,7 +4,7 @@ Rows are pre-aggregated before they reach the state, so a hot account or bucket
 task. The tables receive totals rather than increments, so a replayed batch counts nothing twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,14 @@ from tillwatch.schemas import DOUBLE, LONG, TIMESTAMP
 from tillwatch.scratch import persisted
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.store import Batch, ParquetTable, TableSpec
-from tillwatch.streaming.runner import DEFAULT_TRIGGER, compact_when_due, start_batches, start_query
+from tillwatch.streaming.runner import (
+    DEFAULT_TRIGGER,
+    claim_output,
+    compact_when_due,
+    keep_state_off_heap,
+    start_batches,
+    start_query,
+)
 
 VELOCITY = TableSpec(
     "velocity", {"bucket_start": TIMESTAMP, "bucket_end": TIMESTAMP, "txn_count": LONG}, ("bucket_start",)
@@ -34,7 +41,13 @@ def _upsert_totals(table: ParquetTable, changed: DataFrame, batch: Batch) -> Non
     table.upsert(changed, [F.lit(batch.id)], batch)
 
 
+def _prepare(spark: SparkSession, output: str, checkpoint: str) -> None:
+    keep_state_off_heap(spark)
+    claim_output(spark, output, checkpoint)
+
+
 def _keep_current(totals: DataFrame, table: ParquetTable, checkpoint: str, trigger: str) -> StreamingQuery:
+    _prepare(totals.sparkSession, table.path, checkpoint)
     return start_batches(totals, lambda rows, batch: _upsert_totals(table, rows, batch), checkpoint, trigger, "update")
 
 
@@ -66,6 +79,7 @@ def stream_final_velocity(
     lateness: str = "10 minutes",
 ) -> StreamingQuery:
     """Append each bucket's count to Parquet files once, when `lateness` has passed, and forget it."""
+    _prepare(events.sparkSession, path, checkpoint)
     timed = events.dropna(subset="event_time").select("event_time").withWatermark("event_time", lateness)
     writer = _bucket_counts(timed, seconds).writeStream.format("parquet").option("path", path)
     return start_query(writer, checkpoint, trigger)
@@ -85,6 +99,7 @@ def running_account_counts(
             _upsert_totals(txn_counts, account_txn_counts(changed), batch)
             _upsert_totals(fraud_counts, account_fraud_counts(changed), batch)
 
+    _prepare(scored.sparkSession, txn_counts.path, checkpoint)
     return start_batches(account_counts(scored), write, checkpoint, trigger, "update")
 
 
@@ -114,5 +129,6 @@ def stream_hot_accounts(
 
 
 def _publish_whole(summary: DataFrame, folder: str, checkpoint: str, trigger: str) -> tuple[StreamingQuery, Snapshots]:
+    claim_output(summary.sparkSession, folder, checkpoint)
     snapshots = Snapshots(summary.sparkSession, folder, summary.schema)
     return start_batches(summary, snapshots.publish, checkpoint, trigger, "complete"), snapshots

@@ -5,6 +5,8 @@ running sums over sorted ranges instead, and what an account has seen so far is
 That row enters the next batch as the first "payment" of its account.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +18,8 @@ from tillwatch.operators.ordering import Fold, accumulate, highest, lowest, sort
 from tillwatch.schemas import DATE, DOUBLE, LONG, STRING
 from tillwatch.scratch import checkpoint, persisted
 from tillwatch.session import run_together
-from tillwatch.sources.store import Batch, ParquetTable, TableSpec
-from tillwatch.streaming.runner import DEFAULT_TRIGGER, compact_when_due, start_batches
+from tillwatch.sources.store import ACCOUNT_BUCKETS, Batch, ParquetTable, TableSpec
+from tillwatch.streaming.runner import DEFAULT_TRIGGER, claim_output, compact_when_due, start_batches
 
 # `squares` is the sum of squared distances from the mean.
 MOMENTS = TableSpec(
@@ -86,14 +88,18 @@ def _moments_after(rows: DataFrame) -> DataFrame:
 
 
 class AccountBaselines:
-    """The baselines kept in `folder`. `deviations` receives one row per payment."""
+    """The baselines kept in `folder`. `deviations` receives one row per payment.
+
+    A batch reads only the `buckets` that its senders hash to. The more there are, the less that is.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = ACCOUNT_BUCKETS) -> None:
         self.deviations = ParquetTable(spark, folder, DEVIATIONS)
-        self._moments = ParquetTable(spark, folder, MOMENTS)
+        self._moments = ParquetTable(spark, folder, replace(MOMENTS, buckets=buckets))
 
     def start(self, events: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start on a stream whose micro-batches follow the order of arrival."""
+        claim_output(events.sparkSession, self._moments.path, checkpoint)
         payments = events.filter(F.isnotnull("name_orig") & is_finite("amount"))
         return start_batches(
             payments.select("arrival_id", "arrived_at", "name_orig", "amount"), self._fold, checkpoint, trigger
@@ -103,7 +109,7 @@ class AccountBaselines:
         compact_when_due(self._moments, batch)
         with persisted(payments):
             senders = payments.select("name_orig").distinct()
-            known = self._moments.winners(self._moments.writes_before(batch).join(senders, "name_orig"))
+            known = self._moments.winners(self._moments.writes_before(batch, senders))
             rows = _with_prior_moments(payments, known.select(*MOMENTS.columns))
         writes = [
             lambda: self.deviations.upsert(_deviations(rows), batch=batch),

@@ -16,7 +16,7 @@ from tillwatch.schemas import DOUBLE, LONG, PAYMENT_TYPES, STRING, TIMESTAMP, sc
 from tillwatch.scratch import persisted
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.store import Batch
-from tillwatch.streaming.runner import DEFAULT_TRIGGER, start_batches
+from tillwatch.streaming.runner import DEFAULT_TRIGGER, claim_output, start_batches
 
 _COUNTERS = ("total_scored", "total_alerts", *map(reports.count_column, (*PAYMENT_TYPES, *SEVERITIES)))
 _ENTRY = schema_of(
@@ -84,10 +84,12 @@ class LiveDashboard:
     """The dashboard whose snapshots are kept in `folder`. Any process can read it while it runs."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._snapshots = Snapshots(spark, f"{folder}/dashboard", _STATE)
+        self._folder = f"{folder}/dashboard"
+        self._snapshots = Snapshots(spark, self._folder, _STATE)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start publishing a snapshot after each micro-batch of events."""
+        claim_output(events.sparkSession, self._folder, checkpoint)
         return start_batches(score_by_rules(events).select(*_ENTRY.names), self._fold, checkpoint, trigger)
 
     def snapshot(self) -> DataFrame:

@@ -23,7 +23,7 @@ from tillwatch.session import run_together
 from tillwatch.sources.store import Batch, ParquetTable, Store, TableSpec
 from tillwatch.sources.tables import one_row
 from tillwatch.streaming.runner import DEFAULT_TRIGGER, start_batches
-from tillwatch.streaming.scoring import score_messages, store_batch
+from tillwatch.streaming.scoring import first_batch_id, score_messages, store_batch
 
 log = logging.getLogger(__name__)
 
@@ -117,7 +117,8 @@ class RetrainingScorer:
 
     def start(self, messages: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Start scoring with the model that was last promoted, or else with the initial one."""
-        return start_batches(messages, self._score, checkpoint, trigger)
+        first_id = first_batch_id(self._spark, self._store, checkpoint)
+        return start_batches(messages, self._score, checkpoint, trigger, first_id=first_id)
 
     def wait_for_refit(self) -> None:
         """Block until the refit in progress is done, and raise its error if it failed."""

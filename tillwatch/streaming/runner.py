@@ -1,9 +1,10 @@
 """Starting, feeding and stopping streaming queries."""
 
 import threading
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.sources.files import SharedPath
@@ -16,6 +17,31 @@ AVAILABLE_NOW = "available-now"
 
 COMPACT_EVERY = 100
 
+# State that grows with the accounts or the buckets is kept off the heap, unless the session says otherwise.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def keep_state_off_heap(spark: SparkSession) -> None:
+    """Make RocksDB the state store of the session's new checkpoints, if it has not chosen one."""
+    for name, value in OFF_HEAP_STATE.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Tie a folder of running figures to the checkpoint whose state they show, and refuse any other.
+
+    A new checkpoint counts from nothing, so its figures would silently mix with the old ones.
+    """
+    stream_id = (SharedPath(spark, checkpoint) / "stream_id").remember(uuid.uuid4().hex)
+    if (SharedPath(spark, output) / "_stream_id").remember(stream_id) != stream_id:
+        raise ValueError(f"{output} was written from another checkpoint. Resume that one, or choose a new output")
+
 
 def start_query(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start a query, or resume it if the checkpoint has been used."""
@@ -24,7 +50,12 @@ def start_query(writer: DataStreamWriter, checkpoint: str, trigger: str) -> Stre
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, trigger: str, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Batch], None],
+    checkpoint: str,
+    trigger: str,
+    mode: str = "append",
+    first_id: int = 0,
 ) -> StreamingQuery:
     """Start a query that calls `handle` with each micro-batch, telling it which may be retries."""
     # Spark logs a batch's offsets before running it, so only a logged batch can be a retry.
@@ -34,7 +65,7 @@ def start_batches(
     def run(rows: DataFrame, batch_id: int) -> None:
         # A cached batch is dropped too soon for compression to pay. The session is the stream's own copy.
         rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
-        handle(rows, Batch(batch_id, is_retry=batch_id <= last_begun))
+        handle(rows, Batch(first_id + batch_id, is_retry=batch_id <= last_begun))
 
     return start_query(stream.writeStream.outputMode(mode).foreachBatch(run), checkpoint, trigger)
 
@@ -43,10 +74,12 @@ def compact_when_due(table: ParquetTable, batch: Batch) -> None:
     """Keep a table of running figures from growing with the number of batches.
 
     Call it before the batch writes. A retry leaves the table alone, so that it can still be read
-    as the batch first found it.
+    as the batch first found it. The buckets take turns, so no batch rewrites the whole table.
     """
-    if batch.id and batch.id % COMPACT_EVERY == 0 and not batch.is_retry:
-        table.compact()
+    buckets, turn = table.spec.buckets, batch.id % COMPACT_EVERY
+    due = range(turn * buckets // COMPACT_EVERY, (turn + 1) * buckets // COMPACT_EVERY)
+    if due and batch.id and not batch.is_retry:
+        table.compact(list(map(str, due)))
 
 
 def run_until(query: StreamingQuery, stop: threading.Event, poll_seconds: float = 0.2) -> None:

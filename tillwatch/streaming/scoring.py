@@ -23,6 +23,7 @@ from tillwatch.schemas import BATCH_METRIC_COLUMNS, INT, LONG, schema_of
 from tillwatch.scratch import persisted
 from tillwatch.session import run_together
 from tillwatch.sources.feed import LATEST
+from tillwatch.sources.files import SharedPath
 from tillwatch.sources.store import Batch, Store
 from tillwatch.sources.tables import one_row
 from tillwatch.sources.topic import Topic
@@ -123,6 +124,14 @@ def store_batch(scored: DataFrame, batch: Batch, threshold: float, store: Store)
     log.info("Batch %d: %d stored, %d flagged, %d quarantined", batch.id, *(rows for rows, _ in writes))
 
 
+def first_batch_id(spark: SparkSession, store: Store, checkpoint: str) -> int:
+    """Where a checkpoint's batch ids start: after those in the store, whose metrics it would otherwise replace."""
+    marker = SharedPath(spark, checkpoint) / "first_batch_id"
+    is_new = not marker.exists() and not (SharedPath(spark, checkpoint) / "offsets").names()
+    last = store.metrics.read().agg(F.max("batch_id")).first()[0] if is_new else None
+    return int(marker.remember(str(0 if last is None else last + 1)))
+
+
 def score_stream(
     messages: DataFrame, model: Model, store: Store, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
@@ -135,7 +144,8 @@ def score_stream(
         with persisted(scored):
             store_batch(scored, batch, model.threshold, store)
 
-    return start_batches(score_messages(messages, model), handle, checkpoint, trigger)
+    first_id = first_batch_id(messages.sparkSession, store, checkpoint)
+    return start_batches(score_messages(messages, model), handle, checkpoint, trigger, first_id=first_id)
 
 
 def score_topic(

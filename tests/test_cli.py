@@ -71,6 +71,17 @@ def test_training_prints_its_evaluation(run, capsys):
     assert 0 < json.loads(capsys.readouterr().out)["anomaly_threshold"] <= 1
 
 
+def test_the_evaluation_can_go_to_a_folder_of_its_own(home, run):
+    assert run("train --csv ~/history --registry ~/apart --reports ~/reports --trees 2") == 0
+    assert list((home / "reports").rglob("part-*.json")) and not list((home / "apart").rglob("*.json"))
+
+
+def test_the_tables_can_be_given_other_names(home, run, follow):
+    source = "--topic-folder ~/topic --starting earliest --trigger available-now --checkpoint ~/checkpoints/named"
+    assert run(f"score {source} --registry ~/models --store ~/named --metrics-table runs --alerts-table alarms") == 0
+    assert {path.name for path in (home / "named").iterdir()} == {"transactions", "alarms", "runs", "quarantine"}
+
+
 def test_what_the_scorer_stored_can_be_looked_up_and_audited(spark, home, run, store, capsys):
     assert run("lookup --store ~/store --day 2024-05-01 --account C700100200") == 0
     assert "C700100200" in capsys.readouterr().out

@@ -12,7 +12,16 @@ from tillwatch.jobs.maintenance import load_write_log, quarantine_messages, rebu
 from tillwatch.plans.inputs import stored_alerts, stored_batches, stored_transactions
 from tillwatch.schemas import DATE, LONG, STRING, schema_of
 from tillwatch.sources import snapshots
-from tillwatch.sources.store import ALERTS, TRANSACTIONS, Batch, ConnectorTable, ParquetTable, Store, TableSpec
+from tillwatch.sources.store import (
+    ALERTS,
+    TRANSACTIONS,
+    Batch,
+    ConnectorTable,
+    ParquetTable,
+    Store,
+    TableNames,
+    TableSpec,
+)
 from tillwatch.sources.tables import few_rows, read_table
 
 NOTES = TableSpec("notes", {"day": DATE, "name": STRING, "note": STRING}, ("day", "name"), "day")
@@ -58,6 +67,13 @@ def test_a_merge_leaves_one_row_per_key_and_other_days_untouched(spark, notes, t
     assert data_files(tmp_path / f"notes/day={TUESDAY}") == tuesdays != []
 
 
+def test_a_merge_takes_one_shuffle_before_which_copies_collapse(spark, notes, monkeypatch):
+    plans = []
+    monkeypatch.setattr(notes, "_rewrite", lambda rows: plans.append(plan_of(rows)))
+    notes.merge(load(spark, (MONDAY, "a", "new")))
+    assert plans[0].count(") Exchange") == 1 and plans[0].index(") WindowGroupLimit") < plans[0].index(") Exchange")
+
+
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, notes):
     notes.merge(load(spark, (MONDAY, "a", "old")))
     with pytest.raises(SparkRuntimeException, match="has no day"):
@@ -118,8 +134,10 @@ def test_a_connector_gets_one_row_per_key_of_a_load(spark, tmp_path):
 
 
 def test_a_connected_store_names_each_table(spark, tmp_path):
-    store = Store.connect(spark, str(tmp_path), "mongodb", {"database": "payments"}, table_option="collection")
+    names = TableNames(metrics="pipeline_metrics")
+    store = Store.connect(spark, str(tmp_path), "mongodb", {"database": "payments"}, "collection", names)
     assert store.alerts.options == {"database": "payments", "collection": "fraud_alerts"}
+    assert store.metrics.options["collection"] == "pipeline_metrics"
 
 
 def test_snapshots_rotate_and_an_unfinished_one_is_not_shown(spark, tmp_path, monkeypatch):

@@ -8,12 +8,26 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PAYMENT, at, column, data_files, records, run_sql, stored_rows, table
+from tests.support import (
+    PAYMENT,
+    assert_same_rows,
+    at,
+    column,
+    data_files,
+    plan_of,
+    records,
+    run_sql,
+    stored_rows,
+    table,
+)
+from tillwatch.jobs.history import History
+from tillwatch.operators import ordering
 from tillwatch.operators.events import KEY_FIELDS, decode_events
 from tillwatch.plans import ingest
 from tillwatch.plans.ingest_sql import SCAN_HISTORY
 from tillwatch.schemas import EVENT_COLUMNS, PAYMENT_COLUMNS
 from tillwatch.sources.feed import EARLIEST, LATEST
+from tillwatch.sources.tables import read_table
 from tillwatch.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, kafka_waves
 from tillwatch.streaming.runner import AVAILABLE_NOW, start_query
 
@@ -68,6 +82,18 @@ def test_history_is_published_in_file_order(spark, like_a_cluster, odd):
     assert records(published.select(list(EVENT_COLUMNS))) == expected
 
 
+def test_history_is_sorted_once_and_gets_the_offsets_that_a_second_sort_would_give(
+    spark, like_a_cluster, odd, tmp_path, monkeypatch
+):
+    checkpoints, checkpoint = [], ordering.checkpoint
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: checkpoints.append(plan_of(rows)) or checkpoint(rows))
+    once, twice = (FolderTopic(spark, str(tmp_path / name)) for name in ("once", "twice"))
+    sent = History(read_table(spark, odd, "history_csv")).publish(once, str(tmp_path))
+    assert [plan.count("rangepartitioning") for plan in checkpoints] == [1]
+    twice.publish(sent)
+    assert_same_rows(once.read(), twice.read())
+
+
 def test_only_the_last_delivery_of_each_unstored_event_is_republished(spark, like_a_cluster, odd):
     def key(row):
         return tuple(row[name] for name in KEY_FIELDS)

@@ -23,8 +23,8 @@ _RESULT_HELP = "a new folder for the whole result; without it, the first rows ar
 
 def train(spark: SparkSession, arguments: Namespace) -> None:
     """Train a model on history files, save it in the registry, and print its evaluation."""
-    settings = options.training_of(arguments)
-    report = History.from_files(spark, arguments.csv).train(arguments.registry, arguments.version, settings)
+    history = History.from_files(spark, arguments.csv)
+    report = history.train(arguments.registry, arguments.version, options.training_of(arguments), arguments.reports)
     print(json.dumps(report.first().asDict(recursive=True), indent=2))
 
 
@@ -52,19 +52,19 @@ def republish(spark: SparkSession, arguments: Namespace) -> None:
 def rescore(spark: SparkSession, arguments: Namespace) -> None:
     """Score a Parquet store anew with a model, and print how many flags change. Stop the scorer first."""
     model = options.model_of(spark, arguments)
-    transactions, alerts = (ParquetTable(spark, arguments.store, spec) for spec in (TRANSACTIONS, ALERTS))
+    transactions, alerts, _ = options.names_of(arguments).open(spark, arguments.store)
     maintenance.rescore(transactions, alerts, model, arguments.day).groupBy("flag_change").count().show()
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Drop the superseded rows and small files of a Parquet store. Stop the scorer first."""
-    for spec in (TRANSACTIONS, ALERTS, BATCH_METRICS, QUARANTINE):
+    for spec in (*options.names_of(arguments).specs(), QUARANTINE):
         ParquetTable(spark, arguments.store, spec).compact(arguments.day)
 
 
 def export(spark: SparkSession, arguments: Namespace) -> None:
     """Copy a Parquet store's current rows into a data folder, for the ready-made queries."""
-    maintenance.export_store(spark, arguments.store, arguments.data)
+    maintenance.export_store(spark, arguments.store, arguments.data, options.names_of(arguments))
 
 
 def lookup(spark: SparkSession, arguments: Namespace) -> None:
@@ -126,6 +126,7 @@ def _deliver(result: DataFrame, arguments: Namespace) -> None:
 def _add_history_commands(commands) -> None:
     parser = options.add_command(commands, train)
     parser.add_argument("--csv", required=True, help=_CSV_HELP)
+    parser.add_argument("--reports", help="the folder for the evaluation, if not the registry")
     options.add_model(parser)
     options.add_training(parser)
 
@@ -144,7 +145,7 @@ def _add_history_commands(commands) -> None:
 
 
 def _add_days_of_store(parser: ArgumentParser) -> None:
-    parser.add_argument("--store", required=True, help="the folder of the store's tables")
+    options.add_store_folder(parser)
     parser.add_argument("--day", type=date.fromisoformat, action="append", default=[], help="a day; without any, all")
 
 
@@ -161,7 +162,7 @@ def _add_store_commands(commands) -> None:
     _add_days_of_store(options.add_command(commands, compact))
 
     parser = options.add_command(commands, export)
-    parser.add_argument("--store", required=True, help="the folder of the store's tables")
+    options.add_store_folder(parser)
     parser.add_argument("--data", required=True, help="a data folder that has no write logs yet")
 
     parser = options.add_command(commands, lookup)

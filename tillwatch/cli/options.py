@@ -11,7 +11,7 @@ from tillwatch.model.bundle import Model, load_model
 from tillwatch.model.forest import ForestSettings
 from tillwatch.model.training import TrainingSettings
 from tillwatch.operators.monitoring import TOPIC
-from tillwatch.sources.store import Store
+from tillwatch.sources.store import Store, TableNames
 from tillwatch.sources.topic import PARTITIONS, FolderTopic, KafkaTopic, Topic
 
 
@@ -64,9 +64,21 @@ def topic_of(spark: SparkSession, arguments: Namespace) -> Topic:
     return FolderTopic(spark, arguments.topic_folder, arguments.partitions, options)
 
 
+def add_store_folder(parser: ArgumentParser) -> None:
+    """The store's folder, and the options of `names_of`."""
+    parser.add_argument("--store", required=True, help="the folder of the store's tables")
+    for table, name in vars(TableNames()).items():
+        parser.add_argument(f"--{table}-table", default=name, help=f"the name of the {table} table")
+
+
+def names_of(arguments: Namespace) -> TableNames:
+    """What the store calls its tables."""
+    return TableNames(arguments.transactions_table, arguments.alerts_table, arguments.metrics_table)
+
+
 def add_store(parser: ArgumentParser) -> None:
     """The options of `store_of`."""
-    parser.add_argument("--store", required=True, help="the folder of the store's tables")
+    add_store_folder(parser)
     parser.add_argument("--connector", metavar="FORMAT", help="keep the tables in a database, through this data source")
     parser.add_argument("--table-option", default="table", help="the connector's option that names a table")
     add_pairs(parser, "--connector-option", "an option of the connector, such as keyspace")
@@ -74,10 +86,10 @@ def add_store(parser: ArgumentParser) -> None:
 
 def store_of(spark: SparkSession, arguments: Namespace) -> Store:
     """The store in a folder or in a database."""
+    names, options = names_of(arguments), dict(arguments.connector_option)
     if not arguments.connector:
-        return Store.open(spark, arguments.store)
-    options = dict(arguments.connector_option)
-    return Store.connect(spark, arguments.store, arguments.connector, options, arguments.table_option)
+        return Store.open(spark, arguments.store, names)
+    return Store.connect(spark, arguments.store, arguments.connector, options, arguments.table_option, names)
 
 
 def add_model(parser: ArgumentParser) -> None:

@@ -1,6 +1,8 @@
 """The jobs that start from history files: training, publishing, and both followed by scoring."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,22 +50,30 @@ class History:
 
     def scan(self, output: str) -> DataFrame:
         """The typed rows of the valid lines. The others go to the table rejected_lines in `output`."""
-        return self._quarantine(self._lines, output, "rejected_lines")
-
-    @staticmethod
-    def _quarantine(lines: DataFrame, output: str, name: str) -> DataFrame:
-        replace_table(rejected_lines(lines), output, name)
-        return accepted_rows(lines)
-
-    def train(self, output: str, version: str = VERSION, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-        """Train a model, save it and its evaluation in the registry `output`, and return the latter.
+        replace_table(rejected_lines(self._lines), output, "rejected_lines")
+        return accepted_rows(self._lines)
+
+    def _use_valid[T](self, lines: DataFrame, use: Callable[[DataFrame], T], output: str, rejects: str) -> T:
+        """Use the valid lines' rows, while the other lines are written to the table `rejects` in `output`."""
+        steps = [lambda: use(accepted_rows(lines)), lambda: replace_table(rejected_lines(lines), output, rejects)]
+        return run_together(self.spark, steps)[0]
+
+    def train(
+        self,
+        output: str,
+        version: str = VERSION,
+        settings: TrainingSettings = TrainingSettings(),
+        reports: str | None = None,
+    ) -> DataFrame:
+        """Train a model, save it in the registry `output`, and return its evaluation.
 
-        Invalid and unlabelled lines go to the table training_rejects there.
+        The evaluation is written to the folder `reports`, or else to the registry. Invalid and unlabelled
+        lines go to the registry's table training_rejects.
         """
         lines = reject_unless(self._lines, is_labelled("is_fraud"), "unlabelled")
-        rows = self._quarantine(lines, output, "training_rejects")
-        model, report = train_model(rows, LINE_IDENTITY, version, settings)
-        writes = [lambda: write_evaluation(report, output, version), lambda: save_model(model, output)]
+        fit = partial(train_model, identity=LINE_IDENTITY, version=version, settings=settings)
+        model, report = self._use_valid(lines, fit, output, "training_rejects")
+        writes = [lambda: write_evaluation(report, reports or output, version), lambda: save_model(model, output)]
         return run_together(self.spark, writes)[0]
 
     def publish(
@@ -74,12 +84,15 @@ class History:
         They are dated from `start` at `rate` a second, but sent without waiting. Invalid lines, and
         those without a step or a label, go to the table publishing_rejects in `output`.
         """
+
+        def send(rows: DataFrame) -> DataFrame:
+            numbered = with_row_number(rows, "number", LINE_IDENTITY)
+            events = to_events(numbered, paced_time(F.col("number") - 1, start, rate))
+            topic.publish(events, in_time_ranges=True)
+            return events
+
         complete = F.isnotnull("step") & F.isnotnull("is_fraud") & F.isnotnull("is_flagged_fraud")
-        rows = self._quarantine(reject_unless(self._lines, complete, "incomplete"), output, "publishing_rejects")
-        numbered = with_row_number(rows, "number", LINE_IDENTITY)
-        events = to_events(numbered, paced_time(F.col("number") - 1, start, rate))
-        topic.publish(events)
-        return events
+        return self._use_valid(reject_unless(self._lines, complete, "incomplete"), send, output, "publishing_rejects")
 
     def train_publish_score(
         self, output: str, version: str = VERSION, settings: TrainingSettings = TrainingSettings()

@@ -15,7 +15,7 @@ from tillwatch.schemas import TABLES, TRANSACTION_KEY
 from tillwatch.scratch import materialize
 from tillwatch.session import run_together
 from tillwatch.sources.files import SharedPath
-from tillwatch.sources.store import ALERTS, BATCH_METRICS, FRAUD_COUNTS, TRANSACTIONS, TXN_COUNTS, Days, ParquetTable
+from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, Days, ParquetTable, TableNames
 from tillwatch.sources.tables import replace_table, table_path
 from tillwatch.sources.topic import Topic
 
@@ -25,20 +25,23 @@ def load_write_log(table: ParquetTable, log: DataFrame, loads: int = 3) -> None:
 
     The highest write_id wins a key, so an interrupted load can simply be run again.
     """
-    first, last = log.agg(F.min("write_id"), F.max("write_id")).first()
-    if first is None:
+    spans = log.groupBy(F.col(table.spec.day).cast("string")).agg(F.min("write_id"), F.max("write_id")).collect()
+    if not spans:
         return
+    first, last = min(span[1] for span in spans), max(span[2] for span in spans)
     starts = sorted({first + (last + 1 - first) * load // loads for load in range(loads + 1)})
     for start, stop in pairwise(starts):
-        table.merge(log.filter(F.col("write_id").between(start, stop - 1)), ["write_id"])
+        if days := [day for day, lowest, highest in spans if lowest < stop and highest >= start]:
+            table.merge(log.filter(F.col("write_id").between(start, stop - 1)), ["write_id"], days)
 
 
-def export_store(spark: SparkSession, store: str, data_dir: str) -> None:
+def export_store(spark: SparkSession, store: str, data_dir: str, names: TableNames = TableNames()) -> None:
     """Write a Parquet store's current rows as the write logs of a data folder, for the ready-made queries."""
+    transactions, alerts, metrics = names.open(spark, store)
     logs = {
-        "txn_writes": ParquetTable(spark, store, TRANSACTIONS).read_with_batch_id(),
-        "alert_writes": ParquetTable(spark, store, ALERTS).read(),
-        "batch_writes": ParquetTable(spark, store, BATCH_METRICS).read(),
+        "txn_writes": transactions.read_with_batch_id(),
+        "alert_writes": alerts.read(),
+        "batch_writes": metrics.read(),
     }
     if taken := [name for name in logs if SharedPath(spark, table_path(data_dir, name)).exists()]:
         raise FileExistsError(f"{data_dir} already holds {', '.join(taken)}")

@@ -124,6 +124,21 @@ def with_row_number(
     return ranges.join(shifts, [_GROUP, _RANGE]).select(number.alias(name), *rows.columns)
 
 
+def number_in_place(rows: DataFrame, name: str, order: Sequence[Column | str], within: str) -> DataFrame:
+    """`with_row_number` for a few groups of rows that already lie in checkpointed ranges of `order`.
+
+    Only the counts per range and group are shuffled.
+    """
+    ranges = rows.withColumn(_RANGE, F.spark_partition_id())
+    in_group, in_range = (Window.partitionBy(a).orderBy(b) for a, b in ((within, _RANGE), (_RANGE, within)))
+    # A position is the partition's number, shifted by 33 bits, plus the rows before it in the partition.
+    last = F.shiftleft(F.col(_RANGE).cast("long"), 33) + F.sum("count").over(in_range) - 1
+    shifts = ranges.groupBy(within, _RANGE).count().withColumn("_shift", F.sum("count").over(in_group) - last)
+    placed = ranges.sortWithinPartitions(within, *order).withColumn(_POSITION, F.monotonically_increasing_id())
+    number = F.col(_POSITION) + F.col("_shift")
+    return placed.join(F.broadcast(shifts), [within, _RANGE]).select(number.alias(name), *rows.columns)
+
+
 def top_rows(rows: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     """The first `n` rows by `order`, numbered as row_no. The window sees only those `n`."""
     number = F.row_number().over(Window.orderBy(*order))

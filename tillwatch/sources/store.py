@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
 
@@ -137,20 +137,24 @@ class ParquetTable:
             load = load.hint("rebalance", self._partition)
         self._writer(load).mode("append").parquet(self.path)
 
-    def merge(self, rows: DataFrame, version: Version = ()) -> None:
-        """Merge rows into the days they belong to, leaving one stored row per key there."""
+    def merge(self, rows: DataFrame, version: Version = (), days: Days = ()) -> None:
+        """Merge rows into the days they belong to, leaving one stored row per key there. It takes one shuffle.
+
+        A caller that knows those `days` saves a pass over the rows.
+        """
         load = self._stamp(rows, version, None)
-        days = self._days_of(load)
+        days = days or self._days_of(load)
         if not days:
             return
         # A row of any other day would replace all that is stored for that day.
         unforeseen = F.raise_error(f"A row for {self.spec.name} has no day, or the load changed while it was read")
         foreseen = load.filter(F.when(self._is_on(days), True).otherwise(unforeseen))
-        self._rewrite(self.writes(days).unionByName(foreseen))
+        self._rewrite(self.winners(self.writes(days).unionByName(foreseen)))
 
     def compact(self, days: Days = ()) -> None:
         """Drop the superseded rows and small files of some days."""
-        self._rewrite(self.writes(days))
+        # Ranges of the key give a quiet day one file, and split a busy day or account over many tasks.
+        self._rewrite(self.winners(self.writes(days)).repartitionByRange(*self._file_order))
 
     def _stamp(self, rows: DataFrame, version: Version, batch: Batch | None) -> DataFrame:
         missing = self.spec.columns.keys() - rows.columns
@@ -186,9 +190,7 @@ class ParquetTable:
         in_order = rows.sortWithinPartitions(*self._file_order)
         return in_order.write.options(**_WRITE_OPTIONS).partitionBy(self._partition)
 
-    def _rewrite(self, writes: DataFrame) -> None:
-        # Ranges of the key give a quiet day one file, and split a busy day or account over many tasks.
-        winners = self.winners(writes).repartitionByRange(*self._file_order)
+    def _rewrite(self, winners: DataFrame) -> None:
         self._writer(winners).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
@@ -211,6 +213,24 @@ class ConnectorTable:
         winners.select(*self.spec.columns).write.format(self.format).options(**self.options).mode("append").save()
 
 
+@dataclass(frozen=True)
+class TableNames:
+    """What a store calls its three main tables."""
+
+    transactions: str = TRANSACTIONS.name
+    alerts: str = ALERTS.name
+    metrics: str = BATCH_METRICS.name
+
+    def specs(self) -> list[TableSpec]:
+        """The tables under these names."""
+        named = ((TRANSACTIONS, self.transactions), (ALERTS, self.alerts), (BATCH_METRICS, self.metrics))
+        return [replace(spec, name=name) for spec, name in named]
+
+    def open(self, spark: SparkSession, folder: str) -> list[ParquetTable]:
+        """The tables in a folder. Missing ones are created with their declared schemas."""
+        return [ParquetTable(spark, folder, spec) for spec in self.specs()]
+
+
 @dataclass(frozen=True)
 class Store:
     """The tables that the scorer writes."""
@@ -221,20 +241,23 @@ class Store:
     quarantine: Table
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Store":
+    def open(cls, spark: SparkSession, folder: str, names: TableNames = TableNames()) -> "Store":
         """The store in a folder. Missing tables are created with their declared schemas."""
-        return cls(*(ParquetTable(spark, folder, spec) for spec in (TRANSACTIONS, ALERTS, BATCH_METRICS, QUARANTINE)))
+        return cls(*names.open(spark, folder), ParquetTable(spark, folder, QUARANTINE))
 
     @classmethod
     def connect(
-        cls, spark: SparkSession, folder: str, format: str, options: Mapping[str, str], table_option: str = "table"
+        cls,
+        spark: SparkSession,
+        folder: str,
+        format: str,
+        options: Mapping[str, str],
+        table_option: str = "table",
+        names: TableNames = TableNames(),
     ) -> "Store":
         """The store in a database, whose connector takes a table's name as `table_option`.
 
         Only the quarantine, which holds raw messages of any size, stays in `folder`.
         """
-        tables = [
-            ConnectorTable(spark, spec, format, {**options, table_option: spec.name})
-            for spec in (TRANSACTIONS, ALERTS, BATCH_METRICS)
-        ]
+        tables = [ConnectorTable(spark, spec, format, {**options, table_option: spec.name}) for spec in names.specs()]
         return cls(*tables, ParquetTable(spark, folder, QUARANTINE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import floor_div
 from tillwatch.operators.events import encode_events
-from tillwatch.operators.ordering import with_row_number
+from tillwatch.operators.ordering import number_in_place, with_row_number
 from tillwatch.schemas import EVENT_COLUMNS, TABLES
 from tillwatch.scratch import materialize
 from tillwatch.sources.feed import LATEST, Feed
@@ -31,14 +31,18 @@ CONSUMER_OPTIONS = {"failOnDataLoss": "false", "maxOffsetsPerTrigger": str(ROWS_
 MESSAGES_PER_WAVE = 1_000_000
 
 
-def _placed(events: DataFrame, partitions: int) -> DataFrame:
+def _placed(events: DataFrame, partitions: int, in_time_ranges: bool) -> DataFrame:
     """Events with their partition_no, and their `number` in it from 1 by event_time.
 
-    A sender stays in one partition, and events without a sender are spread out.
+    A sender stays in one partition, and events without a sender are spread out. Events that
+    already lie in checkpointed ranges of event_time are not shuffled again.
     """
     partition_no = F.pmod(F.hash(F.coalesce("name_orig", "transaction_id")), F.lit(partitions))
     keyed = events.select(*EVENT_COLUMNS, partition_no.alias("partition_no"))
-    return with_row_number(keyed, "number", ["event_time", "transaction_id", "name_orig"], within=["partition_no"])
+    order = ["event_time", "transaction_id", "name_orig"]
+    if in_time_ranges:
+        return number_in_place(keyed, "number", order, within="partition_no")
+    return with_row_number(keyed, "number", order, within=["partition_no"])
 
 
 @dataclass(frozen=True)
@@ -59,13 +63,13 @@ class FolderTopic:
         """The source's options. It takes a bound in files or in bytes, but not both."""
         return {**({} if "maxFilesPerTrigger" in self.options else BOUNDED_BATCHES), **self.options}
 
-    def publish(self, events: DataFrame) -> None:
+    def publish(self, events: DataFrame, in_time_ranges: bool = False) -> None:
         """Append events, giving each partition's the next offsets in event_time order.
 
         The order lies in the offsets, so many tasks can write one partition.
         """
         feed = self.feed
-        numbered = _placed(events, self.partitions)
+        numbered = _placed(events, self.partitions, in_time_ranges)
         last_offset = F.lit(-1)
         if feed.next_segment():
             # One row per partition.
@@ -86,22 +90,24 @@ class FolderTopic:
         return self.feed.read_stream(starting, checkpoint, self.reader_options())
 
 
-def kafka_waves(events: DataFrame, partitions: int) -> Iterator[DataFrame]:
+def kafka_waves(events: DataFrame, partitions: int, in_time_ranges: bool = False) -> Iterator[DataFrame]:
     """Events as records for the Kafka sink, in waves that are to be sent one after another.
 
     A broker orders messages as they arrive, so only one task at a time may send to a partition.
-    The whole cluster does the sorting, and each wave hands that task a bounded stretch of it.
+    The whole cluster sorts and encodes, and each wave hands that task a bounded stretch to send.
     """
-    wave = floor_div(F.col("number") - 1, MESSAGES_PER_WAVE)
-    outbox = materialize(_placed(events, partitions).withColumn("wave", wave), "outbox", partition_by=["wave"])
+    records = encode_events(_placed(events, partitions, in_time_ranges)).select(
+        F.encode("msg_key", "UTF-8").alias("key"),
+        F.encode("msg_value", "UTF-8").alias("value"),
+        F.col("partition_no").alias("partition"),
+        "number",
+        floor_div(F.col("number") - 1, MESSAGES_PER_WAVE).alias("wave"),
+    )
+    outbox = materialize(records, "outbox", partition_by=["wave"])
     n_waves = outbox.agg(F.max("wave") + 1).first()[0] or 0
     for no in range(n_waves):
-        in_order = outbox.filter(F.col("wave") == no).repartitionById(partitions, "partition_no")
-        yield encode_events(in_order.sortWithinPartitions("number")).select(
-            F.encode("msg_key", "UTF-8").alias("key"),
-            F.encode("msg_value", "UTF-8").alias("value"),
-            F.col("partition_no").alias("partition"),
-        )
+        by_partition = outbox.filter(F.col("wave") == no).repartitionById(partitions, "partition")
+        yield by_partition.sortWithinPartitions("number").drop("number", "wave")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -133,9 +139,9 @@ class KafkaTopic:
         """The sink's options."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS, **self.options}
 
-    def publish(self, events: DataFrame) -> None:
+    def publish(self, events: DataFrame, in_time_ranges: bool = False) -> None:
         """Send events, each partition's in event_time order."""
-        for records in kafka_waves(events, self.partitions):
+        for records in kafka_waves(events, self.partitions, in_time_ranges):
             records.write.format("kafka").options(**self.writer_options()).save()
 
     def read(self) -> DataFrame:

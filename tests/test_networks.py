@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import DRAIN, at, table
+from tests.support import DRAIN, at, plan_of, table
 from tillwatch.operators import joins, networks
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -35,6 +35,22 @@ def test_the_earliest_path_need_not_be_the_shortest(spark, monkeypatch, broadcas
     assert found == {"a": (1, 1), "b": (2, 2), "c": (3, 2), "d": (5, 4)}
 
 
+def test_a_long_chain_through_a_hub_shuffles_no_transfers_and_writes_only_changes(spark, monkeypatch, tmp_path):
+    chain = [(f"c{no}", f"c{no + 1}", no + 1) for no in range(12)]
+    spokes = [("c5", f"s{no}", no % 10) for no in range(6000)]
+    plans, checkpoint = [], networks.checkpoint
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(networks, "scratch_folder", lambda spark, label: str(tmp_path))
+    monkeypatch.setattr(networks, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+
+    reached = networks.trace_funds(transfers(spark, [("victim", "c0", 0)]), transfers(spark, chain + spokes))
+    expected = {f"c{no}": no + 1 for no in range(13)} | {spoke: 7 for _, spoke, time in spokes if time > 5}
+    assert {row.account: row.min_hops for row in reached.collect()} == expected
+    assert spark.read.parquet(str(tmp_path)).count() == len(expected)
+    # One shuffle is the frontier's, and one the arrivals'.
+    assert plans[-1].count(") Exchange") == 2 and "Bucketed: true" in plans[-1] and "GreaterThan(event_time" in plans[-1]
+
+
 def test_a_cash_out_must_follow_its_drain_within_the_hour(spark):
     drains = [{**DRAIN, "event_time": at(time)} for time in (-0.000001, 0, 3600, 7200)]
     cash_outs = [{"type": "CASH_OUT", "name_orig": "C9", "event_time": at(time)} for time in (3600, 3600, 3601)]

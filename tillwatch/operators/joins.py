@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -45,6 +45,12 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     return {value: 2 ** math.ceil(math.log2(filled * _SALTS_PER_PARTITION)) for value, filled in hot.collect()}
 
 
+def salt_count(key: str, hot: Mapping[object, int]) -> Column:
+    """How many salts a row's key has: its number among the `hot_keys`, or else 1."""
+    tiers = [F.when(F.col(key).isin([value for value in hot if hot[value] == n]), n) for n in set(hot.values())]
+    return F.coalesce(*tiers, F.lit(1))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -60,9 +66,8 @@ def salted_join(
     """
     if not hot and how == "inner":
         return facts.join(lookup, key)
-    tiers = [F.when(F.col(key).isin([value for value in hot if hot[value] == n]), n) for n in set(hot.values())]
     keyless = F.when(F.isnull(key), _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession))
-    salts = F.coalesce(*tiers, keyless, F.lit(1))
+    salts = F.coalesce(keyless, salt_count(key, hot))
     return (
         facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
         .join(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"], how)

@@ -1,7 +1,7 @@
 """Following money between accounts: drains and their cash-outs, mule rings and onward transfers."""
 
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import SECOND, micros_between
 from tillwatch.functions.features import is_merchant_dest, orig_balance_wiped
-from tillwatch.operators.joins import hot_keys, lookup_join, salted_join, size_in_bytes
+from tillwatch.operators import joins
+from tillwatch.operators.joins import hot_keys, lookup_join, salt_count, salted_join
 from tillwatch.operators.ordering import accumulate, lowest, sort_into_ranges
-from tillwatch.scratch import checkpoint, materialize
+from tillwatch.scratch import checkpoint, materialize_bucketed, scratch_folder
+from tillwatch.sources.tables import no_rows
 
 # A task merges this many Arrow batches of links at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 100
+# What a reached account takes in memory besides its name.
+_ACCOUNT_BYTES = 48
+_REACHED = "account string, first_reached_at timestamp, hops int"
 
 
 def drain_pairs(transactions: DataFrame, within_seconds: int = 3600) -> DataFrame:
@@ -142,28 +147,34 @@ def trace_funds(alerts: DataFrame, transactions: DataFrame) -> DataFrame:
 
     Pass k extends the paths by one hop, from only the accounts that pass k - 1 reached earlier
     than before. That finds both the earliest arrival and the fewest hops, without listing paths.
+
+    The transfers are shuffled once, into buckets by sender with hot senders salted. A pass reads
+    only those after its earliest arrival, and adds only its improvements to a log.
     """
+    spark, time = alerts.sparkSession, F.col("first_reached_at")
     is_transfer = (F.col("type") == "TRANSFER") & (F.col("name_dest") != "")
-    transfers = materialize(transactions.filter(is_transfer).select("name_orig", "name_dest", "event_time"), "moves")
-    time = F.col("first_reached_at")
-
-    def arrivals(moves: DataFrame, hops: int) -> DataFrame:
-        return moves.select(
-            F.col("name_dest").alias("account"),
-            F.col("event_time").alias("first_reached_at"),
-            F.lit(hops).alias("min_hops"),
-            F.lit(None).cast("timestamp").alias("known_at"),
-        )
-
-    hops, candidates = 1, arrivals(alerts.filter(is_transfer), 1)
-    while True:
-        earliest = [F.min(name).alias(name) for name in ("first_reached_at", "min_hops", "known_at")]
-        reached = checkpoint(candidates.groupBy("account").agg(*earliest))
-        frontier = reached.filter(~time.eqNullSafe(F.col("known_at"))).select(F.col("account").alias("name_orig"), time)
-        size = size_in_bytes(frontier)
+    moves = transactions.filter(is_transfer & F.isnotnull("name_orig")).select("name_orig", "name_dest", "event_time")
+    moves = checkpoint(moves)
+    salts, key = salt_count("name_orig", hot_keys(moves, "name_orig")), ["name_orig", "salt"]
+    salted = moves.withColumn("salt", F.pmod(F.hash("name_dest", "event_time"), salts))
+    transfers = materialize_bucketed(salted, "transfers", key, order="event_time")
+
+    folder, reader = scratch_folder(spark, "reached"), spark.read.schema(_REACHED)
+    no_rows(spark, _REACHED).drop("hops").write.parquet(f"{folder}/hops=0")
+    sent, row_bytes = alerts.filter(is_transfer), F.octet_length("account") + _ACCOUNT_BYTES
+    for hops in count(1):
+        arrivals = checkpoint(sent.groupBy(F.col("name_dest").alias("account")).agg(F.min("event_time").alias("time")))
+        size, earliest = arrivals.agg(F.sum(row_bytes), F.min(F.unix_micros("time"))).first()
+        known = reader.parquet(folder)
         if not size:
-            return reached.drop("known_at")
-        hops += 1
-        sent = lookup_join(transfers, frontier, "name_orig", spread_by=["name_dest", "event_time"], size=size)
-        onward = arrivals(sent.filter(F.col("event_time") > time), hops)
-        candidates = reached.withColumn("known_at", time).unionByName(onward)
+            return known.groupBy("account").agg(F.min(time).alias("first_reached_at"), F.min("hops").alias("min_hops"))
+
+        if_small = F.broadcast if size <= joins.BROADCAST_BYTES else lambda rows: rows
+        no_better = known.join(if_small(arrivals), "account").filter(time <= F.col("time")).select("account")
+        improved = arrivals.join(no_better, "account", "left_anti").withColumnRenamed("time", "first_reached_at")
+        improved.write.parquet(f"{folder}/hops={hops}")
+
+        frontier = reader.parquet(f"{folder}/hops={hops}").withColumnRenamed("account", "name_orig")
+        frontier = frontier.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        later = transfers.filter(F.col("event_time") > F.timestamp_micros(F.lit(earliest)))
+        sent = later.join(if_small(frontier), key).filter(F.col("event_time") > time)

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import shuffle_partitions
+from tillwatch.sources.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Everything that this process sets aside lies under one name, so it can be expired as a whole.
@@ -54,6 +57,29 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def external_table_name(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table, which Spark needs for bucketing. Dropping the name leaves the files."""
+    name = f"tillwatch_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def materialize_bucketed(rows: DataFrame, label: str, key: Sequence[str], order: str) -> DataFrame:
+    """`materialize` in buckets of `key`, so that no later join on it shuffles these rows again.
+
+    Each bucket is sorted by `order`, so a filter on that column skips row groups.
+    """
+    spark = rows.sparkSession
+    buckets, path = shuffle_partitions(spark), SharedPath(spark, scratch_folder(spark, label)).qualified()
+    with external_table_name(spark) as name:
+        writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(order)
+        writer.saveAsTable(name, "parquet", path=path)
+        return spark.table(name)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions in a block. They keep their lineage, so a lost part is recomputed."""

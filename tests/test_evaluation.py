@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import column, only, table
 from tillwatch.model.training import tune_threshold
-from tillwatch.operators import evaluation
+from tillwatch.operators import calibration, evaluation
 from tillwatch.operators.latency import latency_summary
 from tillwatch.sources.tables import write_evaluation
 
@@ -52,6 +52,21 @@ def test_tuning_needs_both_classes(spark, rows):
         tune_threshold(examples(spark, rows))
 
 
+def test_bands_are_pooled_across_ranges_and_levels(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(calibration, "RANGES_PER_MERGE", 3)
+    labels = {"zigzag": [0, 1, 0, 1], "falling": [1] * 50 + [0] * 150, "level": [1, 0] * 40, None: [1] * 3}
+    rows = [(name, float(score), label) for name, own in labels.items() for score, label in enumerate(own)]
+    bands = calibration.score_bands(spark.createDataFrame(rows, "name string, anomaly_score double, is_fraud int"), "name")
+    assert set(bands.collect()) == {
+        ("zigzag", 1, 0, 0, 1, 0, 0),
+        ("zigzag", 2, 1, 2, 2, 1, 0.5),
+        ("zigzag", 3, 3, 3, 1, 1, 1),
+        ("falling", 1, 0, 199, 200, 50, 0.25),
+        ("level", 1, 0, 79, 80, 40, 0.5),
+        (None, 1, 0, 2, 3, 3, 1),
+    }
+
+
 def test_percentiles_of_load_tests(spark, like_a_cluster):
     sends = [
         {"run_id": n, "duration_s": 2.0, "latency_ms": latency}

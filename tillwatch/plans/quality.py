@@ -9,6 +9,7 @@ from tillwatch.functions.severity import rule_score
 from tillwatch.model.bundle import CONTAMINATION
 from tillwatch.model.training import tune_threshold
 from tillwatch.operators import evaluation
+from tillwatch.operators.calibration import score_bands
 from tillwatch.operators.quantiles import contamination_thresholds
 from tillwatch.plans.inputs import stored_transactions
 from tillwatch.scratch import scratch_folder
@@ -22,9 +23,12 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.labelled_transactions(writes, events)
 
 
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _labelled(spark, data_dir).filter(is_finite("anomaly_score") & F.isnotnull("model_version"))
+
+
 def _curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = _labelled(spark, data_dir).filter(is_finite("anomaly_score") & F.isnotnull("model_version"))
-    return evaluation.pr_curve(examples, _PER_MODEL)
+    return evaluation.pr_curve(_examples(spark, data_dir), _PER_MODEL)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,11 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of fraud in each band of each model version's scores, to compare alerts across versions."""
+    return score_bands(_examples(spark, data_dir), "model_version")
+
+
 def alert_budget(spark: SparkSession, data_dir: str, budget: int = 50) -> DataFrame:
     """What analysts would have caught each day if they could review only its highest `budget` scores."""
     examples = _labelled(spark, data_dir).filter(is_finite("anomaly_score"))

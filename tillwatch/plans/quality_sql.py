@@ -52,6 +52,33 @@ BEST_THRESHOLD = f"""
 SELECT model_version, threshold, f2_score, precision_value, recall_value FROM ({_best_point(_STORED_EXAMPLES)})
 """
 
+# A band starts at a score if every stretch that ends before it has a lower rate than every one that starts with it.
+SCORE_CALIBRATION = f"""
+WITH scores AS (
+    SELECT model_version, anomaly_score, count(*) AS n, sum(is_fraud) AS k,
+        count(*) FILTER (k > 0) OVER (PARTITION BY model_version ORDER BY anomaly_score) AS block
+    FROM {_STORED_EXAMPLES} GROUP BY model_version, anomaly_score
+),
+blocks AS (
+    SELECT model_version, block, min(anomaly_score) AS low, max(anomaly_score) AS high, sum(n) AS n, sum(k) AS k
+    FROM scores GROUP BY ALL
+),
+stretches AS (
+    SELECT model_version, a.block AS first, b.block AS last, sum(b.k) OVER so_far / sum(b.n) OVER so_far AS rate
+    FROM blocks a JOIN blocks b USING (model_version) WHERE a.block <= b.block
+    WINDOW so_far AS (PARTITION BY model_version, a.block ORDER BY b.block)
+),
+ending AS (SELECT model_version, last + 1 AS block, max(rate) AS below FROM stretches GROUP BY ALL),
+starting AS (SELECT model_version, first AS block, min(rate) AS above FROM stretches GROUP BY ALL),
+banded AS (
+    SELECT *, count(*) FILTER (coalesce(below, -1) < above) OVER (PARTITION BY model_version ORDER BY block) AS band_no
+    FROM blocks JOIN starting USING (model_version, block) LEFT JOIN ending USING (model_version, block)
+)
+SELECT model_version, band_no::INT AS band_no, min(low) AS min_score, max(high) AS max_score,
+    sum(n)::BIGINT AS n_examples, sum(k)::BIGINT AS n_fraud, n_fraud / n_examples AS fraud_probability
+FROM banded GROUP BY model_version, band_no
+"""
+
 ALERT_BUDGET = f"""
 SELECT txn_date, min(anomaly_score) FILTER (alerted) AS threshold, count(*) FILTER (is_fraud = 1) AS n_fraud,
     count(*) FILTER (alerted AND is_fraud = 1) AS tp, count(*) FILTER (alerted AND is_fraud = 0) AS fp,

@@ -12,6 +12,8 @@ from tillwatch.plans.catalog import QUERIES
 NEED_EXAMPLES = {
     "fit_forest",
     "forest_size_search",
+    "model_promotion_job",
+    "novel_fraud_benchmark",
     "rule_evaluation_report",
     "train_model_job",
     "train_publish_score_job",

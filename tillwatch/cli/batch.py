@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.cli import options
 from tillwatch.jobs import dashboards, maintenance
 from tillwatch.jobs.history import EVENTS_PER_SECOND, START_TIME, VERSION, History
+from tillwatch.jobs.promotion import LAST_TUNING_STEP, promote_best_model
+from tillwatch.model.bundle import load_models
 from tillwatch.operators import reports
 from tillwatch.operators.monitoring import TOPIC
 from tillwatch.plans.catalog import QUERIES, parameters_of
@@ -28,6 +30,13 @@ def train(spark: SparkSession, arguments: Namespace) -> None:
     print(json.dumps(report.first().asDict(recursive=True), indent=2))
 
 
+def promote(spark: SparkSession, arguments: Namespace) -> None:
+    """Retune the registry's models on history files, and save the best anew if it beats the deployed --version."""
+    history = History.from_files(spark, arguments.csv).scan(arguments.reports)
+    models, places = load_models(spark, arguments.registry), (arguments.registry, arguments.reports)
+    promote_best_model(history, models, arguments.version, *places, arguments.last_tuning_step).show()
+
+
 def publish(spark: SparkSession, arguments: Namespace) -> None:
     """Publish history files to the topic as events, keyed by sender."""
     history = History.from_files(spark, arguments.csv)
@@ -130,6 +139,12 @@ def _add_history_commands(commands) -> None:
     options.add_model(parser)
     options.add_training(parser)
 
+    parser = options.add_command(commands, promote)
+    parser.add_argument("--csv", required=True, help=_CSV_HELP)
+    parser.add_argument("--reports", required=True, help="the folder for the evaluations")
+    parser.add_argument("--last-tuning-step", type=int, default=LAST_TUNING_STEP, help="later payments are the test")
+    options.add_model(parser)
+
     parser = options.add_command(commands, publish)
     parser.add_argument("--csv", required=True, help=_CSV_HELP)
     parser.add_argument("--output", required=True, help="the folder for the lines that cannot become events")

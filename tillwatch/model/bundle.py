@@ -87,3 +87,9 @@ def load_model(spark: SparkSession, registry: str, version: str) -> Model:
     nodes = collect_nodes(_of_version(spark, registry, "model_nodes", version))
     forest = Forest(spark, _scaler_of(bundle), nodes, bundle.max_samples)
     return Model(version, forest, bundle.anomaly_threshold, bundle.contamination)
+
+
+def load_models(spark: SparkSession, registry: str) -> list[Model]:
+    """Load every version of a registry, in the order of their names."""
+    versions = read_table(spark, registry, "model_bundles").select("model_version").collect()
+    return [load_model(spark, registry, version) for (version,) in sorted(versions)]

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.quality import f2_from_counts
 from tillwatch.jobs.history import History
-from tillwatch.model import bundle, diagnostics, forest, scaler, training
-from tillwatch.model.bundle import load_model, load_scaler
+from tillwatch.jobs.promotion import LAST_TUNING_STEP, promote_best_model
+from tillwatch.model import bundle, diagnostics, forest, novelty, scaler, training
+from tillwatch.model.bundle import load_model, load_models, load_scaler
 from tillwatch.operators import alerts, evaluation, features, sampling
 from tillwatch.plans.inputs import CANDIDATE, DEPLOYED
 from tillwatch.scratch import scratch_folder
@@ -148,3 +149,17 @@ def forest_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a model retrained every week would have done on the week after."""
     return training.weekly_retrain_backtest(read_table(spark, data_dir, "txn_history", spread=True), _ROW_ID)
+
+
+def model_promotion_job(
+    spark: SparkSession, data_dir: str, deployed: str = DEPLOYED, last_tuning_step: int = LAST_TUNING_STEP
+) -> DataFrame:
+    """Retune every saved model, judge it on later payments, and promote the best if it beats the deployed one."""
+    history, models = read_table(spark, data_dir, "txn_history", spread=True), load_models(spark, data_dir)
+    registry, reports = (scratch_folder(spark, label) for label in ("registry", "reports"))
+    return promote_best_model(history, models, deployed, registry, reports, last_tuning_step)
+
+
+def novel_fraud_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forest and a supervised classifier find a type of fraud that the labels lack."""
+    return novelty.novel_fraud_benchmark(read_table(spark, data_dir, "txn_history", spread=True), _ROW_ID)

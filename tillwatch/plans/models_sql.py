@@ -140,3 +140,39 @@ FROM (
 )
 QUALIFY reason_no <= 3
 """
+
+_LABELLED_IN_TIME = "(FROM txn_history WHERE is_fraud IN (0, 1) AND step IS NOT NULL)"
+
+MODEL_PROMOTION_JOB = f"""
+WITH scored AS MATERIALIZED (
+    FROM {with_forest_score(_LABELLED_IN_TIME, "row_id", "forest-v4")}
+    UNION ALL
+    FROM {with_forest_score(_LABELLED_IN_TIME, "row_id", "forest-v5")}
+),
+curves AS (
+    SELECT model_version, anomaly_score AS new_threshold, count(*) OVER model AS n_tune,
+        avg(is_fraud) OVER from_top AS p, sum(is_fraud) OVER from_top / greatest(sum(is_fraud) OVER model, 1) AS r
+    FROM scored WHERE step <= 595
+    WINDOW model AS (PARTITION BY model_version), from_top AS (PARTITION BY model_version ORDER BY anomaly_score DESC)
+),
+tuned AS (
+    SELECT DISTINCT ON (model_version) model_version, n_tune, new_threshold
+    FROM curves ORDER BY 5 * p * r / (4 * p + r + 1e-12) DESC, new_threshold
+),
+tests AS (
+    SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS mid_rank
+    FROM scored WHERE step > 595 WINDOW by_score AS (PARTITION BY model_version ORDER BY anomaly_score)
+),
+results AS (
+    SELECT model_version, n_tune, count(is_fraud) AS n_test, new_threshold,
+        (sum(mid_rank * is_fraud) - sum(is_fraud) * (sum(is_fraud) + 1) / 2)
+            / nullif(sum(is_fraud) * sum(1 - is_fraud), 0) AS roc_auc,
+        {confusion_counts("is_fraud", "(anomaly_score >= new_threshold)")},
+        coalesce(5 * sum(is_fraud * is_flagged::INT) / nullif(sum(4 * is_fraud + is_flagged::INT), 0), 0) AS old_f2,
+        {F2_FROM_COUNTS} AS new_f2
+    FROM tuned LEFT JOIN tests USING (model_version) GROUP BY model_version, n_tune, new_threshold
+)
+SELECT *, row_number() OVER (ORDER BY new_f2 DESC, model_version) = 1
+    AND new_f2 > (SELECT old_f2 FROM results WHERE model_version = 'forest-v4') AS is_promoted
+FROM results
+"""

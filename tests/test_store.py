@@ -8,7 +8,13 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support import DRAIN, NOON, column, data_files, plan_of, table
 from tillwatch.jobs.dashboards import refresh_broker_dashboard, refresh_store_dashboard
-from tillwatch.jobs.maintenance import load_write_log, quarantine_messages, rebuild_txn_counts, rescore
+from tillwatch.jobs.maintenance import (
+    archive_old_days,
+    load_write_log,
+    quarantine_messages,
+    rebuild_txn_counts,
+    rescore,
+)
 from tillwatch.plans.inputs import stored_alerts, stored_batches, stored_transactions
 from tillwatch.schemas import DATE, LONG, STRING, schema_of
 from tillwatch.sources import snapshots
@@ -182,6 +188,32 @@ def test_rescoring_replaces_an_alert_that_has_a_higher_write_id(spark, model, tm
     assert column(alerts.read(), "model_version") == [model.version]
 
 
+def test_an_interrupted_archive_run_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    store, archive, sunday = str(tmp_path / "store"), str(tmp_path / "archive"), date(2024, 3, 31)
+    transactions, alerts, _ = TableNames().open(spark, store)
+    days = {"alone": sunday, "open": MONDAY, "closed": MONDAY, "recent": TUESDAY}
+    rows = [{**DRAIN, "txn_date": day, "event_time": NOON, "transaction_id": name} for name, day in days.items()]
+    transactions.merge(table(spark, "txn_writes", rows))
+    reviews = [{**row, "alert_date": MONDAY, "reviewed": done} for row, done in ((rows[1], None), (rows[2], True))]
+    alerts.merge(table(spark, "alert_writes", reviews))
+    before, recent = content(transactions.read()), data_files(tmp_path / f"store/transactions/txn_date={TUESDAY}")
+
+    with monkeypatch.context() as outage, pytest.raises(TypeError):
+        outage.setattr(ParquetTable, "retain", None)
+        archive_old_days(spark, store, archive, TUESDAY)
+    assert content(transactions.read()) == before
+    for _ in range(2):
+        archive_old_days(spark, store, archive, TUESDAY)
+
+    archived = ParquetTable(spark, archive, TRANSACTIONS)
+    assert sorted(column(transactions.read(), "transaction_id")) == ["open", "recent"]
+    assert content(transactions.read_merged().union(archived.read_merged())) == before
+    assert column(alerts.read(), "transaction_id") == ["open"]
+    assert data_files(tmp_path / f"store/transactions/txn_date={TUESDAY}") == recent
+    with pytest.raises(ValueError, match="its own archive"):
+        archive_old_days(spark, store, f"{store}/", TUESDAY)
+
+
 def test_a_refresh_replaces_its_earlier_output(spark, odd, tmp_path):
     def refresh():
         current = [read(spark, odd) for read in (stored_transactions, stored_alerts, stored_batches)]

@@ -71,6 +71,11 @@ def compact(spark: SparkSession, arguments: Namespace) -> None:
         ParquetTable(spark, arguments.store, spec).compact(arguments.day)
 
 
+def archive(spark: SparkSession, arguments: Namespace) -> None:
+    """Move old days of a Parquet store to an archive, except what awaits review. Stop the scorer first."""
+    maintenance.archive_old_days(spark, arguments.store, arguments.to, arguments.cutoff, options.names_of(arguments))
+
+
 def export(spark: SparkSession, arguments: Namespace) -> None:
     """Copy a Parquet store's current rows into a data folder, for the ready-made queries."""
     maintenance.export_store(spark, arguments.store, arguments.data, options.names_of(arguments))
@@ -176,6 +181,11 @@ def _add_store_commands(commands) -> None:
 
     _add_days_of_store(options.add_command(commands, compact))
 
+    parser = options.add_command(commands, archive)
+    options.add_store_folder(parser)
+    parser.add_argument("--to", required=True, help="the folder of the archive")
+    parser.add_argument("--cutoff", type=date.fromisoformat, required=True, help="the first day that stays")
+
     parser = options.add_command(commands, export)
     options.add_store_folder(parser)
     parser.add_argument("--data", required=True, help="a data folder that has no write logs yet")

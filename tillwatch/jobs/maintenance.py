@@ -1,5 +1,7 @@
 """Loading, repairing and rescoring the store."""
 
+from datetime import date
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,53 @@ def export_store(spark: SparkSession, store: str, data_dir: str, names: TableNam
         log.write.parquet(table_path(data_dir, name))
 
 
+def archive_old_days(
+    spark: SparkSession, store: str, archive: str, cutoff: date, names: TableNames = TableNames()
+) -> None:
+    """Move a Parquet store's days before `cutoff` to an archive of the same layout. Stop the scorer first.
+
+    Unreviewed alerts stay, and so do their transactions. A table's rows leave the store only once the archive
+    has them, and archiving a row again changes nothing, so an interrupted run can simply be repeated.
+    """
+    if SharedPath(spark, store).qualified() == SharedPath(spark, archive).qualified():
+        raise ValueError("A store cannot be its own archive")
+    live = names.open(spark, store)
+    transactions, alerts, metrics = (
+        table.winners(table.writes().filter(F.col(table.spec.day) < cutoff)) for table in live
+    )
+    is_reviewed, key = F.col("reviewed").eqNullSafe(True), ["txn_date", "event_time", "transaction_id"]
+    awaited = alerts.filter(~is_reviewed).withColumnRenamed("alert_date", "txn_date").select(*key)
+    awaited = materialize(awaited, "open-alerts")
+    moved_and_held = [
+        (transactions.join(awaited, key, "left_anti"), transactions.join(awaited, key, "left_semi")),
+        (alerts.filter(is_reviewed), alerts.filter(~is_reviewed)),
+        (metrics, metrics.limit(0)),
+    ]
+
+    def move(table: ParquetTable, archived: ParquetTable, moved: DataFrame, held: DataFrame) -> None:
+        if days := table.days_of(moved):
+            archived.merge(moved, days=days)
+            table.retain(held, days)
+
+    tables = zip(live, names.open(spark, archive), moved_and_held)
+    run_together(spark, [partial(move, table, archived, *rows) for table, archived, rows in tables])
+
+
+def rows_per_day(spark: SparkSession, store: str, archive: str, names: TableNames = TableNames()) -> DataFrame:
+    """How many current rows of each table and day are in the store, and how many in its archive."""
+    rows = [
+        table.read().select(F.lit(table.spec.name), table.spec.day, F.lit(folder == store))
+        for folder in (store, archive)
+        for table in names.open(spark, folder)
+    ]
+    return (
+        reduce(DataFrame.union, rows)
+        .toDF("table_name", "row_date", "is_live")
+        .groupBy("table_name", "row_date")
+        .agg(F.count_if("is_live").alias("live_rows"), F.count_if(~F.col("is_live")).alias("archived_rows"))
+    )
+
+
 def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:
     """Write the archived messages that cannot be stored as the table quarantine, and return it."""
     return replace_table(rejected_messages(decode_events(messages)), output, "quarantine")

@@ -1,21 +1,31 @@
 """The store: loading it, looking things up in it, and checking it."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.dashboards import refresh_store_dashboard
-from tillwatch.jobs.maintenance import load_write_log, rebuild_fraud_counts, rebuild_txn_counts, rescore
+from tillwatch.jobs.maintenance import (
+    archive_old_days,
+    load_write_log,
+    rebuild_fraud_counts,
+    rebuild_txn_counts,
+    rescore,
+    rows_per_day,
+)
 from tillwatch.model.bundle import load_model
 from tillwatch.operators import alerts, audits, reports
 from tillwatch.plans.inputs import DEPLOYED, stored_alerts, stored_batches, stored_transactions
 from tillwatch.schemas import ALERT_COLUMNS
 from tillwatch.scratch import scratch_folder
-from tillwatch.sources.store import ALERTS, BATCH_METRICS, TRANSACTIONS, ParquetTable, TableSpec
+from tillwatch.session import run_together
+from tillwatch.sources.store import ALERTS, BATCH_METRICS, TRANSACTIONS, ParquetTable, TableNames, TableSpec
 from tillwatch.sources.tables import read_table
 
 LOOKUP_ACCOUNT = "C700100200"
 LOOKUP_DAY = date(2024, 3, 31)
+ARCHIVE_CUTOFF = date(2024, 3, 18)
 
 
 def _loaded(spark: SparkSession, data_dir: str, log: str, spec: TableSpec, loads: int) -> ParquetTable:
@@ -46,6 +56,16 @@ def rescore_backfill(spark: SparkSession, data_dir: str, version: str = DEPLOYED
     return rescore(transactions, raised, load_model(spark, data_dir, version))
 
 
+def store_archive_job(spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move the days before `cutoff` to an archive, except what awaits review, and count what is where."""
+    store, archive = (scratch_folder(spark, label) for label in ("store", "archive"))
+    names = TableNames(metrics="pipeline_metrics")
+    logs = (read_table(spark, data_dir, log) for log in ("txn_writes", "alert_writes", "batch_writes"))
+    run_together(spark, [partial(load_write_log, *pair, loads=1) for pair in zip(names.open(spark, store), logs)])
+    archive_old_days(spark, store, archive, cutoff, names)
+    return rows_per_day(spark, store, archive, names)
+
+
 def route_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """The alerts that another threshold would raise on the stored scores."""
     return alerts.route_alerts(stored_transactions(spark, data_dir), threshold).select(*ALERT_COLUMNS)

@@ -117,3 +117,16 @@ batches AS (
 SELECT report_date, coalesce(COLUMNS('_count$|_txns$|_alerts$'), 0), mean_latency_ms, max_latency_ms
 FROM stored FULL JOIN raised USING (report_date) FULL JOIN batches USING (report_date)
 """
+
+STORE_ARCHIVE_JOB = f"""
+WITH alerts AS (SELECT *, alert_date AS txn_date, reviewed IS NOT TRUE AS is_held FROM {CURRENT_ALERTS}),
+stored AS (
+    SELECT 'transactions' AS table_name, txn_date AS row_date, is_held IS TRUE AS is_held
+    FROM {CURRENT_TRANSACTIONS} LEFT JOIN alerts USING (txn_date, event_time, transaction_id)
+    UNION ALL SELECT 'fraud_alerts', alert_date, is_held FROM alerts
+    UNION ALL SELECT 'pipeline_metrics', metric_date, false FROM {CURRENT_BATCHES}
+)
+SELECT table_name, row_date, count(*) FILTER (is_held OR row_date >= DATE '2024-03-18') AS live_rows,
+    count(*) - live_rows AS archived_rows
+FROM stored GROUP BY table_name, row_date
+"""

@@ -75,7 +75,7 @@ class ParquetTable:
     loads may come in any order.
 
     `upsert` costs only as much as its load, which suits micro-batches: it adds files, and `read`
-    picks each key's winner. `merge` and `compact` rewrite the days concerned with only the winners.
+    picks each key's winner. `merge`, `compact` and `retain` rewrite the days concerned.
     They must not run while anything else writes to those days.
     """
 
@@ -99,7 +99,7 @@ class ParquetTable:
 
     def writes(self, days: Days = ()) -> DataFrame:
         """The rows as they lie in the files, including any that have been superseded."""
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
+        rows = self.spark.read.schema(self._schema).parquet(self.path).filter(F.isnotnull("_version"))
         return rows.filter(self._is_on(days)) if days and self.spec.day else rows
 
     def writes_before(self, batch: Batch, keys: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ class ParquetTable:
 
         Only the days or buckets of those keys are read.
         """
-        days = self._days_of(keys.withColumns(self._bucket()))
+        days = self.days_of(keys.withColumns(self._bucket()))
         earlier = self.writes().filter(self._is_on(days) & (F.col("_write.batch_id") < batch.id))
         return earlier.join(keys, list(self.spec.key))
 
@@ -143,7 +143,7 @@ class ParquetTable:
         A caller that knows those `days` saves a pass over the rows.
         """
         load = self._stamp(rows, version, None)
-        days = days or self._days_of(load)
+        days = days or self.days_of(load)
         if not days:
             return
         # A row of any other day would replace all that is stored for that day.
@@ -156,6 +156,14 @@ class ParquetTable:
         # Ranges of the key give a quiet day one file, and split a busy day or account over many tasks.
         self._rewrite(self.winners(self.writes(days)).repartitionByRange(*self._file_order))
 
+    def retain(self, writes: DataFrame, days: Days) -> None:
+        """Replace all that some days hold by those of their `writes` that are to stay."""
+        # Spark replaces only the days that get a row, so each gets a blank one, which reads skip.
+        blanks = self.spark.range(1).select(F.explode(F.lit(list(map(str, days)))).alias("day"))
+        blanks = blanks.select(F.col("day").cast("date").alias(self._partition))
+        staying = writes.filter(self._is_on(days))
+        self._rewrite(staying.unionByName(blanks, allowMissingColumns=True).to(self._schema))
+
     def _stamp(self, rows: DataFrame, version: Version, batch: Batch | None) -> DataFrame:
         missing = self.spec.columns.keys() - rows.columns
         if missing:
@@ -169,7 +177,8 @@ class ParquetTable:
     def _bucket(self) -> dict[str, Column]:
         return {} if self.spec.day else {self._partition: F.pmod(F.xxhash64(*self.spec.key), F.lit(self.spec.buckets))}
 
-    def _days_of(self, load: DataFrame) -> list[str]:
+    def days_of(self, load: DataFrame) -> list[str]:
+        """The days that some rows belong to."""
         # Days travel as text, because very old dates do not survive being made into literals.
         return load.agg(F.collect_set(self._partition).cast("array<string>")).first()[0]
 
@@ -180,7 +189,7 @@ class ParquetTable:
         # The content counts too: a batch that is retried with another model must take its scores.
         content = F.xxhash64(*self.spec.columns, "_version")
         same = ["_content", *self.spec.key]
-        attempts = self.writes(self._days_of(load)).filter(F.col("_write.batch_id") == batch.id)
+        attempts = self.writes(self.days_of(load)).filter(F.col("_write.batch_id") == batch.id)
         last_attempts = latest_by_key(attempts, [*self.spec.key, "_version"], "_write.at")
         wanted, written = (rows.withColumn("_content", content) for rows in (load, last_attempts))
         return wanted.join(written.select(*same), same, "left_anti").select(*load.columns)

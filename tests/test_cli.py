@@ -14,6 +14,7 @@ from tillwatch.sources.topic import FolderTopic
 from tillwatch.streaming import aggregates
 from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
+from tillwatch.streaming.resends import ResendFilter
 
 
 @pytest.fixture(scope="module")
@@ -74,12 +75,16 @@ def test_training_prints_its_evaluation(run, capsys):
 def test_the_evaluation_can_go_to_a_folder_of_its_own(home, run):
     assert run("train --csv ~/history --registry ~/apart --reports ~/reports --trees 2") == 0
     assert list((home / "reports").rglob("part-*.json")) and not list((home / "apart").rglob("*.json"))
+    assert run("promote --csv ~/history --registry ~/apart --reports ~/contest") == 0
+    assert list((home / "contest").rglob("part-*.json"))
 
 
 def test_the_tables_can_be_given_other_names(home, run, follow):
     source = "--topic-folder ~/topic --starting earliest --trigger available-now --checkpoint ~/checkpoints/named"
     assert run(f"score {source} --registry ~/models --store ~/named --metrics-table runs --alerts-table alarms") == 0
     assert {path.name for path in (home / "named").iterdir()} == {"transactions", "alarms", "runs", "quarantine"}
+    assert run("archive --store ~/named --metrics-table runs --alerts-table alarms --to ~/old --cutoff 2025-01-01") == 0
+    assert (home / "old/runs/metric_date=2024-05-01").is_dir()
 
 
 def test_what_the_scorer_stored_can_be_looked_up_and_audited(spark, home, run, store, capsys):
@@ -106,7 +111,7 @@ def test_the_store_can_be_reported_on_rescored_and_compacted(spark, home, run, s
 
 
 def test_live_figures_agree_with_the_store(spark, home, run, follow, n_stored, capsys):
-    for command in ("live-dashboard", "live-velocity", "live-baselines", "live-hot-accounts"):
+    for command in ("live-dashboard", "live-velocity", "live-baselines", "live-hot-accounts", "live-events"):
         follow(command, "--output ~/live")
     for command in ("live-counters", "live-quality"):
         follow(command, "--output ~/live --registry ~/models")
@@ -119,6 +124,7 @@ def test_live_figures_agree_with_the_store(spark, home, run, follow, n_stored, c
         assert sum(column(ParquetTable(spark, live, spec).read(), "txn_count")) == n_stored
     assert only(ParquetTable(spark, live, aggregates.DETECTION_QUALITY).read())["tp"] > 0
     assert 0 < AccountBaselines(spark, live).deviations.read().count() <= n_stored
+    assert ResendFilter(spark, live).passed().count() == n_stored
 
 
 def test_end_to_end(spark, home, run, n_stored):

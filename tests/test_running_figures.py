@@ -21,6 +21,7 @@ from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
 from tillwatch.streaming.drill import UnreachableTable
 from tillwatch.streaming.replay import Replay
+from tillwatch.streaming.resends import ResendFilter
 from tillwatch.streaming.runner import AVAILABLE_NOW, WITHOUT_PAUSE, start_batches
 from tillwatch.streaming.scoring import score_accepted
 
@@ -149,6 +150,20 @@ def test_baselines_keep_a_small_spread_of_large_amounts(spark, like_a_cluster):
     assert only(baselines.deviations.read().filter("arrival_id = 40"))["z_score"] == pytest.approx(5, rel=1e-6)
 
 
+def test_a_resend_prolongs_the_horizon_across_restarts_and_old_events_are_forgotten(spark):
+    deliveries = [(0, "a", 1.0), (0, "a", 2.0), (10, "a", 1.0), (10, None, 1.0), (10, None, 1.0), (18, "a", 1.0), (29, "a", 1.0)]
+    rows = [
+        {"arrival_id": no, "arrived_at": at(60 * minute), "transaction_id": name, "amount": amount}
+        for no, (minute, name, amount) in enumerate(deliveries)
+    ]
+    parts = Replay(table(spark, "txn_events", rows), F.floor(F.col("arrival_id") / 3))
+    resends = ResendFilter(spark, parts.folder)
+    for some in RUNS:
+        parts.run(resends.start(parts.stream(), parts.checkpoint, WITHOUT_PAUSE), some)
+    assert sorted(column(resends.passed(), "arrival_id")) == [0, 1, 3, 4, 6]
+    assert column(resends.remembered.latest(), "arrived_at") == [at(60 * 29)]
+
+
 def test_closed_buckets_appear_once_with_at_least_their_punctual_events(spark, odd):
     lateness, width = timedelta(minutes=10), timedelta(seconds=2)
     arrivals = sorted(stored_rows(odd, "txn_events"), key=lambda row: (row["arrived_at"], row["arrival_id"]))

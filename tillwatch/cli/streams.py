@@ -14,6 +14,7 @@ from tillwatch.sources.store import FRAUD_COUNTS, TXN_COUNTS, ParquetTable
 from tillwatch.streaming import aggregates
 from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
+from tillwatch.streaming.resends import ResendFilter
 from tillwatch.streaming.retraining import RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until
 from tillwatch.streaming.scoring import score_accepted, score_topic
@@ -92,6 +93,12 @@ def live_hot_accounts(spark: SparkSession, arguments: Namespace) -> None:
     _follow(query)
 
 
+def live_events(spark: SparkSession, arguments: Namespace) -> None:
+    """Append the topic's events to a table, without those that were resent within ten minutes."""
+    events = events_of(_messages(spark, arguments))
+    _follow(ResendFilter(spark, arguments.output).start(events, arguments.checkpoint, arguments.trigger))
+
+
 def _add_stream_options(parser: ArgumentParser) -> None:
     options.add_topic(parser)
     parser.add_argument("--checkpoint", required=True, help="the job's own folder for its progress, on shared storage")
@@ -108,7 +115,8 @@ def add_commands(commands) -> None:
     options.add_store(parser)
     parser.add_argument("--retrain-in", metavar="FOLDER", help="refit on recent traffic, keeping the models here")
 
-    for run in (live_dashboard, live_counters, live_quality, live_velocity, live_baselines, live_hot_accounts):
+    live = (live_dashboard, live_counters, live_quality, live_velocity, live_baselines, live_hot_accounts, live_events)
+    for run in live:
         parser = options.add_command(commands, run)
         _add_stream_options(parser)
         parser.add_argument("--output", required=True, help="the folder in which the job keeps its tables")

@@ -21,6 +21,7 @@ from tillwatch.streaming.baselines import AccountBaselines
 from tillwatch.streaming.dashboard import LiveDashboard
 from tillwatch.streaming.drill import crash_and_resume, store_counts
 from tillwatch.streaming.replay import Replay
+from tillwatch.streaming.resends import HORIZON_SECONDS, ResendFilter
 from tillwatch.streaming.retraining import RetrainingPolicy, RetrainingScorer
 from tillwatch.streaming.runner import AVAILABLE_NOW, WITHOUT_PAUSE, start_query
 from tillwatch.streaming.scoring import score_accepted, score_stream
@@ -199,6 +200,15 @@ def stream_account_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.deviations.read().drop("arrival_date")
 
 
+def stream_resend_filter(spark: SparkSession, data_dir: str, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
+    """The deliveries of the event feed that are not resends of a recent one, filtered across a restart."""
+    replay = Replay.in_equal_parts(read_table(spark, data_dir, "txn_events"), ["arrival_id"])
+    resends = ResendFilter(spark, replay.folder, horizon_seconds)
+    for parts in ([0], None):
+        replay.run(resends.start(replay.stream(), replay.checkpoint, WITHOUT_PAUSE), parts)
+    return resends.passed()
+
+
 def approx_hot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders and recipients with an outsized share of the stream."""
     events = stream_table(spark, data_dir, "txn_events")

@@ -113,3 +113,14 @@ WINDOW earlier AS (
     PARTITION BY name_orig ORDER BY arrived_at, arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
 )
 """
+
+STREAM_RESEND_FILTER = """
+FROM txn_events
+WINDOW same_event AS (
+    PARTITION BY transaction_id, event_time, step, type, amount, name_orig, oldbalance_org, newbalance_orig,
+        name_dest, oldbalance_dest, newbalance_dest
+    ORDER BY arrived_at, arrival_id
+)
+QUALIFY transaction_id IS NULL
+    OR (epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER same_event <= 600000000) IS NOT TRUE
+"""

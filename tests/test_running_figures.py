@@ -74,18 +74,19 @@ def test_detection_quality(spark, odd, model):
     assert_same_rows(hours.read(), run_sql(streams_sql.STREAM_DETECTION_QUALITY, odd))
 
 
-def test_counters_count_nothing_twice_when_a_batch_is_replayed(spark, odd, model):
+def test_counters_count_nothing_twice_when_a_batch_is_replayed(spark, odd, model, monkeypatch):
     parts = Replay.in_equal_parts(read_table(spark, odd, "topic_messages"), ["msg_offset", "partition_no"])
     scored = score_accepted(parts.stream(), model)
     sent, flagged = (ParquetTable(spark, parts.folder, spec) for spec in (TXN_COUNTS, FRAUD_COUNTS))
 
-    def start(fraud_counts):
-        return aggregates.running_account_counts(scored, sent, fraud_counts, parts.checkpoint, WITHOUT_PAUSE)
+    def start():
+        return aggregates.running_account_counts(scored, sent, flagged, parts.checkpoint, WITHOUT_PAUSE)
 
-    parts.run(start(flagged), [0])
-    with pytest.raises(StreamingQueryException, match="cut this table off"):
-        parts.run(start(UnreachableTable()))
-    parts.run(start(flagged))
+    parts.run(start(), [0])
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException, match="cut this table off"):
+        outage.setattr(flagged, "upsert", UnreachableTable().upsert)
+        parts.run(start())
+    parts.run(start())
     counters = sent.read().join(flagged.read(), "name_orig", "left").fillna(0)
     assert_same_rows(counters, run_sql(streams_sql.RUNNING_ACCOUNT_COUNTS, odd))
 

@@ -146,10 +146,11 @@ class ParquetTable:
         days = days or self.days_of(load)
         if not days:
             return
-        # A row of any other day would replace all that is stored for that day.
+        # A row of any other day would replace all that is stored for that day. As a filter, this check could be
+        # pushed down to rows that the load never keeps.
         unforeseen = F.raise_error(f"A row for {self.spec.name} has no day, or the load changed while it was read")
-        foreseen = load.filter(F.when(self._is_on(days), True).otherwise(unforeseen))
-        self._rewrite(self.winners(self.writes(days).unionByName(foreseen)))
+        day = F.when(self._is_on(days), F.col(self._partition)).otherwise(unforeseen)
+        self._rewrite(self.winners(self.writes(days).unionByName(load.withColumn(self._partition, day))))
 
     def compact(self, days: Days = ()) -> None:
         """Drop the superseded rows and small files of some days."""

@@ -8,15 +8,13 @@ The payloads are shuffled once, when they are stored. Rebuilding the records mov
 """
 
 import json
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.tasks import releasing_shuffles, write_table
+from tillwatch.llm.tasks import releasing_shuffles, stage, with_group_summary, write_table
+from tillwatch.scratch import external_table_name
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.files import SharedPath
 
@@ -42,7 +40,7 @@ class ContentArchive:
         Repeated records are all kept, and share their payload like any others.
         """
         header, payload = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("header", "payload"))
-        headers = records.select(header, content_address(payload).alias("digest"))
+        headers = stage(records.select(header, content_address(payload).alias("digest")), "headers")
         return cls.create(headers, records.select(payload), folder)
 
     @classmethod
@@ -60,11 +58,12 @@ class ContentArchive:
         distinct = payloads.groupBy(content_address("payload").alias("digest")).agg(
             F.when(all_equal, F.min("payload")).otherwise(F.raise_error("Two payloads share a digest")).alias("payload")
         )
-        with _table_name(spark) as name, releasing_shuffles(spark):
+        with external_table_name(spark) as name, releasing_shuffles(spark):
             writer = distinct.write.bucketBy(buckets, "digest").sortBy("digest").option("compression", "zstd")
             writer.saveAsTable(name, "parquet", path=(archive._folder / "payloads").qualified())
-        uses = headers.groupBy("digest").agg(F.count("*").alias("uses"))
-        write_table(headers.join(uses, "digest").select("digest", "header", "uses"), str(archive._folder / "records"))
+        shared = headers.groupBy("digest").agg(F.count("*").alias("uses")).filter("uses > 1")
+        records = with_group_summary(headers, shared, "digest", "header", "left").fillna({"uses": 1})
+        write_table(records.select("digest", "header", "uses"), str(archive._folder / "records"))
         (archive._folder / "archive.json").remember(json.dumps({"buckets": buckets}))
         return archive
 
@@ -72,7 +71,7 @@ class ContentArchive:
         """The distinct payloads, which Spark knows to be partitioned by digest."""
         buckets = int(json.loads((self._folder / "archive.json").read_text())["buckets"])
         location = (self._folder / "payloads").qualified().replace("\\", "\\\\").replace("'", "\\'")
-        with _table_name(self._spark) as name:
+        with external_table_name(self._spark) as name:
             self._spark.sql(
                 f"CREATE TABLE {name} ({_PAYLOADS}) USING parquet "
                 f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
@@ -96,13 +95,3 @@ class ContentArchive:
         complaint = F.concat(F.lit("The payload "), F.hex("digest"), F.lit(" is missing or damaged"))
         intact = F.when(content_address("payload") == F.col("digest"), F.col("payload"))
         return joined.select("header", intact.otherwise(F.raise_error(complaint)).alias("payload"))
-
-
-@contextmanager
-def _table_name(spark: SparkSession) -> Iterator[str]:
-    """A name for an external table, which Spark needs for bucketing. Dropping the name leaves the files."""
-    name = f"archive_payloads_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")

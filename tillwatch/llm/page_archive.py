@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.content_archive import ContentArchive, content_address
 from tillwatch.llm.corpus import one_per_id
-from tillwatch.llm.tasks import stage
+from tillwatch.llm.tasks import stage, with_group_summary
 from tillwatch.llm.texts import text_or_empty
 from tillwatch.llm.warc import warc_field
 
@@ -45,7 +45,7 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, revisit_
         .filter("copies > 1")
     )
     is_revisit = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
-    headers = described.join(originals, "digest", "left").select(
+    headers = with_group_summary(described, originals, "digest", "page_id", "left").select(
         _header(is_revisit, captured_at).alias("header"),
         F.when(is_revisit, content_address(F.lit(b""))).otherwise(F.col("digest")).alias("digest"),
     )

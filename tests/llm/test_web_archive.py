@@ -26,7 +26,7 @@ def record(kind, content_type, block):
 
 FOREIGN = [
     record("warcinfo", "application/warc-fields", b"software: test\r\n\r\nmore"),
-    record("response", "application/http; msgtype=response", b"HTTP/1.0 200 OK\r\nPage-ID: 1\r\n\r\n" + bytes(range(256))),
+    record("response", "application/http", b"HTTP/1.0 200 OK\r\nPage-ID: 1\r\n\r\n" + bytes(range(256))),
     record("resource", "image/png", bytes(range(256))),
     record("resource", "text/plain", record("resource", "text/plain", b"nested")),
     *[record("metadata", "text/plain", b"")] * 30,
@@ -62,6 +62,7 @@ def test_large_copies_revisit_the_last_page_and_small_ones_do_not(spark, tmp_pat
     rows = [(no, urls.get(no, "http://example.org/"), html) for no, html in htmls.items()]
     archive = archive_pages(pages(spark, [*rows, rows[0], (None, None, large)]), str(tmp_path / "archive"), CAPTURED)
     write_warc(archive.records(), str(tmp_path / "warc"))
+    (tmp_path / "warc/of-a-failed-task.warc").write_bytes(FOREIGN[1])
 
     listed = by_id(list_pages(read_warc(spark, str(tmp_path / "warc"))), "page_id")
     assert listed.keys() == htmls.keys() and archive.payloads().count() == 5

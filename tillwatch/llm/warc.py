@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.tasks import create_file, open_file, write_table
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.sources.files import SharedPath
 
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HTTP_CONTENT = re.compile(rb"^Content-Type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
+_FILE_LIST = "files.parquet"
 _BYTES_PER_BATCH = 8 << 20
 
 
@@ -45,16 +47,21 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30) -> Da
     target.make_folder()
     write = partial(_write_files, target.uri(), file_bytes)
     files = records.select("header", "payload").mapInArrow(write, "name string, n_records long, n_bytes long")
-    return write_table(files, str(target / "files.parquet"))
+    return write_table(files, str(target / _FILE_LIST))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records (header, payload) of the .warc and .warc.gz files in a folder.
 
     Each file is streamed, so its size does not matter. One that is cut off or malformed fails the job.
+    In a folder of `write_warc`, only the listed files count, and not what a failed task left behind.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select("_metadata.file_path").mapInArrow(_read_files, "header binary, payload binary")
+    files, listing = files.select("_metadata.file_path", "_metadata.file_name"), SharedPath(spark, folder) / _FILE_LIST
+    if listing.exists():
+        listed = broadcast_if_small(spark.read.schema("name string").parquet(str(listing)))
+        files = files.join(listed, F.col("file_name") == F.col("name"), "left_semi")
+    return files.mapInArrow(_read_files, "header binary, payload binary")
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
@@ -90,7 +97,7 @@ def _write_files(folder_uri: str, file_bytes: int, batches: Iterator[pa.RecordBa
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uri in chain.from_iterable(batch[0].to_pylist() for batch in batches):
+    for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
         with pa.input_stream(open_file(uri), compression="gzip" if uri.endswith(".gz") else None) as stream:
             records, size = [], 0
             for header, payload in parse_records(io.BufferedReader(stream, 1 << 20)):

@@ -5,9 +5,9 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, frame, prose
 from tests.support import column, plan_of, records, stored_rows
-from tillwatch.llm import queries
+from tillwatch.llm import decontamination, queries
 from tillwatch.llm.bm25 import Bm25Index
-from tillwatch.llm.decontamination import BenchmarkIndex, decontaminate, find_leaks
+from tillwatch.llm.decontamination import decontaminate, find_leaks
 
 ITEMS = [prose(f"item {no}", words) for no, words in enumerate([15, 40, 64, 400])]
 
@@ -39,7 +39,7 @@ def test_the_search_finds_every_entry_above_the_threshold(threshold, block_entri
 
 def test_a_copy_is_found_wherever_it_lies(spark):
     planted = {4 * before + item: (before, item) for before in [*range(0, 200, 7), 30_000] for item in range(4)}
-    rows = [(no, f"{prose(no, before)} {ITEMS[item]} {prose(-no - 1, no % 150)}") for no, (before, item) in planted.items()]
+    rows = [(no, f"{prose(no, at)} {ITEMS[item]} {prose(-no - 1, no % 150)}") for no, (at, item) in planted.items()]
     clean = [(-no - 1, text) for no, text in enumerate([*ODD_TEXTS, *(prose(f"clean {no}", 500) for no in range(50))])]
     leaks = find_leaks(corpus(spark, rows + clean), benchmark(spark, enumerate(ITEMS)))
     found = sorted(leaks.select("doc_id", "item_id", "overlap").collect())
@@ -71,16 +71,22 @@ def test_question_and_answer_are_verified_separately(spark):
 def test_odd_rows_on_both_sides(spark):
     items = benchmark(spark, [(1, None), (2, "?!"), (None, ITEMS[0]), (3, ITEMS[1]), (3, ITEMS[1]), (4, "Zy zy xyzzy")])
     docs = corpus(spark, [(None, ITEMS[0]), (1, ITEMS[1]), (1, "clean"), (1, "clean"), (2, "a zy zy XYZZY"), (3, None)])
-    assert sorted(find_leaks(docs, items).select("doc_id", "item_id").collect(), key=str) == [(1, 3), (2, 4), (None, None)]
+    found = find_leaks(docs, items).select("doc_id", "item_id").collect()
+    assert sorted(found, key=str) == [(1, 3), (2, 4), (None, None)]
     kept = decontaminate(docs, items)
     assert kept.columns == docs.columns and sorted(column(kept, "doc_id")) == [1, 1, 3]
 
 
-def test_empty_tables_and_a_benchmark_that_is_too_large(spark):
+def test_empty_tables(spark):
     assert find_leaks(corpus(spark, []), benchmark(spark, enumerate(ITEMS))).isEmpty()
     assert decontaminate(corpus(spark, enumerate(ITEMS)), benchmark(spark, [])).count() == len(ITEMS)
-    with pytest.raises(ValueError, match="max_bytes"):
-        BenchmarkIndex(benchmark(spark, enumerate(ITEMS)), max_bytes=100)
+
+
+def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BYTES_PER_INDEX", 1200)
+    docs, items = corpus(spark, enumerate([*ITEMS, "clean"])), benchmark(spark, enumerate(ITEMS))
+    assert sorted(find_leaks(docs, items).select("doc_id", "item_id").collect()) == [(no, no) for no in range(4)]
+    assert column(decontaminate(docs, items), "text") == ["clean"]
 
 
 def test_the_query_finds_every_verbatim_item_in_one_search(spark, small):

@@ -10,6 +10,7 @@ Words are runs of letters and digits in lower case, so case, punctuation and spa
 import string
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillwatch.llm.arrays import owners_of, ragged_range
 from tillwatch.llm.bm25 import Bm25Index
 from tillwatch.llm.key_index import KeyIndex
-from tillwatch.llm.tasks import Shared
+from tillwatch.llm.tasks import Shared, stage
 from tillwatch.llm.texts import Texts, byte_set, per_text, valid_text
+from tillwatch.operators.joins import size_in_bytes
 
-# Items are indexed in parts of at most this many words. Passages overlap by half of that, so at least three
-# quarters of a copied part lie in one passage.
+# A larger benchmark is indexed in parts, each with a pass of its own. An index takes about ten times its text.
+_BYTES_PER_INDEX = 16 << 20
+# An item is cut into entries of at most this many words. Passages overlap by half of that, so at least three
+# quarters of a copied entry lie in one passage.
 _ENTRY_WORDS = 64
 _PASSAGE_WORDS, _PASSAGE_STEP = 128, 96
 
@@ -53,50 +57,45 @@ class LeakRule:
     min_question_overlap: float = 0.75
 
 
-class BenchmarkIndex:
-    """The broadcast index of a benchmark's items.
-
-    `items` has item_id and text, the question, and may have an answer column. Where there is no answer, the
-    last third of the text stands for it, as in a completion task. Repeated rows count once, an item without
-    words matches nothing, and a null item_id is reported as null.
-
-    A benchmark beyond `max_bytes` of text is refused, since every executor holds its index, which takes
-    about ten times that. Check a larger one in parts.
-    """
-
-    def __init__(self, items: DataFrame, rule: LeakRule = LeakRule(), max_bytes: int = 32 << 20) -> None:
-        answer = "answer" if "answer" in items.columns else F.lit("")
-        items = items.select(
-            F.col("item_id").cast("long"),
-            valid_text().alias("question"),
-            valid_text(answer).alias("answer"),
-        ).distinct()
-        size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0] or 0
-        if size > max_bytes:
-            raise ValueError(f"The benchmark has {size} bytes, more than max_bytes={max_bytes}")
-        self._matcher = Shared(items.sparkSession, _Matcher(items.toArrow(), rule))
-
-    def leaks_in(self, text: Column | str = "text") -> Column:
-        """The items that a whole text gives away, as a list of (item_id, bm25_score and the three overlaps)."""
-        matcher, valid = self._matcher, valid_text(text)
-        return per_text(lambda texts: matcher.get().leaks(texts), valid, from_arrow_type(_LEAKS).simpleString())
-
-
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and item that it gives away.
 
     The columns are doc_id, item_id, the best passage's bm25_score, and the repeated share of the item's words:
     overlap, question_overlap and answer_overlap. Null and empty texts give nothing away. Each row of `docs`
     is judged alone, also if its id is null or repeated. An empty table on either side gives no rows.
+
+    `items` has item_id and text, the question, and may have an answer column. Where there is no answer, the
+    last third of the text stands for it, as in a completion task. Repeated items count once, one without
+    words matches nothing, and a null item_id is reported as null.
     """
-    leaks = docs.select("doc_id", BenchmarkIndex(items, rule).leaks_in().alias("leaks"))
+    leaks = reduce(DataFrame.union, (docs.select("doc_id", found.alias("leaks")) for found in _searches(items, rule)))
     # An inner `inline` would make Spark search each text twice, once to skip empty lists.
     return leaks.select("doc_id", F.inline_outer("leaks")).filter(F.isnotnull("overlap"))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
-    return docs.filter(F.size(BenchmarkIndex(items, rule).leaks_in()) == 0)
+    *earlier, last = _searches(items, rule)
+    for leaks in earlier:
+        docs = stage(docs.filter(F.size(leaks) == 0), "decontaminated")
+    return docs.filter(F.size(last) == 0)
+
+
+def _searches(items: DataFrame, rule: LeakRule) -> list[Column]:
+    """For each part of the benchmark, a column that lists the leaks of that part in a row's text."""
+    items = items.select(
+        F.col("item_id").cast("long"),
+        valid_text().alias("question"),
+        valid_text("answer" if "answer" in items.columns else F.lit("")).alias("answer"),
+    ).distinct()
+    n_parts = 1 + size_in_bytes(items) // _BYTES_PER_INDEX
+
+    def search(part: int) -> Column:
+        own = items.filter(F.pmod(F.xxhash64(*items.columns), F.lit(n_parts)) == part)
+        matcher = Shared(items.sparkSession, _Matcher(own.toArrow(), rule))
+        return per_text(lambda texts: matcher.get().leaks(texts), valid_text(), from_arrow_type(_LEAKS).simpleString())
+
+    return [search(part) for part in range(n_parts)]
 
 
 def _word_hashes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ def test_only_a_to_z_is_folded_and_the_largest_id_stays(spark, monkeypatch, bitm
 
 def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark, monkeypatch):
     staged, stage = {}, exact_dedup.stage
-    monkeypatch.setattr(exact_dedup, "stage", lambda rows, label: staged.update({label: stage(rows, label)}) or staged[label])
+    monkeypatch.setattr(exact_dedup, "stage", lambda rows, label: staged.update({label: rows}) or stage(rows, label))
     text = prose(1, 100)
     exact_duplicate_groups(corpus(spark, enumerate([text, f"a{text}", f"b{text}", f"{text}xa", f"{text}xb"])))
     assert sorted(column(staged["full-hashes"], "doc_id")) == [3, 4]

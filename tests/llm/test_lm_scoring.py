@@ -29,7 +29,8 @@ def unigram_scorer(training_texts):
 
     def score(text):
         seen = [counts[token] for token in [*words_of(text), "end"]]
-        return pytest.approx([len(seen), sum(map(bool, seen)), sum(math.log10((n + 1) / mass) for n in seen)], rel=1e-10)
+        base_score = sum(math.log10((n + 1) / mass) for n in seen)
+        return pytest.approx([len(seen), sum(map(bool, seen)), base_score], rel=1e-10)
 
     return score, counts.total()
 

@@ -60,7 +60,8 @@ def test_estimates_and_bands_behave_as_independent_registers_would():
 def test_chains_copies_odd_texts_and_the_threshold_itself(spark, width):
     numbers = [f"w{no}" for no in range(600)]
     chain = [" ".join(numbers[at : at + 100]) for at in range(0, 300, 8)]
-    on_the_edge = [" ".join(numbers[at : at + size + width - 1]) for at, size in ((450, 10), (450, 8), (500, 49), (500, 39))]
+    nested_sets = ((450, 10), (450, 8), (500, 49), (500, 39))
+    on_the_edge = [" ".join(numbers[at : at + size + width - 1]) for at, size in nested_sets]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, *on_the_edge, "a b", "A  b", "b a", edited(ODD_TEXTS[-1], 300, 0)]
     rows = list(zip(random.Random(width).sample(range(-999, 999), len(texts)), texts))
     found = near_duplicate_groups(corpus(spark, rows), Similarity(shingle_words=width))

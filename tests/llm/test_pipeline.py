@@ -25,9 +25,9 @@ def test_each_filter_drops_what_was_planted_for_it(spark, medium):
     items = [row["text"] for row in stored_rows(medium, "benchmark")]
     labelled = [(row["quality"], texts[row["doc_id"]]) for row in stored_rows(medium, "labels")]
     good = [text for quality, text in labelled if quality and len(text) > 2000 and not any(i in text for i in items)]
-    planted = {"quality": min(labelled)[1], "near_duplicates": f"{good[0]} End.", "decontamination": f"{good[2]} {items[0]}"}
+    leak, near_copy, junk = f"{good[2]} {items[0]}", f"{good[0]} End.", min(labelled)[1]
 
-    docs = corpus(spark, enumerate([*good[:2], *reversed(planted.values())]))
+    docs = corpus(spark, enumerate([*good[:2], leak, near_copy, junk]))
     for (name, apply), remaining in zip(corpus_pipeline.STAGES, (4, 3, 2)):
         docs = stage(apply(spark, docs, medium), name)
         assert sorted(column(docs, "doc_id")) == list(range(remaining))

@@ -73,8 +73,8 @@ def test_exactly_the_bytes_that_an_earlier_document_has_are_removed(spark, lengt
 
 def test_a_match_neither_crosses_documents_nor_counts_within_one(spark):
     text = "".join(f"{no:04d}" for no in range(15))
-    rows = [(1, text[:30]), (2, text[30:]), (3, text + text), (3, text + text), (None, text), (4, f"é{text}è"), (5, "")]
-    found = by_id(remove_repeated_passages(corpus(spark, [*rows, (6, f"{text}ê")], partitions=1)))
+    rows = [(1, text[:30]), (2, text[30:]), (3, text + text), (3, text + text), (None, text), (4, f"é{text}è")]
+    found = by_id(remove_repeated_passages(corpus(spark, [*rows, (5, ""), (6, f"{text}ê")], partitions=1)))
     assert [found[no]["text"] for no in sorted(found)] == [text[:30], text[30:], text + text, "éè", "", "�"]
     assert found[4]["removed"] == [{"start": 2, "end": 62}]
 
@@ -86,6 +86,7 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_agrees_with_listing_all_windows(spark, small):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(small, "documents")]
     found = by_id(queries.repeated_passages(spark, small))
-    assert {no: (row["kept_sha256"], row["n_bytes"] - row["n_removed"], row["n_spans"]) for no, row in found.items()} == {
-        no: (hashlib.sha256(kept).hexdigest(), len(kept), spans) for no, (kept, spans) in by_listing_windows(rows, 50).items()
-    }
+    assert len(found) == len(rows)
+    for no, (kept, spans) in by_listing_windows(rows, 50).items():
+        assert (found[no]["kept_sha256"], found[no]["n_spans"]) == (hashlib.sha256(kept).hexdigest(), spans)
+        assert found[no]["n_bytes"] - found[no]["n_removed"] == len(kept)

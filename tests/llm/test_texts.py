@@ -48,4 +48,4 @@ def test_one_row_stands_for_each_id(spark):
     docs = corpus(spark, [(None, "x"), (1, "a", "z"), (1, "b", "x"), (1, "b", "y"), (2, None), (2, None), (3, "c")])
     chosen = one_per_id(docs)
     assert chosen.columns == docs.columns
-    assert sorted(chosen.select("doc_id", "text", "source").collect()) == [(1, "b", "y"), (2, None, None), (3, "c", None)]
+    assert sorted(row[:3] for row in chosen.collect()) == [(1, "b", "y"), (2, None, None), (3, "c", None)]

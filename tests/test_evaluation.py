@@ -56,8 +56,8 @@ def test_bands_are_pooled_across_ranges_and_levels(spark, like_a_cluster, monkey
     monkeypatch.setattr(calibration, "RANGES_PER_MERGE", 3)
     labels = {"zigzag": [0, 1, 0, 1], "falling": [1] * 50 + [0] * 150, "level": [1, 0] * 40, None: [1] * 3}
     rows = [(name, float(score), label) for name, own in labels.items() for score, label in enumerate(own)]
-    bands = calibration.score_bands(spark.createDataFrame(rows, "name string, anomaly_score double, is_fraud int"), "name")
-    assert set(bands.collect()) == {
+    scored = spark.createDataFrame(rows, "name string, anomaly_score double, is_fraud int")
+    assert set(calibration.score_bands(scored, "name").collect()) == {
         ("zigzag", 1, 0, 0, 1, 0, 0),
         ("zigzag", 2, 1, 2, 2, 1, 0.5),
         ("zigzag", 3, 3, 3, 1, 1, 1),

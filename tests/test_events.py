@@ -88,7 +88,8 @@ def is_object(text):
         return False
 
 
-DEBRIS = st.lists(st.sampled_from([*'[]{}",: \\1', '"x":', '"step":', '"_end":', "null", "{}"]), max_size=4).map("".join)
+SCRAPS = [*'[]{}",: \\1', '"x":', '"step":', '"_end":', "null", "{}"]
+DEBRIS = st.lists(st.sampled_from(SCRAPS), max_size=4).map("".join)
 CORES = st.sampled_from([event_json(), event_json(step=[1]), event_json()[:-1], '{"amount":', "{}", ""])
 
 

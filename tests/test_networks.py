@@ -48,7 +48,8 @@ def test_a_long_chain_through_a_hub_shuffles_no_transfers_and_writes_only_change
     assert {row.account: row.min_hops for row in reached.collect()} == expected
     assert spark.read.parquet(str(tmp_path)).count() == len(expected)
     # One shuffle is the frontier's, and one the arrivals'.
-    assert plans[-1].count(") Exchange") == 2 and "Bucketed: true" in plans[-1] and "GreaterThan(event_time" in plans[-1]
+    assert plans[-1].count(") Exchange") == 2
+    assert "Bucketed: true" in plans[-1] and "GreaterThan(event_time" in plans[-1]
 
 
 def test_a_cash_out_must_follow_its_drain_within_the_hour(spark):

@@ -152,7 +152,7 @@ def test_baselines_keep_a_small_spread_of_large_amounts(spark, like_a_cluster):
 
 
 def test_a_resend_prolongs_the_horizon_across_restarts_and_old_events_are_forgotten(spark):
-    deliveries = [(0, "a", 1.0), (0, "a", 2.0), (10, "a", 1.0), (10, None, 1.0), (10, None, 1.0), (18, "a", 1.0), (29, "a", 1.0)]
+    deliveries = [(0, "a", 1), (0, "a", 2), (10, "a", 1), (10, None, 1), (10, None, 1), (18, "a", 1), (29, "a", 1)]
     rows = [
         {"arrival_id": no, "arrived_at": at(60 * minute), "transaction_id": name, "amount": amount}
         for no, (minute, name, amount) in enumerate(deliveries)

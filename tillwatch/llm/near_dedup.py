@@ -14,6 +14,7 @@ own are set aside, and random tiles are worked on until they stop shrinking the
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, pairwise
@@ -28,7 +29,7 @@ from tillwatch.llm.arrays import binary_array, binary_values, list_array
 from tillwatch.llm.corpus import ids_and_texts, one_per_id
 from tillwatch.llm.shingles import hashed_shingles
 from tillwatch.llm.similarity import Similarity, join_components
-from tillwatch.llm.tasks import stage
+from tillwatch.llm.tasks import stage, with_group_summary
 from tillwatch.llm.texts import Texts, per_text, text_blocks
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.networks import connected_components
@@ -69,16 +70,16 @@ def _components(texts: DataFrame, similarity: Similarity, block_bytes: int) -> t
     sketches = stage(texts.mapInArrow(partial(_sketch_texts, similarity), schema), "sketches")
     filled = sketches.filter("n_shingles > 0")
     originals = filled.groupBy("set_digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    copies = filled.join(originals.filter("copies > 1"), "set_digest").filter("doc_id != original")
-    copies = stage(copies.select("doc_id", "original"), "equal-sets")
+    in_groups = with_group_summary(filled, originals.filter("copies > 1"), "set_digest", spread_by="doc_id")
+    copies = stage(in_groups.filter("doc_id != original").select("doc_id", "original"), "equal-sets")
 
     buckets = _shared_buckets(filled.join(broadcast_if_small(copies), "doc_id", "left_anti"), similarity)
-    in_buckets = broadcast_if_small(stage(buckets.select("doc_id").distinct(), "candidate-ids"))
+    in_buckets = broadcast_if_small(buckets.select("doc_id"))
     registers = sketches.select("doc_id", "registers").join(in_buckets, "doc_id")
-    candidates = texts.join(in_buckets, "doc_id").join(registers, "doc_id")
+    candidates = texts.join(in_buckets, "doc_id").join(registers, "doc_id").join(buckets, "doc_id")
     candidates = stage(candidates.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES), "candidates")
 
-    labels = _Linker(buckets, candidates, similarity, block_bytes).run().select("doc_id", "component")
+    labels = _Linker(candidates, similarity, block_bytes).run().select("doc_id", "component")
     of_copies = copies.join(labels.toDF("original", "component"), "original", "left")
     labels = labels.union(of_copies.select("doc_id", F.coalesce("component", "original")))
     return sketches.select("doc_id", "n_shingles"), labels
@@ -100,41 +101,33 @@ def _sketch_texts(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members (bucket, doc_id) of the buckets that have several."""
+    """The documents that share a bucket with another, each with its list of such buckets: at most one per band."""
     width = similarity.band_registers * setsketch.REGISTER_TYPE.itemsize
     banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
     members = banded.select(bucket.alias("bucket"), "doc_id")
-    shared = stage(members.groupBy("bucket").count().filter("count > 1").select("bucket"), "shared-buckets")
-    return stage(members.join(broadcast_if_small(shared), "bucket"), "buckets")
+    shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
+    sharing = with_group_summary(members, shared, "bucket", spread_by="doc_id")
+    return stage(sharing.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets")), "buckets")
 
 
 class _Linker:
-    """Finds the components of the links within buckets (bucket, doc_id).
+    """Finds the components of the links among candidates (doc_id, text, registers, buckets, weight)."""
 
-    `candidates` has the doc_id, text, registers and weight of their members.
-    """
-
-    def __init__(self, buckets: DataFrame, candidates: DataFrame, similarity: Similarity, block_bytes: int) -> None:
-        self._buckets, self._candidates = buckets, candidates
-        self._similarity, self._block_bytes = similarity, block_bytes
-        self._labels = no_rows(buckets.sparkSession, "doc_id long, component long, size long")
+    def __init__(self, candidates: DataFrame, similarity: Similarity, block_bytes: int) -> None:
+        self._candidates, self._similarity, self._block_bytes = candidates, similarity, block_bytes
+        self._labels = no_rows(candidates.sparkSession, "doc_id long, component long, size long")
 
     def run(self) -> DataFrame:
         """The component, named by its smallest doc_id, of every document that has a link."""
         affordable = _AFFORDABLE_COPIES * (self._candidates.agg(F.sum("weight")).first()[0] or 0)
         members, cost = self._neighbourhoods()
         if cost > affordable:
-            self._buckets = self._buckets.join(self._loners(), "doc_id", "left_anti")
-            members, cost = self._neighbourhoods()
-        for seed in count():
-            if cost <= affordable:
-                break
-            self._link(_random_tiles(members, seed))
+            self._candidates = self._candidates.join(self._loners(), "doc_id", "left_anti")
+        earlier_cost, seeds = math.inf, count()
+        while affordable < cost < 0.75 * earlier_cost:
+            self._link(_random_tiles(members, next(seeds)))
             earlier_cost, (members, cost) = cost, self._neighbourhoods()
-            # The first round leaves one component per tile, so only a later one can show progress.
-            if seed and cost > 0.75 * earlier_cost:
-                break
         if cost:
             self._link(_all_tiles(members))
         return self._labels
@@ -145,15 +138,15 @@ class _Linker:
         A neighbourhood is named by its `home` component. Its blocks of other documents are numbered from 0 up
         to `outer_blocks`, and those of the home component from there up to `blocks`.
         """
-        labelled = self._buckets.join(self._labels, "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"), "size"
+        labelled = self._candidates.join(self._labels, "doc_id", "left").withColumns(
+            {"component": F.coalesce("component", "doc_id"), "bucket": F.explode("buckets")}
         )
         largest = F.min_by("component", F.struct(-F.coalesce("size", F.lit(1)), "component"))
         homes = labelled.groupBy("bucket").agg(
             largest.alias("home"), (F.min("component") < F.max("component")).alias("unsettled")
         )
-        members = labelled.join(homes.filter("unsettled"), "bucket").select("home", "doc_id", "component").distinct()
-        members = stage(members.join(self._candidates.select("doc_id", "weight"), "doc_id"), "neighbourhoods")
+        members = with_group_summary(labelled, homes.filter("unsettled").drop("unsettled"), "bucket", "doc_id")
+        members = stage(members.select("home", "doc_id", "component", "weight").distinct(), "neighbourhoods")
 
         def blocks_of(weight: Column) -> Column:
             return F.ceil(F.sum(weight) / self._block_bytes)
@@ -163,7 +156,7 @@ class _Linker:
         sizes = members.groupBy("home").agg(outer.alias("outer_blocks"), (outer + inner).alias("blocks"))
         outer_blocks, blocks, draw = F.col("outer_blocks"), F.col("blocks"), F.xxhash64("doc_id")
         inner_block = outer_blocks + F.pmod(draw, blocks - outer_blocks)
-        members = members.join(sizes, "home").withColumns(
+        members = with_group_summary(members, sizes, "home", "doc_id").withColumns(
             {
                 "block": F.when(is_inner, inner_block).otherwise(F.pmod(draw, outer_blocks)),
                 "tiles": F.when(is_inner, outer_blocks).otherwise(blocks - 1),
@@ -209,7 +202,7 @@ class _Linker:
         links = stage(found.applyInArrow(link_tile, "a long, b long").union(known), "links")
         nodes = connected_components(links).toDF("doc_id", "root")
         components = nodes.groupBy("root").agg(F.min("doc_id").alias("component"), F.count("*").alias("size"))
-        self._labels = stage(nodes.join(components, "root").drop("root"), "components")
+        self._labels = stage(with_group_summary(nodes, components, "root", "doc_id").drop("root"), "components")
 
 
 def _all_tiles(members: DataFrame) -> DataFrame:
@@ -221,7 +214,8 @@ def _all_tiles(members: DataFrame) -> DataFrame:
 
 
 def _random_tiles(members: DataFrame, seed: int) -> DataFrame:
-    """Send each document to a single tile, in the largest of its neighbourhoods."""
+    """Send each document to two tiles in the largest of its neighbourhoods, so that the tiles overlap."""
     largest = members.groupBy("doc_id", "component").agg(F.max(F.struct("blocks", "home")).alias("largest"))
-    tile = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil((F.col("largest.blocks") - 1) / 2))
-    return largest.select("largest.home", tile.alias("first"), tile.alias("second"), "doc_id", "component")
+    twice = largest.withColumn("first", F.explode(F.lit([0, 1])))
+    tile = F.pmod(F.xxhash64(F.lit(seed), "first", "doc_id"), F.ceil((F.col("largest.blocks") - 1) / 2))
+    return twice.select("largest.home", "first", tile.alias("second"), "doc_id", "component")

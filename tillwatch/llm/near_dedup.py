@@ -35,6 +35,7 @@ from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.networks import connected_components
 from tillwatch.sources.tables import no_rows
 
+BLOCK_BYTES = 2 << 20
 # What a document weighs in a block besides its text, which also bounds the documents per block.
 _DOCUMENT_BYTES = 2048
 # Tiles are affordable if they hold each candidate no more than this many times on average.
@@ -42,7 +43,7 @@ _AFFORDABLE_COPIES = 4
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2 << 20
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """For each document: doc_id, n_shingles, component_id and kept.
 
@@ -50,22 +51,26 @@ def near_duplicate_groups(
     words, or a null one, has no shingles and links with nothing. Null and repeated ids are settled by
     `one_per_id`. An empty table gives no rows. `block_bytes` bounds a task's memory.
     """
-    sizes, labels = _components(ids_and_texts(one_per_id(docs)), similarity, block_bytes)
+    sizes, labels = _components(one_per_id(docs), similarity, block_bytes)
     component = F.coalesce("component", "doc_id")
     return sizes.join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps, with all their columns."""
     docs = one_per_id(docs)
-    dropped = stage(near_duplicate_groups(docs, similarity).filter("NOT kept").select("doc_id"), "near-duplicates")
+    _, labels = _components(docs, similarity, block_bytes)
+    dropped = stage(labels.filter("doc_id != component").select("doc_id"), "near-duplicates")
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _components(texts: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _components(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Every document's n_shingles, and the component of those that are linked to another."""
+    texts = ids_and_texts(docs)
     schema = "doc_id long, n_shingles long, set_digest binary, registers binary"
     sketches = stage(texts.mapInArrow(partial(_sketch_texts, similarity), schema), "sketches")
     filled = sketches.filter("n_shingles > 0")
@@ -75,7 +80,7 @@ def _components(texts: DataFrame, similarity: Similarity, block_bytes: int) -> t
 
     buckets = _shared_buckets(filled.join(broadcast_if_small(copies), "doc_id", "left_anti"), similarity)
     in_buckets = broadcast_if_small(buckets.select("doc_id"))
-    registers = sketches.select("doc_id", "registers").join(in_buckets, "doc_id")
+    registers = sketches.select("doc_id", "n_shingles", "registers").join(in_buckets, "doc_id")
     candidates = texts.join(in_buckets, "doc_id").join(registers, "doc_id").join(buckets, "doc_id")
     candidates = stage(candidates.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES), "candidates")
 
@@ -112,7 +117,7 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 class _Linker:
-    """Finds the components of the links among candidates (doc_id, text, registers, buckets, weight)."""
+    """Finds the components of the links among candidates (doc_id, text, n_shingles, registers, buckets, weight)."""
 
     def __init__(self, candidates: DataFrame, similarity: Similarity, block_bytes: int) -> None:
         self._candidates, self._similarity, self._block_bytes = candidates, similarity, block_bytes
@@ -123,7 +128,7 @@ class _Linker:
         affordable = _AFFORDABLE_COPIES * (self._candidates.agg(F.sum("weight")).first()[0] or 0)
         members, cost = self._neighbourhoods()
         if cost > affordable:
-            self._candidates = self._candidates.join(self._loners(), "doc_id", "left_anti")
+            self._candidates = self._candidates.join(self._loners(members), "doc_id", "left_anti")
         earlier_cost, seeds = math.inf, count()
         while affordable < cost < 0.75 * earlier_cost:
             self._link(_random_tiles(members, next(seeds)))
@@ -146,14 +151,16 @@ class _Linker:
             largest.alias("home"), (F.min("component") < F.max("component")).alias("unsettled")
         )
         members = with_group_summary(labelled, homes.filter("unsettled").drop("unsettled"), "bucket", "doc_id")
-        members = stage(members.select("home", "doc_id", "component", "weight").distinct(), "neighbourhoods")
+        members = stage(members.select("home", "doc_id", "component", "n_shingles", "weight").distinct(), "members")
 
         def blocks_of(weight: Column) -> Column:
             return F.ceil(F.sum(weight) / self._block_bytes)
 
         is_inner = F.col("component") == F.col("home")
         outer, inner = (blocks_of(F.when(side, F.col("weight"))) for side in (~is_inner, is_inner))
-        sizes = members.groupBy("home").agg(outer.alias("outer_blocks"), (outer + inner).alias("blocks"))
+        sizes = members.groupBy("home").agg(
+            outer.alias("outer_blocks"), (outer + inner).alias("blocks"), F.min("n_shingles").alias("smallest_set")
+        )
         outer_blocks, blocks, draw = F.col("outer_blocks"), F.col("blocks"), F.xxhash64("doc_id")
         inner_block = outer_blocks + F.pmod(draw, blocks - outer_blocks)
         members = with_group_summary(members, sizes, "home", "doc_id").withColumns(
@@ -164,10 +171,11 @@ class _Linker:
         )
         return members, members.agg(F.sum(F.col("weight").cast("double") * F.col("tiles"))).first()[0] or 0
 
-    def _loners(self) -> DataFrame:
+    def _loners(self, members: DataFrame) -> DataFrame:
         """The documents with so many shingles that no other candidate has that they can link with nothing.
 
-        Pages that share only a template fill large buckets, and this is what empties those.
+        At best, a partner has all their other shingles and is the smallest set of their neighbourhoods. This
+        empties the large buckets of pages that share only a template, and of heavily edited copies.
         """
         width, (numerator, denominator) = self._similarity.shingle_words, self._similarity.ratio
 
@@ -175,16 +183,18 @@ class _Linker:
             elements, offsets = hashed_shingles(texts, width)
             return list_array(elements.view(np.int64), offsets)
 
-        sets = self._candidates.select("doc_id", per_text(listed, "text", "array<long>").alias("shingles"))
-        loners = (
-            sets.select("doc_id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        private = (
+            self._candidates.select("doc_id", F.explode_outer(per_text(listed, "text", "array<long>")).alias("shingle"))
             .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
             .filter("holders = 1")
-            .groupBy("doc_id", "size")
+            .groupBy("doc_id")
             .count()
-            .filter(denominator * (F.col("size") - F.col("count")) < numerator * F.col("size").cast("long"))
         )
+        sizes = members.groupBy("doc_id", "n_shingles").agg(F.min("smallest_set").alias("smallest_set"))
+        common = F.col("n_shingles") - F.col("count")
+        union = F.col("count") + F.greatest(common, "smallest_set")
+        loners = private.join(sizes, "doc_id").filter(denominator * common < numerator * union)
         return stage(loners.select("doc_id"), "loners")
 
     def _link(self, tiles: DataFrame) -> None:

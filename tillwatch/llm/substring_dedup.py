@@ -37,7 +37,6 @@ from tillwatch.llm.suffix_sort import SHALLOW_BYTES, suffix_ranks
 from tillwatch.llm.tasks import Shared, stage
 from tillwatch.llm.texts import Texts, text_blocks
 from tillwatch.llm.windows import Runs, anchored_runs
-from tillwatch.session import shuffle_partitions
 
 # A run of windows on its way to a bucket. `key` is the part of its anchor that the bucket does not imply.
 _RUN_FIELDS = [("key", "<u4"), ("count", "u1"), ("start", "<u4"), ("doc_id", "<i8")]
@@ -49,7 +48,6 @@ _BLOCK_BYTES = 4 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _WINDOWS_PER_BUCKET = 2 << 20
 _WINDOWS_PER_SORT = 1 << 15
-_BUCKETS_PER_PARTITION = 4
 # Bounds the broadcast. An anchor that is left out is sorted in one bucket, with the same result.
 _MOST_FREQUENT_ANCHORS = 1 << 20
 
@@ -71,7 +69,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, frequent_from
     if min_bytes < SHALLOW_BYTES:
         raise ValueError(f"min_bytes must be at least {SHALLOW_BYTES}")
     spark, texts = docs.sparkSession, ids_and_texts(one_per_id(docs))
-    fewest_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
+    # Every block of text sends one row to each bucket, so there are no more buckets than the data needs.
+    fewest_buckets = spark.sparkContext.defaultParallelism
 
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchor_buckets = max(fewest_buckets, text_bytes // _TEXT_BYTES_PER_BUCKET)
@@ -189,14 +188,11 @@ def _send_windows(
         runs, anchors = anchored_runs(texts, _listed_runs(block["runs"]).merged(), length)
         names = (_bucket_of(anchors, anchor_buckets) << 32) + anchors.astype(np.uint32)
         is_frequent = frequent.get().find(names[:, None]) >= 0
-        yield _with_text(texts, doc_ids, runs.take(~is_frequent), anchors[~is_frequent], length, buckets)
-
-        for windows, ranks in _sorted_windows(texts, runs.take(is_frequent), anchors[is_frequent], length):
-            repeats = _has_earlier_document(ranks, doc_ids[windows.owners])
-            firsts = windows.take(~repeats)
-            hashes = texts.hashes(texts.offsets[firsts.owners] + firsts.starts, firsts.covered(length).counts)
-            yield _with_text(texts, doc_ids, firsts, hashes, length, buckets)
-            yield _without_text(doc_ids, windows.take(repeats).merged(), buckets)
+        firsts, repeats = _firsts_and_repeats(texts, doc_ids, runs.take(is_frequent), anchors[is_frequent], length)
+        hashes = texts.hashes(texts.offsets[firsts.owners] + firsts.starts, firsts.covered(length).counts)
+        unsorted = Runs.joined([runs.take(~is_frequent), firsts])
+        yield _with_text(texts, doc_ids, unsorted, np.append(anchors[~is_frequent], hashes), length, buckets)
+        yield _without_text(doc_ids, repeats, buckets)
 
 
 def _with_text(
@@ -217,22 +213,29 @@ def _without_text(doc_ids: np.ndarray, runs: Runs, buckets: int) -> pa.RecordBat
     return pa.record_batch({"bucket": numbers, "runs": binary_array(records.take(order), offsets), "text": no_text})
 
 
-def _sorted_windows(texts: Texts, runs: Runs, keys: np.ndarray, length: int) -> Iterator[tuple[Runs, np.ndarray]]:
-    """The single windows of the runs with their suffix ranks, for a few whole keys at a time."""
+def _sorted_windows(
+    texts: Texts, doc_ids: np.ndarray, runs: Runs, keys: np.ndarray, length: int
+) -> Iterator[tuple[Runs, np.ndarray]]:
+    """Sort the runs' windows, a few whole keys at a time. Yield them, and which an earlier document has too."""
     by_key = np.argsort(keys)
     runs, same_key = runs.take(by_key), run_offsets(keys[by_key])
     sizes = reduce_segments(np.add, runs.counts, same_key)
     for part in slices_by_size(sizes, _WINDOWS_PER_SORT):
         owners, starts, counts = runs.take(slice(same_key[part.start], same_key[part.stop]))
-        windows = Runs(np.repeat(owners, counts), ragged_range(starts, counts), np.ones(counts.sum(), np.int64))
-        positions = texts.offsets[windows.owners] + windows.starts
-        yield windows, suffix_ranks(texts, positions, owners_of(sizes[part]), length)
+        owners, starts = np.repeat(owners, counts), ragged_range(starts, counts)
+        ranks = suffix_ranks(texts, texts.offsets[owners] + starts, owners_of(sizes[part]), length)
+        earliest = np.full(len(ranks), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, ranks, doc_ids[owners])
+        yield Runs(owners, starts, np.ones_like(starts)), earliest[ranks] < doc_ids[owners]
 
 
-def _has_earlier_document(ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    earliest = np.full(len(ranks), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, ranks, doc_ids)
-    return earliest[ranks] < doc_ids
+def _firsts_and_repeats(
+    texts: Texts, doc_ids: np.ndarray, runs: Runs, keys: np.ndarray, length: int
+) -> tuple[Runs, Runs]:
+    """The single windows that no earlier one of these documents has, and the runs of the others."""
+    parts = list(_sorted_windows(texts, doc_ids, runs, keys, length))
+    firsts = Runs.joined(windows.take(~is_repeat) for windows, is_repeat in parts)
+    return firsts, Runs.joined(windows.take(is_repeat).merged() for windows, is_repeat in parts).merged()
 
 
 def _repeated_runs(bucket: pa.Table, length: int) -> pa.Table:
@@ -243,8 +246,8 @@ def _repeated_runs(bucket: pa.Table, length: int) -> pa.Table:
     records, _ = binary_values(unsorted["runs"], _RUN)
     content, _ = binary_values(unsorted["text"], np.uint8)
     texts, doc_ids = Texts(content, offsets_of(records["count"] + np.int64(length - 1))), records["doc_id"].copy()
-    for windows, ranks in _sorted_windows(texts, Runs.all_windows(texts, length), records["key"], length):
-        repeats = windows.take(_has_earlier_document(ranks, doc_ids[windows.owners])).merged()
+    for windows, is_repeat in _sorted_windows(texts, doc_ids, Runs.all_windows(texts, length), records["key"], length):
+        repeats = windows.take(is_repeat).merged()
         marked = records.take(repeats.owners)
         marked["start"], marked["count"] = marked["start"] + repeats.starts, repeats.counts
         found.append(pa.table(_run_columns(marked)))

@@ -5,7 +5,7 @@ anchors, and neighbours mostly do, so one anchor speaks for a whole run of windo
 Wilkerson and Aiken, SIGMOD 2003).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -32,6 +32,11 @@ class Runs(NamedTuple):
         owners = np.flatnonzero(texts.lengths >= length)
         return cls(owners, np.zeros(len(owners), np.int64), texts.lengths[owners] - length + 1)
 
+    @classmethod
+    def joined(cls, parts: Iterable["Runs"]) -> Self:
+        """The runs of all the parts."""
+        return cls(*np.concatenate([np.empty((3, 0), np.int64), *parts], axis=1))
+
     def take(self, chosen: np.ndarray | slice) -> "Runs":
         """Some of the runs."""
         return Runs(*(column[chosen] for column in self))
@@ -63,13 +68,12 @@ class Runs(NamedTuple):
 
 def anchored_runs(texts: Texts, windows: Runs, length: int) -> tuple[Runs, np.ndarray]:
     """Cut runs of windows wherever their anchor changes. Return the new runs, and the anchor of each."""
-    nothing = np.empty(0, np.int64)
-    passes = [(nothing, nothing, nothing, nothing.view(np.uint64)), *_winnow(texts, windows, length)]
-    *runs, anchors = map(np.concatenate, zip(*passes))
-    return Runs(*runs), anchors
+    passes = list(_winnow(texts, windows, length))
+    anchors = np.concatenate([np.empty(0, np.uint64), *(anchors for _, anchors in passes)])
+    return Runs.joined(runs for runs, _ in passes), anchors
 
 
-def _winnow(texts: Texts, windows: Runs, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _winnow(texts: Texts, windows: Runs, length: int) -> Iterator[tuple[Runs, np.ndarray]]:
     windows = windows.split(_WINDOWS_PER_PASS)
     for part in slices_by_size(windows.counts + length, _WINDOWS_PER_PASS):
         given = windows.take(part)
@@ -84,7 +88,7 @@ def _winnow(texts: Texts, windows: Runs, length: int) -> Iterator[tuple[np.ndarr
         # The other windows reach from one stretch of `content` into the next.
         found = found.take(found.starts < (begins + given.counts)[found.owners]).split(LONGEST_RUN)
         starts = found.starts + (given.starts - begins)[found.owners]
-        yield given.owners[found.owners], starts, found.counts, mix(anchors[found.starts])
+        yield Runs(given.owners[found.owners], starts, found.counts), mix(anchors[found.starts])
 
 
 def _anchors(content: Texts, length: int) -> np.ndarray:

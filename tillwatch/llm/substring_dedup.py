@@ -75,7 +75,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, frequent_from
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchor_buckets = max(fewest_buckets, text_bytes // _TEXT_BYTES_PER_BUCKET)
     suspects = stage(
-        texts.mapInArrow(partial(_send_anchors, min_bytes, anchor_buckets), "bucket long, sightings binary")
+        texts.withColumn("start", F.lit(0))
+        .mapInArrow(partial(_send_anchors, min_bytes, anchor_buckets), "bucket long, sightings binary")
         .groupBy("bucket")
         .applyInArrow(_runs_with_shared_anchors, "doc_id long, start int, count int, anchor long, copies long"),
         "suspect-runs",
@@ -86,9 +87,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, frequent_from
     def sort_bucket(bucket: pa.Table) -> pa.Table:
         return _repeated_runs(bucket, min_bytes)
 
+    suspected = texts.join(_runs_per_document(suspects), "doc_id")
+    passages = suspected.mapInArrow(partial(_cut_out_passages, min_bytes), "doc_id long, start long, text binary")
     send_windows = partial(_send_windows, min_bytes, anchor_buckets, sort_buckets, frequent)
     repeats = stage(
-        texts.join(_runs_per_document(suspects), "doc_id")
+        stage(passages, "suspect-passages")
         .mapInArrow(send_windows, "bucket long, runs binary, text binary")
         .groupBy("bucket")
         .applyInArrow(sort_bucket, "doc_id long, start int, count int"),
@@ -121,10 +124,11 @@ def _listed_runs(lists: pa.ListArray) -> Runs:
     return Runs(owners_of(lists.value_lengths().fill_null(0).to_numpy()), packed >> 32, packed & 0xFFFFFFFF)
 
 
-def _records(layout: np.dtype, runs: Runs, doc_ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _records(layout: np.dtype, runs: Runs, block: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
+    """Runs in a block of passages (doc_id, start), placed in their documents."""
     records = np.zeros(len(keys), layout)
-    records["key"], records["doc_id"] = keys, doc_ids[runs.owners]
-    records["start"], records["count"] = runs.starts, runs.counts
+    records["key"], records["doc_id"] = keys, block["doc_id"].to_numpy()[runs.owners]
+    records["start"], records["count"] = block["start"].to_numpy()[runs.owners] + runs.starts, runs.counts
     return records
 
 
@@ -147,7 +151,7 @@ def _by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _send_anchors(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, texts in text_blocks(batches, _BLOCK_BYTES):
         runs, anchors = anchored_runs(texts, Runs.all_windows(texts, length), length)
-        sightings = _records(_SIGHTING, runs, block["doc_id"].to_numpy(), anchors)
+        sightings = _records(_SIGHTING, runs, block, anchors)
         by_anchor = np.argsort(anchors)
         same_anchor = run_offsets(anchors[by_anchor])
         sightings["copies"][by_anchor[same_anchor[:-1]]] = np.diff(same_anchor)
@@ -179,35 +183,42 @@ def _runs_with_shared_anchors(bucket: pa.Table) -> pa.Table:
     return pa.table(_run_columns(shared) | counts)
 
 
+def _cut_out_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, texts in text_blocks(batches):
+        passages = _listed_runs(block["runs"]).merged().covered(length)
+        doc_ids, content = block["doc_id"].take(passages.owners), passages.content(texts)
+        yield pa.record_batch({"doc_id": doc_ids, "start": passages.starts, "text": content.to_arrow()})
+
+
 def _send_windows(
     length: int, anchor_buckets: int, buckets: int, frequent: Shared[KeyIndex], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send runs to their buckets with their text, or without it if they are already known to repeat."""
     for block, texts in text_blocks(batches, _BLOCK_BYTES):
         doc_ids = block["doc_id"].to_numpy()
-        runs, anchors = anchored_runs(texts, _listed_runs(block["runs"]).merged(), length)
+        runs, anchors = anchored_runs(texts, Runs.all_windows(texts, length), length)
         names = (_bucket_of(anchors, anchor_buckets) << 32) + anchors.astype(np.uint32)
         is_frequent = frequent.get().find(names[:, None]) >= 0
         firsts, repeats = _firsts_and_repeats(texts, doc_ids, runs.take(is_frequent), anchors[is_frequent], length)
         hashes = texts.hashes(texts.offsets[firsts.owners] + firsts.starts, firsts.covered(length).counts)
         unsorted = Runs.joined([runs.take(~is_frequent), firsts])
-        yield _with_text(texts, doc_ids, unsorted, np.append(anchors[~is_frequent], hashes), length, buckets)
-        yield _without_text(doc_ids, repeats, buckets)
+        yield _with_text(texts, block, unsorted, np.append(anchors[~is_frequent], hashes), length, buckets)
+        yield _without_text(block, repeats, buckets)
 
 
 def _with_text(
-    texts: Texts, doc_ids: np.ndarray, runs: Runs, hashes: np.ndarray, length: int, buckets: int
+    texts: Texts, block: pa.RecordBatch, runs: Runs, hashes: np.ndarray, length: int, buckets: int
 ) -> pa.RecordBatch:
     order, offsets, numbers = _by_bucket(_bucket_of(hashes, buckets))
     runs = runs.take(order)
-    records, content = _records(_RUN, runs, doc_ids, hashes[order]), runs.covered(length).content(texts)
+    records, content = _records(_RUN, runs, block, hashes[order]), runs.covered(length).content(texts)
     text = binary_array(content.data, content.offsets[offsets])
     return pa.record_batch({"bucket": numbers, "runs": binary_array(records, offsets), "text": text})
 
 
-def _without_text(doc_ids: np.ndarray, runs: Runs, buckets: int) -> pa.RecordBatch:
+def _without_text(block: pa.RecordBatch, runs: Runs, buckets: int) -> pa.RecordBatch:
     runs = runs.split(np.iinfo(_RUN["count"]).max)
-    records = _records(_RUN, runs, doc_ids, np.zeros(len(runs.starts), np.uint32))
+    records = _records(_RUN, runs, block, np.zeros(len(runs.starts), np.uint32))
     order, offsets, numbers = _by_bucket(_any_bucket(records, buckets))
     no_text = pa.nulls(len(numbers), pa.binary())
     return pa.record_batch({"bucket": numbers, "runs": binary_array(records.take(order), offsets), "text": no_text})

@@ -34,7 +34,7 @@ from tillwatch.llm.arrays import (
 from tillwatch.llm.corpus import ids_and_texts, one_per_id
 from tillwatch.llm.key_index import KeyIndex
 from tillwatch.llm.suffix_sort import SHALLOW_BYTES, suffix_ranks
-from tillwatch.llm.tasks import Shared, stage
+from tillwatch.llm.tasks import Shared, most_frequent, stage
 from tillwatch.llm.texts import Texts, text_blocks
 from tillwatch.llm.windows import Runs, anchored_runs
 
@@ -107,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, frequent_from
 
 def _frequent_anchors(suspects: DataFrame, frequent_from: int) -> KeyIndex:
     frequent = suspects.filter(F.col("copies") >= frequent_from).select("anchor", "copies")
-    anchors = frequent.orderBy(F.desc("copies"), "anchor").limit(_MOST_FREQUENT_ANCHORS).toArrow()["anchor"]
+    anchors = most_frequent(frequent, "copies", _MOST_FREQUENT_ANCHORS)["anchor"]
     return KeyIndex.of(anchors.to_numpy().astype(np.uint64)[:, None])
 
 

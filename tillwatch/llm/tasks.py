@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
 from tillwatch.scratch import scratch_folder
@@ -67,6 +68,17 @@ def with_group_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by:
     return lookup_join(rows, stage(summary, f"per-{key}"), key, [spread_by], how)
 
 
+def most_frequent(rows: DataFrame, count: str, most: int) -> pa.Table:
+    """Fetch the rows above the lowest `count` that leaves no more than `most` of them.
+
+    Unlike a top-k, this sends no task's own best rows on. Counts that add up to N take fewer than
+    the square root of 2N different values, and only those are looked at to find the cut.
+    """
+    spectrum = rows.groupBy(count).agg(F.count("*").alias("rows")).toArrow().sort_by([(count, "descending")])
+    too_many = spectrum[count].to_numpy()[spectrum["rows"].to_numpy().cumsum() > most]
+    return rows.filter(F.col(count) > int(too_many.max(initial=0))).toArrow()
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file on shared storage for reading, in a task or outside Spark."""
     system, path = fs.FileSystem.from_uri(uri)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import binary_array, mix
 from tillwatch.llm.key_index import LONGEST_KEYED_STRING, KeyIndex, string_keys
 from tillwatch.llm.maxent import BRANCHES, SYMBOLS
-from tillwatch.llm.tasks import Shared, stage
+from tillwatch.llm.tasks import Shared, most_frequent, stage
 from tillwatch.llm.texts import Texts, text_blocks, text_or_empty
 
 # The most frequent words have a symbol each. The others share the remaining symbols by their spelling.
@@ -91,21 +91,14 @@ class Vocabulary:
         )
         by_symbol = counts.groupBy("symbol").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
         symbols, tokens, words = (column.to_numpy() for column in by_symbol.columns)
-        common = CommonWords(_most_frequent(counts.filter(F.length("word") <= LONGEST_KEYED_STRING), common_words))
+        short = counts.filter(F.length("word") <= LONGEST_KEYED_STRING)
+        common = CommonWords(most_frequent(short, "count", common_words))
         unseen = np.arange(SYMBOLS) >= _OWN_SYMBOLS
         masses = np.bincount(symbols, tokens + words, SYMBOLS) + common.moved_masses + unseen
         shared = Shared(docs.sparkSession, common)
         return cls(counts.select("word", "count"), int(tokens.sum()), int(words.sum()), shared, masses)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
-    """The words above the lowest count that leaves no more than `most` of them."""
-    # N tokens have fewer than the square root of 2N different counts.
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    too_many = spectrum["count"].to_numpy()[spectrum["words"].to_numpy().cumsum() > most]
-    return counts.filter(F.col("count") > int(too_many.max(initial=0))).toArrow()
-
-
 def _shared_symbols(words: Texts) -> np.ndarray:
     """The subclass follows from a word's first two bytes, and the place in it from its last."""
     firsts = words.at_every_byte("<u2")[words.offsets[:-1]] & np.array([0, 0xFF, 0xFFFF])[np.minimum(words.lengths, 2)]

@@ -82,7 +82,9 @@ def _components(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tu
     in_buckets = broadcast_if_small(buckets.select("doc_id"))
     registers = sketches.select("doc_id", "n_shingles", "registers").join(in_buckets, "doc_id")
     candidates = texts.join(in_buckets, "doc_id").join(registers, "doc_id").join(buckets, "doc_id")
-    candidates = stage(candidates.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES), "candidates")
+    # A text is never split, so however long it is, it fills only one block.
+    weight = F.least(F.octet_length("text") + _DOCUMENT_BYTES, F.lit(block_bytes))
+    candidates = stage(candidates.withColumn("weight", weight), "candidates")
 
     labels = _Linker(candidates, similarity, block_bytes).run().select("doc_id", "component")
     of_copies = copies.join(labels.toDF("original", "component"), "original", "left")

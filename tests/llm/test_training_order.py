@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
 from tests.support import settings
+from tillwatch.llm import training_order
 from tillwatch.llm.feistel import FeistelPermutation
 from tillwatch.llm.shards import ShardLayout, read_sequences
 from tillwatch.llm.training_order import write_training_shards
@@ -77,6 +79,15 @@ def test_the_bytes_follow_the_seed_and_not_the_cluster(spark, bpe, written, tmp_
     assert shard_bytes(tmp_path / "same") == shard_bytes(written[0]) != shard_bytes(tmp_path / "other")
 
 
+def test_a_large_group_of_equal_rows_is_numbered_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training_order, "_COPIES_PER_LOT", 8)
+    sizes = {(None, "hot"): 5003, (None, "other"): 1, (1, "twice"): 2, (2, "one full lot"): 70}
+    texts = corpus(spark, Counter(sizes).elements()).select("doc_id", "text")
+    rows = training_order._numbered_copies(texts).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in rows) == {(*key, no + 1): 1 for key, size in sizes.items() for no in range(size)}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_an_empty_table_gives_a_folder_without_shards_that_is_not_overwritten(spark, bpe, tmp_path):
     assert write(spark, bpe, tmp_path, []).isEmpty() and not list(read_sequences(str(tmp_path)))
     with pytest.raises(FileExistsError):

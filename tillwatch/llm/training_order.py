@@ -7,6 +7,7 @@
 3. A shard is a range of slots. Its pieces are shuffled to one task, which writes the file front to back.
 """
 
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import binary_array, binary_values, offsets_of, owners_of, ragged_range
-from tillwatch.llm.corpus import ids_and_texts, repeated_ids
+from tillwatch.llm.corpus import ids_and_texts
 from tillwatch.llm.pretokens import ByteLevelBpe
 from tillwatch.llm.shards import LAYOUT_FILE, ShardLayout, shard_name
 from tillwatch.llm.tasks import create_file, stage, write_table
@@ -31,6 +32,8 @@ from tillwatch.sources.tables import no_rows
 
 _INDEX = "slot long, shard string, byte_offset long, n_tokens long, crc32 long, doc_ids array<long>"
 _PIECES = "shard int, slot long, position long, doc_id long, tokens binary"
+# One task may number this many equal rows, or the square root of the largest group if that is more.
+_COPIES_PER_LOT = 1024
 
 
 def write_training_shards(
@@ -82,13 +85,26 @@ def write_training_shards(
     return index
 
 
+def _numbered_copies(texts: DataFrame) -> DataFrame:
+    """The rows (doc_id, text), with equal ones numbered from 1 as `copy`.
+
+    Equal rows are counted before the shuffle and written out again in lots, which a large group deals to many tasks.
+    """
+    most = texts.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    if most <= 1:
+        return texts.withColumn("copy", F.lit(1).cast("long"))
+    per_lot = max(_COPIES_PER_LOT, math.isqrt(most))
+    counted = texts.groupBy("doc_id", "text").count()
+    lots = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(per_lot))))
+    if most > per_lot:
+        lots = lots.repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", "first")
+    last = F.least(F.col("first") + per_lot - 1, "count")
+    return lots.select("doc_id", "text", F.explode(F.sequence("first", last)).alias("copy"))
+
+
 def _in_seeded_order(docs: DataFrame, seed: int) -> DataFrame:
     """The rows (range, doc_id, text), range-partitioned and sorted. Copies are numbered so that they part."""
-    texts = ids_and_texts(docs)
-    if repeated_ids(texts).isEmpty():
-        texts = texts.withColumn("copy", F.lit(1).cast("long"))
-    else:
-        texts = texts.groupBy("doc_id", "text").count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    texts = _numbered_copies(ids_and_texts(docs))
     drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "copy", "text"))
     ordered = drawn.repartitionByRange("draw").sortWithinPartitions("draw", "doc_id", "copy")
     return ordered.select(F.spark_partition_id().alias("range"), "doc_id", F.make_valid_utf8("text").alias("text"))

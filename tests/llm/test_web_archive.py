@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -74,6 +75,13 @@ def test_large_copies_revisit_the_last_page_and_small_ones_do_not(spark, tmp_pat
     assert [listed[no]["url"] for no in urls] == ["about:blank", "about:blank", escaped]
 
 
+def test_the_revisits_of_one_response_are_listed_by_many_tasks(spark, tmp_path, like_a_cluster):
+    archive = archive_pages(pages(spark, [(no, None, "gone") for no in range(6000)]), str(tmp_path), CAPTURED, 4)
+    rows = list_pages(archive.records()).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.payload_bytes, row.refers_to) for row in rows) == {(4, 5999): 5999, (4, None): 1}
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, tmp_path):
     write_warc(archive_pages(pages(spark, []), str(tmp_path / "archive"), CAPTURED).records(), str(tmp_path / "warc"))
     assert list_pages(read_warc(spark, str(tmp_path / "warc"))).isEmpty()

@@ -11,6 +11,7 @@ from tillwatch.llm.corpus import one_per_id
 from tillwatch.llm.tasks import stage, with_group_summary
 from tillwatch.llm.texts import text_or_empty
 from tillwatch.llm.warc import warc_field
+from tillwatch.operators.joins import hot_keys, salted_join
 
 # The name that the WARC standard gives to a revisit of an identical payload.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -71,7 +72,9 @@ def list_pages(records: DataFrame) -> DataFrame:
         "warc-records",
     )
     responses = described.select("record_id", "page_id", "own").toDF("response_id", "refers_to", "full")
-    revisits = described.filter(F.isnotnull("response_id")).join(responses, "response_id", "left")
+    revisits = described.filter(F.isnotnull("response_id"))
+    # An error page may be the one response of a large share of all revisits.
+    revisits = salted_join(revisits, responses, "response_id", hot_keys(revisits, "response_id"), ["record_id"], "left")
     others = described.filter(F.isnull("response_id")).withColumn("full", F.col("own"))
     return others.unionByName(revisits, allowMissingColumns=True).select(
         "page_id",

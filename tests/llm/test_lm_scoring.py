@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, words_of
-from tests.support import records, stored_rows
+from tests.support import plan_of, records, stored_rows
 from tillwatch.llm import queries
 from tillwatch.llm.lm_scoring import LanguageModel
 from tillwatch.llm.maxent import SYMBOLS, MaxentModel
@@ -71,6 +71,15 @@ def test_counts_are_exact_when_most_words_are_joined_and_word_order_is_learnt(sp
     assert scores[0] > scores[1] + 3
 
 
+def test_words_that_are_rare_only_in_training_are_joined_with_salts(spark, like_a_cluster):
+    training, text = ["a a a b", "a a"], "b unseen " * 50
+    model = LanguageModel.fit(corpus(spark, enumerate(training)), steps=1, common_words=2)
+    scores = model.score(corpus(spark, enumerate([text] * 200)))
+    assert "_salt" in plan_of(scores)
+    ((figures, n_rows),) = Counter(row[1:4] for row in scores.collect()).items()
+    assert list(figures) == unigram_scorer(training)[0](text) and n_rows == 200
+
+
 def test_a_model_of_no_texts_still_scores(spark):
     model = LanguageModel.fit(corpus(spark, []), steps=1)
     (row,) = model.score(corpus(spark, [(1, "two words")])).collect()

@@ -23,6 +23,7 @@ from tillwatch.llm.maxent import BRANCHES, GradientAscent, MaxentModel
 from tillwatch.llm.tasks import Shared, releasing_shuffles, stage
 from tillwatch.llm.texts import Texts, block_slices, per_text, text_blocks
 from tillwatch.llm.vocabulary import CommonWords, Tokens, Vocabulary
+from tillwatch.operators.joins import hot_keys, salted_join
 
 # Gradients are summed in ranges of this many rows of weights, each by a task of its own.
 _ROWS_PER_RANGE = 1 << 11
@@ -87,9 +88,10 @@ class LanguageModel:
             ids_and_texts(docs).mapInArrow(score_texts, schema).withColumn("row", F.monotonically_increasing_id()),
             "lm-scores",
         )
+        words = scored.select("row", F.explode("rare").alias("word"))
         rare = (
-            scored.select("row", F.explode("rare").alias("word"))
-            .join(vocabulary.counts, "word")
+            # A word that was rare in training may be in most of these texts.
+            salted_join(words, vocabulary.counts, "word", hot_keys(words, "word"), spread_by=["row"])
             .groupBy("row")
             # A decimal sum does not depend on the order in which its terms arrive.
             .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1).cast("decimal(17,15)")).alias("logs"))

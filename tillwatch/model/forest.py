@@ -7,8 +7,10 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch.model.scaler import Scaler
 from tillwatch.model.trees import average_path_length, grow_tree, index_leaves, total_path_length
@@ -19,6 +21,8 @@ from tillwatch.schemas import NODE_COLUMNS, schema_of
 # ten times the largest default forest, keeps what is broadcast for scoring near 150 MB.
 MAX_NODES = 1_000_000
 
+_NODES = schema_of(**NODE_COLUMNS)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -53,11 +57,11 @@ def fit_forest(
     # One row per tree and sampled row, which ForestSettings keeps small enough to broadcast.
     draws = spark.createDataFrame(pa.table({"tree_id": tree_ids, "draw_no": draw_nos + 1}))
 
-    def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(sample["tree_id"].iloc[0])
-        rows = np.stack(sample.sort_values("draw_no")["scaled"].tolist())
+    def grow(sample: pa.Table) -> pa.Table:
+        tree_id = sample["tree_id"][0].as_py()
+        rows = pc.list_flatten(sample.sort_by("draw_no")["scaled"]).to_numpy().reshape(len(sample), -1)
         nodes = grow_tree(rows, np.random.default_rng([seed, tree_id + 1]))
-        return pd.DataFrame([(tree_id, *node) for node in nodes], columns=list(NODE_COLUMNS))
+        return pa.table(list(zip(*((tree_id, *node) for node in nodes))), schema=to_arrow_schema(_NODES))
 
     scaled = payments.select(*identity, F.array(*scaler.columns()).alias("scaled"))
     tasks = min(settings.n_trees, spark.sparkContext.defaultParallelism)
@@ -67,7 +71,7 @@ def fit_forest(
         .select("tree_id", "draw_no", "scaled")
         .repartition(tasks, "tree_id")
         .groupBy("tree_id")
-        .applyInPandas(grow, schema_of(**NODE_COLUMNS))
+        .applyInArrow(grow, _NODES)
     )
 
 

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import binary_array, binary_values, list_array, reduce_segments, run_offsets
 from tillwatch.llm.corpus import ids_and_texts
-from tillwatch.llm.maxent import BRANCHES, GradientAscent, MaxentModel
-from tillwatch.llm.tasks import Shared, releasing_shuffles, stage
+from tillwatch.llm.maxent import BRANCHES, GradientAscent, MaxentModel, RowCounts
+from tillwatch.llm.tasks import Shared, create_file, open_file, releasing_shuffles, stage
 from tillwatch.llm.texts import Texts, block_slices, per_text, text_blocks
 from tillwatch.llm.vocabulary import CommonWords, Tokens, Vocabulary
 from tillwatch.operators.joins import hot_keys, salted_join
+from tillwatch.scratch import scratch_folder
+from tillwatch.sources.files import SharedPath
 
 # Gradients are summed in ranges of this many rows of weights, each by a task of its own.
 _ROWS_PER_RANGE = 1 << 11
@@ -49,7 +51,7 @@ class LanguageModel:
 
         A null text is empty, and so is one end token. Repeated rows count each time, and ids play no part.
         """
-        spark, vocabulary = docs.sparkSession, Vocabulary.count(docs, common_words)
+        vocabulary = Vocabulary.count(docs, common_words)
         symbols = per_text(partial(_symbols, vocabulary.common), "text", "binary")
         step_of_text = F.pmod(F.xxhash64("text"), F.lit(steps))
         batches = stage(docs.select(symbols.alias("symbols"), step_of_text.alias("step")), "symbols", ["step"])
@@ -57,21 +59,7 @@ class LanguageModel:
         model = MaxentModel(vocabulary.masses, hash_bits)
         ascent, tasks = GradientAscent(model), max(1, vocabulary.n_tokens // (steps * _TOKENS_PER_GRADIENT))
         for step in range(steps):
-            current = Shared(spark, model)
-            with releasing_shuffles(spark):
-                ranges = (
-                    batches.filter(F.col("step") == step)
-                    .coalesce(tasks)
-                    .mapInArrow(partial(_gradient_counts, current), "range long, counts binary")
-                    .groupBy("range")
-                    .applyInArrow(_sum_range, "counts binary")
-                    .collect()
-                )
-            current.release()
-            summed = np.frombuffer(b"".join(row.counts for row in ranges), _ROW_COUNTS)
-            counts = np.zeros((len(model.weights), 2, BRANCHES), np.float32)
-            counts[summed["row"]] = summed["counts"]
-            ascent.step(observed=counts[:, 0], expected=counts[:, 1])
+            ascent.step(_summed_gradient(batches.filter(F.col("step") == step).coalesce(tasks), model))
         return cls(vocabulary, model)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -113,6 +101,32 @@ def _symbols(common: Shared[CommonWords], texts: Texts) -> pa.Array:
     return binary_array(symbols[tokens.numbers], tokens.offsets)
 
 
+def _summed_gradient(sequences: DataFrame, model: MaxentModel) -> Iterator[RowCounts]:
+    """The counts of all sequences under the model, one range of weights at a time.
+
+    Tasks leave their sums in the checkpoint folder. Collecting them would hold the whole gradient several times over.
+    """
+    spark = sequences.sparkSession
+    folder = SharedPath(spark, scratch_folder(spark, "gradient"))
+    folder.make_folder()
+    folder_uri, current = folder.uri(), Shared(spark, model)
+
+    def write_range(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"range-{key[0].as_py()}"
+        with create_file(folder_uri, name) as file:
+            file.write(_sum_range(batches).tobytes())
+        yield pa.record_batch({"name": [name]})
+
+    per_task = sequences.mapInArrow(partial(_gradient_counts, current), "range long, counts binary")
+    with releasing_shuffles(spark):
+        written = per_task.groupBy("range").applyInArrow(write_range, "name string").collect()
+    current.release()
+    for (name,) in written:
+        with open_file(f"{folder_uri}/{name}") as file:
+            records = np.frombuffer(file.read(), _ROW_COUNTS)
+        yield RowCounts(records["row"], records["counts"][:, 0], records["counts"][:, 1])
+
+
 def _gradient_counts(model: Shared[MaxentModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The observed and expected counts of the rows of weights that a task's sequences touch."""
     observed, expected = counts = np.zeros((2, *model.get().weights.shape), np.float32)
@@ -132,7 +146,7 @@ def _gradient_counts(model: Shared[MaxentModel], batches: Iterator[pa.RecordBatc
     yield pa.record_batch({"range": ranges[offsets[:-1]], "counts": binary_array(records, offsets)})
 
 
-def _sum_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_range(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     totals, rows = np.zeros((_ROWS_PER_RANGE, 2, BRANCHES)), np.full(_ROWS_PER_RANGE, -1)
     for batch in batches:
         for of_one_task in batch["counts"]:
@@ -141,7 +155,7 @@ def _sum_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows[records["row"] % _ROWS_PER_RANGE] = records["row"]
     records = np.empty((rows >= 0).sum(), _ROW_COUNTS)
     records["row"], records["counts"] = rows[rows >= 0], totals[rows >= 0]
-    yield pa.record_batch({"counts": [records.tobytes()]})
+    return records
 
 
 def _score_texts(

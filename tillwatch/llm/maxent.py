@@ -5,7 +5,8 @@ That takes 48 scores per token instead of 4096. Each feature of the history, tog
 so far, hashes to a row of 16 weights (Mikolov et al., ASRU 2011), so the model's size is fixed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -83,6 +84,14 @@ class MaxentModel:
                 np.add.at(pairs, cells, probabilities.view(np.complex64).ravel())
 
 
+class RowCounts(NamedTuple):
+    """What `MaxentModel.add_counts` has added to some distinct rows of weights."""
+
+    rows: np.ndarray
+    observed: np.ndarray
+    expected: np.ndarray
+
+
 class GradientAscent:
     """Steps a model along each batch's gradient, scaled per weight by the curvature seen so far.
 
@@ -94,13 +103,14 @@ class GradientAscent:
         self._model, self._rate, self._prior, self._memory = model, rate, prior, memory
         self._curvature = np.zeros_like(model.weights)
 
-    def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Update the model with the counts of one batch."""
+    def step(self, parts: Iterable[RowCounts]) -> None:
+        """Update the model with the counts of one batch, given in parts that share no row."""
         self._curvature *= self._memory
-        self._curvature += np.maximum(observed, expected)
         weights = self._model.weights
-        weights += self._rate * (observed - expected) / (self._curvature + self._prior)
-        weights.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=weights)
+        for rows, observed, expected in parts:
+            self._curvature[rows] += np.maximum(observed, expected)
+            moved = weights[rows] + self._rate * (observed - expected) / (self._curvature[rows] + self._prior)
+            weights[rows] = moved.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT)
 
 
 def _feature_hashes(with_history: np.ndarray, positions: np.ndarray) -> np.ndarray:

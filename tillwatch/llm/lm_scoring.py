@@ -9,6 +9,7 @@ word of the training texts has a probability of its own, however many there are.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import log10
 from typing import Self
 
@@ -130,8 +131,8 @@ def _summed_gradient(sequences: DataFrame, model: MaxentModel) -> Iterator[RowCo
 def _gradient_counts(model: Shared[MaxentModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The observed and expected counts of the rows of weights that a task's sequences touch."""
     observed, expected = counts = np.zeros((2, *model.get().weights.shape), np.float32)
-    # Single precision stops counting at 2 ** 24, so each batch is moved on into doubles.
-    totals = np.zeros(counts.shape)
+    # Single precision stops counting by ones at 2 ** 24, so each block is counted apart and then added as a whole.
+    totals = np.zeros(counts.shape, np.float32)
     for batch in batches:
         for part in block_slices(batch["symbols"]):
             model.get().add_counts(*binary_values(batch["symbols"][part], np.uint16), observed, expected)
@@ -139,11 +140,10 @@ def _gradient_counts(model: Shared[MaxentModel], batches: Iterator[pa.RecordBatc
             counts.fill(0)
 
     touched = np.flatnonzero(totals[0].any(axis=1))
-    records = np.empty(len(touched), _ROW_COUNTS)
-    records["row"], records["counts"] = touched, totals[:, touched].swapaxes(0, 1)
-    ranges = touched // _ROWS_PER_RANGE
-    offsets = run_offsets(ranges)
-    yield pa.record_batch({"range": ranges[offsets[:-1]], "counts": binary_array(records, offsets)})
+    for begin, end in pairwise(run_offsets(touched // _ROWS_PER_RANGE)):
+        rows, records = touched[begin:end], np.empty(end - begin, _ROW_COUNTS)
+        records["row"], records["counts"] = rows, totals.take(rows, axis=1).swapaxes(0, 1)
+        yield pa.record_batch({"range": rows[:1] // _ROWS_PER_RANGE, "counts": [records.tobytes()]})
 
 
 def _sum_range(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -42,10 +42,10 @@ class MaxentModel:
             logs = np.log(shares, out=np.full(shares.shape, _IMPOSSIBLE), where=shares > 0)
             self._unigram_weights.append(logs.astype(np.float32))
 
-    def _softmaxes(
+    def _odds(
         self, symbols: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and level: its tokens, their features' rows, the probabilities and the right choices."""
+        """For each batch and level: its tokens, their features' rows, the choices' odds and the right choices."""
         positions = ragged_range(0, np.diff(offsets))
         padded = np.append(np.zeros(_HISTORY, symbols.dtype), symbols)
         for begin in range(0, len(symbols), _TOKENS_PER_BATCH):
@@ -58,15 +58,13 @@ class MaxentModel:
                 scores = unigram_weights.take(so_far, axis=0)
                 for feature_rows in rows:
                     scores += self.weights.take(feature_rows, axis=0)
-                np.exp(scores, out=scores)
-                scores /= np.einsum("ij->i", scores)[:, None]
-                yield batch, rows, scores, choices
+                yield batch, rows, np.exp(scores, out=scores), choices
 
     def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each sequence. No history reaches back into the one before."""
         logs = np.zeros(len(symbols))
-        for batch, _, probabilities, choices in self._softmaxes(symbols, offsets):
-            logs[batch] += np.log(probabilities.take(BRANCHES * np.arange(len(choices)) + choices))
+        for batch, _, odds, choices in self._odds(symbols, offsets):
+            logs[batch] += np.log(odds.take(BRANCHES * np.arange(len(choices)) + choices) / np.einsum("ij->i", odds))
         return reduce_segments(np.add, logs, offsets) / np.log(10)
 
     def add_counts(self, symbols: np.ndarray, offsets: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
@@ -75,13 +73,13 @@ class MaxentModel:
         Their difference is the gradient of the log-likelihood.
         """
         # Taking two floats as one complex number halves the scattered additions.
-        pairs, pair_columns = expected.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for _, rows, probabilities, choices in self._softmaxes(symbols, offsets):
+        columns = expected.view(np.complex64).T
+        for _, rows, odds, choices in self._odds(symbols, offsets):
             np.add.at(observed.ravel(), (rows * BRANCHES + choices).ravel(), np.float32(1))
-            columns = np.tile(pair_columns, len(choices))
+            probabilities = np.einsum("ij,i->ij", odds, 1 / np.einsum("ij->i", odds)).view(np.complex64).T.copy()
             for feature_rows in rows:
-                cells = np.repeat(feature_rows * len(pair_columns), len(pair_columns)) + columns
-                np.add.at(pairs, cells, probabilities.view(np.complex64).ravel())
+                for column, added in zip(columns, probabilities):
+                    np.add.at(column, feature_rows, added)
 
 
 class RowCounts(NamedTuple):

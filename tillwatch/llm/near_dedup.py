@@ -31,7 +31,7 @@ from tillwatch.llm.shingles import hashed_shingles
 from tillwatch.llm.similarity import Similarity, join_components
 from tillwatch.llm.tasks import stage, with_group_summary
 from tillwatch.llm.texts import Texts, per_text, text_blocks
-from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.joins import broadcast_if_small, lookup_join
 from tillwatch.operators.networks import connected_components
 from tillwatch.sources.tables import no_rows
 
@@ -87,7 +87,8 @@ def _components(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tu
     candidates = stage(candidates.withColumn("weight", weight), "candidates")
 
     labels = _Linker(candidates, similarity, block_bytes).run().select("doc_id", "component")
-    of_copies = copies.join(labels.toDF("original", "component"), "original", "left")
+    # One text may be the original of a large share of all copies.
+    of_copies = lookup_join(copies, labels.toDF("original", "component"), "original", ["doc_id"], "left")
     labels = labels.union(of_copies.select("doc_id", F.coalesce("component", "original")))
     return sketches.select("doc_id", "n_shingles"), labels
 

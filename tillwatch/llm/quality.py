@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.additive_model import AdditiveModel, Boosting
 from tillwatch.llm.arrays import binary_array, binary_values
 from tillwatch.llm.corpus import ids_and_texts
+from tillwatch.llm.tasks import first_by_hash, stage
 from tillwatch.llm.text_features import FEATURES, text_features
 from tillwatch.llm.texts import per_text
 
@@ -35,14 +36,13 @@ class QualityClassifier:
         lowest label, and with one of its texts, the same on every run. With no labels, every score is 0.5.
         """
         texts = ids_and_texts(docs)
-        chosen = (
+        usable = (
             labels.filter(F.col("quality").isin(0, 1))
             .groupBy("doc_id")
             .agg(F.min("quality").alias("quality"))
             .join(texts, "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_training_rows)
         )
+        chosen = first_by_hash(stage(usable, "labels"), "doc_id", max_training_rows)
         features = per_text(
             lambda block: binary_array(text_features(block).ravel(), len(FEATURES) * np.arange(len(block) + 1)),
             "text",

@@ -15,6 +15,7 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.scratch import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_HASH_SLICE_BITS = 16
 
 
 class Shared[T]:
@@ -79,6 +80,20 @@ def most_frequent(rows: DataFrame, count: str, most: int) -> pa.Table:
     return rows.filter(F.col(count) > int(too_many.max(initial=0))).toArrow()
 
 
+def first_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The `n` rows whose distinct `key` has the lowest hashes, or all if there are fewer.
+
+    A plain top-k would send `n` rows of every partition to one task. Here the rows are counted in a fixed
+    number of slices of the hash, and only the slices that hold the first `n` take part.
+    """
+    draw = F.xxhash64(key)
+    hash_slice = F.shiftright(draw, 64 - _HASH_SLICE_BITS)
+    counts = rows.groupBy(hash_slice.alias("slice")).count().toArrow().sort_by("slice")
+    reaching_n = counts["slice"].to_numpy()[counts["count"].to_numpy().cumsum() >= n]
+    head = rows.filter(hash_slice <= int(reaching_n[0])) if len(reaching_n) else rows
+    return head.orderBy(draw, key).limit(n)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file on shared storage for reading, in a task or outside Spark."""
     system, path = fs.FileSystem.from_uri(uri)

@@ -95,7 +95,10 @@ def with_forest_score(payments: str, identity: str, version: str) -> str:
 
 
 def scored_vectors(vectors: str, identity: str, version: str) -> str:
-    """The rows of `with_vectors` with anomaly_score and is_flagged, by walking every tree from its root."""
+    """The rows of `with_vectors` with anomaly_score and is_flagged, by walking every tree from its root.
+
+    Paths are added in the order of the trees, so that rows with the same leaves tie exactly.
+    """
     return f"""(
     WITH RECURSIVE
     vectors AS MATERIALIZED {vectors},
@@ -108,7 +111,7 @@ def scored_vectors(vectors: str, identity: str, version: str) -> str:
         WHERE feature_no >= 0
     ),
     paths AS (
-        SELECT {identity}, avg(node_depth + {_unsplit_depth("n_rows")}) AS path
+        SELECT {identity}, avg(node_depth + {_unsplit_depth("n_rows")} ORDER BY tree_id) AS path
         FROM walk JOIN nodes USING (tree_id, node_id) WHERE feature_no = -1 GROUP BY ALL
     )
     SELECT *, pow(2, -path / {_unsplit_depth("max_samples")}) AS anomaly_score,

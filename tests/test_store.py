@@ -108,6 +108,38 @@ def test_a_retry_can_return_to_what_an_earlier_attempt_wrote(spark, notes):
     assert column(notes.read(), "note") == ["deployed"]
 
 
+@pytest.mark.parametrize("has_landed", [False, True])
+def test_a_retry_shuffles_no_rows_if_the_write_landed_whole_or_not_at_all(spark, notes, monkeypatch, has_landed):
+    whole = load(spark, (MONDAY, "a", None), (MONDAY, "b", "twice"), (MONDAY, "b", "twice"), (TUESDAY, "c", ""))
+    notes.upsert(whole, batch=Batch(4))
+    if has_landed:
+        notes.upsert(whole, batch=Batch(5))
+
+    plans, writer = [], notes._writer
+    monkeypatch.setattr(notes, "_writer", lambda rows: plans.append(plan_of(rows)) or writer(rows))
+    notes.upsert(whole, batch=Batch(5, is_retry=True))
+    assert not [plan for plan in plans if "Exchange" in plan]
+    assert notes.writes().count() == 8
+
+
+@pytest.mark.parametrize(
+    ("attempt", "retry"),
+    [
+        ([(MONDAY, "a", "old")] * 2, [(MONDAY, "a", "new")] * 2),
+        ([(MONDAY, "a", "x"), (MONDAY, "b", "y")], [(MONDAY, "a", "y"), (MONDAY, "b", "x")]),
+        ([(MONDAY, "a", None)], [(MONDAY, "a", "")]),
+        ([(MONDAY, None, "no name")], [(MONDAY, None, "no name")]),
+        ([(None, "a", "no day")], [(None, "a", "no day"), (MONDAY, "b", "missing")]),
+        ([], []),
+    ],
+    ids=["repeated rows", "swapped values", "null text", "null key", "null day", "empty"],
+)
+def test_a_retry_of_odd_rows_leaves_each_of_them_current_once(spark, notes, attempt, retry):
+    notes.upsert(load(spark, *attempt), batch=Batch(5))
+    notes.upsert(load(spark, *retry), batch=Batch(5, is_retry=True))
+    assert content(notes.read()) == content(load(spark, *retry).drop("revision").distinct())
+
+
 def test_compacting_keeps_the_current_rows_and_their_versions(spark, notes):
     for revision in (1, 3):
         notes.upsert(load(spark, (MONDAY, "a", f"r{revision}", revision), (TUESDAY, "a", "", revision)), ["revision"])

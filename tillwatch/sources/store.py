@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -68,6 +68,11 @@ class Table(Protocol):
         """Insert rows, or replace those with the same key. Repeating a call changes nothing."""
 
 
+def _checksum(rows: DataFrame, row_hash: Column) -> Row:
+    """The number of rows and the exact sum of their hashes, which do not depend on their order."""
+    return rows.agg(F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(38, 0)")).alias("hash_sum")).first()
+
+
 class ParquetTable:
     """A table with one current row per key, in a folder of Parquet files.
 
@@ -189,8 +194,15 @@ class ParquetTable:
     def _not_yet_written(self, load: DataFrame, batch: Batch) -> DataFrame:
         # The content counts too: a batch that is retried with another model must take its scores.
         content = F.xxhash64(*self.spec.columns, "_version")
-        same = ["_content", *self.spec.key]
         attempts = self.writes(self.days_of(load)).filter(F.col("_write.batch_id") == batch.id)
+        # A write nearly always lands whole or not at all, which checksums tell without shuffling the rows.
+        stored = _checksum(attempts, content)
+        if not stored.n_rows:
+            return load
+        if stored == _checksum(load, content):
+            return load.limit(0)
+
+        same = ["_content", *self.spec.key]
         last_attempts = latest_by_key(attempts, [*self.spec.key, "_version"], "_write.at")
         wanted, written = (rows.withColumn("_content", content) for rows in (load, last_attempts))
         return wanted.join(written.select(*same), same, "left_anti").select(*load.columns)

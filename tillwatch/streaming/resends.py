@@ -5,7 +5,7 @@ only the first can pass, and it does unless the slot before ended too recently.
 without end therefore costs one row per task and slot.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,10 +59,13 @@ class ResendFilter:
         judged = slots.withColumns({"pause": pause, "is_last": F.lead("slot").over(in_order).isNull()})
 
         with persisted(deliveries), persisted(judged):
-            fresh = judged.filter(F.isnotnull("first.arrival_id") & (F.isnull("pause") | (F.col("pause") > horizon)))
+            # The write reports the latest arrival. A task that runs twice cannot change a maximum.
+            latest = Observation()
+            watched = judged.observe(latest, F.max(F.unix_micros("arrived_at")).alias("micros"))
+            fresh = watched.filter(F.isnotnull("first.arrival_id") & (F.isnull("pause") | (F.col("pause") > horizon)))
             passed = fresh.select("first.*").union(deliveries.filter(~has_id))
             self._passed.upsert(passed.withColumn("arrival_date", utc_date("arrived_at")), batch=batch)
 
-            now = judged.agg(F.max("arrived_at")).scalar()
+            now = F.timestamp_micros(F.lit(latest.get["micros"]).cast(LONG))
             recent = judged.filter(F.col("is_last") & (micros_between("arrived_at", now) <= horizon))
             self.remembered.publish(recent.select(*_SAME_EVENT, "arrived_at"), batch)

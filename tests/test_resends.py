@@ -1,6 +1,7 @@
 """The resend filter: how often it goes over a batch, and what it makes of odd deliveries and of a crash."""
 
 import math
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,6 +49,14 @@ def test_the_latest_arrival_takes_no_pass_of_its_own(resends, run, monkeypatch):
     assert "subquery" not in plan.lower()
 
 
+def test_what_all_deliveries_of_an_event_share_is_shuffled_only_as_the_key(resends, run, monkeypatch):
+    plans = []
+    monkeypatch.setattr(resends.remembered, "publish", lambda rows, batch: plans.append(plan_of(rows)))
+    run([delivery(0, 0, "a")])
+    kept = re.search(r"partial_min_by\(.*", plans[0])[0]
+    assert not re.search("transaction_id|event_time|name_orig|name_dest", kept)
+
+
 def test_odd_deliveries_pass_unchanged(spark, resends, run):
     passing = [
         delivery(0, 0, "zero", amount=-0.0, is_fraud_label=1),

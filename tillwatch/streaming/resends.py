@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import SECOND, bucket_start, micros_between, utc_date
-from tillwatch.schemas import DATE, EVENT_COLUMNS, LONG, PAYMENT_COLUMNS, STRING, TIMESTAMP, schema_of
+from tillwatch.schemas import DATE, EVENT_COLUMNS, LONG, MONEY_COLUMNS, PAYMENT_COLUMNS, STRING, TIMESTAMP, schema_of
 from tillwatch.scratch import persisted
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.store import Batch, ParquetTable, TableSpec
@@ -20,6 +20,8 @@ HORIZON_SECONDS = 600
 
 _DELIVERY = {"arrival_id": LONG, "arrived_at": TIMESTAMP, **EVENT_COLUMNS}
 _SAME_EVENT = {"transaction_id": STRING, "event_time": TIMESTAMP, **PAYMENT_COLUMNS}
+# What can differ between deliveries of one event. That includes the money, since grouping turns -0.0 into 0.0.
+_PER_DELIVERY = [name for name in _DELIVERY if name not in _SAME_EVENT or name in MONEY_COLUMNS]
 _PASSED = TableSpec("events", {"arrival_date": DATE, **_DELIVERY}, ("arrival_date", "arrival_id"), "arrival_date")
 
 
@@ -47,25 +49,27 @@ class ResendFilter:
     def _filter(self, deliveries: DataFrame, batch: Batch) -> None:
         horizon, has_id = self._horizon_seconds * SECOND, F.isnotnull("transaction_id")
         # A remembered delivery has no arrival_id, so it comes first among equals and is not passed again.
-        first = F.min_by(F.struct(*_DELIVERY), F.struct("arrived_at", "arrival_id"))
+        first = F.min_by(F.struct(*_PER_DELIVERY), F.struct("arrived_at", "arrival_id"))
         slots = (
             deliveries.filter(has_id)
             .unionByName(self.remembered.before(batch), allowMissingColumns=True)
             .groupBy(*_SAME_EVENT, bucket_start("arrived_at", self._horizon_seconds).alias("slot"))
-            .agg(first.alias("first"), F.max("arrived_at").alias("arrived_at"))
+            .agg(first.alias("first"), F.max("arrived_at").alias("last_at"))
+            .withColumns({name: F.col("first")[name] for name in _PER_DELIVERY})
+            .drop("first")
         )
         in_order = Window.partitionBy(*_SAME_EVENT).orderBy("slot")
-        pause = micros_between(F.lag("arrived_at").over(in_order), "first.arrived_at")
+        pause = micros_between(F.lag("last_at").over(in_order), "arrived_at")
         judged = slots.withColumns({"pause": pause, "is_last": F.lead("slot").over(in_order).isNull()})
 
         with persisted(deliveries), persisted(judged):
             # The write reports the latest arrival. A task that runs twice cannot change a maximum.
             latest = Observation()
-            watched = judged.observe(latest, F.max(F.unix_micros("arrived_at")).alias("micros"))
-            fresh = watched.filter(F.isnotnull("first.arrival_id") & (F.isnull("pause") | (F.col("pause") > horizon)))
-            passed = fresh.select("first.*").union(deliveries.filter(~has_id))
+            watched = judged.observe(latest, F.max(F.unix_micros("last_at")).alias("micros"))
+            fresh = watched.filter(F.isnotnull("arrival_id") & (F.isnull("pause") | (F.col("pause") > horizon)))
+            passed = fresh.select(*_DELIVERY).union(deliveries.filter(~has_id))
             self._passed.upsert(passed.withColumn("arrival_date", utc_date("arrived_at")), batch=batch)
 
             now = F.timestamp_micros(F.lit(latest.get["micros"]).cast(LONG))
-            recent = judged.filter(F.col("is_last") & (micros_between("arrived_at", now) <= horizon))
-            self.remembered.publish(recent.select(*_SAME_EVENT, "arrived_at"), batch)
+            recent = judged.filter(F.col("is_last") & (micros_between("last_at", now) <= horizon))
+            self.remembered.publish(recent.select(*_SAME_EVENT, F.col("last_at").alias("arrived_at")), batch)

@@ -18,6 +18,7 @@ from tests.support import (
     event_json,
     messages,
     only,
+    plan_of,
     records,
     run_sql,
     settings,
@@ -77,6 +78,18 @@ def test_an_empty_batch_writes_nothing(spark, model, store, tmp_path):
     assert data_files(tmp_path) == []
 
 
+def test_counting_the_store_reads_each_table_once(spark, model, store):
+    assert store_counts(store).collect() == [(0, 0, 0, 0, 0, 0)]
+    store_batch(score_messages(messages(spark, TRAFFIC), model), Batch(0), model.threshold, store)
+    undecided = {"transaction_id": F.lit(None).cast("string"), "is_flagged": F.lit(None).cast("boolean")}
+    store.transactions.upsert(store.transactions.read().withColumns(undecided))
+
+    counts = store_counts(store)
+    assert plan_of(counts).count("ReadSchema") == 4
+    assert counts.collect() == [(4, 1, 1, 1, 3, 2)]
+    assert {kind for _, kind in counts.dtypes} == {"bigint"}
+
+
 def test_the_store_does_not_depend_on_how_batches_are_cut(spark, odd, model, store):
     replay = Replay(read_table(spark, odd, "topic_messages"), F.pmod(F.hash("msg_offset"), F.lit(3)))
     replay.run(score_stream(replay.stream(), model, store, replay.checkpoint, WITHOUT_PAUSE))

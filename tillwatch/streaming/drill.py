@@ -1,6 +1,7 @@
 """A recovery drill: let the scorer crash between its writes, resume it, and count what was stored."""
 
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -28,19 +29,17 @@ class UnreachableTable:
 
 
 def store_counts(store: Store) -> DataFrame:
-    """One row that counts the contents of every table of the store."""
-    metrics = store.metrics.read()
-    totals = {
-        "stored_alerts": store.alerts.read().agg(F.count("*")),
-        "quarantined_messages": store.quarantine.read().agg(F.count("*")),
-        "metric_records": metrics.agg(F.sum("records_in_batch")),
-        "metric_alerts": metrics.agg(F.sum("alerts_in_batch")),
-    }
-    return (
-        store.transactions.read()
-        .agg(F.count("*").alias("stored_transactions"), F.count_if("is_flagged").alias("flagged_transactions"))
-        .withColumns({name: F.coalesce(total.scalar(), F.lit(0)) for name, total in totals.items()})
-    )
+    """One row that counts the contents of every table of the store, reading each once."""
+    one, flagged = F.lit(1), F.col("is_flagged").cast("int")
+    records, alerts = F.col("records_in_batch"), F.col("alerts_in_batch")
+    tables = [
+        store.transactions.read().select(one.alias("stored_transactions"), flagged.alias("flagged_transactions")),
+        store.alerts.read().select(one.alias("stored_alerts")),
+        store.quarantine.read().select(one.alias("quarantined_messages")),
+        store.metrics.read().select(records.alias("metric_records"), alerts.alias("metric_alerts")),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return rows.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns))
 
 
 def crash_and_resume(replay: Replay, model: Model, store: Store) -> None:
